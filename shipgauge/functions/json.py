@@ -1,11 +1,17 @@
 """Strict JSON parsing that tells an absent key from an explicit null."""
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from shipgauge.functions.columns import ColumnOrName, as_column
 
-_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+_OPTIONS = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "_error",
+}
 _SPACE = r"[ \t\r\n]*"
 
 
@@ -14,16 +20,37 @@ def parse_json(text: ColumnOrName, schema: str) -> Column:
 
     A field declared as ``variant`` is null only when its key is absent.
     """
-    return F.from_json(text, schema, _STRICT)
+    return F.from_json(text, schema, _OPTIONS)
+
 
+def parse_array(text: ColumnOrName, element_type: str = "string") -> Column:
+    """A JSON array; null unless the whole text is valid and every element fits the type.
+
+    Any element fits ``string``, which gives an object or array as its JSON text.
+    """
+    # The parser ignores whatever follows the first value. Inside an object that goes on, the text
+    # has to end where its value ends.
+    wrapped = F.concat(F.lit('{"elements":'), as_column(text), F.lit(',"complete":true}'))
+    schema = f"elements array<{element_type}>, complete boolean, _error string"
+    return _once(
+        parse_json(wrapped, schema),
+        lambda parsed: F.when(parsed["complete"] & parsed["_error"].isNull(), parsed["elements"]),
+    )
 
-def array_elements(text: ColumnOrName) -> Column:
-    """The elements of a JSON array, each as text; null unless the whole text is a valid array."""
-    # The parser ignores whatever follows the first value. As the first element of a longer array,
-    # the text has to end where its value ends.
-    wrapped = F.concat(F.lit("["), as_column(text), F.lit(",null]"))
-    parts = F.array(parse_json(wrapped, "array<array<string>>"))
-    return F.transform(parts, lambda part: F.when(F.size(part) == 2, part[0]))[0]
+
+def object_texts(text: ColumnOrName) -> Column:
+    """The objects of a JSON array, each as JSON text; null unless the text is a valid array."""
+    return F.filter(parse_array(text), lambda element: element.startswith("{"))
+
+
+def parse_objects(text: ColumnOrName, object_type: str) -> Column:
+    """The objects of a JSON array as structs or maps; null unless the text is a valid array.
+
+    The array is parsed in one go. Only if it holds something unexpected are its objects parsed one
+    by one, so that a stray element or a value of the wrong type loses nothing else.
+    """
+    one_by_one = F.transform(object_texts(text), lambda element: parse_json(element, object_type))
+    return F.coalesce(F.array_compact(parse_array(text, object_type)), one_by_one)
 
 
 def is_empty_array(text: ColumnOrName) -> Column:
@@ -31,12 +58,12 @@ def is_empty_array(text: ColumnOrName) -> Column:
     return F.coalesce(as_column(text).rlike(rf"\A{_SPACE}\[{_SPACE}\]{_SPACE}\z"), F.lit(False))
 
 
-def is_object(element: ColumnOrName) -> Column:
-    """Whether an element from ``array_elements`` is an object."""
-    return as_column(element).startswith("{")
-
-
 def count_or_zero(field: ColumnOrName) -> Column:
     """A count declared as ``variant``: 0 if its key is absent, null if its value is null."""
     field = as_column(field)
     return F.when(field.isNull(), 0).otherwise(F.try_variant_get(field, "$", "bigint"))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Evaluate a costly value once, however often ``use`` refers to it."""
+    return F.transform(F.array(value), use)[0]

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.ingest.records import COMMITS, flatten_commits
 from shipgauge.ingest.snapshot import read_pages
+from shipgauge.operators.joins import MAX_BROADCAST_ROWS
 from shipgauge.operators.latest import earliest_rows
 from shipgauge.operators.totals import added_up, stacked
 from shipgauge.runtime import scratch_table
@@ -17,26 +18,29 @@ _PAGE_ORDER = ["page_no", "position"]
 
 
 def append_commits(table: StoredTable, pages: DataFrame) -> DataFrame:
-    """Append the first occurrence of each fetched commit that the table lacks; count per repository.
+    """Append each fetched commit that the table lacks, and count the outcome per repository.
 
-    Stored rows are never rewritten, and only their keys are read.
+    Stored rows are never rewritten and only their keys are read. For a small fetch those are
+    filtered in place, so the history is not shuffled either.
     """
-    fetched = flatten_commits(pages, *_PAGE_ORDER).dropna(subset="sha")
-    first = earliest_rows(fetched, COMMIT_KEY, _PAGE_ORDER)
+    fetched = flatten_commits(COMMITS.records(pages), *_PAGE_ORDER).dropna(subset="sha")
+    first = scratch_table(earliest_rows(fetched, COMMIT_KEY, _PAGE_ORDER))
     before = table.read()
-    known = before.select(*COMMIT_KEY).distinct().withColumn("is_stored", F.lit(True))
-    matched = scratch_table(first.join(known, COMMIT_KEY, "left"))
-    new = matched.where(F.isnull("is_stored"))
-    table.append(new.select(*before.columns))
-
-    counted = {
-        "rows_before": before,
-        "already_stored": matched.where("is_stored"),
-        "rows_added": new,
-        "rows_after": table.read(),
-    }
+    known = before.select(*COMMIT_KEY)
+    if first.count() <= MAX_BROADCAST_ROWS:
+        known = known.join(F.broadcast(first.select(*COMMIT_KEY)), COMMIT_KEY, "left_semi")
+    table.append(first.join(known.distinct(), COMMIT_KEY, "left_anti").select(*before.columns))
+
+    counted = {"rows_before": before, "fetched": first, "rows_after": table.read()}
     ones = (rows.select("repo", F.lit(1).alias(name)) for name, rows in counted.items())
-    return added_up(stacked(*ones), ["repo"])
+    added = F.col("rows_after") - F.col("rows_before")
+    return added_up(stacked(*ones), ["repo"]).select(
+        "repo",
+        "rows_before",
+        (F.col("fetched") - added).alias("already_stored"),
+        added.alias("rows_added"),
+        "rows_after",
+    )
 
 
 def append_new_commits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

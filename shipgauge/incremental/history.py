@@ -19,9 +19,10 @@ def last_loaded(raw_pull_requests: DataFrame) -> DataFrame:
 
 def status_periods(pull_updates: DataFrame) -> DataFrame:
     """One row per unbroken run of a status: 'merged', else the state, else 'unknown'."""
-    status = F.when(F.isnotnull("merged_at"), "merged").otherwise(F.coalesce("state", F.lit("unknown")))
+    status = F.coalesce(F.when(F.isnotnull("merged_at"), "merged"), "state", F.lit("unknown"))
+    valid_from = F.col("updated_at").alias("valid_from")
     dated = pull_updates.dropna(subset=["pr_number", "updated_at"]).select(
-        *PULL_REQUEST_KEY, F.col("updated_at").alias("valid_from"), "update_id", status.alias("status")
+        *PULL_REQUEST_KEY, valid_from, "update_id", status.alias("status")
     )
     versions = latest_rows(dated, [*PULL_REQUEST_KEY, "valid_from"], ["update_id"])
 

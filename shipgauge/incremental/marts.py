@@ -4,7 +4,7 @@ Means are stored as exact sums and counts, so the result equals a full build to
 load has a name or number, and one that has been applied before changes nothing.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.numbers import mean_of_parts, mean_parts
@@ -19,6 +19,7 @@ from shipgauge.models.marts import (
 from shipgauge.models.staging import stage_issues, stage_pull_requests
 from shipgauge.operators.totals import added_up, stacked
 from shipgauge.runtime import checkpoint
+from shipgauge.sources.tables import read_table
 from shipgauge.sources.warehouse import Warehouse
 
 MONTH_KEY = ["closed_month", "repo"]
@@ -73,3 +74,19 @@ def add_to_monthly_health(
     return mart.read().select(
         *MONTH_KEY, "total_prs", "merged_prs", "avg_pr_cycle_time_hours", "written_by_load"
     )
+
+
+def update_developer_metrics(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load: str
+) -> DataFrame:
+    """Add the data folder's raw rows, as the named load, to the stored developer mart."""
+    tables = (read_table(spark, data_dir, name) for name in ("raw_pull_requests", "raw_issues"))
+    return add_to_developer_mart(Warehouse(spark, out_dir), load, *tables)
+
+
+def update_monthly_health(
+    spark: SparkSession, data_dir: str, out_dir: str | None = None, *, load_no: int
+) -> DataFrame:
+    """Add the data folder's raw pull requests, as a numbered load, to the monthly mart."""
+    load = read_table(spark, data_dir, "raw_pull_requests")
+    return add_to_monthly_health(Warehouse(spark, out_dir), load_no, load)

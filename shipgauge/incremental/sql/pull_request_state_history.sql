@@ -8,7 +8,8 @@ WITH versions AS (
     GROUP BY ALL
 ), changes AS (
     FROM versions
-    QUALIFY status IS DISTINCT FROM lag(status) OVER (PARTITION BY repo, pr_number ORDER BY updated_at)
+    QUALIFY status IS DISTINCT FROM
+            lag(status) OVER (PARTITION BY repo, pr_number ORDER BY updated_at)
 )
 SELECT repo, pr_number, row_number() OVER timeline AS period_no, status, updated_at AS valid_from,
        lead(updated_at) OVER timeline AS valid_to, valid_to IS NULL AS is_current

@@ -10,8 +10,8 @@ from shipgauge.functions.text import clipped, join_labels
 from shipgauge.functions.times import elapsed_hours, instant, utc_month, utc_text
 from shipgauge.ingest.records import TITLE_WIDTH
 from shipgauge.models.versions import VERSION_ORDER, current_versions, true_issues
-from shipgauge.operators.joins import broadcast_if_few
-from shipgauge.runtime import scratch_table
+from shipgauge.operators.joins import sized_join
+from shipgauge.runtime import temporary_table
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS, RAW_KEYS
 from shipgauge.sources.tables import read_table, seeded_table
 from shipgauge.sources.warehouse import Warehouse
@@ -21,13 +21,15 @@ _SHARED_FIELDS = ("title", "state", "author_login", "created_at", "closed_at", "
 
 def pull_request_changes(updates: DataFrame) -> DataFrame:
     """Each updated pull request's current version as a raw row, with its ``VERSION_ORDER``."""
-    current = current_versions(updates, "pr_number", *_SHARED_FIELDS, "merged_at", *PULL_REQUEST_COUNTS)
+    fields = *_SHARED_FIELDS, "merged_at", *PULL_REQUEST_COUNTS
+    current = current_versions(updates, "pr_number", *fields)
     return _as_raw(current).withColumn("cycle_time_hours", elapsed_hours("created_at", "merged_at"))
 
 
 def issue_changes(updates: DataFrame) -> DataFrame:
     """Each updated issue's current version as a raw row, with its ``VERSION_ORDER``."""
-    current = current_versions(true_issues(updates), "issue_number", *_SHARED_FIELDS, "labels", "comments")
+    fields = *_SHARED_FIELDS, "labels", "comments"
+    current = current_versions(true_issues(updates), "issue_number", *fields)
     return _as_raw(current).withColumns(
         {
             "labels": join_labels("labels"),
@@ -51,14 +53,14 @@ def apply_changes(warehouse: Warehouse, name: str, changes: DataFrame) -> int:
         newest = applied.read().groupBy(*key).agg(F.max(version).alias("_applied"))
         is_newer = F.isnull("_applied") | (version > F.col("_applied"))
         changes = changes.join(newest, key, "left").where(is_newer).drop("_applied")
-    changes = scratch_table(changes)
-    count = changes.count()
-    if count:
-        stored = table.read()
-        untouched = stored.join(broadcast_if_few(changes.select(*key), count), key, "left_anti")
-        closed = changes.where(F.col("state") == "closed").select(*stored.columns)
-        table.replace(untouched.unionByName(closed))
-        applied.append(changes.select(*key, *VERSION_ORDER))
+    with temporary_table(changes) as fresh:
+        count = fresh.count()
+        if count:
+            stored = table.read()
+            untouched = sized_join(stored, fresh.select(*key), key, "left_anti", count)
+            closed = fresh.where(F.col("state") == "closed").select(*stored.columns)
+            table.replace(closed.unionByName(untouched))
+            applied.append(fresh.select(*key, *VERSION_ORDER))
     return count
 
 

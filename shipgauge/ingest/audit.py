@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.json import array_elements
+from shipgauge.functions.json import parse_array
 from shipgauge.functions.numbers import sum_or_zero
 from shipgauge.ingest.pages import (
     FEED_KEY,
@@ -17,7 +17,7 @@ from shipgauge.ingest.records import PULLS
 from shipgauge.ingest.snapshot import read_pages
 from shipgauge.operators.totals import added_up, stacked
 from shipgauge.runtime import checkpoint
-from shipgauge.sources.schemas import PULL_REQUEST_COUNTS
+from shipgauge.sources.schemas import PULL_REQUEST_COUNTS, PULL_REQUEST_KEY
 from shipgauge.sources.tables import read_table
 
 COMPARED_COLUMNS = ("state", "merged_at", "closed_at", *PULL_REQUEST_COUNTS)
@@ -30,7 +30,7 @@ def audit_responses(responses: DataFrame) -> DataFrame:
         *PAGE_KEY,
         "http_status",
         F.when(is_ok(), F.col("response_id")).alias("answer_id"),
-        F.when(is_ok(), F.array_size(array_elements("body"))).alias("records"),
+        F.when(is_ok(), F.array_size(parse_array("body"))).alias("records"),
     )
     pages = tries.groupBy(*PAGE_KEY).agg(
         F.count("*").alias("responses"),
@@ -57,7 +57,7 @@ def compare_pull_requests(old: DataFrame, new: DataFrame) -> DataFrame:
     It is the 'same' when both sides hold the same set of values of ``COMPARED_COLUMNS``. The sides
     are stacked and grouped, never joined, so repeated rows do not multiply.
     """
-    key = ["repo", "pr_number"]
+    key = PULL_REQUEST_KEY
     sides = stacked(old.withColumn("old_rows", F.lit(1)), new.withColumn("new_rows", F.lit(1)))
     variants = added_up(
         sides.dropna(subset="pr_number").select(*key, *COMPARED_COLUMNS, "old_rows", "new_rows"),

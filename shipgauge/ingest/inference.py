@@ -3,10 +3,10 @@
 from collections.abc import Iterable, Mapping
 from urllib.parse import quote
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.json import array_elements, parse_json
+from shipgauge.functions.json import parse_objects
 from shipgauge.functions.numbers import sum_or_zero
 from shipgauge.ingest.pages import is_ok, page_records
 from shipgauge.runtime import cached, concurrently
@@ -24,35 +24,39 @@ COLUMN_TYPES = {
     "object": "map<string, string>",
     "array": "array<string>",
 }
+WIDE_INTEGER_TYPE = "decimal(38)"
 
+# How Spark types an integer beyond 64 bits. Shorter decimals were written with a fraction.
+_WIDE_INTEGER = r"DECIMAL\((19|[23]\d),0\)"
 
-def parsed_records(responses: DataFrame) -> DataFrame:
-    """Every object of every good response: its ``feed``, its text and its top-level ``fields``."""
-    pages = responses.where(is_ok()).select("feed", array_elements("body").alias("records"))
-    fields = parse_json("record", "map<string, variant>")
-    return page_records(pages).select("feed", "record", fields.alias("fields"))
+
+def untyped_records(responses: DataFrame) -> DataFrame:
+    """Every object of every good response: its ``feed``, and its keys and values in ``record``."""
+    records = parse_objects("body", "map<string, variant>")
+    return page_records(responses.where(is_ok()), records, "feed").drop("position")
 
 
 def describe_fields(records: DataFrame) -> DataFrame:
     """Per feed and key: the type of its values, and how often it is set, null or absent."""
-    keys = records.withColumn("field_name", F.explode(F.array_distinct(F.map_keys("fields"))))
-    kinds = keys.select("feed", "field_name", _kind().alias("kind"))
-    least, greatest = F.min("kind"), F.max("kind")
+    entries = records.select("feed", F.inline_outer(_last_entries("record"))).dropna(subset="key")
+    spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("spark_type")
+    counts = entries.groupBy("feed", F.col("key").alias("field_name"), spark_type).count()
+
+    kind, is_wide = F.col("kind"), F.col("spark_type").rlike(_WIDE_INTEGER)
     inferred_type = (
-        F.when(least.isNull(), "null")
-        .when(least == greatest, least)
-        .when(F.bool_and(F.col("kind").isin("integer", "float")), "float")
+        F.when(F.count(kind) == 0, "null")
+        .when(F.min(kind) == F.max(kind), F.min(kind))
+        .when(F.bool_and(kind.isin("integer", "float")), "float")
         .otherwise("mixed")
     )
-    known = F.col("kind").isNotNull()
     fields = (
-        kinds.groupBy("feed", "field_name", "kind")
-        .count()
+        counts.withColumn("kind", _json_kind(F.col("spark_type")))
         .groupBy("feed", "field_name")
         .agg(
             inferred_type.alias("inferred_type"),
-            sum_or_zero(F.when(known, F.col("count"))).alias("with_value"),
-            sum_or_zero(F.when(~known, F.col("count"))).alias("with_null"),
+            F.bool_or(is_wide).alias("beyond_64_bits"),
+            sum_or_zero(F.when(kind.isNotNull(), F.col("count"))).alias("with_value"),
+            sum_or_zero(F.when(kind.isNull(), F.col("count"))).alias("with_null"),
         )
     )
     without_key = F.col("count") - F.col("with_value") - F.col("with_null")
@@ -60,16 +64,16 @@ def describe_fields(records: DataFrame) -> DataFrame:
     return sized.select(*fields.columns, without_key.alias("without_key"))
 
 
-def typed_records(records: DataFrame, inferred_types: Mapping[str, str]) -> DataFrame:
-    """One column per key, of its inferred type."""
+def typed_records(records: DataFrame, column_types: Mapping[str, str | None]) -> DataFrame:
+    """One column per key, of the given type or else as JSON text."""
 
     def typed(name: str) -> Column:
-        value = F.try_element_at("fields", F.lit(name))
-        if inferred_types[name] in COLUMN_TYPES:
-            return F.try_variant_get(value, "$", COLUMN_TYPES[inferred_types[name]])
+        value = F.try_element_at("record", F.lit(name))
+        if column_types[name]:
+            return F.try_variant_get(value, "$", column_types[name])
         return F.when(~F.is_variant_null(value), F.to_json(value))
 
-    names = sorted(inferred_types)
+    names = sorted(column_types)
     return records.select(*map(typed, names)).toDF(*_column_names(names))
 
 
@@ -78,39 +82,46 @@ def infer_record_schema(
 ) -> DataFrame:
     """Describe every feed's fields, and store its records as the typed table ``records_<feed>``."""
     warehouse = Warehouse(spark, out_dir)
-    with cached(parsed_records(read_table(spark, data_dir, "api_pages"))) as records:
+    with cached(untyped_records(read_table(spark, data_dir, "api_pages"))) as records:
         description = warehouse.store("record_fields", describe_fields(records))
         fields = description.take(MAX_FIELDS + 1)
         if len(fields) > MAX_FIELDS:
             raise ValueError(f"the records have over {MAX_FIELDS} keys, too many for table columns")
 
         def store(feed: str) -> None:
-            types = {row.field_name: row.inferred_type for row in fields if row.feed == feed}
+            types = {row.field_name: _column_type(row) for row in fields if row.feed == feed}
             rows = typed_records(records.where(F.col("feed") == feed), types)
             warehouse.table(f"records_{quote(feed, safe='')}").replace(rows)
 
         concurrently(spark, store, {row.feed for row in fields})
-    return description
+    return description.drop("beyond_64_bits")
+
+
+def _last_entries(record: str) -> Column:
+    """A map's entries; of a key that the JSON text repeats, only the last."""
+    keys, entries = F.map_keys(record), F.map_entries(record)
 
+    def is_last(entry: Column, index: Column) -> Column:
+        return ~F.array_contains(F.slice(keys, index + 2, F.size(keys)), entry["key"])
 
-def _kind() -> Column:
-    """The JSON kind of the value of ``field_name``, or null for a JSON null."""
-    value = F.col("fields")[F.col("field_name")]
-    spark_type = F.substring_index(F.schema_of_variant(value), "<", 1)
-    # A parsed number beyond 64 bits looks like 1.0 does, so there the written form decides.
-    written = parse_json("record", "map<string, string>")[F.col("field_name")]
+    repeats_a_key = F.size(F.array_distinct(keys)) < F.size(keys)
+    return F.when(repeats_a_key, F.filter(entries, is_last)).otherwise(entries)
+
+
+def _json_kind(spark_type: Column) -> Column:
     return (
-        F.when(spark_type == "VOID", None)
-        .when(spark_type == "STRING", "string")
-        .when(spark_type == "BIGINT", "integer")
-        .when(spark_type == "OBJECT", "object")
-        .when(spark_type == "ARRAY", "array")
-        .when(spark_type == "BOOLEAN", "boolean")
-        .when(written.rlike(r"\A-?\d+\z"), "integer")
-        .otherwise("float")
+        F.when(spark_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(spark_type))
+        .when((spark_type == "BIGINT") | spark_type.rlike(_WIDE_INTEGER), "integer")
+        .when(spark_type != "VOID", "float")
     )
 
 
+def _column_type(field: Row) -> str | None:
+    if field.inferred_type == "integer" and field.beyond_64_bits:
+        return WIDE_INTEGER_TYPE
+    return COLUMN_TYPES.get(field.inferred_type)
+
+
 def _column_names(keys: Iterable[str]) -> list[str]:
     """The keys, with underscores added where Spark would take two for the same column."""
     names: dict[str, str] = {}

@@ -1,4 +1,4 @@
-"""Which landed responses count, and the records in them.
+"""Which landed responses count.
 
 A page may be tried several times; its answer is the last response with status 200. A feed ends
 before its first empty page. Short, missing and unreadable pages end nothing.
@@ -7,7 +7,8 @@ before its first empty page. Short, missing and unreadable pages end nothing.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.functions.json import array_elements, is_empty_array, is_object
+from shipgauge.functions.columns import ColumnOrName
+from shipgauge.functions.json import is_empty_array
 from shipgauge.operators.joins import salted_join
 from shipgauge.runtime import checkpoint
 
@@ -26,16 +27,16 @@ def is_ok() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def of_tracked_repos(rows: DataFrame, tracked: DataFrame) -> DataFrame:
-    """The rows whose repository is on the tracked list."""
-    return rows.join(tracked.select("repo"), "repo", "left_semi")
+def with_first_empty_page(pages: DataFrame, repos: DataFrame | None = None) -> DataFrame:
+    """Add each feed's ``first_empty_page`` to one row per page with an ``is_empty`` flag.
 
-
-def with_first_empty_page(pages: DataFrame) -> DataFrame:
-    """Add each feed's ``first_empty_page`` to one row per page with an ``is_empty`` flag."""
+    Given a table of ``repos``, only their feeds are kept.
+    """
     first_empty = F.min(F.when(F.col("is_empty"), F.col("page_no"))).alias("first_empty_page")
-    feeds = pages.groupBy(*FEED_KEY).agg(first_empty, F.count("*").alias("_pages"))
-    return salted_join(pages, feeds, FEED_KEY, size_column="_pages").drop("_pages")
+    feeds = pages.groupBy(*FEED_KEY).agg(first_empty)
+    if repos is not None:
+        feeds = feeds.join(repos, "repo", "left_semi")
+    return salted_join(pages, feeds, FEED_KEY, "inner")
 
 
 def before_the_stop() -> Column:
@@ -46,10 +47,10 @@ def before_the_stop() -> Column:
 def answered_pages(
     responses: DataFrame, tracked: DataFrame, max_pages: int | None = None
 ) -> DataFrame:
-    """The answers that a fetch of the tracked repositories reads, with their ``records``.
+    """The responses that a fetch of the tracked repositories reads, unreadable ones included.
 
-    ``records`` is null for an unreadable page. The choice is made on narrow rows; the bodies move
-    only once, by their unique id, so even the longest feed is parsed by many tasks.
+    The choice is made on narrow rows. The bodies move only once, by their unique id, so even the
+    longest feed is parsed by many tasks.
     """
     good = responses.where(is_ok())
     if max_pages is not None:
@@ -58,20 +59,13 @@ def answered_pages(
         F.max("response_id").alias("response_id"),
         F.max_by(is_empty_array("body"), "response_id").alias("is_empty"),
     )
-    pages = with_first_empty_page(checkpoint(of_tracked_repos(answers, tracked)))
+    pages = with_first_empty_page(checkpoint(answers), tracked)
     wanted = pages.where(before_the_stop()).select("response_id")
-    chosen = good.repartition("response_id").join(wanted, "response_id", "left_semi")
-    return chosen.withColumn("records", array_elements("body"))
+    return good.repartition("response_id").join(wanted, "response_id", "left_semi")
 
 
-def page_records(pages: DataFrame) -> DataFrame:
-    """One row per object in the pages' ``records``, as ``record`` with its ``position``."""
-    others = [name for name in pages.columns if name not in ("body", "records")]
+def page_records(pages: DataFrame, records: ColumnOrName, *kept: ColumnOrName) -> DataFrame:
+    """One row per element of each page's ``records``: ``position``, ``record`` and ``kept``."""
     # Unlike the plain form, the outer form does not make the optimizer parse each body again.
-    elements = F.posexplode_outer("records").alias("position", "record")
-    return pages.select(*others, elements).where(is_object("record"))
-
-
-def unreadable(pages: DataFrame) -> DataFrame:
-    """The responses that gave no ``records``, whole, for someone to look at."""
-    return pages.where(F.col("records").isNull()).drop("records")
+    elements = F.posexplode_outer(records).alias("position", "record")
+    return pages.select(*kept, elements).where(F.isnotnull("position"))

@@ -1,19 +1,18 @@
 """Flatten the JSON records of the three feeds into raw rows.
 
-Each function takes pages with ``repo``, ``fetched_at`` and ``records``. Times stay as the text that
-the API sent, so that a malformed one can still be inspected.
+Times stay as the text that the API sent, so that a malformed one can still be inspected.
 """
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.functions.json import count_or_zero, parse_json
+from shipgauge.functions.json import count_or_zero, parse_objects
 from shipgauge.functions.text import clipped, join_labels
 from shipgauge.functions.times import elapsed_hours, utc_text
-from shipgauge.ingest.pages import page_records
+from shipgauge.ingest.pages import PAGE_KEY, is_ok, page_records
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS
 
 # The widths of the raw tables' text columns, in code points.
@@ -33,9 +32,9 @@ ISSUE_RECORD = """
     comments variant, pull_request variant"""
 
 
-def flatten_commits(pages: DataFrame, *also: str) -> DataFrame:
-    """Raw commit rows, dated by their author date, plus any page columns named in ``also``."""
-    return _fields(pages, COMMIT_RECORD).select(
+def flatten_commits(records: DataFrame, *kept: str) -> DataFrame:
+    """Raw commit rows, dated by their author date, plus any ``kept`` columns."""
+    return records.select(
         "repo",
         "sha",
         F.col("author.login").alias("author_login"),
@@ -43,13 +42,13 @@ def flatten_commits(pages: DataFrame, *also: str) -> DataFrame:
         clipped("commit.message", MESSAGE_WIDTH).alias("message"),
         F.col("commit.author.date").alias("committed_at"),
         "extracted_at",
-        *also,
+        *kept,
     )
 
 
-def flatten_pull_requests(pages: DataFrame) -> DataFrame:
+def flatten_pull_requests(records: DataFrame) -> DataFrame:
     """Raw pull request rows, with the hours from opening to merge."""
-    return _fields(pages, PULL_REQUEST_RECORD).select(
+    return records.select(
         "repo",
         F.col("number").alias("pr_number"),
         clipped("title", TITLE_WIDTH).alias("title"),
@@ -64,10 +63,9 @@ def flatten_pull_requests(pages: DataFrame) -> DataFrame:
     )
 
 
-def flatten_issues(pages: DataFrame) -> DataFrame:
+def flatten_issues(records: DataFrame) -> DataFrame:
     """Raw issue rows. A record with a ``pull_request`` key, even a null one, is not an issue."""
-    issues = _fields(pages, ISSUE_RECORD).where(F.col("pull_request").isNull())
-    return issues.select(
+    return records.where(F.isnull("pull_request")).select(
         "repo",
         F.col("number").alias("issue_number"),
         clipped("title", TITLE_WIDTH).alias("title"),
@@ -82,25 +80,48 @@ def flatten_issues(pages: DataFrame) -> DataFrame:
     )
 
 
-def _fields(pages: DataFrame, schema: str) -> DataFrame:
-    """Each record's fields as columns, made by a generator so that later filters parse nothing."""
-    records = page_records(pages.withColumn("extracted_at", utc_text("fetched_at")))
-    return records.select("*", F.inline_outer(F.array(parse_json("record", schema))))
-
-
 class Feed(NamedTuple):
-    """An API feed, the raw table that it fills, and how its pages become rows."""
+    """An API feed, the schema of its records, and the raw table that they are flattened into."""
 
     name: str
+    schema: str
     table: str
     flatten: Callable[[DataFrame], DataFrame]
 
+    def records(self, pages: DataFrame) -> DataFrame:
+        """This feed's records in ``parse_pages``, with their fields as columns."""
+        dated = pages.withColumn("extracted_at", utc_text("fetched_at"))
+        own = dated.where(F.col("feed") == self.name)
+        records = page_records(own, self.name, "repo", "page_no", "extracted_at")
+        return records.select("*", "record.*")
+
     def rows(self, pages: DataFrame) -> DataFrame:
-        """The raw rows in this feed's share of the pages."""
-        return self.flatten(pages.where(F.col("feed") == self.name))
+        """This feed's raw rows in ``parse_pages``."""
+        return self.flatten(self.records(pages))
 
 
-COMMITS = Feed("commits", "raw_commits", flatten_commits)
-PULLS = Feed("pulls", "raw_pull_requests", flatten_pull_requests)
-ISSUES = Feed("issues", "raw_issues", flatten_issues)
+COMMITS = Feed("commits", COMMIT_RECORD, "raw_commits", flatten_commits)
+PULLS = Feed("pulls", PULL_REQUEST_RECORD, "raw_pull_requests", flatten_pull_requests)
+ISSUES = Feed("issues", ISSUE_RECORD, "raw_issues", flatten_issues)
 FEEDS = (COMMITS, PULLS, ISSUES)
+
+
+def parse_pages(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
+    """Parse each good response's records into a column named after its feed.
+
+    Any other response, and one whose body is no JSON array, is kept whole in ``rejected`` instead.
+    """
+    records = {
+        feed.name: F.when(
+            is_ok() & (F.col("feed") == feed.name), parse_objects("body", f"struct<{feed.schema}>")
+        )
+        for feed in feeds
+    }
+    is_rejected = F.coalesce(*map(F.array_size, records)).isNull()
+    rejected = F.when(is_rejected, F.struct(*responses.columns)).alias("rejected")
+    return responses.withColumns(records).select(*PAGE_KEY, "fetched_at", *records, rejected)
+
+
+def rejected_responses(pages: DataFrame) -> DataFrame:
+    """The responses that ``parse_pages`` could not use, for someone to look at."""
+    return pages.where(F.isnotnull("rejected")).select("rejected.*")

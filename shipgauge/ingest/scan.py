@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipgauge.functions.json import parse_json
-from shipgauge.ingest.pages import FEED_KEY, MAX_PAGES, answered_pages, page_records
+from shipgauge.functions.json import object_texts, parse_json
+from shipgauge.ingest.pages import FEED_KEY, MAX_PAGES, PAGE_KEY, answered_pages, page_records
 from shipgauge.ingest.records import COMMITS
 from shipgauge.sources.landing import land_responses, read_landed
 from shipgauge.sources.tables import read_table
@@ -20,7 +20,8 @@ def ordered_records(responses: DataFrame, tracked: DataFrame, max_pages: int) ->
     record_key = F.when(
         F.col("feed") == COMMITS.name, parse_json("record", "sha string")["sha"]
     ).otherwise(parse_json("record", "number string")["number"])
-    return page_records(answered_pages(responses, tracked, max_pages)).select(
+    pages = answered_pages(responses, tracked, max_pages)
+    return page_records(pages, object_texts("body"), *PAGE_KEY).select(
         *FEED_KEY,
         place.cast("long").alias("place"),
         "page_no",

@@ -2,13 +2,20 @@
 
 import logging
 from collections.abc import Sequence
-from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.ingest.pages import answered_pages, unreadable
-from shipgauge.ingest.records import COMMITS, FEEDS, ISSUES, PULLS, Feed
+from shipgauge.ingest.pages import answered_pages
+from shipgauge.ingest.records import (
+    COMMITS,
+    FEEDS,
+    ISSUES,
+    PULLS,
+    Feed,
+    parse_pages,
+    rejected_responses,
+)
 from shipgauge.operators.totals import stacked
 from shipgauge.runtime import cached, concurrently
 from shipgauge.sources.stored import StoredTable
@@ -21,10 +28,11 @@ log = logging.getLogger(__name__)
 def read_pages(
     spark: SparkSession, data_dir: str, feeds: Sequence[Feed], max_pages: int | None = None
 ) -> DataFrame:
-    """The answered pages of some feeds in a data folder, for its tracked repositories."""
+    """The parsed pages of some feeds in a data folder, for its tracked repositories."""
     responses = read_table(spark, data_dir, "api_pages")
     wanted = responses.where(F.col("feed").isin([feed.name for feed in feeds]))
-    return answered_pages(wanted, read_table(spark, data_dir, "tracked_repos"), max_pages)
+    tracked = read_table(spark, data_dir, "tracked_repos")
+    return parse_pages(answered_pages(wanted, tracked, max_pages), feeds)
 
 
 def replace_raw_table(table: StoredTable, rows: DataFrame, batch: str | None = None) -> bool:
@@ -47,15 +55,17 @@ def load_feeds(
     max_pages: int | None = None,
     batch: str | None = None,
 ) -> dict[str, DataFrame]:
-    """Replace the feeds' raw tables and ``unreadable_pages``; return the raw tables by name."""
+    """Replace each feed's raw table and ``unreadable_<feed>``; return the raw tables by name."""
     with cached(read_pages(warehouse.spark, data_dir, feeds, max_pages)) as pages:
-        writes = [
-            partial(replace_raw_table, warehouse.table(feed.table), feed.rows(pages))
-            for feed in feeds
-        ]
-        writes.append(partial(warehouse.table("unreadable_pages").replace, unreadable(pages)))
-        concurrently(warehouse.spark, lambda write: write(batch), writes)
-    return {feed.table: warehouse.table(feed.table).read() for feed in feeds}
+
+        def load(feed: Feed) -> tuple[str, DataFrame]:
+            table = warehouse.table(feed.table)
+            replace_raw_table(table, feed.rows(pages), batch)
+            unreadable = rejected_responses(pages).where(F.col("feed") == feed.name)
+            warehouse.table(f"unreadable_{feed.name}").replace(unreadable, batch)
+            return feed.table, table.read()
+
+        return dict(concurrently(warehouse.spark, load, feeds))
 
 
 def ingest_commits(

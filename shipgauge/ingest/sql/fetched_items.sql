@@ -6,10 +6,10 @@ WITH texts AS (
     FROM fetched_records
 ), instants AS (
     SELECT texts.* REPLACE (
-           CASE WHEN began ~ valid THEN
+           CASE WHEN regexp_full_match(began, valid) THEN
                timezone('UTC', try_cast(regexp_replace(began, zoneless, '\0Z') AS TIMESTAMPTZ))
            END AS began,
-           CASE WHEN ended ~ valid THEN
+           CASE WHEN regexp_full_match(ended, valid) THEN
                timezone('UTC', try_cast(regexp_replace(ended, zoneless, '\0Z') AS TIMESTAMPTZ))
            END AS ended)
     FROM texts, time_patterns

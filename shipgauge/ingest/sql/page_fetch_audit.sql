@@ -10,7 +10,7 @@ SELECT repo, feed, count(*) AS responses,
        count(DISTINCT page_no) - count(*) FILTER (is_answer) AS unanswered_pages,
        count(*) FILTER (is_answer AND records IS NULL) AS unreadable_pages,
        min(stop)::BIGINT AS first_empty_page,
-       coalesce(sum(len(records)) FILTER (is_answer AND (stop IS NULL OR page_no < stop)), 0)::BIGINT
+       ifnull(sum(len(records)) FILTER (is_answer AND (stop IS NULL OR page_no < stop)), 0)::BIGINT
            AS records_read,
        coalesce(sum(len(records)) FILTER (is_answer AND page_no > stop), 0)::BIGINT
            AS records_after_stop

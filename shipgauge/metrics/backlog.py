@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.times import MICROS_PER_DAY, epoch_week, instant, week_start
 from shipgauge.models.staging import read_issues, read_pull_requests
+from shipgauge.operators.totals import stacked
 
 DEFAULT_AS_OF = datetime(2025, 3, 1, tzinfo=UTC)
 
@@ -17,8 +18,10 @@ def open_per_week(pull_requests: DataFrame, issues: DataFrame, as_of: datetime)
     Items are not repeated for every week that they stay open. Each adds one on its first Sunday and
     takes one off after its last, and a running sum over a repository's weeks gives the backlog.
     """
-    spans = _open_spans(pull_requests, "pr_number", as_of).withColumn("is_pr", F.lit(1))
-    spans = spans.unionByName(_open_spans(issues, "issue_number", as_of).withColumn("is_pr", F.lit(0)))
+    spans = stacked(
+        _open_spans(pull_requests, "pr_number", as_of).withColumn("is_pr", F.lit(1)),
+        _open_spans(issues, "issue_number", as_of).withColumn("is_pr", F.lit(0)),
+    )
     edges = F.array(
         F.struct(F.col("first_week").alias("week"), F.lit(1).alias("change")),
         F.struct(F.col("end_week").alias("week"), F.lit(-1).alias("change")),

@@ -39,7 +39,7 @@ def link_identities(commits: DataFrame) -> DataFrame:
     )
     people = connected_components(names.select("src", "dst"))
 
-    signed_in = signatures.where(F.isnotnull("author_login")).withColumn("node", F.col("author_login"))
+    signed_in = signatures.dropna(subset="author_login").withColumn("node", F.col("author_login"))
     anonymous = signatures.where(F.isnull("author_login")).join(
         names.select(*NAME_KEY, F.col("src").alias("node")), NAME_KEY, "left"
     )
@@ -66,7 +66,7 @@ def fork_families(commits: DataFrame) -> DataFrame:
     holdings = scratch_table(
         salted_join(copies, shared, ["sha"], size_column="holders").groupBy("repo", "home").count()
     )
-    families = connected_components(holdings.select(F.col("repo").alias("src"), F.col("home").alias("dst")))
+    families = connected_components(holdings.select("repo", "home").toDF("src", "dst"))
 
     shas, home = F.col("count"), F.col("home")
     at_home = F.coalesce(home, "repo") == F.col("repo")
@@ -98,7 +98,8 @@ def influence(pull_requests: DataFrame, iterations: int, damping: float) -> Data
         pull_requests.where(F.col("is_merged") & ~is_bot("author_login"))
         .groupBy(*AUTHOR_KEY)
         .agg(F.count_distinct("pr_number").alias("weight"))
-        .select(node("author", "author_login").alias("src"), node("repo", "repo").alias("dst"), "weight")
+        .select(node("author", "author_login"), node("repo", "repo"), "weight")
+        .toDF("src", "dst", "weight")
     )
     parts = F.split("node", ":", 2)
     return page_rank(edges, iterations, damping).select(

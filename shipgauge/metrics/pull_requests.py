@@ -29,7 +29,9 @@ def size_band() -> Column:
 def review_load_by_size(pull_requests: DataFrame) -> DataFrame:
     """Merge rate, review comments and exact cycle-time percentiles per repository and size band."""
     keys = ["repo", "size_band"]
-    banded = pull_requests.withColumns({"size_band": size_band(), "hours": finite("cycle_time_hours")})
+    banded = pull_requests.withColumns(
+        {"size_band": size_band(), "hours": finite("cycle_time_hours")}
+    )
     load = banded.groupBy(*keys).agg(
         *merge_counts(), F.avg("review_comments").alias("avg_review_comments")
     )
@@ -46,7 +48,9 @@ def acceptance_by_repo(pull_requests: DataFrame, commits: DataFrame) -> DataFram
     mentions = commits.where(subject.endswith(")")).select(
         "repo", named.alias("number"), F.lit(True).alias("is_named")
     )
-    proposals = pull_requests.select("repo", F.col("pr_number").cast("string").alias("number"), "is_merged")
+    proposals = pull_requests.select(
+        "repo", F.col("pr_number").cast("string").alias("number"), "is_merged"
+    )
     items = (
         stacked(proposals, mentions)
         .groupBy("repo", "number")
@@ -99,7 +103,7 @@ def cycle_time_by_size(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def landed_without_merge(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Correct the merge rate of repositories that land changes by commit and close them unmerged."""
+    """Correct the merge rate where changes are landed by commit and then closed unmerged."""
     return acceptance_by_repo(read_pull_requests(spark, data_dir), read_commits(spark, data_dir))
 
 

@@ -42,7 +42,8 @@ def health_by_owner(pull_requests: DataFrame, issues: DataFrame) -> DataFrame:
         F.count_distinct("author_login").alias("pr_authors"),
         *[sum_or_zero(name).alias(name) for name in parts.columns if name not in AUTHOR_KEY],
     ]
-    owners = parts.groupBy(repo_owner("repo").alias("owner")).agg(F.lit("owner").alias("scope"), *totals)
+    by_owner = parts.groupBy(repo_owner("repo").alias("owner"))
+    owners = by_owner.agg(F.lit("owner").alias("scope"), *totals)
     fleet = parts.agg(F.lit("").alias("owner"), F.lit("all").alias("scope"), *totals)
     return owners.unionByName(fleet).select(
         "scope",

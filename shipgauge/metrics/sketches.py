@@ -6,6 +6,7 @@ have a standard error of 0.8% beyond.
 """
 
 import math
+from collections.abc import Iterable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,10 +16,12 @@ from shipgauge.functions.numbers import finite
 from shipgauge.functions.text import repo_owner
 from shipgauge.models.staging import read_commits, read_issues, read_pull_requests
 from shipgauge.operators.totals import stacked
+from shipgauge.runtime import scratch_table
 from shipgauge.sources.warehouse import Warehouse
 
 SKETCH_BITS = 14
-TRAILING_DAYS = (7, 90)
+WEEK_DAYS = 7
+QUARTER_DAYS = 90
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 # A percentile's rank is off by at most the number of values divided by this.
 PERCENTILE_ACCURACY = 2000
@@ -53,27 +56,20 @@ def contributors_by_scope(sketches: DataFrame) -> DataFrame:
 
 
 def trailing_contributors(commits: DataFrame) -> DataFrame:
-    """Per date with commits: estimated committers over each span of ``TRAILING_DAYS``.
+    """Per date with commits: estimated committers over the trailing week and quarter.
 
-    Commits are read once into daily sketches; only those are repeated for the dates they count in.
+    Commits are read once into daily sketches. Seven of those make a trailing week and thirteen
+    weeks a quarter; the last two weeks overlap by a day, which a union does not mind.
     """
-    age = F.col("age")
-    spread = _sketched(commits, "commit_date").withColumn(
-        "age", F.explode(F.sequence(F.lit(0), F.lit(max(TRAILING_DAYS) - 1)))
-    )
-    estimates = [
-        F.theta_sketch_estimate(
-            F.theta_union_agg(F.when(age < days, F.col("sketch")), SKETCH_BITS)
-        ).alias(f"contributors_{days}d")
-        for days in TRAILING_DAYS
-    ]
-    return (
-        spread.withColumn("commit_date", F.date_add("commit_date", age))
-        .repartition("commit_date")
-        .groupBy("commit_date")
-        .agg(F.sum(F.when(age == 0, F.col("commit_rows"))).alias("commit_rows"), *estimates)
-        .dropna(subset="commit_rows")
-    )
+    days = scratch_table(_sketched(commits, "commit_date"))
+    weeks = scratch_table(_united(days, range(WEEK_DAYS)))
+    oldest_week = QUARTER_DAYS - WEEK_DAYS
+    quarters = _united(weeks, [*range(0, oldest_week, WEEK_DAYS), oldest_week])
+    result = days.select("commit_date", "commit_rows")
+    for length, sketches in ((WEEK_DAYS, weeks), (QUARTER_DAYS, quarters)):
+        estimate = F.theta_sketch_estimate("sketch").alias(f"contributors_{length}d")
+        result = result.join(sketches.select("commit_date", estimate), "commit_date")
+    return result
 
 
 def duration_percentiles(pull_requests: DataFrame, issues: DataFrame) -> DataFrame:
@@ -136,7 +132,9 @@ def approx_duration_percentiles(spark: SparkSession, data_dir: str) -> DataFrame
     return duration_percentiles(read_pull_requests(spark, data_dir), read_issues(spark, data_dir))
 
 
-def approx_heavy_committers(spark: SparkSession, data_dir: str, *, share: float = 0.005) -> DataFrame:
+def approx_heavy_committers(
+    spark: SparkSession, data_dir: str, *, share: float = 0.005
+) -> DataFrame:
     """Find the accounts, usually bots, that make a large share of all commits."""
     return heavy_committers(read_commits(spark, data_dir), share)
 
@@ -151,3 +149,12 @@ def _sketched(commits: DataFrame, *keys: ColumnOrName) -> DataFrame:
         .agg(F.count("commit_date").alias("commit_rows"), sketch.alias("sketch"))
         .where("commit_rows > 0")
     )
+
+
+def _united(sketches: DataFrame, days_back: Iterable[int]) -> DataFrame:
+    """Per date: the union of the sketches that lie any of the given numbers of days before it."""
+    return (
+        sketches.select("*", F.explode(F.lit(list(days_back))).alias("age"))
+        .groupBy(F.date_add("commit_date", "age").alias("commit_date"))
+        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+    )

@@ -9,7 +9,7 @@ WITH RECURSIVE copies AS (
     UNION
     SELECT repo, next FROM reached JOIN links USING (other)
 ), members AS (
-    SELECT * FROM copies JOIN (SELECT repo, min(other) AS family FROM reached GROUP BY repo) USING (repo)
+    FROM copies JOIN (SELECT repo, min(other) AS family FROM reached GROUP BY repo) USING (repo)
 ), families AS (
     SELECT family, count(DISTINCT repo) AS family_size, count(DISTINCT sha) AS family_commits
     FROM members

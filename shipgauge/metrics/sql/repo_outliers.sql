@@ -5,7 +5,8 @@ WITH figures AS (
         FROM typed_pull_requests WHERE pr_number IS NOT NULL GROUP BY repo HAVING count(*) >= 10
     ) ON merge_rate, cycle_time INTO NAME metric VALUE metric_value
 ), centred AS (
-    SELECT metric, repo, metric_value, median(metric_value) OVER (PARTITION BY metric) AS median_value
+    SELECT metric, repo, metric_value,
+           median(metric_value) OVER (PARTITION BY metric) AS median_value
     FROM figures
 )
 SELECT *, median(abs(metric_value - median_value)) OVER (PARTITION BY metric) AS median_deviation,

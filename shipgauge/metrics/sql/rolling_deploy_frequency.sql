@@ -5,7 +5,8 @@ WITH merged AS (
     WHERE merged_at IS NOT NULL
     GROUP BY repo, pr_number
 ), weeks AS (
-    SELECT repo, unnest(generate_series(min(sunday), max(sunday), INTERVAL 7 DAY))::DATE AS week_start
+    SELECT repo,
+           unnest(generate_series(min(sunday), max(sunday), INTERVAL 7 DAY))::DATE AS week_start
     FROM merged
     GROUP BY repo
 )

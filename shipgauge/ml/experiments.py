@@ -15,14 +15,16 @@ from shipgauge.ml.evaluation import METRICS, RATIOS, evaluate_scores, with_class
 from shipgauge.ml.features import (
     EXAMPLE_COLUMNS,
     FEATURES,
-    SEED,
-    TEST_FRACTION,
     class_sizes,
+    count_medians,
     model_inputs,
+    split_examples,
+    with_author_features,
 )
+from shipgauge.ml.preprocessing import fill_missing
 from shipgauge.ml.scoring import save_model
+from shipgauge.models.marts import author_statistics
 from shipgauge.models.staging import read_pull_requests
-from shipgauge.operators.sampling import stratified_holdout
 from shipgauge.runtime import checkpoint, concurrently, new_run_id, scratch_table, small_frame
 from shipgauge.sources.warehouse import Warehouse
 
@@ -47,24 +49,23 @@ FOLDS = 5
 
 _SETTINGS_SCHEMA = """
     run_name string, c double, max_iter bigint, train_size bigint, features array<string>,
-    model_path string"""
+    model_table string"""
 
 
-def holdout(
-    pull_requests: DataFrame, developers: DataFrame | None = None
-) -> tuple[TrainingSet, DataFrame]:
+def holdout(pull_requests: DataFrame, developers: DataFrame) -> tuple[TrainingSet, DataFrame]:
     """The training set and the held-out examples; the same input always gives the same split."""
-    inputs, medians = model_inputs(pull_requests, developers)
-    split = scratch_table(stratified_holdout(inputs, TEST_FRACTION, SEED))
+    medians = count_medians(pull_requests)
+    rows = with_author_features(split_examples(pull_requests), developers)
+    split = scratch_table(fill_missing(rows, FEATURES, medians))
     training = TrainingSet(split.where("subset = 'train'"), FEATURES, medians)
     return training, split.where("subset = 'test'")
 
 
 def run_experiments(
     pull_requests: DataFrame,
+    developers: DataFrame,
     warehouse: Warehouse,
     experiment_id: str,
-    developers: DataFrame | None = None,
     runs: Sequence[Run] = RUNS,
 ) -> DataFrame:
     """Fit the runs on one split, save their models, and return their rows of ``run_log``.
@@ -73,14 +74,13 @@ def run_experiments(
     every logged model exists.
     """
     spark = warehouse.spark
-    log.info("examples by label: %s", class_sizes(pull_requests))
     training, held_out = holdout(pull_requests, developers)
 
     def train(run: Run) -> tuple[Column, tuple]:
         model = training.fit(run.c, run.max_iter)
-        saved = warehouse.table(f"models/{quote(experiment_id, safe='')}/{run.run_name}")
-        saved.replace(model.to_frame(spark))
-        return model.probability(), (*run, training.size, list(FEATURES), saved.location.path)
+        model_table = f"models/{quote(experiment_id, safe='')}/{run.run_name}"
+        warehouse.table(model_table).replace(model.to_frame(spark))
+        return model.probability(), (*run, training.size, list(FEATURES), model_table)
 
     scores, settings = zip(*concurrently(spark, train, runs))
     named = {run.run_name: score for run, score in zip(runs, scores)}
@@ -114,14 +114,16 @@ def cross_validate(
         for run in runs
     }
     train_size = (sum(sizes.values()) - F.col("test_size")).alias("train_size")
-    return _compare(rows, "c", scores, "fold").select("c", "fold", train_size, "test_size", "roc_auc")
+    results = _compare(rows, "c", scores, "fold")
+    return results.select("c", "fold", train_size, "test_size", "roc_auc")
 
 
 def best_strength(results: Sequence[Row]) -> float:
     """The ``c`` with the highest mean ROC-AUC over its folds; a tie goes to the smallest."""
 
     def mean_auc(c: float) -> float:
-        return fmean([row.roc_auc for row in results if row.c == c and row.roc_auc is not None] or [0])
+        measured = [row.roc_auc for row in results if row.c == c and row.roc_auc is not None]
+        return fmean(measured) if measured else 0.0
 
     return max(sorted({row.c for row in results}), key=mean_auc, default=DEFAULT_C)
 
@@ -131,14 +133,18 @@ def merge_model_experiments(
 ) -> DataFrame:
     """Train, evaluate, log and save three merge classifiers that differ in regularization."""
     pull_requests = read_pull_requests(spark, data_dir)
-    logged = run_experiments(pull_requests, Warehouse(spark, out_dir), new_run_id())
+    log.info("examples by label: %s", class_sizes(pull_requests))
+    developers = author_statistics(pull_requests)
+    logged = run_experiments(pull_requests, developers, Warehouse(spark, out_dir), new_run_id())
     return logged.select(*Run._fields, "train_size", "test_size", *METRICS)
 
 
 def merge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out pull requests with the baseline merge classifier."""
-    training, held_out = holdout(read_pull_requests(spark, data_dir))
-    return training.fit().score(held_out).select(*EXAMPLE_COLUMNS, "merge_probability", "prediction")
+    pull_requests = read_pull_requests(spark, data_dir)
+    training, held_out = holdout(pull_requests, author_statistics(pull_requests))
+    scored = training.fit().score(held_out)
+    return scored.select(*EXAMPLE_COLUMNS, "merge_probability", "prediction")
 
 
 def merge_model_cross_validation(
@@ -146,8 +152,8 @@ def merge_model_cross_validation(
 ) -> DataFrame:
     """Choose the regularization by five-fold cross-validation, and save a model fitted with it."""
     pull_requests = read_pull_requests(spark, data_dir)
-    inputs, medians = model_inputs(pull_requests)
-    inputs = scratch_table(inputs)
+    medians = count_medians(pull_requests)
+    inputs = scratch_table(model_inputs(pull_requests, medians))
     results = checkpoint(cross_validate(inputs, medians))
     best = best_strength(results.collect())
     max_iter = max(run.max_iter for run in RUNS)

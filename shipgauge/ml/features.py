@@ -5,10 +5,12 @@ predicted, so they contain its label and flatter every score measured on them. T
 pull requests that are still open. For an honest measure, see ``shipgauge.ml.backtest``.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipgauge.ml.preprocessing import Scaling, feature_medians, feature_values, fill_missing
+from shipgauge.ml.preprocessing import Scaling, feature_medians, fill_missing
 from shipgauge.models.marts import AUTHOR_KEY, author_statistics
 from shipgauge.models.staging import read_pull_requests
 from shipgauge.operators.joins import salted_join
@@ -51,23 +53,41 @@ def author_features(developers: DataFrame, *kept: str) -> DataFrame:
     return developers.select(*AUTHOR_KEY, *renamed, *kept).fillna(0)
 
 
-def training_table(pull_requests: DataFrame, developers: DataFrame | None = None) -> DataFrame:
-    """Each example with its author's features, from a stored developer mart if one is given."""
-    authors = author_features(author_statistics(pull_requests) if developers is None else developers)
-    rows = examples(pull_requests).select(
-        *EXAMPLE_COLUMNS, "author_login", "cycle_time_hours", *PULL_REQUEST_COUNTS, "is_merged"
-    )
+def with_author_features(rows: DataFrame, developers: DataFrame) -> DataFrame:
+    """Add the author features to the examples that the developer mart was built from."""
+    authors = author_features(developers)
     joined = salted_join(rows, authors, AUTHOR_KEY, size_column="author_total_prs")
     return joined.select(*rows.columns, *AUTHOR_FEATURES)
 
 
-def model_inputs(
-    pull_requests: DataFrame, developers: DataFrame | None = None
-) -> tuple[DataFrame, dict[str, float]]:
-    """The examples with all ``FEATURES`` as doubles, and the medians that filled their gaps."""
-    medians = feature_medians(examples(pull_requests), PULL_REQUEST_COUNTS)
-    filled = fill_missing(training_table(pull_requests, developers), FEATURES, medians)
-    return filled.select(*EXAMPLE_COLUMNS, *FEATURES), medians
+def training_table(pull_requests: DataFrame) -> DataFrame:
+    """Each example's own figures, unfilled, with its author's features."""
+    rows = examples(pull_requests).select(
+        "repo", "pr_number", "author_login", "cycle_time_hours", *PULL_REQUEST_COUNTS, "is_merged"
+    )
+    return with_author_features(rows, author_statistics(pull_requests))
+
+
+def count_medians(pull_requests: DataFrame) -> dict[str, float]:
+    """The exact median of each count over all examples, which stands in where it is missing."""
+    return feature_medians(examples(pull_requests), PULL_REQUEST_COUNTS)
+
+
+def model_inputs(pull_requests: DataFrame, medians: Mapping[str, float]) -> DataFrame:
+    """The examples with all ``FEATURES`` as doubles, and no nulls."""
+    rows = with_author_features(examples(pull_requests), author_statistics(pull_requests))
+    return fill_missing(rows, FEATURES, medians).select(*EXAMPLE_COLUMNS, *FEATURES)
+
+
+def split_examples(
+    pull_requests: DataFrame, test_fraction: float = TEST_FRACTION, seed: int = SEED
+) -> DataFrame:
+    """The examples with their ``subset``.
+
+    The draw ignores the author features, so new pull requests move few old ones to the other side.
+    """
+    rows = examples(pull_requests).select(*EXAMPLE_COLUMNS, "author_login", *PULL_REQUEST_COUNTS)
+    return stratified_holdout(rows, test_fraction, seed)
 
 
 def class_balance(rows: DataFrame) -> DataFrame:
@@ -101,13 +121,13 @@ def feature_profile(table: DataFrame) -> DataFrame:
 
 def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build the training table: each pull request with its author's figures in that repository."""
-    return training_table(read_pull_requests(spark, data_dir)).drop("label")
+    return training_table(read_pull_requests(spark, data_dir))
 
 
 def imputed_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assemble the label and the eight features, filling missing counts with exact medians."""
-    inputs, _ = model_inputs(read_pull_requests(spark, data_dir))
-    return inputs
+    pull_requests = read_pull_requests(spark, data_dir)
+    return model_inputs(pull_requests, count_medians(pull_requests))
 
 
 def scaled_features(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -127,8 +147,8 @@ def stratified_split(
     spark: SparkSession, data_dir: str, *, test_fraction: float = TEST_FRACTION, seed: int = SEED
 ) -> DataFrame:
     """Assign every example to 'train' or 'test', with exact sizes and equal class balance."""
-    rows = examples(read_pull_requests(spark, data_dir)).select(*EXAMPLE_COLUMNS)
-    return stratified_holdout(rows, test_fraction, seed)
+    split = split_examples(read_pull_requests(spark, data_dir), test_fraction, seed)
+    return split.select(*EXAMPLE_COLUMNS, "subset")
 
 
 def approx_feature_medians(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,9 +8,8 @@ loaded before ``train_before`` train, and nothing is learned from the later ones
 
 from collections.abc import Mapping
 
-from pyspark.ml import PipelineModel
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import HashingTF, Normalizer, VectorAssembler
+from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -27,6 +26,8 @@ from shipgauge.sources.tables import read_table
 TRAIN_BEFORE = "2025-01-01"
 RIDGE = 2.0
 HASH_BUCKETS = 2**14
+# A label counts as this many title words, and so is penalized less.
+LABEL_WEIGHT = 5
 # How much evidence for "no offset" each group starts with.
 CYCLE_TIME_SHRINKAGE = {"repo": 4.0, "author_login": 16.0}
 RESOLUTION_SHRINKAGE = {"repo": 2.0, "author_login": 8.0}
@@ -54,7 +55,7 @@ def forecast_cycle_times(raw_pull_requests: DataFrame, train_before: str) -> Dat
     if least == most:
         rows = rows.withColumn("margin", F.lit(least or 0.0))
     else:
-        regression = LinearRegression(regParam=RIDGE / size, solver="normal", predictionCol="margin")
+        regression = LinearRegression(regParam=RIDGE / size, predictionCol="margin")
         rows = regression.fit(training).transform(rows)
 
     scored = _with_offsets(rows, CYCLE_TIME_SHRINKAGE, F.col("margin"), F.lit(1.0))
@@ -65,6 +66,8 @@ def forecast_cycle_times(raw_pull_requests: DataFrame, train_before: str) -> Dat
 def forecast_resolutions(raw_issues: DataFrame, train_before: str) -> DataFrame:
     """The ``probability`` of meeting the resolution target, from labels and title words."""
     words = F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    # Upper case keeps a label apart from the same word in a title.
+    labels = split_labels(F.upper("labels"))
     usable = F.isnotnull("issue_number") & resolved_on_time().isNotNull()
     issues = raw_issues.where(usable).select(
         "repo",
@@ -72,22 +75,14 @@ def forecast_resolutions(raw_issues: DataFrame, train_before: str) -> DataFrame:
         "author_login",
         (F.col("extracted_at") < train_before).alias("trains"),
         resolved_on_time().cast("double").alias("label"),
-        split_labels(F.lower("labels")).alias("tags"),
-        words.alias("words"),
+        F.concat(words, F.flatten(F.array_repeat(labels, LABEL_WEIGHT))).alias("terms"),
     )
-    # A title's words together weigh as much as one label.
-    encoder = PipelineModel(
-        [
-            HashingTF(inputCol="tags", outputCol="tag_counts", numFeatures=HASH_BUCKETS),
-            HashingTF(inputCol="words", outputCol="word_counts", numFeatures=HASH_BUCKETS),
-            Normalizer(inputCol="word_counts", outputCol="word_shares", p=1.0),
-            VectorAssembler(inputCols=["tag_counts", "word_shares"], outputCol="features"),
-        ]
-    )
-    rows = encoder.transform(issues).select(*issues.drop("tags", "words").columns, "features")
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=HASH_BUCKETS)
+    rows = hashing.transform(issues).drop("terms")
     training = rows.where("trains")
     if size := training.count():
-        regression = LogisticRegression(regParam=RIDGE / size, standardization=False, tol=1e-4)
+        penalty = RIDGE * LABEL_WEIGHT**2 / size
+        regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30)
         margin = _bounded(vector_to_array("rawPrediction")[1]).alias("margin")
         rows = regression.fit(training).transform(rows).select(*rows.columns, margin)
     else:

@@ -15,10 +15,10 @@ from pyspark.sql import functions as F
 
 from shipgauge.ml import newton
 from shipgauge.ml.classifier import DEFAULT_C
-from shipgauge.ml.features import FEATURES, model_inputs
+from shipgauge.ml.features import FEATURES, count_medians, model_inputs
 from shipgauge.ml.preprocessing import scaling_aggregates
 from shipgauge.models.staging import read_pull_requests
-from shipgauge.operators.joins import broadcast_if_few, salted_join
+from shipgauge.operators.joins import salted_join, sized_join
 from shipgauge.runtime import scratch_table
 from shipgauge.sources.warehouse import Warehouse
 
@@ -26,7 +26,7 @@ from shipgauge.sources.warehouse import Warehouse
 cloudpickle.register_pickle_by_value(newton)
 
 MIN_PER_LABEL = 5
-ROWS_PER_TASK = 1_000_000
+ROWS_PER_TASK = 250_000
 
 _FIT_SCHEMA = "repo string, coefficients array<double>, objective double"
 _SEARCH_SCHEMA = f"{_FIT_SCHEMA}, step array<double>, converged boolean"
@@ -77,8 +77,9 @@ def per_repo_merge_models(
     spark: SparkSession, data_dir: str, out_dir: str | None = None, *, c: float = DEFAULT_C
 ) -> DataFrame:
     """Fit a merge classifier for every repository with enough history, and store them all."""
-    inputs, medians = model_inputs(read_pull_requests(spark, data_dir))
-    models = fit_per_repo(scratch_table(inputs), c).withColumns(
+    pull_requests = read_pull_requests(spark, data_dir)
+    medians = count_medians(pull_requests)
+    models = fit_per_repo(scratch_table(model_inputs(pull_requests, medians)), c).withColumns(
         {
             "features": F.lit(list(FEATURES)),
             "fills": F.lit([medians.get(name, 0.0) for name in FEATURES]),
@@ -117,15 +118,16 @@ def _fit_by_aggregation(rows: DataFrame, repos: DataFrame, c: float) -> DataFram
         remaining = active.count()
         if not remaining:
             break
-        trials = active.select("repo", F.zip_with("coefficients", "step", lambda a, b: a + b).alias("trial"))
-        sums = _derivatives(rows.join(broadcast_if_few(trials, remaining), "repo"))
+        trial = F.zip_with("coefficients", "step", lambda start, step: start + step)
+        trials = active.select("repo", trial.alias("trial"))
+        sums = _derivatives(sized_join(rows, trials, ["repo"], "inner", remaining))
         advanced = active.join(sums, "repo").mapInPandas(advance, _SEARCH_SCHEMA)
         searches = scratch_table(searches.where("converged").unionByName(advanced))
     return searches.select("repo", "coefficients", "objective")
 
 
 def _derivatives(rows: DataFrame) -> DataFrame:
-    """Per repository: the summed log ``loss`` at ``trial``, its ``gradient`` and its ``hessian``."""
+    """Per repository: the summed log ``loss`` at ``trial``, its ``gradient`` and ``hessian``."""
     margin = " + ".join(f"trial[{index}] * {term}" for index, term in enumerate(_TERMS))
     gradient = (f"sum((chance - label) * {term})" for term in _TERMS)
     # Both halves of the symmetric matrix are spelled alike, so each sum is computed once.

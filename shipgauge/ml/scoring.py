@@ -6,12 +6,18 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.ml.classifier import MergeModel, TrainingSet
-from shipgauge.ml.features import AUTHOR_FEATURES, FEATURES, author_features, class_sizes, model_inputs
+from shipgauge.ml.features import (
+    AUTHOR_FEATURES,
+    FEATURES,
+    author_features,
+    count_medians,
+    model_inputs,
+)
 from shipgauge.models.marts import AUTHOR_KEY, author_statistics
 from shipgauge.models.staging import read_pull_requests
 from shipgauge.models.versions import current_versions
 from shipgauge.operators.joins import salted_join
-from shipgauge.runtime import concurrently, scratch_table
+from shipgauge.runtime import scratch_table
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS
 from shipgauge.sources.tables import read_table
 from shipgauge.sources.warehouse import Warehouse
@@ -46,9 +52,9 @@ def save_model(model: MergeModel, pull_requests: DataFrame, warehouse: Warehouse
 
 def train_and_save(pull_requests: DataFrame, warehouse: Warehouse) -> None:
     """Fit the baseline classifier on all examples, and store it."""
-    inputs, medians = model_inputs(pull_requests)
-    training = TrainingSet(scratch_table(inputs.select("label", *FEATURES)), FEATURES, medians)
-    save_model(training.fit(), pull_requests, warehouse)
+    medians = count_medians(pull_requests)
+    inputs = scratch_table(model_inputs(pull_requests, medians).select("label", *FEATURES))
+    save_model(TrainingSet(inputs, FEATURES, medians).fit(), pull_requests, warehouse)
 
 
 def saved_scorer(data_dir: str, warehouse: Warehouse) -> Scorer:
@@ -71,10 +77,11 @@ def merge_model_coefficients(
     Weights are per standard deviation of a feature. Without both classes they mean nothing, and
     none are reported.
     """
-    warehouse, pull_requests = Warehouse(spark, out_dir), read_pull_requests(spark, data_dir)
-    train_and_save(pull_requests, warehouse)
-    terms = warehouse.table(MODEL_TABLE).read().select("term", "feature_mean", "feature_scale", "weight")
-    return terms if all(class_sizes(pull_requests).values()) else terms.limit(0)
+    warehouse = Warehouse(spark, out_dir)
+    train_and_save(read_pull_requests(spark, data_dir), warehouse)
+    saved = warehouse.table(MODEL_TABLE).read()
+    terms = saved.select("term", "feature_mean", "feature_scale", "weight")
+    return terms if MergeModel.from_frame(saved).saw_both_classes else terms.limit(0)
 
 
 def score_open_pull_requests(

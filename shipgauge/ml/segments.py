@@ -3,7 +3,7 @@
 import numpy as np
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shipgauge.metrics.rollups import contributors
@@ -22,21 +22,26 @@ def segment(people: DataFrame, segments: int = SEGMENTS) -> DataFrame:
     Most people share their counts with many others, so k-means runs on the distinct points with
     their frequencies as weights. The best of a few starts is kept.
     """
-    point = array_to_vector(F.array(*map(F.log1p, ACTIVITY_COUNTS)))
+    coordinates = [F.log1p(name) for name in ACTIVITY_COUNTS]
+    point = array_to_vector(F.array(*coordinates))
     distinct = scratch_table(people.groupBy(*ACTIVITY_COUNTS).count().orderBy(*ACTIVITY_COUNTS))
-    if distinct.isEmpty():
-        return people.withColumn("segment", F.lit(0).cast("long"))
+    if distinct.count() <= segments:
+        place = F.row_number().over(Window.orderBy(sum(coordinates), *ACTIVITY_COUNTS))
+        own = distinct.select(*ACTIVITY_COUNTS, (place - 1).cast("long").alias("segment"))
+        return people.join(F.broadcast(own), ACTIVITY_COUNTS).select(*people.columns, "segment")
 
     def fit(seed: int) -> KMeansModel:
         k_means = KMeans(k=segments, weightCol="count", seed=seed, initSteps=5, maxIter=100)
         return k_means.fit(distinct.withColumn("features", point))
 
-    starts = concurrently(people.sparkSession, fit, range(SEED, SEED + RESTARTS))
-    model = min(starts, key=lambda start: start.summary.trainingCost)
+    def merit(start: KMeansModel) -> tuple[int, float]:
+        return np.count_nonzero(start.summary.clusterSizes), -start.summary.trainingCost
+
+    model = max(concurrently(people.sparkSession, fit, range(SEED, SEED + RESTARTS)), key=merit)
     activity = [centre.sum() for centre in model.clusterCenters()]
-    numbers = F.lit(np.argsort(np.argsort(activity)).tolist())
+    number = F.lit(np.argsort(np.argsort(activity)).tolist())[F.col("prediction")]
     assigned = model.transform(people.withColumn("features", point))
-    return assigned.select(*people.columns, numbers[F.col("prediction")].cast("long").alias("segment"))
+    return assigned.select(*people.columns, number.cast("long").alias("segment"))
 
 
 def contributor_segments(

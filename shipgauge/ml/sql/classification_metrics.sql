@@ -4,7 +4,8 @@ WITH scored AS (
            count(*) FILTER (is_merged) OVER (PARTITION BY repo, author_login) AS author_merges
     FROM merge_features
 ), outcomes AS (
-    SELECT threshold_pct, is_merged, author_merges * 100 > threshold_pct * author_total_prs AS predicted
+    SELECT threshold_pct, is_merged,
+           author_merges * 100 > threshold_pct * author_total_prs AS predicted
     FROM range(0, 101, 10) AS thresholds(threshold_pct) LEFT JOIN scored ON true
 )
 SELECT threshold_pct,

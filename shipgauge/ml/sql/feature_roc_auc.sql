@@ -10,7 +10,8 @@ WITH cells AS (
     FROM cells
 ), features AS (
     SELECT unnest(['review_comments', 'commits', 'additions', 'deletions', 'author_avg_cycle_time',
-                   'author_merge_rate', 'author_avg_review_comments', 'author_total_prs']) AS feature
+                   'author_merge_rate', 'author_avg_review_comments', 'author_total_prs'])
+               AS feature
 )
 SELECT feature, count(*) FILTER (label = 1) AS positives, count(*) FILTER (label = 0) AS negatives,
        (sum(mid_rank * label) - positives * (positives + 1) / 2) / nullif(positives * negatives, 0)

@@ -11,7 +11,7 @@ ACTIVITY_COUNTS = ["total_commits", "total_prs", "merged_prs", "total_issues"]
 
 
 def activity_by_author(staged: Staged) -> DataFrame:
-    """Per repository and author, null included: the ``ACTIVITY_COUNTS`` and first and last times."""
+    """Per repository and author, null included: ``ACTIVITY_COUNTS``, first and last times."""
 
     def events(rows: DataFrame, kind: str, time: str, *others: str) -> DataFrame:
         return rows.select(*AUTHOR_KEY, F.lit(kind).alias("kind"), F.col(time).alias("at"), *others)

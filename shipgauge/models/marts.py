@@ -101,11 +101,11 @@ def repo_health_mart(
     The merge target counts whole hours, so a merge after 24:59:59 meets it. Every merge counts as
     a deploy, whatever its branch and date; ``shipgauge.metrics.deploys`` has stricter measures.
     """
-    wait = elapsed_micros("created_at", "merged_at")
+    on_time = elapsed_micros("created_at", "merged_at") < (MERGE_TARGET_HOURS + 1) * MICROS_PER_HOUR
     merges = pull_requests.groupBy("repo").agg(
         *merge_counts(),
         rounded_mean("cycle_time_hours").alias("avg_pr_cycle_time_hours"),
-        F.count_if(wait < (MERGE_TARGET_HOURS + 1) * MICROS_PER_HOUR).alias("prs_merged_within_24h"),
+        F.count_if(on_time).alias("prs_merged_within_24h"),
     )
     resolutions = issues.groupBy("repo").agg(*resolution_statistics())
     return (

@@ -2,10 +2,10 @@
 -- rows, and issue_recency 1 among those that are not pull requests.
 -- uses: time_patterns
 SELECT issue_updates.* REPLACE (
-           CASE WHEN created_at ~ valid THEN
+           CASE WHEN regexp_full_match(created_at, valid) THEN
                timezone('UTC', try_cast(regexp_replace(created_at, zoneless, '\0Z') AS TIMESTAMPTZ))
            END AS created_at,
-           CASE WHEN closed_at ~ valid THEN
+           CASE WHEN regexp_full_match(closed_at, valid) THEN
                timezone('UTC', try_cast(regexp_replace(closed_at, zoneless, '\0Z') AS TIMESTAMPTZ))
            END AS closed_at,
            timezone('UTC', updated_at) AS updated_at,

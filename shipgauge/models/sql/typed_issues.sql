@@ -1,10 +1,10 @@
 -- All raw issues, with the times as instants.
 -- uses: time_patterns
 SELECT raw_issues.* REPLACE (
-           CASE WHEN created_at ~ valid THEN
+           CASE WHEN regexp_full_match(created_at, valid) THEN
                timezone('UTC', try_cast(regexp_replace(created_at, zoneless, '\0Z') AS TIMESTAMPTZ))
            END AS created_at,
-           CASE WHEN closed_at ~ valid THEN
+           CASE WHEN regexp_full_match(closed_at, valid) THEN
                timezone('UTC', try_cast(regexp_replace(closed_at, zoneless, '\0Z') AS TIMESTAMPTZ))
            END AS closed_at),
        CASE WHEN isfinite(resolution_hours) THEN resolution_hours END AS known_hours,

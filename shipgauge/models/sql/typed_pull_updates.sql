@@ -1,10 +1,10 @@
 -- All pull request updates, with the times as instants; recency 1 marks the current version.
 -- uses: time_patterns
 SELECT pull_updates.* REPLACE (
-           CASE WHEN created_at ~ valid THEN
+           CASE WHEN regexp_full_match(created_at, valid) THEN
                timezone('UTC', try_cast(regexp_replace(created_at, zoneless, '\0Z') AS TIMESTAMPTZ))
            END AS created_at,
-           CASE WHEN merged_at ~ valid THEN
+           CASE WHEN regexp_full_match(merged_at, valid) THEN
                timezone('UTC', try_cast(regexp_replace(merged_at, zoneless, '\0Z') AS TIMESTAMPTZ))
            END AS merged_at,
            timezone('UTC', updated_at) AS updated_at,

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.operators.joins import ROWS_PER_SALT, salted_join
+from shipgauge.operators.joins import ROWS_PER_SALT, sized_join
 from shipgauge.runtime import scratch_table
 
 STEPS_PER_CUT = 5
@@ -17,9 +17,11 @@ def connected_components(edges: DataFrame) -> DataFrame:
     the edge list never grows, and a chain of any length folds in logarithmically many steps.
     """
     links = scratch_table(_downward(edges))
-    while not _only_stars(links):
-        links = scratch_table(_small_star(_large_star(links)))
-    return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+    while True:
+        pointing, unsettled = _progress(links)
+        if not unsettled:
+            return links.select(F.col("src").alias("node"), F.col("dst").alias("component"))
+        links = scratch_table(_small_star(_large_star(links, pointing), pointing))
 
 
 def page_rank(
@@ -31,23 +33,19 @@ def page_rank(
     is spread over many tasks.
     """
     arcs = scratch_table(_both_ways(edges))
-    nodes = scratch_table(
-        arcs.groupBy("src")
-        .agg(F.sum("weight").alias("strength"), F.count("*").alias("degree"))
-        .withColumn("slices", F.ceil(F.col("degree") / edges_per_slice).cast("int"))
-    )
-    uniform = 1 / max(nodes.count(), 1)
-    hubs = nodes.where("slices > 1").select(F.col("src").alias("dst"), "slices", "degree")
-    outgoing = salted_join(arcs, nodes, ["src"], size_column="degree").select(
+    slices = F.ceil(F.count("*") / edges_per_slice).cast("int").alias("slices")
+    nodes = scratch_table(arcs.groupBy("src").agg(F.sum("weight").alias("strength"), slices))
+    node_count = nodes.count()
+    outgoing = sized_join(arcs, nodes, ["src"], "inner", node_count).select(
         "src",
         F.pmod(F.hash("dst"), "slices").alias("slice"),
         "dst",
         (F.col("weight") / F.col("strength")).alias("share"),
     )
-    routes = scratch_table(
-        salted_join(outgoing, hubs, ["dst"], size_column="degree").drop("degree").fillna({"slices": 1})
-    )
+    targets = nodes.select(F.col("src").alias("dst"), "slices")
+    routes = scratch_table(sized_join(outgoing, targets, ["dst"], "inner", node_count))
 
+    uniform = 1 / max(node_count, 1)
     each_slice = F.explode(F.sequence(F.lit(0), F.col("slices") - 1)).alias("slice")
     inflow = F.sum(F.col("score") * F.col("share"))
     new_score = ((1 - damping) * uniform + damping * inflow).alias("score")
@@ -74,26 +72,27 @@ def _downward(edges: DataFrame) -> DataFrame:
     return edges.where("src != dst").select(*ends).distinct()
 
 
-def _with_smallest_neighbour(arcs: DataFrame) -> DataFrame:
-    smallest = arcs.groupBy("src").agg(F.min("dst").alias("smallest"), F.count("*").alias("degree"))
-    return salted_join(arcs, smallest, ["src"], "inner", size_column="degree")
+def _with_smallest_target(links: DataFrame, end: str, pointing: int) -> DataFrame:
+    """Add ``smallest``: the smallest node that one end of each link points at, if any."""
+    targets = links.groupBy(F.col("src").alias(end)).agg(F.min("dst").alias("smallest"))
+    return sized_join(links, targets, [end], "left", pointing)
 
 
-def _large_star(links: DataFrame) -> DataFrame:
+def _large_star(links: DataFrame, pointing: int) -> DataFrame:
     """Point each node's greater neighbours at the smallest node of its neighbourhood."""
-    smallest = links.groupBy(F.col("src").alias("dst")).agg(F.min("dst").alias("smallest"))
-    moved = salted_join(links, smallest, ["dst"])
+    moved = _with_smallest_target(links, "dst", pointing)
     return moved.select("src", F.coalesce("smallest", "dst").alias("dst")).distinct()
 
 
-def _small_star(links: DataFrame) -> DataFrame:
+def _small_star(links: DataFrame, pointing: int) -> DataFrame:
     """Point each node and its smaller neighbours at the smallest of them."""
     mover = F.when(F.col("dst") == F.col("smallest"), F.col("src")).otherwise(F.col("dst"))
-    moved = _with_smallest_neighbour(links)
+    moved = _with_smallest_target(links, "src", pointing)
     return moved.select(mover.alias("src"), F.col("smallest").alias("dst")).distinct()
 
 
-def _only_stars(links: DataFrame) -> bool:
-    """Whether every node that points at a smaller one has no other link."""
-    nodes = _both_ways(links).groupBy("src").agg(F.count("*"), F.count_if(F.col("dst") < F.col("src")))
-    return nodes.toDF("node", "degree", "downward").where("downward > 0 AND degree > 1").isEmpty()
+def _progress(links: DataFrame) -> tuple[int, int]:
+    """How many nodes point at a smaller one, and how many of those have a second link."""
+    points = F.bool_or(F.col("dst") < F.col("src")).alias("points")
+    nodes = _both_ways(links).groupBy("src").agg(points, F.count("*").alias("degree"))
+    return nodes.where("points").agg(F.count("*"), F.count_if(F.col("degree") > 1)).first()

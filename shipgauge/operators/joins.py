@@ -54,6 +54,10 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
-def broadcast_if_few(rows: DataFrame, row_count: int) -> DataFrame:
-    """Mark narrow rows for broadcast if their count allows; otherwise they join by shuffle."""
-    return F.broadcast(rows) if row_count <= MAX_BROADCAST_ROWS else rows
+def sized_join(
+    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_rows: int
+) -> DataFrame:
+    """Broadcast a narrow lookup of at most ``lookup_rows`` rows if that is few; else salt."""
+    if lookup_rows <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(lookup), list(keys), how)
+    return salted_join(rows, lookup, keys, how)

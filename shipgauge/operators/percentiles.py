@@ -1,4 +1,4 @@
-"""Exact percentiles that never hold a group's values in one task, as Spark's ``percentile`` does."""
+"""Exact percentiles. Unlike Spark's ``percentile``, they never hold a group in one task."""
 
 from collections.abc import Mapping, Sequence
 

@@ -3,15 +3,15 @@
 Each task reads what the earlier ones stored. A failed task is retried once, and the tasks after a
 second failure are skipped. Starting the chain every morning is left to whatever runs your jobs.
 
-A run has an id. Finished tasks are recorded under it and every table write is tagged with it, so a
-run that was stopped goes on where it broke off when it is started again with the same id.
+A run has an id. Finished tasks are recorded under it, and the raw tables, the marts and the run log
+take it once each, so a stopped run goes on where it broke off when started again with the same id.
 """
 
 import logging
-import time
 from collections.abc import Iterable
 from dataclasses import dataclass
 from functools import cached_property
+from time import sleep
 from typing import NamedTuple
 from urllib.parse import quote
 
@@ -75,6 +75,7 @@ class DailyRun:
 
     def run(self) -> DataFrame:
         """Run the tasks from ``start_at`` on, and return one row for each, also after a failure."""
+        log.info("starting run %s in %s", self.run_id, self.warehouse.root)
         first = TASKS.index(self.start_at)
         rows, healthy = [], True
         for step_no, task in enumerate(TASKS[first:], start=first + 1):
@@ -112,10 +113,11 @@ class DailyRun:
         """Train and log the merge classifiers; counts the runs logged."""
         pull_requests = self._staged.stg_pull_requests
         sizes = class_sizes(pull_requests)
+        log.info("examples by label: %s", sizes)
         if min(sizes.values()) < MIN_CLASS_SIZE:
-            raise TaskFailed(f"too few examples to train on, by label: {sizes}", 0)
+            raise TaskFailed("a class has too few examples to train on", 0)
         developers = self.warehouse.table("developer_metrics").read()
-        return run_experiments(pull_requests, self.warehouse, self.run_id, developers).count()
+        return run_experiments(pull_requests, developers, self.warehouse, self.run_id).count()
 
     @cached_property
     def _staged(self) -> Staged:
@@ -139,7 +141,7 @@ class DailyRun:
         result_count = None
         for attempt in range(1, ATTEMPTS + 1):
             if attempt > 1:
-                time.sleep(self.retry_delay)
+                sleep(self.retry_delay)
             try:
                 return Outcome("success", attempt, getattr(self, task)())
             except TaskFailed as failure:

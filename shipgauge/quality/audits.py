@@ -52,7 +52,7 @@ def quality_by_repo(
             is_negative("cycle_time_hours"),
             thresholds.pull_request_author_share,
         ),
-        _checked_items("raw_issues", raw_issues, "created_at", is_negative("resolution_hours"), 0.0),
+        _checked_items("raw_issues", raw_issues, "created_at", is_negative("resolution_hours"), 0),
     )
     keyed, staged_rows = F.isnotnull("item_key"), F.count("item_key")
     report = items.groupBy("table_name", "repo", "least_share").agg(
@@ -72,12 +72,13 @@ def reconcile_repos(staged: Staged, tracked: DataFrame) -> DataFrame:
     """Per tracked or active repository: its rows, the issues that no mart covers, and a finding."""
     totals = ["total_commits", "total_prs", "total_issues"]
     in_developer_mart = F.isnotnull("author_login") & (F.col("total_prs") > 0)
+    uncovered = F.when(~in_developer_mart, F.col("total_issues"))
     active = (
         activity_by_author(staged)
         .groupBy("repo")
         .agg(
             *[F.sum(name).alias(name) for name in totals],
-            sum_or_zero(F.when(~in_developer_mart, F.col("total_issues"))).alias("uncovered_issues"),
+            sum_or_zero(uncovered).alias("uncovered_issues"),
         )
     )
     finding = (

@@ -54,7 +54,8 @@ def identifies_rows(column: str) -> Check:
 def never_repeated(rows: DataFrame, column: str) -> Check:
     """No value occurs twice. Observes the values that do, and ignores nulls."""
     counts = rows.where(F.col(column).isNotNull()).groupBy(column).count()
-    return Check(f"{column} is never repeated", counts.where("count > 1").agg(F.count("*")).scalar())
+    repeated = counts.where("count > 1").agg(F.count("*"))
+    return Check(f"{column} is never repeated", repeated.scalar())
 
 
 def one_of(column: str, values: Collection[str]) -> Check:
@@ -85,8 +86,8 @@ def mostly_present(column: str, share: float) -> Check:
 def row_count(least: int, most: int | None = None) -> Check:
     """The number of rows lies within inclusive bounds."""
     if most is None:
-        return Check(f"has {least} rows or more", F.count("*"), lambda rows: rows >= least)
-    return Check(f"has {least} to {most} rows", F.count("*"), lambda rows: rows.between(least, most))
+        return Check(f"has {least} rows or more", F.count("*"), lambda n: n >= least)
+    return Check(f"has {least} to {most} rows", F.count("*"), lambda n: n.between(least, most))
 
 
 def evaluate(rows: DataFrame, checks: Sequence[Check]) -> DataFrame:

@@ -69,8 +69,9 @@ def quarantine_bad_rows(
     ``screened_<table>``.
     """
     warehouse = Warehouse(spark, out_dir)
+    tracked = read_table(spark, data_dir, "tracked_repos")
     screens = {
-        "raw_commits": partial(screen_commits, tracked=read_table(spark, data_dir, "tracked_repos")),
+        "raw_commits": partial(screen_commits, tracked=tracked),
         "raw_pull_requests": screen_pull_requests,
         "raw_issues": screen_issues,
     }
@@ -92,4 +93,5 @@ def _malformed(name: str) -> Column:
 
 def _reasons(faults: Mapping[str, Column]) -> Column:
     """The names of the faults that a row has, joined by commas; empty for a clean row."""
-    return F.concat_ws(",", *[F.when(found, name) for name, found in faults.items()]).alias("reasons")
+    names = [F.when(found, name) for name, found in faults.items()]
+    return F.concat_ws(",", *names).alias("reasons")

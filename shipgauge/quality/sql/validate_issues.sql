@@ -9,5 +9,6 @@ FROM (
               WHERE known_hours < 0
     UNION ALL SELECT 4, 'comments is not negative', count(*) FROM staged WHERE comments < 0
     UNION ALL SELECT 5, 'has 500 rows or more', count(*) FROM staged
-    UNION ALL SELECT 6, 'state is closed', count(*) FROM staged WHERE state IS DISTINCT FROM 'closed'
+    UNION ALL SELECT 6, 'state is closed', count(*) FROM staged
+              WHERE state IS DISTINCT FROM 'closed'
 ) AS observations(check_no, check_name, observed)

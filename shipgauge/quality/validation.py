@@ -99,7 +99,9 @@ def run_validation(
         check_pull_requests(staged.stg_pull_requests, thresholds),
         check_issues(staged.stg_issues, thresholds),
     )
-    named = (rows.select(F.lit(name).alias("suite"), "*") for name, rows in suites._asdict().items())
+    named = (
+        rows.select(F.lit(name).alias("suite"), "*") for name, rows in suites._asdict().items()
+    )
     verdicts = warehouse.store("validation_results", stacked(*named))
     for row in sorted(verdicts.collect()):
         level, word = (logging.INFO, "PASS") if row.passed else (logging.WARNING, "FAIL")

@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.text import fixed_point, repo_short_name
+from shipgauge.models.build import read_marts
 from shipgauge.models.marts import author_statistics, merge_counts, merge_rate, weekly_deploys
 from shipgauge.models.staging import read_pull_requests
 from shipgauge.operators.ranking import rank_all, top_overall, top_per_group
@@ -31,11 +32,16 @@ CONTRIBUTOR_FIGURES = [
 ]
 
 
+def repos_by_deploys(repos: DataFrame) -> DataFrame:
+    """Rows of repositories with their ``place``, from the most deploys per week to the fewest."""
+    return rank_all(repos, [F.desc("avg_weekly_deploys"), "repo"])
+
+
 def scorecards(repos: DataFrame) -> DataFrame:
     """Repositories by deploy frequency, with their merge rate and the labels of their cards."""
     deploys = F.concat(fixed_point("avg_weekly_deploys", 1), F.lit(" deploys/wk"))
     figures = repos.select("repo", "total_prs", "merged_prs", "avg_weekly_deploys")
-    return rank_all(figures, [F.desc("avg_weekly_deploys"), "repo"]).select(
+    return repos_by_deploys(figures).select(
         "repo",
         "place",
         repo_short_name("repo").alias("short_name"),
@@ -78,6 +84,19 @@ def leaderboard(
     )
 
 
+def repo_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show which repositories ship fastest: their main health figures, by deploy frequency."""
+    repos = read_marts(spark, data_dir).repo_health_metrics.select("repo", *REPO_FIGURES)
+    return repos_by_deploys(repos).select("place", *repos.columns)
+
+
+def top_contributors(
+    spark: SparkSession, data_dir: str, *, limit: int = TOP_CONTRIBUTORS, min_prs: int = MIN_PRS
+) -> DataFrame:
+    """List the active contributors with the highest merge rates, with all their figures."""
+    return best_contributors(author_statistics(read_pull_requests(spark, data_dir)), limit, min_prs)
+
+
 def repo_scorecards(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank all repositories by deploy frequency, with merge rates and scorecard labels."""
     repos = read_pull_requests(spark, data_dir).groupBy("repo").agg(*merge_counts())

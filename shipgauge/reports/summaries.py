@@ -1,8 +1,9 @@
 """A short written summary per repository.
 
-The library ships no language model. Pass one as ``model``: a function without arguments that
-returns a function from a list of prompts to a list of answers. It is called once in each task, so
-it can load weights or open a client there. Without one, summaries are filled in from a template.
+The library ships no language model. Name a chat-completions ``endpoint``, or pass any model as
+``model``: a function without arguments that returns a function from a list of prompts to a list of
+answers. It is called once in each task, so it can load weights or open a client there. With
+neither, summaries are filled in from a template, and ``written_by`` says so.
 """
 
 from collections.abc import Callable, Iterator
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 from shipgauge.functions.text import fixed_point
 from shipgauge.models.build import read_marts
 from shipgauge.reports.briefs import LEGEND, briefs
+from shipgauge.reports.chat import chat_model
 from shipgauge.runtime import checkpoint
 from shipgauge.sources.stored import StoredTable
 from shipgauge.sources.warehouse import Warehouse
@@ -53,8 +55,8 @@ def template_summary() -> Column:
     return F.concat_ws(" ", pace, wait, F.when(issues > 0, support), F.when(listed, people), advice)
 
 
-def completions(prompt: Column, model: ModelLoader) -> Column:
-    """The model's answer to each prompt, asked for in small batches on the executors."""
+def with_answers(rows: DataFrame, model: ModelLoader) -> DataFrame:
+    """Add the model's ``answer`` to each ``prompt``, asked in small batches on the executors."""
 
     @F.pandas_udf("string")
     def complete(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
@@ -65,8 +67,10 @@ def completions(prompt: Column, model: ModelLoader) -> Column:
                 answers += answer(prompts.iloc[start : start + PROMPTS_PER_CALL].tolist())
             yield pd.Series(answers, dtype=object)
 
+    # Prompts are small but slow, so they get more tasks than their size would give them.
+    spread = rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, "prompt")
     # Marked so that the optimizer never evaluates, and pays for, a call twice.
-    return complete.asNondeterministic()(prompt)
+    return spread.withColumn("answer", complete.asNondeterministic()("prompt"))
 
 
 def summarize(
@@ -90,10 +94,10 @@ def summarize(
         earlier = saved.read().where(F.col("written_by") == model_name)
         known = earlier.select("repo", "prompt_hash", F.col("summary").alias("answer"))
         rows = checkpoint(rows.join(known, ["repo", "prompt_hash"], "left"))
-        asked = rows.where(F.isnull("answer")).withColumn("answer", completions(F.col("prompt"), model))
+        asked = with_answers(rows.where(F.isnull("answer")), model)
         rows = rows.where(F.isnotnull("answer")).unionByName(asked)
     else:
-        rows = rows.withColumn("answer", completions(F.col("prompt"), model))
+        rows = with_answers(rows, model)
     answered = F.col("answer") != ""
     return rows.select(
         "repo",
@@ -110,8 +114,16 @@ def executive_summaries(
     *,
     model: ModelLoader | None = None,
     model_name: str = "model",
+    endpoint: str | None = None,
+    key_variable: str | None = None,
 ) -> DataFrame:
-    """Store a short summary of each repository's brief, by a language model if one is given."""
+    """Store a short summary of each repository's brief, by a language model if one is given.
+
+    An ``endpoint`` is sent the briefs, which hold repository names and logins. ``key_variable``
+    names the executors' environment variable with its key.
+    """
+    if endpoint:
+        model = chat_model(endpoint, model_name, key_variable)
     table = Warehouse(spark, out_dir).table("executive_summaries")
     table.replace(summarize(briefs(read_marts(spark, data_dir)), table, model, model_name))
     return table.read()

@@ -14,9 +14,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from shipgauge.sources.files import Location
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
+# The name of the folder that this process makes for its scratch data.
+_OWN_FOLDER = f"shipgauge-{uuid.uuid4().hex}"
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach, as named by ``spark.checkpoint.dir``.
@@ -40,8 +45,13 @@ def new_run_id() -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """A path inside the shared folder that nothing has used before."""
-    return f"{shared_folder(spark).rstrip('/')}/shipgauge/{new_run_id()}"
+    """An unused path in this process's own part of the shared folder."""
+    return f"{_scratch_root(spark)}/{new_run_id()}"
+
+
+def discard_scratch(spark: SparkSession) -> None:
+    """Remove the scratch data that this process made; results that still rest on it are lost."""
+    Location(spark, _scratch_root(spark)).remove()
 
 
 def checkpoint(rows: DataFrame) -> DataFrame:
@@ -55,9 +65,17 @@ def scratch_table(rows: DataFrame) -> DataFrame:
 
     Loops need this: a checkpoint inherits its plan's size estimate, which every join multiplies.
     """
-    path = scratch_folder(rows.sparkSession)
-    rows.write.parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    return _written(rows, scratch_folder(rows.sparkSession))
+
+
+@contextmanager
+def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
+    """A ``scratch_table`` that is removed afterwards, for work repeated with every batch."""
+    folder = Location(rows.sparkSession, scratch_folder(rows.sparkSession))
+    try:
+        yield _written(rows, folder.path)
+    finally:
+        folder.remove()
 
 
 @contextmanager
@@ -88,3 +106,12 @@ def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     records = [dict(zip(fields.names, row, strict=True)) for row in rows]
     table = pa.Table.from_pylist(records, to_arrow_schema(fields))
     return spark.createDataFrame(table, fields).coalesce(1)
+
+
+def _scratch_root(spark: SparkSession) -> str:
+    return f"{shared_folder(spark).rstrip('/')}/{_OWN_FOLDER}"
+
+
+def _written(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -45,3 +45,7 @@ class Location:
             return bytes(stream.readAllBytes()).decode()
         finally:
             stream.close()
+
+    def remove(self) -> None:
+        """Delete a folder with its content. Only for scratch folders that this process made."""
+        self._file_system.delete(self._hadoop_path, True)

@@ -1,9 +1,9 @@
 """Parquet tables that readers never see half written.
 
 Spark's overwrite mode deletes a table before it writes the new one. Here every write goes to a new
-``table_version=N`` folder and becomes visible when an empty file appears in ``_published``. That file
-also names the batch that was written, which is how a replayed batch is recognized. Nothing is ever
-deleted, and a table has one writer at a time.
+``table_version=N`` folder and becomes visible when an empty file appears in ``_published``. That
+file also names the batch that was written, which is how a replayed batch is recognized. No version
+is ever deleted, and a table has one writer at a time.
 """
 
 import json
@@ -14,6 +14,7 @@ from urllib.parse import quote, unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from shipgauge.operators.joins import sized_join
 from shipgauge.operators.latest import latest_rows
 from shipgauge.sources.files import Location
 
@@ -149,7 +150,8 @@ class KeyedTable(StoredTable):
         versions = self._current()
         rows = self._scan(versions)
         if matching is not None:
-            rows = rows.join(matching, self.keys, "left_semi")
+            wanted = matching.select(*self.keys).distinct()
+            rows = sized_join(rows, wanted, self.keys, "left_semi", matching.count())
         if len(versions) > 1:
             rows = latest_rows(rows, self.keys, [_VERSION])
         return rows.drop(_VERSION)

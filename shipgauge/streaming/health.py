@@ -12,10 +12,9 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.times import MICROS_PER_HOUR, elapsed_micros, parse_time
 from shipgauge.models.versions import VERSION_ORDER, true_issues
-from shipgauge.operators.joins import broadcast_if_few
 from shipgauge.operators.latest import latest_rows
 from shipgauge.operators.totals import added_up, stacked
-from shipgauge.runtime import scratch_table
+from shipgauge.runtime import temporary_table
 from shipgauge.sources.stored import KeyedTable
 from shipgauge.sources.tables import read_stream
 from shipgauge.sources.warehouse import Warehouse
@@ -63,13 +62,13 @@ def contributions(items: DataFrame, sign: int = 1) -> DataFrame:
     return items.withColumns(amounts).select("repo", *amounts)
 
 
-def with_means(totals: DataFrame) -> DataFrame:
-    """Add the mean hours to merge and to resolve to summed ``contributions``."""
+def health_totals(amounts: DataFrame) -> DataFrame:
+    """``contributions`` summed per repository, with the mean hours to merge and to resolve."""
 
     def mean_hours(micros: str, count: str) -> Column:
         return F.try_divide(F.col(micros).cast("double") / MICROS_PER_HOUR, count)
 
-    return totals.withColumns(
+    return added_up(amounts, ["repo"]).withColumns(
         {
             "avg_pr_cycle_time_hours": mean_hours("pr_micros", "timed_prs"),
             "avg_resolution_hours": mean_hours("issue_micros", "timed_issues"),
@@ -77,17 +76,16 @@ def with_means(totals: DataFrame) -> DataFrame:
     )
 
 
-def apply_items(changed: DataFrame, batch: str, items: KeyedTable, mart: KeyedTable) -> bool:
+def apply_items(rows: DataFrame, batch: str, items: KeyedTable, mart: KeyedTable) -> bool:
     """Update the mart, then the items: a replay finds the mart done or the old items intact."""
-    changed = scratch_table(changed)
-    count = changed.count()
-    parts = [contributions(changed)]
-    if items.exists():
-        previous = items.read(matching=broadcast_if_few(changed.select(*ITEM_KEY), count))
-        totals = mart.read(matching=broadcast_if_few(changed.select("repo").distinct(), count))
-        parts += [contributions(previous, -1), totals.select(*parts[0].columns)]
-    mart.upsert(with_means(added_up(stacked(*parts), ["repo"])), batch)
-    items.upsert(changed, batch)
+    with temporary_table(rows) as changed:
+        amounts = contributions(changed)
+        if items.exists():
+            taken_back = contributions(items.read(matching=changed), sign=-1)
+            so_far = mart.read(matching=changed).select(*amounts.columns)
+            amounts = stacked(so_far, taken_back, amounts)
+        mart.upsert(health_totals(amounts), batch)
+        items.upsert(changed, batch)
     return True
 
 
@@ -100,7 +98,7 @@ def stream_repo_health(spark: SparkSession, data_dir: str, out_dir: str | None =
         read_stream(spark, data_dir, "pull_updates"), read_stream(spark, data_dir, "issue_updates")
     )
     run_stream(changes, warehouse, "live_repo_health", partial(apply_items, items=items, mart=mart))
-    return mart.read_or_empty(with_means(added_up(contributions(changes), ["repo"])).schema).select(
+    return mart.read_or_empty(health_totals(contributions(changes)).schema).select(
         "repo",
         "open_prs",
         "closed_prs",

@@ -16,12 +16,13 @@ LATE_AFTER_HOURS = 1
 
 def daily_quality(updates: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
     """Violations per UTC day of arrival. Repeats, bad times and lateness are only counted."""
+    delay = elapsed_micros("updated_at", "received_at")
     findings = {
         "null_keys": F.isnull("pr_number"),
         "bad_states": is_not_one_of("state", PULL_REQUEST_STATES),
         "negative_counts": is_negative("review_comments", "commits"),
         "bad_times": parse_time("created_at").isNull(),
-        "late_rows": elapsed_micros("updated_at", "received_at") > LATE_AFTER_HOURS * MICROS_PER_HOUR,
+        "late_rows": delay > LATE_AFTER_HOURS * MICROS_PER_HOUR,
     }
     dated = updates.withColumn("received_date", utc_date("received_at"))
     checked = dated.withColumns({**findings, "has_author": F.isnotnull("author.login")})

@@ -5,9 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.json import array_elements
-from shipgauge.ingest.pages import FEED_KEY, is_ok, unreadable
-from shipgauge.ingest.records import FEEDS
+from shipgauge.ingest.pages import FEED_KEY
+from shipgauge.ingest.records import FEEDS, parse_pages, rejected_responses
 from shipgauge.operators.joins import salted_join
 from shipgauge.operators.totals import added_up, stacked
 from shipgauge.runtime import cached, concurrently
@@ -26,14 +25,13 @@ def append_responses(
 
     A stream cannot know whether a page will be answered again, so each good response stands alone.
     """
-    usable = is_ok() & F.col("feed").isin([feed.name for feed in FEEDS])
     wanted = salted_join(responses, tracked.select("repo"), ["repo"], "left_semi")
-    with cached(wanted.withColumn("records", F.when(usable, array_elements("body")))) as pages:
+    with cached(parse_pages(wanted)) as pages:
         additions = {feed.table: feed.rows(pages) for feed in FEEDS}
-        additions["rejected_responses"] = unreadable(pages)
+        additions["rejected_responses"] = rejected_responses(pages)
         additions["response_counts"] = pages.groupBy(*FEED_KEY).agg(
             F.count("*").alias("responses"),
-            F.count_if(F.isnull("records")).alias("rejected_responses"),
+            F.count("rejected").alias("rejected_responses"),
         )
 
         def append(name: str) -> None:

@@ -7,7 +7,7 @@ from pyspark.sql.types import StructType
 from shipgauge.functions.times import parse_time
 from shipgauge.ml.scoring import is_scorable, saved_scorer
 from shipgauge.models.versions import current_versions
-from shipgauge.runtime import scratch_table
+from shipgauge.runtime import temporary_table
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS, PULL_REQUEST_KEY
 from shipgauge.sources.tables import read_stream
 from shipgauge.sources.warehouse import Warehouse
@@ -85,7 +85,8 @@ def stream_merge_scoring(
     schema = StructType.fromDDL(_SCORES_SCHEMA)
 
     def score(updates: DataFrame, batch: str) -> bool:
-        table.append(scorer.score(scratch_table(updates)).select(*schema.names), batch)
+        with temporary_table(updates) as new:
+            table.append(scorer.score(new).select(*schema.names), batch)
         return True
 
     updates = scorable_updates(read_stream(spark, data_dir, "pull_updates"))

@@ -1,27 +1,30 @@
 """How the streaming jobs run.
 
-A job takes in all files that have arrived, in bounded micro-batches, and returns. Run again with
-the same output folder, it resumes from its checkpoint. Sinks recognize a replayed batch, so every
-row counts exactly once. No watermark is set, because copies and corrections arrive months late;
-state therefore grows with the number of keys, and is kept in RocksDB rather than on the heap.
+A job takes in all files that have arrived, in bounded micro-batches, and returns; with the session
+setting ``spark.shipgauge.stream.interval`` it keeps watching instead. Run again with the same
+output folder, it resumes from its checkpoint. Sinks recognize a replayed batch, so every row counts
+exactly once. No watermark is set, because copies and corrections arrive months late. State
+therefore grows with the number of keys, and is kept in RocksDB rather than on the heap.
 """
 
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shipgauge.sources.warehouse import Warehouse
 
+INTERVAL_SETTING = "spark.shipgauge.stream.interval"
 # Used unless the session has its own values.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
-LANES = 256
 
 # Takes a batch's rows and name, and tells whether it read the rows; it skips a replayed batch.
 BatchWriter = Callable[[DataFrame, str], bool]
@@ -35,11 +38,13 @@ def run_stream(rows: DataFrame, warehouse: Warehouse, name: str, write: BatchWri
             # State is saved only for a batch that runs in full.
             batch_rows.write.format("noop").mode("append").save()
 
+    interval = warehouse.spark.conf.get(INTERVAL_SETTING, None)
+    trigger = {"processingTime": interval} if interval else {"availableNow": True}
     writer = (
         rows.writeStream.outputMode("update")
         .foreachBatch(write_batch)
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
-        .trigger(availableNow=True)
+        .trigger(**trigger)
     )
     with _state_settings(warehouse.spark):
         query = writer.start()
@@ -49,7 +54,9 @@ def run_stream(rows: DataFrame, warehouse: Warehouse, name: str, write: BatchWri
         query.stop()
 
 
-def keep_current(rows: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]) -> DataFrame:
+def keep_current(
+    rows: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]
+) -> DataFrame:
     """Upsert a streaming aggregate into the named table after each batch, and return the table."""
     table = warehouse.keyed_table(name, keys)
     run_stream(rows, warehouse, name, table.upsert)
@@ -59,11 +66,18 @@ def keep_current(rows: DataFrame, warehouse: Warehouse, name: str, keys: Sequenc
 def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The first row of each key in a stream.
 
-    Dropping duplicates has no partial step, so they are dropped within lanes first. However many
-    copies of a key arrive, at most ``LANES`` of them meet in one task.
+    A stream's ``dropDuplicates`` has no partial step and would send every copy of a key to one
+    task, so each Arrow batch is first thinned to one row per key.
     """
-    in_lanes = rows.withColumn("_lane", F.spark_partition_id() % LANES)
-    return in_lanes.dropDuplicates([*keys, "_lane"]).drop("_lane").dropDuplicates(list(keys))
+    keys = list(keys)
+
+    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            numbered = pa.table(batch.select(keys)).append_column("_row", [np.arange(len(batch))])
+            firsts = numbered.group_by(keys, use_threads=False).aggregate([("_row", "min")])
+            yield batch.take(firsts["_row_min"].to_numpy())
+
+    return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
 
 
 @contextmanager

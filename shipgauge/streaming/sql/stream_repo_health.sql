@@ -4,7 +4,8 @@ WITH items AS (
            (epoch_us(merged_at) - epoch_us(created_at)) / 3600e6 AS hours
     FROM typed_pull_updates WHERE recency = 1
     UNION ALL BY NAME
-    SELECT repo, state AS issue_state, (epoch_us(closed_at) - epoch_us(created_at)) / 3600e6 AS hours
+    SELECT repo, state AS issue_state,
+           (epoch_us(closed_at) - epoch_us(created_at)) / 3600e6 AS hours
     FROM typed_issue_updates WHERE issue_recency = 1
 )
 SELECT repo, count(*) FILTER (pr_state = 'open') AS open_prs,
