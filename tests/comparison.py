@@ -8,6 +8,7 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
+from shipgauge.definitions import definition
 from shipgauge.sources.schemas import TABLE_SCHEMAS
 
 
@@ -22,6 +23,11 @@ def run_sql(data_dir: str, sql: str) -> pa.Table:
         return connection.sql(sql).to_arrow_table()
 
 
+def defined(data_dir: str, name: str) -> pa.Table:
+    """What one of the library's SQL definitions gives for a data folder."""
+    return run_sql(data_dir, definition(name))
+
+
 def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
     """A result's rows in a fixed order, with instants as UTC times without a zone."""
     table = result.toArrow() if isinstance(result, DataFrame) else result
@@ -47,10 +53,11 @@ def _plain(value):
 
 
 def _sort_key(row: tuple) -> list:
-    """Doubles come last and rounded, so that noise in them cannot reorder rows."""
-    exact = [(1, value) if value is not None else (0,) for value in row if type(value) is not float]
-    doubles = [f"{round(value, 6) + 0.0:.9g}" for value in row if type(value) is float]
-    return [[value is None for value in row], exact, doubles]
+    """Doubles come last, and rounded at first, so that noise in them does not reorder rows."""
+    others = [value for value in row if value is not None and type(value) is not float]
+    doubles = [value for value in row if type(value) is float]
+    rounded = [f"{round(value, 6) + 0.0:.9g}" for value in doubles]
+    return [[value is None for value in row], others, rounded, doubles]
 
 
 def _same(got, wanted) -> bool:

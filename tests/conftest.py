@@ -1,0 +1,118 @@
+"""The Spark session and the data folders that the tests share."""
+
+import os
+from pathlib import Path
+
+import pytest
+
+from shipgauge.session import build_session
+from shipgauge.sources.files import Location
+from shipgauge.sources.warehouse import Warehouse
+from tests.awkward import awkward_tables
+from tests.rows import write_tables
+
+# Far from UTC and with daylight saving, so that any use of the session's zone shows.
+SESSION_ZONE = "America/St_Johns"
+
+
+@pytest.fixture(scope="session")
+def spark():
+    session = build_session(
+        "shipgauge-tests",
+        "local[*]",
+        {
+            "spark.driver.memory": "4g",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.session.timeZone": SESSION_ZONE,
+        },
+    )
+    session.sparkContext.setLogLevel("OFF")
+    yield session
+    session.stop()
+
+
+@pytest.fixture
+def settings(spark):
+    """Change session settings for one test."""
+    before = {}
+
+    def change(key: str, value) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, value)
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
+
+
+@pytest.fixture
+def as_on_a_cluster(settings):
+    """Keep small data in many partitions and join it by shuffle, as large data would be."""
+    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
+    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+
+
+@pytest.fixture(scope="session")
+def sample_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+
+
+@pytest.fixture(scope="session")
+def tiny_dir() -> str:
+    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("awkward"), files=3, **awkward_tables(seed=1))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(params=["sample", "awkward", "empty"])
+def any_dir(request) -> str:
+    """Each kind of data folder in turn."""
+    if request.param == "awkward":
+        request.getfixturevalue("as_on_a_cluster")
+    return request.getfixturevalue(f"{request.param}_dir")
+
+
+@pytest.fixture
+def data(tmp_path):
+    """Add rows to the tables of this test's own data folder, and get the folder."""
+    return lambda **tables: write_tables(tmp_path / "data", **tables)
+
+
+@pytest.fixture
+def break_once(monkeypatch):
+    """Make the next write of a table fail after its files are written, before it is published."""
+    create = Location.create
+    failures = {}
+
+    def create_or_fail(location: Location, text: str = "") -> None:
+        for table in list(failures):
+            if f"/{table}/_published/" in location.path:
+                raise failures.pop(table)
+        create(location, text)
+
+    def arrange(table: str, failure: BaseException | None = None) -> None:
+        failures[table] = failure or OSError("storage failure made up for the test")
+
+    monkeypatch.setattr(Location, "create", create_or_fail)
+    return arrange
+
+
+@pytest.fixture
+def warehouse(spark, out_dir) -> Warehouse:
+    return Warehouse(spark, out_dir)
+
+
+@pytest.fixture
+def out_dir(tmp_path) -> str:
+    return str(tmp_path / "out")
