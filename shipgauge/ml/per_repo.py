@@ -9,6 +9,7 @@ from itertools import product
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -90,11 +91,13 @@ def per_repo_merge_models(
 
 
 def _fit_in_tasks(rows: DataFrame, c: float) -> DataFrame:
-    def fit(key: tuple, group: pd.DataFrame) -> pd.DataFrame:
-        best = newton.minimize(group[list(FEATURES)].to_numpy(), group["label"].to_numpy(), c)
-        return pd.DataFrame([(*key, best.coefficients, best.objective)])
+    def fit(group: pa.Table) -> pa.Table:
+        features = np.column_stack([group[name].to_numpy() for name in FEATURES])
+        best = newton.minimize(features, group["label"].to_numpy(), c)
+        fitted = {"coefficients": [best.coefficients], "objective": [best.objective]}
+        return pa.table({"repo": group["repo"][:1], **fitted})
 
-    return rows.groupBy("repo").applyInPandas(fit, _FIT_SCHEMA)
+    return rows.groupBy("repo").applyInArrow(fit, _FIT_SCHEMA)
 
 
 def _fit_by_aggregation(rows: DataFrame, repos: DataFrame, c: float) -> DataFrame:

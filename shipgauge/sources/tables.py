@@ -31,8 +31,13 @@ def read_stream(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     # The file source takes a folder or a pattern, so a lone file is given as a pattern.
     path = f"{data_dir}/{{{name}.parquet}}" if source.is_file() else source.path
     batch_bytes = spark.conf.get(BATCH_BYTES_SETTING, str(DEFAULT_BATCH_BYTES))
-    reader = spark.readStream.schema(TABLE_SCHEMAS[name]).option("maxBytesPerTrigger", batch_bytes)
-    return reader.parquet(path)
+    return (
+        spark.readStream.schema(TABLE_SCHEMAS[name])
+        .option("maxBytesPerTrigger", batch_bytes)
+        # By default, a file dated over a week before the newest one would be skipped.
+        .option("maxFileAge", "36500d")
+        .parquet(path)
+    )
 
 
 def seeded_table(warehouse: Warehouse, data_dir: str, name: str) -> StoredTable:

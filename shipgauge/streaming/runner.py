@@ -8,16 +8,15 @@ therefore grows with the number of keys, and is kept in RocksDB rather than on t
 """
 
 from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
+from shipgauge.runtime import default_settings
 from shipgauge.sources.warehouse import Warehouse
 
 INTERVAL_SETTING = "spark.shipgauge.stream.interval"
-# Used unless the session has its own values.
 STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -46,7 +45,8 @@ def run_stream(rows: DataFrame, warehouse: Warehouse, name: str, write: BatchWri
         .option("checkpointLocation", warehouse.path(f"checkpoints/{name}"))
         .trigger(**trigger)
     )
-    with _state_settings(warehouse.spark):
+    # A query copies the session's settings when it starts.
+    with default_settings(warehouse.spark, STATE_SETTINGS):
         query = writer.start()
     try:
         query.awaitTermination()
@@ -78,16 +78,3 @@ def first_sightings(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
             yield batch.take(firsts["_row_min"].to_numpy())
 
     return rows.mapInArrow(thin, rows.schema).dropDuplicates(keys)
-
-
-@contextmanager
-def _state_settings(spark: SparkSession) -> Iterator[None]:
-    """Apply ``STATE_SETTINGS`` while a query starts, which is when it copies the session's."""
-    missing = [key for key in STATE_SETTINGS if spark.conf.get(key, None) is None]
-    for key in missing:
-        spark.conf.set(key, STATE_SETTINGS[key])
-    try:
-        yield
-    finally:
-        for key in missing:
-            spark.conf.unset(key)

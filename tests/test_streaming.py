@@ -1,5 +1,6 @@
 """Streams end where a batch job would, whatever the batch boundaries, stops and replays."""
 
+import os
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -117,6 +118,16 @@ def test_with_an_interval_a_job_keeps_watching_until_stopped(spark, data, out_di
     assert job.result().count() == 2
 
 
+def test_a_file_that_arrives_with_an_old_date_still_counts(spark, data, out_dir):
+    folder = data(raw_commits=[commit("a")])
+    known = set(Path(folder).glob("raw_commits.parquet/*"))
+    stream_unique_commits(spark, folder, out_dir)
+    data(raw_commits=[commit("b")])
+    (arrival,) = set(Path(folder).glob("raw_commits.parquet/*")) - known
+    os.utime(arrival, (10**9, 10**9))
+    assert stream_unique_commits(spark, folder, out_dir).count() == 2
+
+
 def test_a_reopened_item_is_taken_back(spark, data, out_dir):
     merged = update(1, 1, "2025-01-01", state="closed", merged_at="2024-01-01T03:00:00Z")
     health = stream_repo_health(spark, data(pull_updates=[merged]), out_dir)
