@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.ingest.records import COMMITS, flatten_commits
 from shipgauge.ingest.snapshot import read_pages
-from shipgauge.operators.joins import MAX_BROADCAST_ROWS
+from shipgauge.operators.joins import fits_a_broadcast
 from shipgauge.operators.latest import earliest_rows
 from shipgauge.operators.totals import added_up, stacked
 from shipgauge.runtime import scratch_table
@@ -27,7 +27,7 @@ def append_commits(table: StoredTable, pages: DataFrame) -> DataFrame:
     first = scratch_table(earliest_rows(fetched, COMMIT_KEY, _PAGE_ORDER))
     before = table.read()
     known = before.select(*COMMIT_KEY)
-    if first.count() <= MAX_BROADCAST_ROWS:
+    if fits_a_broadcast(first.count()):
         known = known.join(F.broadcast(first.select(*COMMIT_KEY)), COMMIT_KEY, "left_semi")
     table.append(first.join(known.distinct(), COMMIT_KEY, "left_anti").select(*before.columns))
 

@@ -61,7 +61,8 @@ def answered_pages(
     )
     pages = with_first_empty_page(checkpoint(answers), tracked)
     wanted = pages.where(before_the_stop()).select("response_id")
-    return good.repartition("response_id").join(wanted, "response_id", "left_semi")
+    # A partition's ids are tiny next to its bodies, so hashing them beats sorting the bodies.
+    return good.join(wanted.hint("shuffle_hash"), "response_id", "left_semi")
 
 
 def page_records(pages: DataFrame, records: ColumnOrName, *kept: ColumnOrName) -> DataFrame:

@@ -10,7 +10,7 @@ from shipgauge.functions.text import is_bot
 from shipgauge.models.marts import AUTHOR_KEY
 from shipgauge.models.staging import read_commits, read_pull_requests
 from shipgauge.operators.graphs import connected_components, page_rank
-from shipgauge.operators.joins import salted_join
+from shipgauge.operators.joins import salted_join, sized_join
 from shipgauge.runtime import scratch_table
 
 NAME_KEY = ["repo", "name_key"]
@@ -43,7 +43,7 @@ def link_identities(commits: DataFrame) -> DataFrame:
     anonymous = signatures.where(F.isnull("author_login")).join(
         names.select(*NAME_KEY, F.col("src").alias("node")), NAME_KEY, "left"
     )
-    return salted_join(signed_in.unionByName(anonymous), people, ["node"]).select(
+    return sized_join(signed_in.unionByName(anonymous), people, ["node"]).select(
         *AUTHOR_KEY,
         "author_name",
         "commit_rows",
@@ -64,7 +64,7 @@ def fork_families(commits: DataFrame) -> DataFrame:
         .where("holders > 1")
     )
     holdings = scratch_table(
-        salted_join(copies, shared, ["sha"], size_column="holders").groupBy("repo", "home").count()
+        sized_join(copies, shared, ["sha"], size_column="holders").groupBy("repo", "home").count()
     )
     families = connected_components(holdings.select("repo", "home").toDF("src", "dst"))
 

@@ -4,7 +4,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.columns import chosen_by
-from shipgauge.functions.numbers import exact_mean, finite
+from shipgauge.functions.numbers import exact_mean, finite, rounded_mean
+from shipgauge.functions.text import is_bot
 from shipgauge.models.marts import merge_counts, merge_rate
 from shipgauge.models.staging import read_commits, read_pull_requests
 from shipgauge.operators.percentiles import exact_medians, exact_percentiles
@@ -68,6 +69,28 @@ def acceptance_by_repo(pull_requests: DataFrame, commits: DataFrame) -> DataFram
     )
 
 
+def review_coverage(pull_requests: DataFrame) -> DataFrame:
+    """Per repository and kind of author: merged rows that drew no review comment.
+
+    A real pull request has a commit. A row without one had its counts left out by the source, so
+    its 0 comments say nothing, and it is not ``measured``.
+    """
+    bot = is_bot("author_login")
+    author_kind = F.when(bot, "bot").when(~bot, "human").otherwise("unknown").alias("author_kind")
+    measured = (F.col("commits") > 0) & (F.col("review_comments") >= 0)
+    silent = measured & (F.col("review_comments") == 0)
+    hours = F.col("cycle_time_hours")
+    merges = pull_requests.where("is_merged").groupBy("repo", author_kind)
+    return merges.agg(
+        F.count("*").alias("merged_prs"),
+        F.count_if(measured).alias("measured_prs"),
+        F.count_if(silent).alias("unreviewed_prs"),
+        F.try_divide(F.count_if(silent), F.count_if(measured)).alias("unreviewed_share"),
+        rounded_mean(F.when(silent, hours)).alias("avg_unreviewed_hours"),
+        rounded_mean(F.when(measured & ~silent, hours)).alias("avg_reviewed_hours"),
+    )
+
+
 def find_outliers(pull_requests: DataFrame, min_prs: int, deviations: float) -> DataFrame:
     """Judge each repository's merge rate and cycle time against the median of all.
 
@@ -107,6 +130,11 @@ def landed_without_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     return acceptance_by_repo(read_pull_requests(spark, data_dir), read_commits(spark, data_dir))
 
 
+def unreviewed_merges(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how many changes of people and of bots are merged without a review comment."""
+    return review_coverage(read_pull_requests(spark, data_dir))
+
+
 def repo_outliers(
     spark: SparkSession, data_dir: str, *, min_prs: int = 10, deviations: float = 3.0
 ) -> DataFrame:

@@ -73,23 +73,12 @@ def run_experiments(
     The log keeps earlier experiments and takes each ``experiment_id`` once. It is written last, so
     every logged model exists.
     """
-    spark = warehouse.spark
-    training, held_out = holdout(pull_requests, developers)
-
-    def train(run: Run) -> tuple[Column, tuple]:
-        model = training.fit(run.c, run.max_iter)
-        model_table = f"models/{quote(experiment_id, safe='')}/{run.run_name}"
-        warehouse.table(model_table).replace(model.to_frame(spark))
-        return model.probability(), (*run, training.size, list(FEATURES), model_table)
-
-    scores, settings = zip(*concurrently(spark, train, runs))
-    named = {run.run_name: score for run, score in zip(runs, scores)}
-    metrics = _compare(held_out, "run_name", named)
-    entries = small_frame(spark, settings, _SETTINGS_SCHEMA).join(metrics, "run_name", "left")
-
     run_log = warehouse.table("run_log")
-    entries = entries.fillna(0, ["test_size", *RATIOS])
-    run_log.append(entries.select(F.lit(experiment_id).alias("experiment_id"), "*"), experiment_id)
+    if not run_log.has_batch(experiment_id):
+        training, held_out = holdout(pull_requests, developers)
+        folder = f"models/{quote(experiment_id, safe='')}"
+        entries = _fit_and_measure(runs, training, held_out, warehouse, folder)
+        run_log.append(entries.withColumn("experiment_id", F.lit(experiment_id)), experiment_id)
     return run_log.read().where(F.col("experiment_id") == experiment_id)
 
 
@@ -162,6 +151,28 @@ def merge_model_cross_validation(
     return results.withColumn("is_best", F.col("c") == best)
 
 
+def _fit_and_measure(
+    runs: Sequence[Run],
+    training: TrainingSet,
+    held_out: DataFrame,
+    warehouse: Warehouse,
+    folder: str,
+) -> DataFrame:
+    """One row per run with its settings, its held-out metrics and the table of its saved model."""
+    spark = warehouse.spark
+    tables = {run: f"{folder}/{run.run_name}" for run in runs}
+
+    def train(run: Run) -> tuple[str, Column]:
+        model = training.fit(run.c, run.max_iter)
+        warehouse.table(tables[run]).replace(model.to_frame(spark))
+        return run.run_name, model.probability()
+
+    metrics = _compare(held_out, "run_name", dict(concurrently(spark, train, runs)))
+    settings = [(*run, training.size, list(FEATURES), tables[run]) for run in runs]
+    entries = small_frame(spark, settings, _SETTINGS_SCHEMA).join(metrics, "run_name", "left")
+    return entries.fillna(0, ["test_size", *RATIOS])
+
+
 def _compare(rows: DataFrame, name: str, scores: Mapping[object, Column], *keys: str) -> DataFrame:
     """``test_size`` and ``METRICS`` of several named scores, from one pass over labelled rows."""
     each = [F.struct(F.lit(key).alias(name), score.alias("score")) for key, score in scores.items()]

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from shipgauge.functions.numbers import finite
 from shipgauge.functions.text import split_labels
 from shipgauge.models.marts import resolved_on_time
-from shipgauge.operators.joins import salted_join
+from shipgauge.operators.joins import sized_join
 from shipgauge.runtime import scratch_table
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS
 from shipgauge.sources.tables import read_table
@@ -125,7 +125,7 @@ def _with_offsets(
         offset = error / (F.sum(F.when(trains, curvature)) + prior)
         offsets = rows.groupBy(key).agg(offset.alias("offset"), F.count("*").alias("size"))
         rows = (
-            salted_join(rows, scratch_table(offsets), [key], size_column="size")
+            sized_join(rows, scratch_table(offsets), [key], size_column="size")
             .withColumn("margin", F.col("margin") + F.coalesce("offset", F.lit(0.0)))
             .drop("offset", "size")
         )

@@ -14,7 +14,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
     The smallest node of a component has no row itself. This is the alternating large-star and
     small-star algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond" (2014):
-    the edge list never grows, and a chain of any length folds in logarithmically many steps.
+    the edge list never grows, and ``n`` nodes take ``O(log(n) ** 2)`` steps even in one long chain.
     """
     links = scratch_table(_downward(edges))
     while True:

@@ -17,7 +17,6 @@ def salted_join(
     how: str = "left",
     *,
     size_column: str | None = None,
-    rows_per_salt: int = ROWS_PER_SALT,
 ) -> DataFrame:
     """Join skewed ``rows`` to a ``lookup`` with few rows per key: inner, left, semi or anti.
 
@@ -33,12 +32,12 @@ def salted_join(
     else:
         sizes = rows.groupBy(*keys).count()
     hot = (
-        sizes.where(F.col("count") > rows_per_salt)
+        sizes.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
         .select(
             F.struct(*keys).alias("_hot_key"),
-            F.ceil(F.col("count") / rows_per_salt).cast("int").alias("_salts"),
+            F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("_salts"),
         )
     )
     salts = F.coalesce("_salts", F.lit(1))
@@ -54,10 +53,24 @@ def salted_join(
     return left.join(right, [*keys, "_salt"], how).drop("_salt")
 
 
+def fits_a_broadcast(row_count: int) -> bool:
+    """Whether that many rows of a key and a few values may be sent to every executor."""
+    return row_count <= MAX_BROADCAST_ROWS
+
+
 def sized_join(
-    rows: DataFrame, lookup: DataFrame, keys: Sequence[str], how: str, lookup_rows: int
+    rows: DataFrame,
+    lookup: DataFrame,
+    keys: Sequence[str],
+    how: str = "left",
+    lookup_rows: int | None = None,
+    *,
+    size_column: str | None = None,
 ) -> DataFrame:
-    """Broadcast a narrow lookup of at most ``lookup_rows`` rows if that is few; else salt."""
-    if lookup_rows <= MAX_BROADCAST_ROWS:
+    """Broadcast a narrow ``lookup`` if it has few rows; otherwise use ``salted_join``.
+
+    The lookup is counted, so it should be a written table, unless ``lookup_rows`` bounds its rows.
+    """
+    if fits_a_broadcast(lookup.count() if lookup_rows is None else lookup_rows):
         return rows.join(F.broadcast(lookup), list(keys), how)
-    return salted_join(rows, lookup, keys, how)
+    return salted_join(rows, lookup, keys, how, size_column=size_column)

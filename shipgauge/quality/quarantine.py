@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import parse_time
-from shipgauge.operators.joins import salted_join
+from shipgauge.operators.joins import sized_join
 from shipgauge.operators.totals import stacked
 from shipgauge.quality.checks import is_negative, is_not_one_of
 from shipgauge.quality.validation import ISSUE_STATES, PULL_REQUEST_STATES
@@ -21,8 +21,8 @@ def screen_commits(raw: DataFrame, tracked: DataFrame) -> DataFrame:
     repeated = raw.groupBy("sha").agg(F.count("*").alias("_copies")).where("_copies > 1")
     repo_sizes = raw.groupBy("repo").agg(F.count("*").alias("_untracked_rows"))
     untracked = repo_sizes.join(tracked, "repo", "left_anti")
-    marked = salted_join(raw, scratch_table(untracked), ["repo"], size_column="_untracked_rows")
-    marked = salted_join(marked, scratch_table(repeated), ["sha"], size_column="_copies")
+    marked = sized_join(raw, scratch_table(untracked), ["repo"], size_column="_untracked_rows")
+    marked = sized_join(marked, scratch_table(repeated), ["sha"], size_column="_copies")
     faults = {
         "no_key": F.isnull("sha"),
         "repeated_sha": F.isnotnull("_copies"),

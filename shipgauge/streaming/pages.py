@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.ingest.pages import FEED_KEY
 from shipgauge.ingest.records import FEEDS, parse_pages, rejected_responses
-from shipgauge.operators.joins import salted_join
+from shipgauge.operators.joins import sized_join
 from shipgauge.operators.totals import added_up, stacked
 from shipgauge.runtime import cached, concurrently
 from shipgauge.sources.schemas import RAW_KEYS, TABLE_SCHEMAS
@@ -25,7 +25,7 @@ def append_responses(
 
     A stream cannot know whether a page will be answered again, so each good response stands alone.
     """
-    wanted = salted_join(responses, tracked.select("repo"), ["repo"], "left_semi")
+    wanted = sized_join(responses, tracked.select("repo"), ["repo"], "left_semi")
     with cached(parse_pages(wanted)) as pages:
         additions = {feed.table: feed.rows(pages) for feed in FEEDS}
         additions["rejected_responses"] = rejected_responses(pages)

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shipgauge.operators import joins
 from shipgauge.session import build_session
 from shipgauge.sources.files import Location
 from shipgauge.sources.warehouse import Warehouse
@@ -49,8 +50,10 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(settings):
-    """Keep small data in many partitions and join it by shuffle, as large data would be."""
+def as_on_a_cluster(settings, monkeypatch):
+    """Keep small data in many partitions, join it by shuffle and salt it, as if it were large."""
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
     settings("spark.sql.adaptive.coalescePartitions.enabled", False)
     settings("spark.sql.autoBroadcastJoinThreshold", -1)
 

@@ -10,7 +10,9 @@ import pytest
 from shipgauge.ml import experiments, features, scoring
 from shipgauge.ml.backtest import (
     PRIOR_FEATURES,
+    calibration,
     merge_model_backtest,
+    merge_model_calibration,
     point_in_time_features,
     with_history,
 )
@@ -205,7 +207,8 @@ def test_a_history_holds_only_outcomes_known_before_the_opening(spark, data):
 
 def test_the_backtest_learns_from_the_past_only(spark, filled_dir, warehouse):
     columns, cutoff = [*COUNTS, *PRIOR_FEATURES], pd.Timestamp("2024-12-01T00:00Z")
-    table = with_history(read_pull_requests(spark, filled_dir)).toArrow().to_pandas()
+    history = with_history(read_pull_requests(spark, filled_dir), "closed_at", *COUNTS)
+    table = history.toArrow().to_pandas()
     past = (table.created_at < cutoff) & (table.closed_at < cutoff)
     inputs = table[columns].fillna(table[past][COUNTS].median())
     best = optimum(inputs[past], table.label[past])
@@ -217,6 +220,23 @@ def test_the_backtest_learns_from_the_past_only(spark, filled_dir, warehouse):
     assert metrics.accuracy == pytest.approx((scored.label == scored.prediction).mean())
 
 
+def test_calibration_compares_promised_with_actual_merges(spark):
+    rows = [(0, 0.0), (0, 0.5), (1, 0.5), (1, 1.0), (0, 1.0)]
+    scored = small_frame(spark, rows, "label long, merge_probability double")
+    assert rows_of(calibration(scored)) == [
+        (0, 1, 0.0, 0.0, 0.0),
+        (50, 2, 0.5, 0.5, 0.25),
+        (90, 2, 1.0, 0.5, 0.5),
+    ]
+
+
+def test_calibration_covers_every_later_example(spark, awkward_dir):
+    later = frame(awkward_dir, "point_in_time_features").query("created_at >= '2024-12-01'")
+    bands = merge_model_calibration(spark, awkward_dir).toPandas()
+    assert bands.examples.sum() == len(later)
+    assert bands.examples @ bands.merge_rate == pytest.approx(later.label.sum())
+
+
 def assert_optimal_per_repo(models, table: pd.DataFrame) -> None:
     repos = {
         repo: rows

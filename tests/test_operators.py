@@ -74,7 +74,7 @@ def test_salted_join_equals_a_plain_join(skewed, how):
     lookup = skewed.groupBy("key").agg(F.count("*").alias("size")).where("key IS NULL OR key < 60")
     expected = skewed.join(lookup, "key", how)
     for size_column in ("size", None):
-        joined = salted_join(skewed, lookup, ["key"], how, size_column=size_column, rows_per_salt=9)
+        joined = salted_join(skewed, lookup, ["key"], how, size_column=size_column)
         assert_same_rows(joined, expected)
 
 
@@ -82,7 +82,7 @@ def test_salted_join_spreads_a_hot_key(skewed, settings):
     settings("spark.sql.shuffle.partitions", 32)
     lookup = skewed.groupBy("key").count()
     assert largest_share(skewed.join(lookup, "key")) > 0.5
-    assert largest_share(salted_join(skewed, lookup, ["key"], "inner", rows_per_salt=100)) < 0.2
+    assert largest_share(salted_join(skewed, lookup, ["key"], "inner")) < 0.2
 
 
 def test_percentiles_equal_numpys(skewed):

@@ -6,6 +6,7 @@ import pytest
 
 from shipgauge.ingest.feeds import commit_feed
 from shipgauge.ingest.records import ISSUES, parse_pages
+from shipgauge.ingest.snapshot import read_pages
 from shipgauge.jobs import all_jobs
 from shipgauge.models.build import read_marts
 from shipgauge.reports.rankings import contributor_leaderboard
@@ -42,6 +43,11 @@ def test_a_page_is_parsed_once_despite_later_filters(spark, tiny_dir, plan_of):
     assert "EqualTo(feed,issues)" in plan
 
 
+def test_page_bodies_are_shuffled_once_and_never_sorted(spark, tiny_dir, plan_of):
+    plan = plan_of(read_pages(spark, tiny_dir, [ISSUES]))
+    assert re.findall(r"\) (Exchange|Sort)\nInput .*body", plan) == ["Exchange"]
+
+
 @pytest.mark.parametrize(
     "name",
     [
