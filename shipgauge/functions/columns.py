@@ -16,4 +16,4 @@ def as_column(value: ColumnOrName) -> Column:
 def chosen_by(key: ColumnOrName, numbers: Mapping[object, Column | float]) -> Column:
     """The number that a small mapping holds for each row's key; null for other keys."""
     cases = [F.when(as_column(key) == value, number) for value, number in numbers.items()]
-    return F.coalesce(*cases, F.lit(None).cast("double"))
+    return F.coalesce(*cases) if cases else F.lit(None).cast("double")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.operators.blocks import BlockWindow
+from shipgauge.operators.blocks import OrderedBlocks
 from shipgauge.operators.latest import latest_rows
 from shipgauge.runtime import checkpoint
 from shipgauge.sources.schemas import PULL_REQUEST_KEY
@@ -26,10 +26,11 @@ def status_periods(pull_updates: DataFrame) -> DataFrame:
     )
     versions = latest_rows(dated, [*PULL_REQUEST_KEY, "valid_from"], ["update_id"])
 
-    timeline = BlockWindow(PULL_REQUEST_KEY, ["valid_from"])
-    compared = timeline.lag(timeline.split(versions.drop("update_id")), "status", "previous")
-    starts = checkpoint(compared.where(~F.col("status").eqNullSafe(F.col("previous"))))
-    periods = timeline.row_number(timeline.lead(starts, "valid_from", "valid_to"), "period_no")
+    blocks = OrderedBlocks.of(versions.drop("update_id"), PULL_REQUEST_KEY, ["valid_from"])
+    is_change = ~F.col("status").eqNullSafe(F.col("previous"))
+    starts = checkpoint(blocks.lag("status", "previous").where(is_change).drop("previous"))
+    spans = blocks.with_rows(starts).lead("valid_from", "valid_to")
+    periods = blocks.with_rows(spans).row_number("period_no")
     return periods.select(
         *PULL_REQUEST_KEY,
         "period_no",

@@ -2,12 +2,13 @@
 
 A plain window sorts each group in a single task. Here the rows are range-partitioned into ordered
 blocks of similar size, so a large group spans several. Each function runs as an ordinary window
-within a block and is corrected by what the group's other blocks hold. Only groups that cross a
-block boundary need a correction, at most two per block, so the corrections are safe to broadcast.
+within a block and is corrected by what the group's other blocks hold. Only a block's first and last
+group can cross into another, so there are at most two corrections per block, safe to broadcast.
 """
 
+from collections import Counter
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
@@ -19,23 +20,30 @@ BLOCK = "_block"
 
 
 @dataclass(frozen=True)
-class BlockWindow:
-    """The counterpart of ``Window.partitionBy(*keys).orderBy(*order)``.
-
-    Call ``split`` first; the other methods take its result, which may be filtered in between.
-    """
+class OrderedBlocks:
+    """Rows made ready for the likes of ``Window.partitionBy(*keys).orderBy(*order)``."""
 
+    rows: DataFrame
     keys: Sequence[str]
     order: Sequence[ColumnOrName]
+    may_cross: Column
 
-    def split(self, rows: DataFrame) -> DataFrame:
-        """Cut the rows into ordered blocks, checkpointed so that all readers see the same cuts."""
+    @classmethod
+    def of(
+        cls, rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]
+    ) -> "OrderedBlocks":
+        """Cut rows into blocks, checkpointed so that all later steps see the same cuts."""
         # The source partition breaks ties, so that even equal rows can be cut apart.
         tagged = rows.withColumn(BLOCK, F.spark_partition_id())
-        ranges = tagged.repartitionByRange(*self.keys, *self.order, BLOCK)
-        return checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id()))
+        ranges = tagged.repartitionByRange(*keys, *order, BLOCK)
+        blocks = checkpoint(ranges.withColumn(BLOCK, F.spark_partition_id()))
+        return cls(blocks, keys, order, _in_a_crossing_group(blocks, keys))
+
+    def with_rows(self, rows: DataFrame) -> "OrderedBlocks":
+        """The same blocks after columns were added to their rows or some rows were dropped."""
+        return replace(self, rows=rows)
 
-    def sums(self, blocks: DataFrame, *names: str) -> DataFrame:
+    def sums(self, *names: str) -> DataFrame:
         """Add ``<name>_before``, summed over earlier rows, and ``<name>_total``, over the group."""
         zero = F.lit(0)
         earlier_blocks = self._across().rowsBetween(Window.unboundedPreceding, -1)
@@ -50,42 +58,38 @@ class BlockWindow:
             results[f"{name}_before"] = F.coalesce(offset, zero) + in_block
             results[f"{name}_total"] = F.coalesce(overall, total.over(block), zero)
         summary = [F.sum(name).alias(name) for name in names]
-        return self._carry(blocks, summary, carried).withColumns(results).drop(*carried)
+        return self._carry(summary, carried).withColumns(results).drop(*carried)
 
-    def row_number(self, blocks: DataFrame, alias: str) -> DataFrame:
+    def row_number(self, alias: str) -> DataFrame:
         """Add each row's place in its group, from 1."""
         earlier_blocks = self._across().rowsBetween(Window.unboundedPreceding, -1)
         offset = {alias: F.sum("_rows").over(earlier_blocks)}
         place = F.coalesce(alias, F.lit(0)) + F.row_number().over(self._within())
-        return self._carry(blocks, [F.count("*").alias("_rows")], offset).withColumn(alias, place)
+        return self._carry([F.count("*").alias("_rows")], offset).withColumn(alias, place)
 
-    def lag(self, blocks: DataFrame, name: str, alias: str) -> DataFrame:
+    def lag(self, name: str, alias: str) -> DataFrame:
         """Add the previous row's value of a non-null column; the order must be ascending."""
-        return self._shift(blocks, name, alias, 1, F.max_by(name, F.struct(*self.order)))
+        return self._shift(name, alias, 1, F.max_by(name, F.struct(*self.order)))
 
-    def lead(self, blocks: DataFrame, name: str, alias: str) -> DataFrame:
+    def lead(self, name: str, alias: str) -> DataFrame:
         """Add the next row's value of a non-null column; the order must be ascending."""
-        return self._shift(blocks, name, alias, -1, F.min_by(name, F.struct(*self.order)))
+        return self._shift(name, alias, -1, F.min_by(name, F.struct(*self.order)))
 
-    def _shift(self, blocks: DataFrame, name: str, alias: str, by: int, edge: Column) -> DataFrame:
+    def _shift(self, name: str, alias: str, by: int, edge: Column) -> DataFrame:
         neighbour = F.lag(name, by)
-        carried = self._carry(blocks, [edge.alias(name)], {alias: neighbour.over(self._across())})
+        carried = self._carry([edge.alias(name)], {alias: neighbour.over(self._across())})
         return carried.withColumn(alias, F.coalesce(neighbour.over(self._within()), alias))
 
-    def _carry(
-        self, blocks: DataFrame, summary: Sequence[Column], carried: Mapping[str, Column]
-    ) -> DataFrame:
+    def _carry(self, summary: Sequence[Column], carried: Mapping[str, Column]) -> DataFrame:
         """Add the ``carried`` columns, worked out from a summary of each block of a group."""
         piece = F.struct(BLOCK, *self.keys)
-        pieces = F.count("*").over(Window.partitionBy(*self.keys))
         corrections = (
-            blocks.groupBy(BLOCK, *self.keys)
+            self.rows.where(self.may_cross)
+            .groupBy(BLOCK, *self.keys)
             .agg(*summary)
-            .withColumns({**carried, "_pieces": pieces})
-            .where("_pieces > 1")
-            .select(piece.alias("_piece"), *carried)
+            .select(piece.alias("_piece"), *[value.alias(name) for name, value in carried.items()])
         )
-        joined = blocks.join(F.broadcast(corrections), piece == F.col("_piece"), "left")
+        joined = self.rows.join(F.broadcast(corrections), piece == F.col("_piece"), "left")
         return joined.drop("_piece")
 
     def _within(self) -> WindowSpec:
@@ -93,3 +97,15 @@ class BlockWindow:
 
     def _across(self) -> WindowSpec:
         return Window.partitionBy(*self.keys).orderBy(BLOCK)
+
+
+def _in_a_crossing_group(blocks: DataFrame, keys: Sequence[str]) -> Column:
+    """A filter for the groups that lie in several blocks, found from each block's two ends."""
+    if blocks.rdd.getNumPartitions() <= 1:
+        return F.lit(False)
+    if not keys:
+        return F.lit(True)
+    group = F.struct(*keys)
+    ends = blocks.groupBy(BLOCK).agg(F.xxhash64(F.min(group)), F.xxhash64(F.max(group))).collect()
+    seen = Counter(end for _, first, last in ends for end in {first, last})
+    return F.xxhash64(group).isin([end for end, times in seen.items() if times > 1])

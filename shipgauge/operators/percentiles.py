@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shipgauge.operators.blocks import BlockWindow
+from shipgauge.operators.blocks import OrderedBlocks
 
 
 def exact_percentiles(
@@ -20,8 +20,7 @@ def exact_percentiles(
         .groupBy(*keys, F.col(value).cast("double").alias("_value"))
         .count()
     )
-    window = BlockWindow(keys, ["_value"])
-    ranked = window.sums(window.split(histogram), "count")
+    ranked = OrderedBlocks.of(histogram, keys, ["_value"]).sums("count")
     return ranked.groupBy(*keys).agg(
         *[_interpolated(fraction).alias(name) for name, fraction in fractions.items()]
     )

@@ -6,15 +6,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shipgauge.functions.columns import ColumnOrName
-from shipgauge.operators.blocks import BLOCK, BlockWindow
+from shipgauge.operators.blocks import BLOCK, OrderedBlocks
 
 LANES = 256
 
 
 def rank_all(rows: DataFrame, order: Sequence[ColumnOrName], keys: Sequence[str] = ()) -> DataFrame:
     """Number every row, overall or per key, without sorting any group in one task."""
-    window = BlockWindow(keys, order)
-    return window.row_number(window.split(rows), "place").drop(BLOCK)
+    return OrderedBlocks.of(rows, keys, order).row_number("place").drop(BLOCK)
 
 
 def top_overall(rows: DataFrame, order: Sequence[ColumnOrName], limit: int) -> DataFrame:

@@ -4,10 +4,11 @@ import math
 from collections.abc import Mapping
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from shipgauge.runtime import scratch_table, small_frame
+from shipgauge.functions.columns import chosen_by
+from shipgauge.runtime import scratch_table
 
 BUCKET_BITS = 16
 COPIES_PER_RUN = 10_000
@@ -39,30 +40,26 @@ def stratified_holdout(rows: DataFrame, fraction: float, seed: int) -> DataFrame
     drawn = scratch_table(_number_copies(rows).select(*columns, draw.alias("_draw")))
     drawn = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - BUCKET_BITS))
 
-    quotas = holdout_quotas(dict(drawn.groupBy("label").count().collect()), fraction)
-    placed = drawn.join(F.broadcast(_cuts(drawn, quotas)), "label")
-    bucket, cut = F.col("_bucket"), F.col("_cut")
+    bucket, (cut, room) = F.col("_bucket"), _cuts(drawn, fraction)
     place = F.row_number().over(Window.partitionBy("label", "_bucket").orderBy("_draw", *columns))
-    clear = placed.where(bucket != cut).withColumn("_held", bucket < cut)
-    borderline = placed.where(bucket == cut).withColumn("_held", place <= F.col("_room"))
+    clear = drawn.where(bucket != cut).withColumn("_held", bucket < cut)
+    borderline = drawn.where(bucket == cut).withColumn("_held", place <= room)
     subset = F.when(F.col("_held"), "test").otherwise("train")
     return clear.unionByName(borderline).select(*columns, subset.alias("subset"))
 
 
-def _cuts(drawn: DataFrame, quotas: Mapping[int, int]) -> DataFrame:
-    """One row per class: the bucket in which its quota runs out, and how many more rows fit."""
-    spark = drawn.sparkSession
-    so_far = F.sum("count").over(Window.partitionBy("label").orderBy("_bucket"))
-    cuts = (
-        drawn.groupBy("label", "_bucket")
-        .count()
-        .join(F.broadcast(small_frame(spark, quotas.items(), "label long, _quota long")), "label")
-        .withColumn("_room", F.col("_quota") - so_far + F.col("count"))
-        .where("_room >= 0")
-        .groupBy("label")
-        .agg(F.max("_bucket"), F.min("_room"))
-    )
-    return small_frame(spark, cuts.collect(), "label long, _cut long, _room long")
+def _cuts(drawn: DataFrame, fraction: float) -> tuple[Column, Column]:
+    """The bucket in which the quota of a row's class runs out, and how many more rows fit."""
+    # At most one row per class and bucket is collected.
+    histogram = drawn.groupBy("label", "_bucket").count().toArrow().to_pandas()
+    classes = histogram.set_index("_bucket").sort_index().groupby("label")["count"]
+    cuts, rooms = {}, {}
+    for label, quota in holdout_quotas(classes.sum().to_dict(), fraction).items():
+        counts = classes.get_group(label)
+        room = quota - (counts.cumsum() - counts)
+        cuts[label] = int(room[room >= 0].index[-1])
+        rooms[label] = int(room.loc[cuts[label]])
+    return chosen_by("label", cuts), chosen_by("label", rooms)
 
 
 def _number_copies(rows: DataFrame) -> DataFrame:

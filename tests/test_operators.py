@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from shipgauge.operators.blocks import BLOCK, BlockWindow
+from shipgauge.operators.blocks import BLOCK, OrderedBlocks
 from shipgauge.operators.graphs import connected_components, page_rank
 from shipgauge.operators.joins import salted_join
 from shipgauge.operators.percentiles import exact_percentiles
@@ -37,19 +37,19 @@ def largest_share(rows) -> float:
 
 
 @pytest.mark.parametrize("keys", [["key"], []])
-def test_block_window_equals_a_plain_window(skewed, keys):
-    window, plain = BlockWindow(keys, ["step"]), Window.partitionBy(*keys).orderBy("step")
-    blocks = window.split(skewed)
+def test_ordered_blocks_equal_a_plain_window(skewed, keys):
+    blocks = OrderedBlocks.of(skewed, keys, ["step"])
+    plain = Window.partitionBy(*keys).orderBy("step")
     amount = F.sum(F.coalesce("amount", F.lit(0)))
     sums = {
         "amount_before": amount.over(plain) - F.coalesce("amount", F.lit(0)),
         "amount_total": amount.over(Window.partitionBy(*keys)),
     }
     cases = [
-        (window.sums(blocks, "amount"), sums),
-        (window.row_number(blocks, "x"), {"x": F.row_number().over(plain).cast("long")}),
-        (window.lag(blocks, "step", "x"), {"x": F.lag("step").over(plain)}),
-        (window.lead(blocks, "step", "x"), {"x": F.lead("step").over(plain)}),
+        (blocks.sums("amount"), sums),
+        (blocks.row_number("x"), {"x": F.row_number().over(plain).cast("long")}),
+        (blocks.lag("step", "x"), {"x": F.lag("step").over(plain)}),
+        (blocks.lead("step", "x"), {"x": F.lead("step").over(plain)}),
     ]
     for result, expected in cases:
         assert_same_rows(result.drop(BLOCK), skewed.withColumns(expected))
@@ -57,7 +57,7 @@ def test_block_window_equals_a_plain_window(skewed, keys):
 
 def test_blocks_cut_even_equal_rows_apart(spark):
     copies = spark.range(0, 3200, 1, 16).selectExpr("0 AS key", "0 AS step")
-    sizes = dict(BlockWindow(["key"], ["step"]).split(copies).groupBy(BLOCK).count().collect())
+    sizes = dict(OrderedBlocks.of(copies, ["key"], ["step"]).rows.groupBy(BLOCK).count().collect())
     assert max(sizes.values()) <= 3200 / 4
 
 
