@@ -1,6 +1,6 @@
 """Infer each feed's columns from its landed records, to notice when the API changes."""
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Sequence
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
@@ -9,11 +9,12 @@ from pyspark.sql import functions as F
 from shipgauge.functions.json import parse_objects
 from shipgauge.functions.numbers import sum_or_zero
 from shipgauge.ingest.pages import is_ok, page_records
+from shipgauge.operators.ranking import top_per_group
 from shipgauge.runtime import cached, concurrently
 from shipgauge.sources.tables import read_table
 from shipgauge.sources.warehouse import Warehouse
 
-MAX_FIELDS = 10_000
+MAX_COLUMNS = 500
 
 # The column type that stores each inferred type; other values are stored as their JSON text.
 COLUMN_TYPES = {
@@ -64,36 +65,48 @@ def describe_fields(records: DataFrame) -> DataFrame:
     return sized.select(*fields.columns, without_key.alias("without_key"))
 
 
-def typed_records(records: DataFrame, column_types: Mapping[str, str | None]) -> DataFrame:
-    """One column per key, of the given type or else as JSON text."""
+def typed_records(records: DataFrame, fields: Sequence[Row], max_columns: int) -> DataFrame:
+    """One column for each of the first described fields; any more go to ``other_fields``."""
 
-    def typed(name: str) -> Column:
-        value = F.try_element_at("record", F.lit(name))
-        if column_types[name]:
-            return F.try_variant_get(value, "$", column_types[name])
+    def typed(field: Row) -> Column:
+        value = F.try_element_at("record", F.lit(field.field_name))
+        if column_type := _column_type(field):
+            return F.try_variant_get(value, "$", column_type)
         return F.when(~F.is_variant_null(value), F.to_json(value))
 
-    names = sorted(column_types)
-    return records.select(*map(typed, names)).toDF(*_column_names(names))
+    chosen = sorted(fields[:max_columns], key=lambda field: field.field_name)
+    keys = [field.field_name for field in chosen]
+    columns = list(map(typed, chosen))
+    if len(fields) > max_columns:
+        columns.append(F.to_json(F.map_filter("record", lambda key, _: ~key.isin(keys))))
+        keys = [*keys, "other_fields"]
+    return records.select(*columns).toDF(*_column_names(keys))
 
 
 def infer_record_schema(
-    spark: SparkSession, data_dir: str, out_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    out_dir: str | None = None,
+    *,
+    max_columns: int = MAX_COLUMNS,
 ) -> DataFrame:
-    """Describe every feed's fields, and store its records as the typed table ``records_<feed>``."""
+    """Describe every feed's fields, and store its records as the typed table ``records_<feed>``.
+
+    Of more than ``max_columns`` keys, the rarest are stored together as JSON text.
+    """
     warehouse = Warehouse(spark, out_dir)
     with cached(untyped_records(read_table(spark, data_dir, "api_pages"))) as records:
         description = warehouse.store("record_fields", describe_fields(records))
-        fields = description.take(MAX_FIELDS + 1)
-        if len(fields) > MAX_FIELDS:
-            raise ValueError(f"the records have over {MAX_FIELDS} keys, too many for table columns")
+        by_use = [F.desc("with_value"), "field_name"]
+        commonest = top_per_group(description, ["feed"], by_use, max_columns + 1).collect()
+        commonest.sort(key=lambda field: field.place)
 
         def store(feed: str) -> None:
-            types = {row.field_name: _column_type(row) for row in fields if row.feed == feed}
-            rows = typed_records(records.where(F.col("feed") == feed), types)
+            fields = [field for field in commonest if field.feed == feed]
+            rows = typed_records(records.where(F.col("feed") == feed), fields, max_columns)
             warehouse.table(f"records_{quote(feed, safe='')}").replace(rows)
 
-        concurrently(spark, store, {row.feed for row in fields})
+        concurrently(spark, store, {field.feed for field in commonest})
     return description.drop("beyond_64_bits")
 
 

@@ -8,6 +8,7 @@ from shipgauge.functions.times import epoch_day, epoch_week, parse_time, week_st
 from shipgauge.models.marts import DEPLOY_WEEKS, weekly_deploys
 from shipgauge.models.staging import read_pull_requests
 from shipgauge.models.versions import current_versions
+from shipgauge.operators.joins import sized_join
 from shipgauge.sources.tables import read_table
 
 
@@ -16,7 +17,8 @@ def merges_by_branch(pull_updates: DataFrame, tracked: DataFrame) -> DataFrame:
     current = current_versions(pull_updates, "pr_number", "base_ref", "merged_at")
     merges = current.withColumn("merged_at", parse_time("merged_at")).dropna(subset="merged_at")
     week, day = epoch_week("merged_at").alias("week"), epoch_day("merged_at").alias("day")
-    daily = merges.groupBy("repo", "base_ref", week, day).count().join(tracked, "repo")
+    counts = merges.groupBy("repo", "base_ref", week, day).count()
+    daily = sized_join(counts, tracked, ["repo"], "inner")
     to_main = F.coalesce(F.col("base_ref") == F.col("default_branch"), F.lit(False))
     return daily.groupBy("repo", week_start("week").alias("week_start")).agg(
         sum_or_zero(F.when(to_main, F.col("count"))).alias("merges_to_main"),

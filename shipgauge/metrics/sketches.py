@@ -11,11 +11,11 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.columns import ColumnOrName
 from shipgauge.functions.numbers import finite
 from shipgauge.functions.text import repo_owner
 from shipgauge.models.staging import read_commits, read_issues, read_pull_requests
-from shipgauge.operators.totals import stacked
+from shipgauge.operators.percentiles import estimated_percentiles
+from shipgauge.operators.totals import grouped_in_lanes, stacked
 from shipgauge.runtime import scratch_table
 from shipgauge.sources.warehouse import Warehouse
 
@@ -23,15 +23,16 @@ SKETCH_BITS = 14
 WEEK_DAYS = 7
 QUARTER_DAYS = 90
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
-# A percentile's rank is off by at most the number of values divided by this.
-PERCENTILE_ACCURACY = 2000
+# With this sketch size, a percentile's rank is rarely off by more than 0.15% of the values.
+PERCENTILE_SKETCH_SIZE = 2048
 # Logins tracked while counting; a count is off by at most 0.03% of all commits.
 TRACKED_LOGINS = 10_000
 
 
 def monthly_sketches(commits: DataFrame) -> DataFrame:
     """Per repository and month: its commit rows and a ``sketch`` of its committers."""
-    return _sketched(commits, "repo", F.trunc("commit_date", "month").alias("month_start"))
+    monthly = commits.withColumn("month_start", F.trunc("commit_date", "month"))
+    return _sketched(monthly, "repo", "month_start")
 
 
 def contributors_by_scope(sketches: DataFrame) -> DataFrame:
@@ -41,7 +42,7 @@ def contributors_by_scope(sketches: DataFrame) -> DataFrame:
         return rows.groupBy(name.alias("scope_name"), "month_start").agg(
             F.lit(scope).alias("scope"),
             F.sum("commit_rows").alias("commit_rows"),
-            F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"),
+            _union(),
         )
 
     repos = sketches.withColumn("scope", F.lit("repo")).withColumnRenamed("repo", "scope_name")
@@ -82,19 +83,11 @@ def duration_percentiles(pull_requests: DataFrame, issues: DataFrame) -> DataFra
         durations(pull_requests, "cycle_time", "cycle_time_hours"),
         durations(issues, "resolution_time", "resolution_hours"),
     ).dropna(subset="hours")
-    estimates = F.percentile_approx("hours", list(PERCENTILES.values()), PERCENTILE_ACCURACY)
-    summary = values.groupingSets([["metric", "repo"], ["metric"]], "metric", "repo").agg(
-        F.when(F.grouping("repo") == 0, "repo").otherwise("all").alias("scope"),
-        F.count("*").alias("value_count"),
-        estimates.alias("estimates"),
-    )
-    return summary.fillna({"repo": ""}).select(
-        "metric",
-        "scope",
-        "repo",
-        "value_count",
-        *[F.col("estimates")[index].alias(name) for index, name in enumerate(PERCENTILES)],
-    )
+    scopes = F.create_map(F.lit("repo"), "repo", F.lit("all"), F.lit(""))
+    scoped = values.select("metric", F.explode(scopes).alias("scope", "repo"), "hours")
+    keys = ["metric", "scope", "repo"]
+    estimates = estimated_percentiles(scoped, keys, "hours", PERCENTILES, PERCENTILE_SKETCH_SIZE)
+    return estimates.select(*keys, "value_count", *PERCENTILES)
 
 
 def heavy_committers(commits: DataFrame, share: float) -> DataFrame:
@@ -104,11 +97,17 @@ def heavy_committers(commits: DataFrame, share: float) -> DataFrame:
     """
     floor = 0.9 * share
     wanted = math.ceil(1 / floor)
-    tracked = max(TRACKED_LOGINS, 40 * wanted)
-    leaders = F.call_function("approx_top_k", F.col("author_login"), F.lit(wanted), F.lit(tracked))
+    tracked = F.lit(max(TRACKED_LOGINS, 40 * wanted))
+    lanes = grouped_in_lanes(commits.where(F.col("author_login").isNotNull())).agg(
+        F.call_function("approx_top_k_accumulate", F.col("author_login"), tracked).alias("sketch"),
+        F.count("*").alias("commit_rows"),
+    )
+    merged = F.call_function("approx_top_k_combine", F.col("sketch"), tracked)
+    leaders = F.call_function("approx_top_k_estimate", merged, F.lit(wanted))
+    # Merging fails on an empty partition unless it is grouped, if only by a constant.
     return (
-        commits.where(F.col("author_login").isNotNull())
-        .agg(leaders.alias("leaders"), F.count("*").alias("total_commits"))
+        lanes.groupBy(F.lit("all"))
+        .agg(leaders.alias("leaders"), F.sum("commit_rows").alias("total_commits"))
         .select(F.inline("leaders").alias("author_login", "estimated_commits"), "total_commits")
         .where(F.col("estimated_commits") >= floor * F.col("total_commits"))
     )
@@ -139,14 +138,15 @@ def approx_heavy_committers(
     return heavy_committers(read_commits(spark, data_dir), share)
 
 
-def _sketched(commits: DataFrame, *keys: ColumnOrName) -> DataFrame:
+def _sketched(commits: DataFrame, *keys: str) -> DataFrame:
     """Rows and a sketch of the known logins, per combination of non-null keys."""
     # The sketch would skip an empty login, so it is given their hashes.
     sketch = F.theta_sketch_agg(F.xxhash64("author_login"), SKETCH_BITS)
     return (
-        commits.where(F.col("author_login").isNotNull())
-        .groupBy(*keys)
+        grouped_in_lanes(commits.where(F.col("author_login").isNotNull()), *keys)
         .agg(F.count("commit_date").alias("commit_rows"), sketch.alias("sketch"))
+        .groupBy(*keys)
+        .agg(F.sum("commit_rows").alias("commit_rows"), _union())
         .where("commit_rows > 0")
     )
 
@@ -156,5 +156,9 @@ def _united(sketches: DataFrame, days_back: Iterable[int]) -> DataFrame:
     return (
         sketches.select("*", F.explode(F.lit(list(days_back))).alias("age"))
         .groupBy(F.date_add("commit_date", "age").alias("commit_date"))
-        .agg(F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch"))
+        .agg(_union())
     )
+
+
+def _union() -> Column:
+    return F.theta_union_agg("sketch", SKETCH_BITS).alias("sketch")

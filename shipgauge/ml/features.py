@@ -7,15 +7,16 @@ pull requests that are still open. For an honest measure, see ``shipgauge.ml.bac
 
 from collections.abc import Mapping
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipgauge.ml.preprocessing import Scaling, feature_medians, fill_missing
+from shipgauge.ml.preprocessing import Scaling, feature_medians, feature_values, fill_missing
 from shipgauge.models.marts import AUTHOR_KEY, author_statistics
 from shipgauge.models.staging import read_pull_requests
 from shipgauge.operators.joins import salted_join
+from shipgauge.operators.percentiles import estimated_percentiles
 from shipgauge.operators.sampling import stratified_holdout
-from shipgauge.runtime import checkpoint
+from shipgauge.runtime import checkpoint, small_frame
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS
 from shipgauge.sources.warehouse import Warehouse
 
@@ -32,8 +33,8 @@ EXAMPLE_COLUMNS = ("repo", "pr_number", "label")
 # The share of examples held out for testing, and the seed that picks them.
 TEST_FRACTION = 0.2
 SEED = 42
-# An estimated median's rank is off by at most the number of values divided by this.
-MEDIAN_ACCURACY = 10_000
+# With this sketch size, a median's rank is rarely off by more than 0.02% of the values.
+MEDIAN_SKETCH_SIZE = 16_384
 
 
 def examples(pull_requests: DataFrame) -> DataFrame:
@@ -102,21 +103,17 @@ def class_balance(rows: DataFrame) -> DataFrame:
     )
 
 
+def feature_names(spark: SparkSession) -> DataFrame:
+    """One row per ``feature``, so that a report can list them all even without examples."""
+    return small_frame(spark, zip(FEATURES), "feature string")
+
+
 def feature_profile(table: DataFrame) -> DataFrame:
     """Per feature: exact counts and range, and a median estimated in one pass in bounded memory."""
-
-    def profile(name: str) -> Column:
-        value = F.col(name).cast("double")
-        return F.struct(
-            F.lit(name).alias("feature"),
-            F.count(value).alias("value_count"),
-            F.count_if(value.isNull()).alias("null_count"),
-            F.min(value).alias("min_value"),
-            F.max(value).alias("max_value"),
-            F.percentile_approx(value, 0.5, MEDIAN_ACCURACY).alias("median_value"),
-        )
-
-    return table.agg(F.array(*map(profile, FEATURES)).alias("rows")).select(F.inline("rows"))
+    values, middle = feature_values(table, FEATURES), {"median_value": 0.5}
+    profile = estimated_percentiles(values, ["feature"], "value", middle, MEDIAN_SKETCH_SIZE)
+    every_feature = feature_names(table.sparkSession).join(profile, "feature", "left")
+    return every_feature.fillna(0, ["value_count", "null_count"])
 
 
 def merge_features(spark: SparkSession, data_dir: str) -> DataFrame:

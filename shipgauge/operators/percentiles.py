@@ -1,4 +1,4 @@
-"""Exact percentiles. Unlike Spark's ``percentile``, they never hold a group in one task."""
+"""Percentiles that, unlike Spark's own, never gather a group's values or summaries in a task."""
 
 from collections.abc import Mapping, Sequence
 
@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.operators.blocks import OrderedBlocks
+from shipgauge.operators.totals import grouped_in_lanes
 
 
 def exact_percentiles(
@@ -31,6 +32,34 @@ def exact_medians(rows: DataFrame, name: str, value: str) -> dict[str, float]:
     return dict(exact_percentiles(rows, [name], value, {"median": 0.5}).collect())
 
 
+def estimated_percentiles(
+    rows: DataFrame, keys: Sequence[str], value: str, fractions: Mapping[str, float], size: int
+) -> DataFrame:
+    """Per key: exact counts and range of a double, and one of its values near each fraction.
+
+    One pass with KLL sketches. They are exact up to ``size`` values; beyond that, an estimate's
+    rank is rarely off by more than ``3 / size`` of the values, and varies from run to run.
+    """
+    lanes = grouped_in_lanes(rows, *keys).agg(
+        F.count(value).alias("value_count"),
+        F.count_if(F.isnull(value)).alias("null_count"),
+        F.min(value).alias("min_value"),
+        F.max(value).alias("max_value"),
+        F.kll_sketch_agg_double(value, size).alias("sketch"),
+    )
+    sketch, count = F.kll_merge_agg_double("sketch", size), F.sum("value_count")
+    return lanes.groupBy(*keys).agg(
+        count.alias("value_count"),
+        F.sum("null_count").alias("null_count"),
+        F.min("min_value").alias("min_value"),
+        F.max("max_value").alias("max_value"),
+        *[
+            F.when(count > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(fraction))).alias(name)
+            for name, fraction in fractions.items()
+        ],
+    )
+
+
 def _interpolated(fraction: float) -> Column:
     position = (F.col("count_total") - 1) * fraction
     lower, upper = (

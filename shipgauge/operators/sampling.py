@@ -1,8 +1,10 @@
 """A seeded, stratified holdout of exact size."""
 
 import math
+from collections import defaultdict
 from collections.abc import Mapping
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 from shipgauge.functions.columns import chosen_by
 from shipgauge.runtime import scratch_table
 
-BUCKET_BITS = 16
+MAX_SORTED_ROWS = 1_000_000
 COPIES_PER_RUN = 10_000
 
 
@@ -31,35 +33,57 @@ def stratified_holdout(rows: DataFrame, fraction: float, seed: int) -> DataFrame
     """Add ``subset``, 'train' or 'test', to rows with a 0/1 ``label``, keeping the class balance.
 
     Every row gets a pseudo-random draw from its content, so the outcome does not depend on row
-    order or file layout, and each class holds out its lowest draws. A histogram of the draws tells
-    in which bucket the class's quota runs out; only that bucket, one in 65,536, is sorted.
+    order or file layout, and each class holds out its lowest draws. Histograms of the draws narrow
+    down where a class's quota runs out, and only the few rows around that point are sorted.
     """
     columns = rows.columns
     # The hash skips nulls, so their positions are hashed too.
     draw = F.xxhash64(F.lit(seed), "_copy", *columns, *map(F.isnull, columns))
     drawn = scratch_table(_number_copies(rows).select(*columns, draw.alias("_draw")))
-    drawn = drawn.withColumn("_bucket", F.shiftright("_draw", 64 - BUCKET_BITS))
 
-    bucket, (cut, room) = F.col("_bucket"), _cuts(drawn, fraction)
-    place = F.row_number().over(Window.partitionBy("label", "_bucket").orderBy("_draw", *columns))
+    bucket, cut, room = _narrow_down(drawn, fraction)
+    place = F.row_number().over(Window.partitionBy("label", bucket).orderBy("_draw", *columns))
     clear = drawn.where(bucket != cut).withColumn("_held", bucket < cut)
     borderline = drawn.where(bucket == cut).withColumn("_held", place <= room)
     subset = F.when(F.col("_held"), "test").otherwise("train")
     return clear.unionByName(borderline).select(*columns, subset.alias("subset"))
 
 
-def _cuts(drawn: DataFrame, fraction: float) -> tuple[Column, Column]:
-    """The bucket in which the quota of a row's class runs out, and how many more rows fit."""
-    # At most one row per class and bucket is collected.
-    histogram = drawn.groupBy("label", "_bucket").count().toArrow().to_pandas()
-    classes = histogram.set_index("_bucket").sort_index().groupby("label")["count"]
-    cuts, rooms = {}, {}
-    for label, quota in holdout_quotas(classes.sum().to_dict(), fraction).items():
-        counts = classes.get_group(label)
-        room = quota - (counts.cumsum() - counts)
-        cuts[label] = int(room[room >= 0].index[-1])
-        rooms[label] = int(room.loc[cuts[label]])
-    return chosen_by("label", cuts), chosen_by("label", rooms)
+class _Cut(NamedTuple):
+    """The bucket in which a class's quota runs out, its size, and how many of its rows fit."""
+
+    bucket: int
+    size: int
+    room: int
+
+    @classmethod
+    def find(cls, sizes: Mapping[int, int], room: int) -> "_Cut":
+        for bucket in sorted(sizes):
+            if room <= sizes[bucket]:
+                break
+            room -= sizes[bucket]
+        return cls(bucket, sizes[bucket], room)
+
+
+def _narrow_down(drawn: DataFrame, fraction: float) -> tuple[Column, Column, Column]:
+    """A row's bucket, its class's cut bucket, and the room in that.
+
+    Each pass splits the cut buckets into 256 by the next byte of the draw, until they are small.
+    """
+    candidates, rooms = drawn, None
+    for shift in range(56, -1, -8):
+        bucket, sizes = F.shiftright("_draw", shift), defaultdict(dict)
+        for label, number, size in candidates.groupBy("label", bucket).count().collect():
+            sizes[label][number] = size
+        if rooms is None:
+            rooms = holdout_quotas({label: sum(sizes[label].values()) for label in sizes}, fraction)
+        cuts = {label: _Cut.find(sizes[label], room) for label, room in rooms.items()}
+        rooms = {label: cut.room for label, cut in cuts.items()}
+        cut_bucket = chosen_by("label", {label: cut.bucket for label, cut in cuts.items()})
+        if all(cut.size <= MAX_SORTED_ROWS for cut in cuts.values()):
+            break
+        candidates = drawn.where(bucket == cut_bucket)
+    return bucket, cut_bucket, chosen_by("label", rooms)
 
 
 def _number_copies(rows: DataFrame) -> DataFrame:

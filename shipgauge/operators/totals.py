@@ -1,12 +1,16 @@
-"""Stack tables and add up their columns."""
+"""Stack tables, add up their columns, and aggregate in two steps."""
 
 from collections.abc import Sequence
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 
+from shipgauge.functions.columns import ColumnOrName
 from shipgauge.functions.numbers import sum_or_zero
 
+PARTITIONS_PER_LANE = 500
+
 
 def stacked(*tables: DataFrame) -> DataFrame:
     """All rows of the tables, matched by column name; a column that a table lacks is null."""
@@ -17,3 +21,12 @@ def added_up(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Sum every column other than the keys."""
     amounts = [name for name in rows.columns if name not in keys]
     return rows.groupBy(*keys).agg(*[sum_or_zero(name).alias(name) for name in amounts])
+
+
+def grouped_in_lanes(rows: DataFrame, *keys: ColumnOrName) -> GroupedData:
+    """Group by the keys and by runs of input partitions, to build sketches that are then merged.
+
+    In a plain aggregation, one task would receive a common key's sketch from every input partition.
+    """
+    lane = F.floor(F.spark_partition_id() / PARTITIONS_PER_LANE)
+    return rows.withColumn("_lane", lane).groupBy(*keys, "_lane")

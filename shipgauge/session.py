@@ -26,4 +26,8 @@ def build_session(
     builder = SparkSession.builder.appName(app_name).config(map={**SETTINGS, **(settings or {})})
     if master:
         builder = builder.master(master)
-    return builder.getOrCreate()
+    spark = builder.getOrCreate()
+    context, partitions = spark.sparkContext, "spark.sql.shuffle.partitions"
+    if context.master.startswith("local") and spark.conf.get(partitions, None) is None:
+        spark.conf.set(partitions, context.defaultParallelism)
+    return spark

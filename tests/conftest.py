@@ -5,11 +5,11 @@ from pathlib import Path
 
 import pytest
 
-from shipgauge.operators import joins
 from shipgauge.session import build_session
 from shipgauge.sources.files import Location
 from shipgauge.sources.warehouse import Warehouse
 from tests.awkward import awkward_tables
+from tests.cluster import as_if_large
 from tests.rows import write_tables
 
 # Far from UTC and with daylight saving, so that any use of the session's zone shows.
@@ -50,12 +50,9 @@ def settings(spark):
 
 
 @pytest.fixture
-def as_on_a_cluster(settings, monkeypatch):
-    """Keep small data in many partitions, join it by shuffle and salt it, as if it were large."""
-    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
-    monkeypatch.setattr(joins, "ROWS_PER_SALT", 5)
-    settings("spark.sql.adaptive.coalescePartitions.enabled", False)
-    settings("spark.sql.autoBroadcastJoinThreshold", -1)
+def as_on_a_cluster(spark):
+    with as_if_large(spark):
+        yield
 
 
 @pytest.fixture(scope="session")

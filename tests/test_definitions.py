@@ -1,11 +1,14 @@
 """Every job with a fixed result gives what its plain SQL definition gives."""
 
+from concurrent.futures import Future, ThreadPoolExecutor
+from contextlib import nullcontext
 from pathlib import Path
 
 import pytest
 
 import shipgauge
 from shipgauge.jobs import all_jobs
+from tests.cluster import as_if_large
 from tests.comparison import assert_same_rows, defined
 
 JOBS = all_jobs()
@@ -14,6 +17,22 @@ DEFINED_BY = {name: name for name in JOBS if name in STATEMENTS}
 DEFINED_BY["stream_weekly_activity"] = "repo_weekly_activity"
 
 
+@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+def finished_jobs(request, spark) -> tuple[str, dict[str, Future]]:
+    """A data folder and the selected jobs' results on it; they run side by side to save time."""
+    folder = request.getfixturevalue(f"{request.param}_dir")
+    tests = (test for test in request.session.items if test.module is request.module)
+    names = {test.callspec.params["name"] for test in tests}
+    conditions = as_if_large(spark) if request.param == "awkward" else nullcontext()
+
+    def run(name: str):
+        return JOBS[name](spark, folder).toArrow()
+
+    with conditions, ThreadPoolExecutor(4) as pool:
+        return folder, {name: pool.submit(run, name) for name in sorted(names)}
+
+
 @pytest.mark.parametrize("name", DEFINED_BY)
-def test_job_matches_its_definition(spark, any_dir, name):
-    assert_same_rows(JOBS[name](spark, any_dir), defined(any_dir, DEFINED_BY[name]))
+def test_job_matches_its_definition(finished_jobs, name):
+    folder, results = finished_jobs
+    assert_same_rows(results[name].result(), defined(folder, DEFINED_BY[name]))

@@ -134,6 +134,13 @@ def test_inferred_types_become_the_columns_of_a_stored_table(spark, data, wareho
     ]
 
 
+def test_keys_beyond_the_column_limit_are_described_and_kept(spark, data, warehouse):
+    folder = data(api_pages=[response(1, "pulls", 1, [{"z": 1, "a": "x", "b": None}, {"z": 2}])])
+    assert infer_record_schema(spark, folder, warehouse.root, max_columns=1).count() == 3
+    stored = warehouse.table("records_pulls").read()
+    assert rows_of(stored) == [(1, '{"a":"x","b":null}'), (2, "{}")]
+
+
 def test_the_commit_feed_keeps_the_newest_commits_of_its_period(spark, data):
     commits = [commit(f"s{day}", committed_at=f"2024-01-0{day}T00:00:00Z") for day in range(1, 6)]
     folder = data(raw_commits=commits)

@@ -77,7 +77,7 @@ def test_few_trailing_contributors_are_counted_exactly(spark, any_dir):
     assert rows_of(sketches.approx_rolling_contributors(spark, any_dir)) == expected
 
 
-def test_many_contributors_are_estimated_closely_and_repeats_change_nothing(spark):
+def test_many_contributors_are_estimated_closely_and_repeats_change_nothing(spark, as_on_a_cluster):
     commits = spark.range(0, 400_000, 1, 4).selectExpr(
         "concat('o/r', id % 2) AS repo",
         "string(id) AS author_login",
@@ -125,7 +125,7 @@ def test_heavy_committers_of_the_tables(spark, any_dir):
     assert rows_of(sketches.approx_heavy_committers(spark, any_dir)) == expected
 
 
-def test_heavy_committers_among_more_logins_than_the_sketch_tracks(spark):
+def test_heavy_committers_among_more_logins_than_the_sketch_tracks(spark, as_on_a_cluster):
     login = """CASE WHEN id % 1000 < 300 THEN 'huge' WHEN id % 1000 < 305 THEN 'just in'
                WHEN id % 10000 BETWEEN 400 AND 438 THEN 'just out' ELSE string(id) END"""
     commits = spark.range(0, 1_000_000, 1, 8).select(F.expr(login).alias("author_login"))

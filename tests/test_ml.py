@@ -76,7 +76,7 @@ def test_the_split_has_exact_sizes_in_each_class(spark, any_dir):
 def test_estimated_medians_have_nearly_the_right_rank(spark, any_dir):
     table = frame(any_dir, "merge_features")
     rows = features.approx_feature_medians(spark, any_dir).collect()
-    assert [row.feature for row in rows] == FEATURES
+    assert sorted(row.feature for row in rows) == sorted(FEATURES)
     for row in rows:
         values = table[row.feature].dropna()
         assert (row.value_count, row.null_count) == (len(values), len(table) - len(values))

@@ -8,10 +8,11 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from shipgauge.operators import sampling
 from shipgauge.operators.blocks import BLOCK, OrderedBlocks
 from shipgauge.operators.graphs import connected_components, page_rank
 from shipgauge.operators.joins import salted_join
-from shipgauge.operators.percentiles import exact_percentiles
+from shipgauge.operators.percentiles import estimated_percentiles, exact_percentiles
 from shipgauge.operators.ranking import rank_all, top_per_group
 from shipgauge.operators.sampling import holdout_quotas, stratified_holdout
 from shipgauge.runtime import small_frame
@@ -96,6 +97,38 @@ def test_percentiles_equal_numpys(skewed):
         assert percentiles == pytest.approx(np.quantile(values[key], list(fractions.values())))
 
 
+def test_estimated_percentiles_of_far_more_values_than_a_sketch_holds(spark):
+    values = spark.range(0, 1_000_000, 1, 8).selectExpr("double(id * 7919 % 1000000) AS x")
+    row = estimated_percentiles(values, [], "x", {"p50": 0.5, "p99": 0.99}, size=2048).first()
+    assert row[:4] == (1_000_000, 0, 0.0, 999_999.0)
+    assert (row.p50, row.p99) == pytest.approx((500_000, 990_000), abs=4000)
+
+
+@pytest.mark.parametrize(
+    "operator",
+    [
+        lambda rows: salted_join(rows, rows.groupBy("key").count(), ["key"]),
+        lambda rows: top_per_group(rows, ["key"], ["step"], 3),
+        lambda rows: rank_all(rows, ["step"], ["key"]),
+        lambda rows: stratified_holdout(rows.withColumn("label", F.col("step") % 2), 0.2, 42),
+    ],
+    ids=["salted_join", "top_per_group", "rank_all", "stratified_holdout"],
+)
+def test_results_hold_when_an_executors_data_is_lost_halfway(spark, skewed, operator):
+    context, result = spark.sparkContext, operator(skewed.repartition("step"))
+    tasks = result.rdd
+    partitions = range(tasks.getNumPartitions())
+    early = context.runJob(tasks, list, list(partitions[::2]))
+
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in context._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached_id, True)
+
+    late = context.runJob(tasks, list, list(partitions[1::2]))
+    assert Counter(early + late) == Counter(operator(skewed).collect())
+
+
 @pytest.mark.parametrize(
     ("sizes", "quotas"),
     [
@@ -111,7 +144,7 @@ def test_quotas_go_by_largest_remainder(sizes, quotas):
     assert holdout_quotas(sizes, 0.2) == quotas
 
 
-def test_holdout_is_exact_unbiased_and_independent_of_layout(spark):
+def test_holdout_is_exact_unbiased_and_independent_of_layout(spark, monkeypatch):
     rows = spark.range(0, 75_001, 1, 5).selectExpr(
         "if(id % 3 = 0, -1, id) AS item", "bigint(id % 3 < 2) AS label"
     )
@@ -123,6 +156,8 @@ def test_holdout_is_exact_unbiased_and_independent_of_layout(spark):
     assert sum(item > 37_500 for item, _ in held) == pytest.approx(5000, rel=0.05)
     assert rows_of(stratified_holdout(rows.repartition(3), 0.2, 42)) == split
     assert rows_of(stratified_holdout(rows, 0.2, 43)) != split
+    monkeypatch.setattr(sampling, "MAX_SORTED_ROWS", 1)
+    assert rows_of(stratified_holdout(rows, 0.2, 42)) == split
 
 
 def test_components_of_a_long_chain_a_hub_and_random_links(spark):
