@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.columns import ColumnOrName, as_column
 
+_UNPARSED = "_shipgauge_unparsed"
 _OPTIONS = {
     "allowSingleQuotes": "false",
     "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "_error",
+    "columnNameOfCorruptRecord": _UNPARSED,
 }
 _SPACE = r"[ \t\r\n]*"
 
@@ -31,10 +32,10 @@ def parse_array(text: ColumnOrName, element_type: str = "string") -> Column:
     # The parser ignores whatever follows the first value. Inside an object that goes on, the text
     # has to end where its value ends.
     wrapped = F.concat(F.lit('{"elements":'), as_column(text), F.lit(',"complete":true}'))
-    schema = f"elements array<{element_type}>, complete boolean, _error string"
+    schema = f"elements array<{element_type}>, complete boolean, {_UNPARSED} string"
     return _once(
         parse_json(wrapped, schema),
-        lambda parsed: F.when(parsed["complete"] & parsed["_error"].isNull(), parsed["elements"]),
+        lambda parsed: F.when(parsed["complete"] & parsed[_UNPARSED].isNull(), parsed["elements"]),
     )
 
 

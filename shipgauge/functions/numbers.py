@@ -12,7 +12,8 @@ from shipgauge.functions.columns import ColumnOrName, as_column
 
 def finite(value: ColumnOrName) -> Column:
     """The value, with NaN and the infinities read as unknown."""
-    return F.when(F.abs(value) < float("inf"), as_column(value))
+    value = as_column(value)
+    return F.when(F.abs(value.cast("double")) < float("inf"), value)
 
 
 def exact(value: ColumnOrName) -> Column:

@@ -10,7 +10,7 @@ from shipgauge.functions.json import parse_objects
 from shipgauge.functions.numbers import sum_or_zero
 from shipgauge.ingest.pages import is_ok, page_records
 from shipgauge.operators.ranking import top_per_group
-from shipgauge.runtime import cached, concurrently
+from shipgauge.runtime import checkpoint, concurrently
 from shipgauge.sources.tables import read_table
 from shipgauge.sources.warehouse import Warehouse
 
@@ -27,21 +27,22 @@ COLUMN_TYPES = {
 }
 WIDE_INTEGER_TYPE = "decimal(38)"
 
+_UNTYPED = "map<string, variant>"
 # How Spark types an integer beyond 64 bits. Shorter decimals were written with a fraction.
 _WIDE_INTEGER = r"DECIMAL\((19|[23]\d),0\)"
 
 
-def untyped_records(responses: DataFrame) -> DataFrame:
-    """Every object of every good response: its ``feed``, and its keys and values in ``record``."""
-    records = parse_objects("body", "map<string, variant>")
-    return page_records(responses.where(is_ok()), records, "feed").drop("position")
-
-
-def describe_fields(records: DataFrame) -> DataFrame:
-    """Per feed and key: the type of its values, and how often it is set, null or absent."""
-    entries = records.select("feed", F.inline_outer(_last_entries("record"))).dropna(subset="key")
-    spark_type = F.substring_index(F.schema_of_variant("value"), "<", 1).alias("spark_type")
-    counts = entries.groupBy("feed", F.col("key").alias("field_name"), spark_type).count()
+def describe_fields(pages: DataFrame) -> DataFrame:
+    """Per feed and key in the pages' records: its type, and how often it is set, null or absent."""
+    records = page_records(pages, parse_objects("body", _UNTYPED), "feed")
+    entries = records.select("feed", F.posexplode_outer(_last_entries("record")))
+    spark_type = F.substring_index(F.schema_of_variant("col.value"), "<", 1).alias("spark_type")
+    starts_a_record = F.coalesce("pos", F.lit(0)) == 0
+    counts = checkpoint(
+        entries.groupBy("feed", F.col("col.key").alias("field_name"), spark_type).agg(
+            F.count("*").alias("count"), F.count_if(starts_a_record).alias("records")
+        )
+    )
 
     kind, is_wide = F.col("kind"), F.col("spark_type").rlike(_WIDE_INTEGER)
     inferred_type = (
@@ -51,7 +52,8 @@ def describe_fields(records: DataFrame) -> DataFrame:
         .otherwise("mixed")
     )
     fields = (
-        counts.withColumn("kind", _json_kind(F.col("spark_type")))
+        counts.dropna(subset="field_name")
+        .withColumn("kind", _json_kind(F.col("spark_type")))
         .groupBy("feed", "field_name")
         .agg(
             inferred_type.alias("inferred_type"),
@@ -60,27 +62,26 @@ def describe_fields(records: DataFrame) -> DataFrame:
             sum_or_zero(F.when(kind.isNull(), F.col("count"))).alias("with_null"),
         )
     )
-    without_key = F.col("count") - F.col("with_value") - F.col("with_null")
-    sized = fields.join(records.groupBy("feed").count(), "feed")
+    without_key = F.col("records") - F.col("with_value") - F.col("with_null")
+    sized = fields.join(counts.groupBy("feed").agg(F.sum("records").alias("records")), "feed")
     return sized.select(*fields.columns, without_key.alias("without_key"))
 
 
-def typed_records(records: DataFrame, fields: Sequence[Row], max_columns: int) -> DataFrame:
-    """One column for each of the first described fields; any more go to ``other_fields``."""
-
-    def typed(field: Row) -> Column:
-        value = F.try_element_at("record", F.lit(field.field_name))
-        if column_type := _column_type(field):
-            return F.try_variant_get(value, "$", column_type)
-        return F.when(~F.is_variant_null(value), F.to_json(value))
-
-    chosen = sorted(fields[:max_columns], key=lambda field: field.field_name)
-    keys = [field.field_name for field in chosen]
-    columns = list(map(typed, chosen))
+def typed_records(pages: DataFrame, fields: Sequence[Row], max_columns: int) -> DataFrame:
+    """The pages' records with a column for each of the first fields, then ``other_fields``."""
+    types = dict(sorted((field.field_name, _column_type(field)) for field in fields[:max_columns]))
+    schema = ", ".join(f"`{key.replace('`', '``')}`: {kind}" for key, kind in types.items())
+    readings = [parse_objects("body", f"struct<{schema}>").alias("typed")]
+    keys, columns = list(types), [F.col("record.typed.*")]
     if len(fields) > max_columns:
-        columns.append(F.to_json(F.map_filter("record", lambda key, _: ~key.isin(keys))))
-        keys = [*keys, "other_fields"]
-    return records.select(*columns).toDF(*_column_names(keys))
+        readings.append(parse_objects("body", _UNTYPED).alias("untyped"))
+        columns.append(F.to_json(F.map_filter("record.untyped", lambda key, _: ~key.isin(*types))))
+        keys.append("other_fields")
+
+    names = _column_names(keys)
+    records = page_records(pages, F.arrays_zip(*readings)).select(*columns).toDF(*names)
+    as_text = [name for name, kind in zip(names, types.values()) if kind == "variant"]
+    return records.withColumns({name: _json_text(records[names.index(name)]) for name in as_text})
 
 
 def infer_record_schema(
@@ -95,18 +96,18 @@ def infer_record_schema(
     Of more than ``max_columns`` keys, the rarest are stored together as JSON text.
     """
     warehouse = Warehouse(spark, out_dir)
-    with cached(untyped_records(read_table(spark, data_dir, "api_pages"))) as records:
-        description = warehouse.store("record_fields", describe_fields(records))
-        by_use = [F.desc("with_value"), "field_name"]
-        commonest = top_per_group(description, ["feed"], by_use, max_columns + 1).collect()
-        commonest.sort(key=lambda field: field.place)
-
-        def store(feed: str) -> None:
-            fields = [field for field in commonest if field.feed == feed]
-            rows = typed_records(records.where(F.col("feed") == feed), fields, max_columns)
-            warehouse.table(f"records_{quote(feed, safe='')}").replace(rows)
-
-        concurrently(spark, store, {field.feed for field in commonest})
+    pages = read_table(spark, data_dir, "api_pages").where(is_ok())
+    description = warehouse.store("record_fields", describe_fields(pages))
+    by_use = [F.desc("with_value"), "field_name"]
+    commonest = top_per_group(description, ["feed"], by_use, max_columns + 1).collect()
+    commonest.sort(key=lambda field: field.place)
+
+    def store(feed: str) -> None:
+        fields = [field for field in commonest if field.feed == feed]
+        rows = typed_records(pages.where(F.col("feed") == feed), fields, max_columns)
+        warehouse.table(f"records_{quote(feed, safe='')}").replace(rows)
+
+    concurrently(spark, store, {field.feed for field in commonest})
     return description.drop("beyond_64_bits")
 
 
@@ -129,10 +130,14 @@ def _json_kind(spark_type: Column) -> Column:
     )
 
 
-def _column_type(field: Row) -> str | None:
+def _column_type(field: Row) -> str:
     if field.inferred_type == "integer" and field.beyond_64_bits:
         return WIDE_INTEGER_TYPE
-    return COLUMN_TYPES.get(field.inferred_type)
+    return COLUMN_TYPES.get(field.inferred_type, "variant")
+
+
+def _json_text(value: Column) -> Column:
+    return F.when(~F.is_variant_null(value), F.to_json(value))
 
 
 def _column_names(keys: Iterable[str]) -> list[str]:

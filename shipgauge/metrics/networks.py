@@ -5,12 +5,12 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.numbers import sum_or_zero
 from shipgauge.functions.text import is_bot
 from shipgauge.models.marts import AUTHOR_KEY
 from shipgauge.models.staging import read_commits, read_pull_requests
 from shipgauge.operators.graphs import connected_components, page_rank
 from shipgauge.operators.joins import salted_join, sized_join
+from shipgauge.operators.totals import added_up, stacked
 from shipgauge.runtime import scratch_table
 
 NAME_KEY = ["repo", "name_key"]
@@ -57,28 +57,30 @@ def fork_families(commits: DataFrame) -> DataFrame:
     A sha links each repository that has it to its home, the smallest of them. That connects the
     same repositories as all pairs would, and counting a sha only at home counts it once per family.
     """
-    copies = commits.select("repo", "sha").distinct()
-    shared = scratch_table(
-        copies.groupBy("sha")
-        .agg(F.min("repo").alias("home"), F.count("*").alias("holders"))
-        .where("holders > 1")
+    shared_sha = F.when(F.min("repo") < F.max("repo"), F.col("sha"))
+    # One row per shared sha, and one per repository for all the shas that it alone has.
+    homes = scratch_table(
+        commits.groupBy("sha")
+        .agg(F.min("repo").alias("home"), shared_sha.alias("shared"), F.count("*").alias("size"))
+        .groupBy("home", F.col("shared").alias("sha"))
+        .agg(F.count("*").alias("home_commits"), F.sum("size").alias("size"))
     )
-    holdings = scratch_table(
-        sized_join(copies, shared, ["sha"], size_column="holders").groupBy("repo", "home").count()
+    shared = homes.dropna(subset="sha").drop("home_commits")
+    borrowed = scratch_table(
+        sized_join(commits.select("repo", "sha"), shared, ["sha"], "inner", size_column="size")
+        .where("repo != home")
+        .groupBy("repo", "home")
+        .agg(F.count_distinct("sha").alias("borrowed_commits"))
     )
-    families = connected_components(holdings.select("repo", "home").toDF("src", "dst"))
+    families = connected_components(borrowed.select("repo", "home").toDF("src", "dst"))
 
-    shas, home = F.col("count"), F.col("home")
-    at_home = F.coalesce(home, "repo") == F.col("repo")
+    own = F.when(F.isnull("sha"), F.col("home_commits")).alias("own_commits")
+    at_home = homes.select(F.col("home").alias("repo"), "home_commits", own)
     members = scratch_table(
-        holdings.groupBy("repo")
-        .agg(
-            F.sum(shas).alias("repo_commits"),
-            sum_or_zero(F.when(home.isNull(), shas)).alias("own_commits"),
-            sum_or_zero(F.when(at_home, shas)).alias("home_commits"),
-        )
+        added_up(stacked(at_home, borrowed.drop("home")), ["repo"])
         .join(families, F.col("repo") == F.col("node"), "left")
         .withColumn("family", F.coalesce("component", "repo"))
+        .withColumn("repo_commits", F.col("home_commits") + F.col("borrowed_commits"))
     )
     totals = members.groupBy("family").agg(
         F.count("*").alias("family_size"), F.sum("home_commits").alias("family_commits")

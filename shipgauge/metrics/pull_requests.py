@@ -34,7 +34,7 @@ def review_load_by_size(pull_requests: DataFrame) -> DataFrame:
         {"size_band": size_band(), "hours": finite("cycle_time_hours")}
     )
     load = banded.groupBy(*keys).agg(
-        *merge_counts(), F.avg("review_comments").alias("avg_review_comments")
+        *merge_counts(), exact_mean("review_comments").alias("avg_review_comments")
     )
     waits = exact_percentiles(banded, keys, "hours", {"p50_hours": 0.5, "p90_hours": 0.9})
     return load.join(waits, keys, "left").select(

@@ -52,7 +52,7 @@ def page_rank(
     scores = nodes.select("src", "slices", F.lit(uniform).alias("score"))
     for step in range(1, iterations + 1):
         sent = scores.select("src", each_slice, "score")
-        received = routes.join(sent, ["src", "slice"])
+        received = routes.join(sent.hint("shuffle_hash"), ["src", "slice"])
         scores = received.groupBy(F.col("dst").alias("src"), "slices").agg(new_score)
         if step % STEPS_PER_CUT == 0:
             scores = scratch_table(scores)

@@ -80,6 +80,12 @@ def test_the_largest_counts_do_not_overflow_a_mean(evaluate):
     assert evaluate(numbers.rounded_mean("x"), [2**63 - 1] * 50, "bigint") == [2.0**63]
 
 
+def test_the_most_extreme_counts_are_finite_and_do_not_swamp_small_ones(evaluate):
+    counts = [2**63 - 1, 7, -(2**63)]
+    assert evaluate(numbers.finite("x"), counts, "bigint") == counts
+    assert evaluate(numbers.exact_mean("x"), counts, "bigint") == [2.0]
+
+
 def test_text_is_clipped_by_code_points(evaluate):
     assert evaluate(text.clipped("x", 2), ["😀😀😀", "éx", None]) == ["😀😀", "é", ""]
 
