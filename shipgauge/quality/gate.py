@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from shipgauge.models.staging import Staged, read_staged
 from shipgauge.operators.totals import stacked
 from shipgauge.quality import checks
+from shipgauge.runtime import small_frame
 from shipgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -83,12 +84,13 @@ def schema_tests(
 
 def _outcomes(table_name: str, rows: DataFrame, tests: Sequence[SchemaTest]) -> DataFrame:
     verdicts = checks.evaluate(rows, [test.check(rows) for test in tests])
-    position = (F.col("check_no") - 1).cast("int")
-    described = verdicts.withColumns(
-        {field: F.lit(list(values))[position] for field, *values in zip(SchemaTest._fields, *tests)}
+    numbered = small_frame(
+        rows.sparkSession,
+        [(number, *test) for number, test in enumerate(tests, start=1)],
+        "check_no bigint, column_name string, test_name string, severity string",
     )
     status = F.when(F.col("passed"), "pass").when(F.col("severity") == "warn", "warn")
-    return described.select(
+    return verdicts.join(F.broadcast(numbered), "check_no").select(
         F.lit(table_name).alias("table_name"),
         *SchemaTest._fields,
         F.col("observed").cast("long").alias("failures"),

@@ -33,7 +33,9 @@ def run_stream(rows: DataFrame, warehouse: Warehouse, name: str, write: BatchWri
     """Pass each micro-batch's new or changed rows to ``write``, with a name for the batch."""
 
     def write_batch(batch_rows: DataFrame, batch_id: int) -> None:
-        if not write(batch_rows, f"{name}-{batch_id}"):
+        # A new checkpoint counts batches from 0 again; its own id keeps them from looking replayed.
+        query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
+        if not write(batch_rows, f"{query_id}-{batch_id}"):
             # State is saved only for a batch that runs in full.
             batch_rows.write.format("noop").mode("append").save()
 

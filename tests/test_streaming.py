@@ -1,6 +1,8 @@
 """Streams end where a batch job would, whatever the batch boundaries, stops and replays."""
 
+import json
 import os
+import shutil
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
@@ -98,7 +100,8 @@ def test_state_survives_a_failed_batch_and_batches_are_bounded(
     folder = data(files=2, raw_commits=[commit("a"), commit("b")])
     emitted = stream_unique_commits(spark, folder, warehouse.root)
     assert rows_of(emitted.select("sha")) == [("a",), ("b",)]
-    assert warehouse.table("unique_commits").has_batch("unique_commits-2")
+    query_id = json.loads(Path(warehouse.path("checkpoints/unique_commits/metadata")).read_text())
+    assert warehouse.table("unique_commits").has_batch(f"{query_id['id']}-2")
     assert {spark.conf.get(key, None) for key in STATE_SETTINGS} == {None}
 
 
@@ -128,6 +131,13 @@ def test_a_file_that_arrives_with_an_old_date_still_counts(spark, data, out_dir)
     assert stream_unique_commits(spark, folder, out_dir).count() == 2
 
 
+def test_without_its_checkpoint_a_stream_starts_over_rather_than_skip_rows(spark, data, tmp_path):
+    stream_weekly_activity(spark, data(raw_commits=[commit("a")]), tmp_path / "first")
+    shutil.copytree(tmp_path / "first/weekly_activity", tmp_path / "second/weekly_activity")
+    weeks = stream_weekly_activity(spark, data(raw_commits=[commit("b")]), tmp_path / "second")
+    assert rows_of(weeks) == [("a/x", 2024, 0, 2, 1)]
+
+
 def test_a_reopened_item_is_taken_back(spark, data, out_dir):
     merged = update(1, 1, "2025-01-01", state="closed", merged_at="2024-01-01T03:00:00Z")
     health = stream_repo_health(spark, data(pull_updates=[merged]), out_dir)
