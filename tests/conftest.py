@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from shipgauge.runtime import discard_scratch
 from shipgauge.session import build_session
 from shipgauge.sources.files import Location
 from shipgauge.sources.warehouse import Warehouse
@@ -29,6 +30,7 @@ def spark():
     )
     session.sparkContext.setLogLevel("OFF")
     yield session
+    discard_scratch(session)
     session.stop()
 
 
