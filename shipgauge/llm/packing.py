@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
 from shipgauge.llm.documents import wrapped
-from shipgauge.llm.tasks import blocks, per_worker
+from shipgauge.llm.tasks import blocks, per_worker, pooled
 from shipgauge.llm.tokenizing import ID_BYTES, Encoder, TokenizerFile
 
 POOL_TOKENS = 2**21
@@ -76,7 +76,8 @@ def pack_sequences(
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         made = 0
-        for pool in _pools(_encoded(batches, encoder(), end_id), pool_tokens):
+        documents = _encoded(batches, encoder(), end_id)
+        for pool in pooled(documents, lambda document: len(document.ids), pool_tokens):
             plan = balance([len(document.ids) for document in pool], capacity, attention_weight)
             numbered = enumerate(plan, (pool[0].partition << 32) + made)
             rows = [assemble(sequence_id, pieces, pool) for sequence_id, pieces in numbered]
@@ -149,15 +150,3 @@ def _encoded(
             ids, counts = encoder.encode(texts)
             closed = np.insert(ids, np.cumsum(counts), end_id)
             yield from map(_Document, partitions, doc_ids, np.split(closed, np.cumsum(counts + 1)))
-
-
-def _pools(documents: Iterator[_Document], pool_tokens: int) -> Iterator[list[_Document]]:
-    pool, size = [], 0
-    for document in documents:
-        pool.append(document)
-        size += len(document.ids)
-        if size >= pool_tokens:
-            yield pool
-            pool, size = [], 0
-    if pool:
-        yield pool

@@ -11,8 +11,12 @@ from shipgauge.llm.documents import read_corpus_table
 from shipgauge.llm.html_extraction import extract_main_text
 from shipgauge.llm.line_dedup import remove_repeated_lines
 from shipgauge.llm.packing import pack_sequences, sequence_pieces
+from shipgauge.llm.quality import assess_quality
 from shipgauge.llm.simhash import near_duplicate_groups
+from shipgauge.llm.substring_dedup import remove_repeated_passages
+from shipgauge.llm.suffix_dedup import remove_repeats
 from shipgauge.llm.token_counts import count_tokens
+from shipgauge.llm.toxicity import score_toxicity, train_toxicity
 
 COUNTING_TOKENIZER = "piece_bpe_32k.model"
 TOKEN_LIMIT = 4096
@@ -20,6 +24,32 @@ PACKING_TOKENIZER = "byte_bpe_50k.json"
 END_OF_DOCUMENT = 1
 
 
+def suffix_array_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the strings of 400 bytes that occur twice."""
+    return remove_repeats(_documents(spark, data_dir)).select(
+        "doc_id",
+        _n_bytes(),
+        _n_removed(),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def substring_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of each document without the runs of 20 words that appeared earlier."""
+    words = F.trim(F.regexp_replace("kept_text", r"[ \t-\r]{2,}|[\t-\r]", " "))
+    return remove_repeated_passages(_documents(spark, data_dir)).select(
+        "doc_id", "n_words", _n_removed(), F.sha2(words, 256).alias("kept_sha256")
+    )
+
+
+def quality_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's statistics, and whether they are usual for its language and source."""
+    verdicts = assess_quality(_documents(spark, data_dir, "lang", "source"))
+    statistics = "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"
+    return verdicts.select("doc_id", *statistics, "base_failed", "kept", "distance")
+
+
 def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's fingerprint in hexadecimal, and the smallest id of its near-duplicates."""
     groups = near_duplicate_groups(_documents(spark, data_dir))
@@ -54,6 +84,16 @@ def token_counts(
     )
 
 
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's toxicity, from a classifier that never saw the labels of a fifth of them."""
+    docs = _documents(spark, data_dir)
+    held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
+    model = train_toxicity(docs, read_corpus_table(spark, data_dir, "labels").where(~held_out))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", held_out.alias("held_out"), "score", predicted)
+
+
 def sequence_packing(
     spark: SparkSession, data_dir: str, tokenizer_path: str = PACKING_TOKENIZER
 ) -> DataFrame:
@@ -81,3 +121,8 @@ def _documents(spark: SparkSession, data_dir: str, *others: str) -> DataFrame:
 
 def _n_bytes() -> Column:
     return F.coalesce(F.octet_length("text"), F.lit(0)).cast("long").alias("n_bytes")
+
+
+def _n_removed() -> Column:
+    total = "aggregate(removed, 0L, (total, span) -> total + span.end - span.start)"
+    return F.expr(total).alias("n_removed")

@@ -22,3 +22,10 @@ def without(text: bytes, runs: list[Span]) -> bytes:
     """The text with ordered, disjoint runs of bytes taken out."""
     edges = [0, *(edge for run in runs for edge in run), len(text)]
     return b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2]))
+
+
+def common_prefix(one: bytes, other: bytes) -> int:
+    """The number of bytes with which both strings begin."""
+    size = min(len(one), len(other))
+    difference = int.from_bytes(one[:size]) ^ int.from_bytes(other[:size])
+    return size - (difference.bit_length() + 7) // 8

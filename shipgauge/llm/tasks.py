@@ -13,6 +13,7 @@ from pyspark.sql.pandas.types import to_arrow_schema, to_arrow_type
 from pyspark.sql.types import StructType
 
 Built = TypeVar("Built")
+Item = TypeVar("Item")
 
 BLOCK_BYTES = 2 * 1024**2
 OUTPUT_ROWS = 10_000
@@ -76,6 +77,45 @@ def map_rows(
     return rows.mapInArrow(apply, schema)
 
 
+def map_columns(rows: DataFrame, function: Callable[..., Iterator], fields: str) -> DataFrame:
+    """Turn each row into many: ``function`` yields tuples of constants and equally long arrays."""
+    schema = StructType.fromDDL(fields)
+    arrow_schema = to_arrow_schema(schema)
+
+    def joined(parts: list[tuple]) -> pa.RecordBatch:
+        sizes = [len(part[-1]) for part in parts]
+        columns = [
+            np.concatenate(values) if np.ndim(values[0]) else np.repeat(values, sizes)
+            for values in zip(*parts)
+        ]
+        return pa.record_batch(columns, schema=arrow_schema)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        parts = (part for batch in batches for row in tuples(batch) for part in function(*row))
+        return map(joined, pooled(parts, lambda part: len(part[-1]), OUTPUT_ROWS))
+
+    return rows.mapInArrow(apply, schema)
+
+
+def pooled(items: Iterable[Item], size: Callable[[Item], int], least: int) -> Iterator[list[Item]]:
+    """Consecutive items in lists that end as soon as their sizes add up to ``least``."""
+    pool, total = [], 0
+    for item in items:
+        pool.append(item)
+        total += size(item)
+        if total >= least:
+            yield pool
+            pool, total = [], 0
+    if pool:
+        yield pool
+
+
+def forget_newer_half(remembered: dict) -> None:
+    """Shrink a cache of words. The common ones were seen first, and stay."""
+    for _ in range(len(remembered) // 2):
+        remembered.popitem()
+
+
 def tuples(batch: pa.RecordBatch) -> Iterator[tuple]:
     """The rows of a batch without nulls; arrays come as NumPy arrays."""
     return zip(*(column.to_numpy(zero_copy_only=False).tolist() for column in batch.columns))

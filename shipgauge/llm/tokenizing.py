@@ -15,6 +15,8 @@ import pyarrow as pa
 import sentencepiece
 import tokenizers
 
+from shipgauge.llm.tasks import forget_newer_half
+
 ID_BYTES = 4
 REMEMBERED_PRE_TOKENS = 600_000
 
@@ -112,9 +114,7 @@ class Encoder:
         wanted = pre_tokens.to_numpy(zero_copy_only=False).tolist()
         remembered = self._remembered
         if len(remembered) > REMEMBERED_PRE_TOKENS:
-            # Common words were seen first, so the later half is the one to forget.
-            for _ in range(len(remembered) // 2):
-                remembered.popitem()
+            forget_newer_half(remembered)
         return [remembered.get(pre_token) or self._merge_anew(pre_token) for pre_token in wanted]
 
     def encode(self, texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
