@@ -8,7 +8,7 @@ word of every labelled sentence. A logistic curve turns the findings in a text i
 import re
 from collections import Counter
 from collections.abc import Sequence
-from itertools import chain
+from itertools import chain, compress
 from typing import NamedTuple
 
 import numpy as np
@@ -27,6 +27,7 @@ TURNS = 4
 _FRAGMENT_LETTERS = 5
 _MIN_FRAGMENT_TEXTS = 3
 _MIN_FRAGMENT_RATIO = 5
+_SIGNIFICANCE = 0.05
 _EXPLAINED_DISCOUNT = 0.8
 _CLEAN_WORDS_PER_TURN = 1500
 _DISGUISED_SHARE = 0.01
@@ -134,18 +135,7 @@ def _suspicion(corpus: Corpus, toxic: np.ndarray) -> np.ndarray:
     in_toxic = np.bincount(words[toxic[texts]], minlength=len(corpus.words))
     in_clean = np.bincount(words[~toxic[texts]], minlength=len(corpus.words))
     odds = in_clean.sum() / in_toxic.sum()
-
-    toxic_counts, clean_counts = Counter(), Counter()
-    for word, bad, good in zip(corpus.words, in_toxic.tolist(), in_clean.tolist()):
-        fragments = _fragments(word)
-        toxic_counts.update(fragments * bad)
-        clean_counts.update(fragments * good)
-    ratios = {
-        fragment: ratio
-        for fragment, count in toxic_counts.items()
-        if count >= _MIN_FRAGMENT_TEXTS
-        and (ratio := odds * count / (clean_counts[fragment] + 1)) >= _MIN_FRAGMENT_RATIO
-    }
+    ratios = _telling_fragments(corpus.words, in_toxic.tolist(), in_clean.tolist(), odds)
     holders = pd.DataFrame(
         [
             (fragment, number)
@@ -168,6 +158,28 @@ def _fragments(word: str) -> list[str]:
     return [marked[start : start + _FRAGMENT_LETTERS] for start in starts]
 
 
+def _telling_fragments(
+    words: list[str], in_toxic: list[int], in_clean: list[int], odds: float
+) -> dict[str, float]:
+    """How many times commoner a fragment is in toxic texts, if that is much and no coincidence.
+
+    ``odds`` is how many times larger the clean texts are. The likelihood ratio is tested with a
+    correction for the number of fragments tried.
+    """
+    toxic, clean = Counter(), Counter()
+    for word, bad, good in zip(words, in_toxic, in_clean):
+        fragments = _fragments(word)
+        toxic.update(fragments * bad)
+        clean.update(fragments * good)
+    tried = [fragment for fragment, count in toxic.items() if count >= _MIN_FRAGMENT_TEXTS]
+    bad, good = (np.array([counts[fragment] for fragment in tried]) for counts in (toxic, clean))
+    expected = (bad + good) / (1 + odds)
+    surprise = bad * np.log(bad / expected) + good * np.log(good.clip(1) / (odds * expected))
+    ratios = odds * bad / (good + 1)
+    telling = (ratios >= _MIN_FRAGMENT_RATIO) & (surprise >= np.log1p(len(tried) / _SIGNIFICANCE))
+    return dict(zip(compress(tried, telling), ratios[telling]))
+
+
 def _covering_fragments(explains: pd.DataFrame, ratios: dict, text_count: int) -> list[str]:
     """A text counts less each time it is explained, so that many copies of one cannot dominate."""
     numbers, fragments = pd.factorize(explains["fragment"])
