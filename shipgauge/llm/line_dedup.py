@@ -124,7 +124,8 @@ def _later(runs: DataFrame) -> DataFrame:
     same = ["fingerprint", "run"]
     place = F.struct(*KEY, "first_line")
     firsts = runs.groupBy(*same).agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    matched = salted_join(runs, saved(firsts.where("count > 1")), same, "inner", size_column="count")
+    repeated = saved(firsts.where("count > 1"))
+    matched = salted_join(runs, repeated, same, "inner", size_column="count")
     return matched.where(place > F.col("first"))
 
 

@@ -15,11 +15,11 @@ from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from shipgauge.llm.documents import MISSING_ID, unwrapped
+from shipgauge.llm.documents import KEY, MISSING_ID, saved, unwrapped
 from shipgauge.llm.segments import (
     BYTES,
     MAX_BUCKET_SEGMENTS,
@@ -32,6 +32,7 @@ from shipgauge.llm.segments import (
 )
 from shipgauge.llm.spans import SPANS_TYPE, common_prefix, merged, without
 from shipgauge.llm.tasks import per_text
+from shipgauge.operators.joins import salted_join
 
 
 class Suffix(NamedTuple):
@@ -76,13 +77,15 @@ def repeat_groups(
 ) -> DataFrame:
     """``repeat_id``, ``length``, ``doc_id`` and ``start`` for all occurrences of each repeat.
 
-    A repeat is maximal within its segments, which have less than twice ``min_bytes``, so a longer
-    passage comes as a chain of overlapping groups. ``repeat_id`` is a hash of the repeated bytes.
+    Buckets find repeats that are maximal within their segments. Those that overlap and occur in
+    just the same places are joined, so a copied passage of any length is one group. Where a part of
+    it has further copies, that part is a group of its own, which overlaps the groups on both sides.
     """
     matcher = partial(_occurrences, min_bytes=min_bytes)
-    found = find_matches(docs, SegmentSearch(BYTES, min_bytes, matcher, max_bucket_segments))
+    found = saved(find_matches(docs, SegmentSearch(BYTES, min_bytes, matcher, max_bucket_segments)))
+    whole = salted_join(found.drop("length"), saved(_chains(found)), ["label"], "inner")
     doc_id = F.nullif("doc", F.lit(MISSING_ID)).alias("doc_id")
-    return found.select(F.col("label").alias("repeat_id"), "length", doc_id, "start")
+    return whole.select(F.col("label").alias("repeat_id"), "length", doc_id, "start")
 
 
 def suffix_array(bucket: list[Segment], min_bytes: int) -> list[Suffix]:
@@ -128,6 +131,27 @@ def maximal_repeats(
         stack.append((shared, first, before))
 
 
+def _chains(found: DataFrame) -> DataFrame:
+    """The first ``label`` and total ``length`` of each chain of repeats that always go together."""
+    firsts = found.groupBy("label").agg(F.min(F.struct(*KEY, "start")).alias("first"))
+    place = F.xxhash64(*KEY, F.col("start") - F.col("first.start")).cast("decimal(20)")
+    repeats = (
+        salted_join(found, saved(firsts), ["label"], "inner")
+        .groupBy("label", "first", "length")
+        .agg(F.sum(place).alias("places"))
+        .selectExpr("label", "places", "first.*", "first.start + length AS stop")
+    )
+    in_order = Window.partitionBy("places", *KEY).orderBy("start", "label")
+    reached = F.max("stop").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    return (
+        repeats.withColumn("breaks", F.col("start") > reached)
+        .withColumn("chain", F.count_if("breaks").over(in_order))
+        .groupBy("places", *KEY, "chain")
+        .agg(F.expr("min_by(label, start) AS label"), F.expr("max(stop) - min(start) AS length"))
+        .select("label", "length")
+    )
+
+
 def _occurrences(bucket: list[Segment], min_bytes: int) -> Iterator[Match]:
     suffixes = suffix_array(bucket, min_bytes)
     for length, first, stop in maximal_repeats(bucket, suffixes, min_bytes):
