@@ -58,13 +58,20 @@ def as_on_a_cluster(spark):
 
 
 @pytest.fixture(scope="session")
-def sample_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+def data_root() -> Path:
+    if not (folder := os.environ.get("TEST_DATA_DIR")):
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001 and sf0.01", pytrace=False)
+    return Path(folder)
 
 
 @pytest.fixture(scope="session")
-def tiny_dir() -> str:
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.001"))
+def sample_dir(data_root) -> str:
+    return str(data_root / "sf0.01")
+
+
+@pytest.fixture(scope="session")
+def tiny_dir(data_root) -> str:
+    return str(data_root / "sf0.001")
 
 
 @pytest.fixture(scope="session")
