@@ -35,6 +35,7 @@ def salted_join(
         sizes.where(F.col("count") > ROWS_PER_SALT)
         .orderBy(F.desc("count"), *keys)
         .limit(MAX_HOT_KEYS)
+        .dropDuplicates(list(keys))
         .select(
             F.struct(*keys).alias("_hot_key"),
             F.ceil(F.col("count") / ROWS_PER_SALT).cast("int").alias("_salts"),

@@ -181,3 +181,9 @@ def test_page_rank_with_a_sliced_hub(spark):
     result = page_rank(edges, iterations=6, damping=0.85, edges_per_slice=7)
     scores = dict(result.select("node", "score").collect())
     assert scores == pytest.approx(page_rank_scores(weights, 6), rel=1e-12)
+
+
+def test_a_hot_key_with_several_lookup_rows_is_not_multiplied(spark, as_on_a_cluster):
+    rows = spark.range(20).selectExpr("0 AS key")
+    lookup = spark.range(3).selectExpr("0 AS key", "id", "20 AS size")
+    assert salted_join(rows, lookup, ["key"], "inner", size_column="size").count() == 60
