@@ -17,14 +17,14 @@ from operator import itemgetter
 from typing import NamedTuple
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from shipgauge.llm.documents import KEY, keyed, saved, with_findings
 from shipgauge.llm.spans import Span, merged
 from shipgauge.llm.tasks import map_columns, map_rows
-from shipgauge.operators.joins import salted_join
+from shipgauge.operators.joins import salted_join, sized_join
 
 MAX_BUCKET_SEGMENTS = 256
 
@@ -34,10 +34,13 @@ _ODD = np.uint64(0x9E3779B97F4A7C15)
 # A text is a whole document, or at deeper levels a segment that begins at ``origin``.
 _TEXT = [*KEY, "origin"]
 _CONTENT = ["anchor", "digest"]
+_KIND = [*_CONTENT, *KEY, "start", "copies"]
 _SEGMENTS = """
     doc long, variant int, origin int, copies long,
     start int, size int, lead int, anchor long, digest long"""
-_FOUND = "anchor long, digest long, offset int, length int, label long, spares_first boolean"
+_FOUND = """
+    anchor long, digest long, doc long, variant int, start int, copies long,
+    offset int, length int, label long, spares_first boolean"""
 
 
 class Units(NamedTuple):
@@ -77,12 +80,17 @@ Matcher = Callable[[list[Segment]], Iterable[Match]]
 
 
 class SegmentSearch(NamedTuple):
-    """A search for matches of at least ``window`` units."""
+    """A search for matches of at least ``window`` units, which may spare first occurrences.
+
+    Unless the matches are ``labelled``, only what they cover matters, and they may be merged.
+    """
 
     units: Units
     window: int
     matcher: Matcher
     max_bucket_segments: int = MAX_BUCKET_SEGMENTS
+    spares_first: bool = False
+    labelled: bool = False
 
 
 def find_matches(docs: DataFrame, search: SegmentSearch) -> DataFrame:
@@ -117,9 +125,7 @@ def segments_of(codes: np.ndarray, window: int, slack: int) -> Iterator[tuple[np
 
 def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
     """The keyed documents with ``spans``: null, or the found spans, to be read by ``covered``."""
-    start = F.col("start").cast("long")
-    packed = F.shiftleft(start, 32) + start + F.col("length")
-    return with_findings(docs, saved(found.groupBy(*KEY).agg(F.collect_set(packed).alias("spans"))))
+    return with_findings(docs, saved(found.groupBy(*KEY).agg(_packed_spans())))
 
 
 def covered(spans: list[int] | None) -> list[Span]:
@@ -129,38 +135,73 @@ def covered(spans: list[int] | None) -> list[Span]:
 
 def _search(search: SegmentSearch, texts: DataFrame, slack: int) -> DataFrame:
     """Search with k-grams that are ``slack`` units shorter than the window."""
-    occurrences = _recurring(saved(_cut(search, texts, slack)))
-    first = F.min(F.struct(*KEY, "start", "origin", "size", "lead")).alias("first")
-    kinds = occurrences.groupBy(*_CONTENT).agg(F.sum("copies").alias("copies"), first)
-    kinds = saved(kinds.select(*_CONTENT, "copies", "first.*"))
-    crowded = kinds.groupBy("anchor").count().where(F.col("count") > search.max_bucket_segments)
-    crowded = saved(crowded.where(F.lit(slack > 0)))
-
-    contents = _fetch(search, texts, kinds)
-    if crowded.isEmpty():
-        found = _match(search, contents)
+    segments = saved(_cut(search, texts, slack))
+    if slack:
+        segments = _recurring(segments)
+        found = _search_buckets(search, texts, saved(_kinds(segments)), slack)
     else:
-        contents = saved(contents)
-        usual, split = (
-            salted_join(contents, crowded, ["anchor"], how, size_column="count")
-            for how in ("left_anti", "left_semi")
-        )
-        deeper = _search_deeper(search, saved(split.distinct()), slack)
-        found = _match(search, usual).unionByName(deeper)
-
-    firsts = kinds.select(*_CONTENT, "copies", F.struct(*KEY, "start").alias("first"))
-    found = saved(found.join(firsts, _CONTENT))
-    placed = salted_join(occurrences.drop("copies"), found, _CONTENT, "inner", size_column="copies")
+        found = _whole_windows(search, _kinds(segments))
+
+    found = saved(found.withColumn("first", F.struct(*KEY, "start")).drop(*KEY, "start"))
+    placed = salted_join(segments.drop("copies"), found, _CONTENT, "inner", size_column="copies")
     spared = F.col("spares_first") & (F.struct(*KEY, "start") == F.col("first"))
     start = (F.col("start") + F.col("offset")).alias("start")
     return placed.select(*_TEXT, start, "length", "label", spared.alias("spares_first"))
 
 
-def _search_deeper(search: SegmentSearch, contents: DataFrame, slack: int) -> DataFrame:
-    texts = contents.withColumnRenamed("start", "origin")
-    found = _search(search, texts.select(*_TEXT, "copies", "text"), slack // _SLACK_DIVISOR)
-    return found.join(texts.select(*_TEXT, *_CONTENT), _TEXT).selectExpr(
-        *_CONTENT, "start - origin AS offset", "length", "label", "spares_first"
+def _kinds(segments: DataFrame) -> DataFrame:
+    """Each distinct segment's first occurrence, and its ``copies`` in all."""
+    first = F.min(F.struct(*KEY, "start", "origin", "size", "lead")).alias("first")
+    kinds = segments.groupBy(*_CONTENT).agg(F.sum("copies").alias("copies"), first)
+    return kinds.select(*_CONTENT, "copies", "first.*")
+
+
+def _search_buckets(
+    search: SegmentSearch, texts: DataFrame, kinds: DataFrame, slack: int
+) -> DataFrame:
+    """The matches within each kind of segment, from its bucket or else from a deeper search."""
+    sizes = kinds.groupBy("anchor").count()
+    crowded = saved(sizes.where(F.col("count") > search.max_bucket_segments))
+    contents = _fetch(search, texts, kinds)
+    if not (count := crowded.count()):
+        return _match(search, contents)
+
+    contents = saved(sized_join(contents, crowded, ["anchor"], "left", count, size_column="count"))
+    pieces = saved(contents.where("count IS NOT NULL").withColumnRenamed("start", "origin"))
+    deeper = _search(search, pieces.select(*_TEXT, "copies", "text"), slack // _SLACK_DIVISOR)
+    deeper = deeper if search.labelled else _merged_per_text(deeper)
+    deeper = sized_join(deeper, pieces.select(*_TEXT, *_CONTENT, "copies"), _TEXT, "inner")
+    relative = {"offset": F.col("start") - F.col("origin"), "start": F.col("origin")}
+    usual = _match(search, contents.where("count IS NULL"))
+    return usual.unionByName(deeper.withColumns(relative).drop("origin"))
+
+
+def _merged_per_text(found: DataFrame) -> DataFrame:
+    """Merge a segment's many short matches, before they are handed to all of its copies."""
+
+    def merge(rows: Iterator[tuple]) -> Iterator[tuple]:
+        for *group, spans in rows:
+            yield from ((*group, start, end - start, 0) for start, end in covered(spans.tolist()))
+
+    fields = """
+        doc long, variant int, origin int, spares_first boolean,
+        start int, length int, label long"""
+    return map_rows(found.groupBy(*_TEXT, "spares_first").agg(_packed_spans()), merge, fields)
+
+
+def _packed_spans() -> Column:
+    start = F.col("start").cast("long")
+    return F.collect_set(F.shiftleft(start, 32) + start + F.col("length")).alias("spans")
+
+
+def _whole_windows(search: SegmentSearch, kinds: DataFrame) -> DataFrame:
+    """A bucket of one window needs no index: its only match is that window, if it has copies."""
+    return kinds.where("copies > 1").select(
+        *_KIND,
+        F.lit(0).alias("offset"),
+        F.col("size").alias("length"),
+        F.col("digest").alias("label"),
+        F.lit(search.spares_first).alias("spares_first"),
     )
 
 
@@ -194,15 +235,16 @@ def _fetch(search: SegmentSearch, texts: DataFrame, kinds: DataFrame) -> DataFra
 
 def _match(search: SegmentSearch, contents: DataFrame) -> DataFrame:
     def match(rows: Iterator[tuple]) -> Iterator[tuple]:
-        for anchor, group in groupby(rows, itemgetter(0)):
-            bucket = list(dict.fromkeys(group))
-            for segment, *span in search.matcher([Segment(*row[2:]) for row in bucket]):
-                yield anchor, bucket[segment][1], *span
+        for _, group in groupby(rows, itemgetter(0)):
+            bucket = {(*kind, n): Segment(text, lead, n) for *kind, n, lead, text in group}
+            kinds = list(bucket)
+            for segment, *span in search.matcher(list(bucket.values())):
+                yield *kinds[segment], *span
 
     in_order = contents.repartition("anchor").sortWithinPartitions(
         "anchor", *KEY, F.col("start") + F.col("lead")
     )
-    return map_rows(in_order.select(*_CONTENT, *Segment._fields), match, _FOUND)
+    return map_rows(in_order.select(*_KIND, "lead", "text"), match, _FOUND)
 
 
 def _sliding(values: np.ndarray, span: int, combine: Callable) -> np.ndarray:

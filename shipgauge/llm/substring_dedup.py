@@ -47,7 +47,8 @@ def remove_repeated_passages(
     neither is the earlier. ``max_bucket_segments`` changes only how the work is divided.
     """
     matcher = partial(_duplicate_spans, min_words=min_words)
-    found = find_matches(docs, SegmentSearch(WORDS, min_words, matcher, max_bucket_segments))
+    search = SegmentSearch(WORDS, min_words, matcher, max_bucket_segments, spares_first=True)
+    found = find_matches(docs, search)
 
     def remove(text: bytes, spans: list[int] | None) -> tuple:
         runs = covered(spans)

@@ -80,9 +80,11 @@ def repeat_groups(
     Buckets find repeats that are maximal within their segments. Those that overlap and occur in
     just the same places are joined, so a copied passage of any length is one group. Where a part of
     it has further copies, that part is a group of its own, which overlaps the groups on both sides.
+    Repeated rows are listed once.
     """
     matcher = partial(_occurrences, min_bytes=min_bytes)
-    found = saved(find_matches(docs, SegmentSearch(BYTES, min_bytes, matcher, max_bucket_segments)))
+    search = SegmentSearch(BYTES, min_bytes, matcher, max_bucket_segments, labelled=True)
+    found = saved(find_matches(docs, search).distinct())
     whole = salted_join(found.drop("length"), saved(_chains(found)), ["label"], "inner")
     doc_id = F.nullif("doc", F.lit(MISSING_ID)).alias("doc_id")
     return whole.select(F.col("label").alias("repeat_id"), "length", doc_id, "start")

@@ -73,10 +73,11 @@ def test_a_group_lists_occurrences_that_are_not_neighbours(spark):
     assert len({row[0] for row in groups}) == 1
 
 
-def test_a_passage_of_many_segments_is_one_group(spark):
+@pytest.mark.parametrize("bucket", [256, 1])
+def test_a_passage_of_many_segments_is_one_group(spark, bucket):
     one, two = (prose(random.Random(seed), 150) for seed in (1, 2))
     docs = [(1, f"<{one}>{two}"), (2, f"[[{one}]{two}"), (3, one)]
-    groups = rows_of(repeat_groups(frame(spark, docs), 40))
+    groups = rows_of(repeat_groups(frame(spark, docs), 40, bucket))
     assert {row[1:] for row in groups} == {
         *((len(one), doc_id, start) for doc_id, start in ((1, 1), (2, 2), (3, 0))),
         *((len(two), doc_id, len(one) + start) for doc_id, start in ((1, 2), (2, 3))),
