@@ -1,5 +1,6 @@
 """Strict JSON parsing that tells an absent key from an explicit null."""
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import Column
@@ -7,6 +8,9 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.columns import ColumnOrName, as_column
 
+STRING_MARK = "s"
+
+_START, _END = uuid.uuid4().hex, uuid.uuid4().hex
 _UNPARSED = "_shipgauge_unparsed"
 _OPTIONS = {
     "allowSingleQuotes": "false",
@@ -14,6 +18,9 @@ _OPTIONS = {
     "columnNameOfCorruptRecord": _UNPARSED,
 }
 _SPACE = r"[ \t\r\n]*"
+_STRING = r'"((?:[^"\\]++|\\.)*+")'
+# The start of a string that, once parsed, looks like an object.
+_BRACE_STRING = r'"(?:\{|\\u007[bB])'
 
 
 def parse_json(text: ColumnOrName, schema: str) -> Column:
@@ -29,19 +36,38 @@ def parse_array(text: ColumnOrName, element_type: str = "string") -> Column:
 
     Any element fits ``string``, which gives an object or array as its JSON text.
     """
-    # The parser ignores whatever follows the first value. Inside an object that goes on, the text
-    # has to end where its value ends.
-    wrapped = F.concat(F.lit('{"elements":'), as_column(text), F.lit(',"complete":true}'))
-    schema = f"elements array<{element_type}>, complete boolean, {_UNPARSED} string"
-    return _once(
-        parse_json(wrapped, schema),
-        lambda parsed: F.when(parsed["complete"] & parsed[_UNPARSED].isNull(), parsed["elements"]),
-    )
+    # The parser ignores whatever follows the first value. So the text becomes the first of exactly
+    # two values in an object, whose keys it cannot know and therefore cannot forge.
+    before, after = f'{{"pair":{{"{_START}":', f',"{_END}":[]}}}}'
+    wrapped = F.concat(F.lit(before), as_column(text), F.lit(after))
+    schema = f"pair map<string, array<{element_type}>>, {_UNPARSED} string"
+
+    def elements(parsed: Column) -> Column:
+        intact = F.map_keys(parsed["pair"]) == F.lit([_START, _END])
+        return F.when(intact & parsed[_UNPARSED].isNull(), parsed["pair"][_START])
+
+    return _once(parse_json(wrapped, schema), elements)
+
+
+def with_marked_strings(text: ColumnOrName) -> Column:
+    """JSON text with ``STRING_MARK`` at the start of every string and key.
+
+    Values that are parsed as ``string`` lose their quotes. With the marks, their first character
+    still tells what kind they were.
+    """
+    return F.regexp_replace(text, _STRING, f'"{STRING_MARK}$1')
 
 
 def object_texts(text: ColumnOrName) -> Column:
     """The objects of a JSON array, each as JSON text; null unless the text is a valid array."""
-    return F.filter(parse_array(text), lambda element: element.startswith("{"))
+
+    def if_object(element: Column, marked: Column) -> Column:
+        return F.when(marked.startswith("{"), element)
+
+    elements = parse_array(text)
+    told_apart = F.zip_with(elements, parse_array(with_marked_strings(text)), if_object)
+    candidates = F.when(as_column(text).rlike(_BRACE_STRING), told_apart).otherwise(elements)
+    return F.filter(candidates, lambda element: element.startswith("{"))
 
 
 def parse_objects(text: ColumnOrName, object_type: str) -> Column:

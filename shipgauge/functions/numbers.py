@@ -17,8 +17,13 @@ def finite(value: ColumnOrName) -> Column:
 
 
 def exact(value: ColumnOrName) -> Column:
-    """The value as a decimal wide enough for any count; NaN and the infinities become null."""
-    return as_column(value).try_cast("decimal(28, 8)")
+    """The value as a decimal wide enough for any count; NaN and the infinities become null.
+
+    A finite value of 1e20 or more is an error, because no mean could count it exactly.
+    """
+    message = F.concat(F.lit("too large for an exact mean: "), as_column(value).cast("string"))
+    too_large = F.when(finite(value).isNotNull(), F.raise_error(message))
+    return F.coalesce(as_column(value).try_cast("decimal(28, 8)"), too_large)
 
 
 def ratio_or_zero(part: ColumnOrName, whole: ColumnOrName) -> Column:

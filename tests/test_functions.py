@@ -86,6 +86,12 @@ def test_the_most_extreme_counts_are_finite_and_do_not_swamp_small_ones(evaluate
     assert evaluate(numbers.exact_mean("x"), counts, "bigint") == [2.0]
 
 
+def test_a_value_too_large_for_an_exact_mean_is_an_error(evaluate):
+    assert evaluate(numbers.rounded_mean("x"), [float("inf"), 2.0], "double") == [2.0]
+    with pytest.raises(Exception, match="too large for an exact mean"):
+        evaluate(numbers.rounded_mean("x"), [1e20, 2.0], "double")
+
+
 def test_text_is_clipped_by_code_points(evaluate):
     assert evaluate(text.clipped("x", 2), ["😀😀😀", "éx", None]) == ["😀😀", "é", ""]
 
@@ -93,6 +99,7 @@ def test_text_is_clipped_by_code_points(evaluate):
 def test_only_whole_valid_arrays_are_parsed(evaluate):
     # Corrupt JSON made up for the test.
     corrupt = ['[{"a":1}', '[{"a":1}] x', "[][]", "[1,]", "[{'a':1}]", "[NaN]", '[{"a":01}]']
+    corrupt += ['[],"x":[]', '[],"text":[]', '[{}]}}', '[{}]},"pair":{"text":[]', "[]],[[]"]
     bodies = [*corrupt, '[{"a":"x\ty"}]', '{"a":1}', "null", "", None]
     assert set(evaluate(parse_array("x"), bodies)) == {None}
     assert set(evaluate(parse_objects("x", "struct<a: string>"), bodies)) == {None}
@@ -106,7 +113,7 @@ def test_no_cut_off_array_is_parsed(evaluate):
 
 
 def test_a_stray_element_or_a_mistyped_value_loses_nothing_else(evaluate):
-    body = json.dumps([{"a": 1, "b": "x"}, 7, None, [], {"a": "one", "b": "y"}])
+    body = json.dumps([{"a": 1, "b": "x"}, 7, None, [], '{"a": 2}', {"a": "one", "b": "y"}])
     assert evaluate(parse_objects("x", "struct<a: int, b: string>"), [body]) == [
         [(1, "x"), (None, "y")]
     ]
