@@ -3,8 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.ingest.records import COMMITS, flatten_commits
-from shipgauge.ingest.snapshot import read_pages
+from shipgauge.ingest.fetch import Fetch, read_fetch
+from shipgauge.ingest.records import COMMITS
 from shipgauge.operators.joins import fits_a_broadcast
 from shipgauge.operators.latest import earliest_rows
 from shipgauge.operators.totals import added_up, stacked
@@ -17,13 +17,13 @@ from shipgauge.sources.warehouse import Warehouse
 _PAGE_ORDER = ["page_no", "position"]
 
 
-def append_commits(table: StoredTable, pages: DataFrame) -> DataFrame:
+def append_commits(table: StoredTable, fetch: Fetch) -> DataFrame:
     """Append each fetched commit that the table lacks, and count the outcome per repository.
 
     Stored rows are never rewritten and only their keys are read. For a small fetch those are
     filtered in place, so the history is not shuffled either.
     """
-    fetched = flatten_commits(COMMITS.records(pages), *_PAGE_ORDER).dropna(subset="sha")
+    fetched = fetch.rows(*_PAGE_ORDER).dropna(subset="sha")
     first = scratch_table(earliest_rows(fetched, COMMIT_KEY, _PAGE_ORDER))
     before = table.read()
     known = before.select(*COMMIT_KEY)
@@ -46,4 +46,4 @@ def append_commits(table: StoredTable, pages: DataFrame) -> DataFrame:
 def append_new_commits(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Add newly fetched commits to the stored ``raw_commits``, never adding one twice."""
     table = seeded_table(Warehouse(spark, out_dir), data_dir, COMMITS.table)
-    return append_commits(table, read_pages(spark, data_dir, [COMMITS]))
+    return append_commits(table, read_fetch(spark, data_dir, COMMITS))

@@ -18,7 +18,7 @@ from shipgauge.models.marts import (
 )
 from shipgauge.models.staging import stage_issues, stage_pull_requests
 from shipgauge.operators.totals import added_up, stacked
-from shipgauge.runtime import checkpoint
+from shipgauge.runtime import checkpoint, temporary_table
 from shipgauge.sources.tables import read_table
 from shipgauge.sources.warehouse import Warehouse
 
@@ -30,17 +30,22 @@ def add_to_developer_mart(
 ) -> DataFrame:
     """Add one load's raw rows to the stored ``developer_metrics``, and return that mart.
 
-    ``developer_totals`` also holds authors who have only issues so far, for when they get a row.
+    Only the rows of the load's authors are rewritten. ``developer_totals`` also holds authors who
+    have only issues so far, for when they get a row.
     """
-    totals = warehouse.table("developer_totals")
-    parts = [
+    totals, mart = warehouse.table("developer_totals"), warehouse.table("developer_metrics")
+    if mart.has_batch(load):
+        return mart.read()
+    both = stacked(
         author_pull_request_totals(stage_pull_requests(raw_pull_requests)),
         author_issue_totals(stage_issues(raw_issues)),
-    ]
-    if totals.exists():
-        parts.append(totals.read())
-    totals.replace(added_up(stacked(*parts), AUTHOR_KEY), load)
-    return warehouse.store("developer_metrics", developer_mart_from_totals(totals.read()), load)
+    )
+    with temporary_table(both) as new:
+        authors = new.select(*AUTHOR_KEY)
+        parts = [new, totals.read_matching(authors)] if totals.exists() else [new]
+        totals.upsert(added_up(stacked(*parts), AUTHOR_KEY), AUTHOR_KEY, load)
+        mart.upsert(developer_mart_from_totals(totals.read_matching(authors)), AUTHOR_KEY, load)
+    return mart.read()
 
 
 def add_to_monthly_health(
@@ -51,7 +56,7 @@ def add_to_monthly_health(
     Only the months that the load touches are read and rewritten; they get its number in
     ``written_by_load``. Rows without a readable closing time go to the month 'unknown'.
     """
-    mart = warehouse.partitioned_table("monthly_health", "closed_month")
+    mart = warehouse.table("monthly_health")
     batch = f"load-{load_no}"
     if not mart.has_batch(batch):
         month = F.substring_index(utc_date("closed_at").cast("string"), "-", 2)
@@ -70,7 +75,7 @@ def add_to_monthly_health(
             "avg_pr_cycle_time_hours": mean_of_parts("cycle_time_hours"),
             "written_by_load": F.lit(load_no).cast("long"),
         }
-        mart.replace_partitions(totals.withColumns(figures), batch)
+        mart.replace_partitions(totals.withColumns(figures), "closed_month", batch)
     return mart.read().select(
         *MONTH_KEY, "total_prs", "merged_prs", "avg_pr_cycle_time_hours", "written_by_load"
     )

@@ -1,5 +1,6 @@
 """Keep the raw tables of closed pull requests and issues current from updates."""
 
+from contextlib import ExitStack
 from datetime import datetime, time
 from itertools import pairwise
 
@@ -10,7 +11,6 @@ from shipgauge.functions.text import clipped, join_labels
 from shipgauge.functions.times import elapsed_hours, instant, utc_month, utc_text
 from shipgauge.ingest.records import TITLE_WIDTH
 from shipgauge.models.versions import VERSION_ORDER, current_versions, true_issues
-from shipgauge.operators.joins import sized_join
 from shipgauge.runtime import temporary_table
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS, RAW_KEYS
 from shipgauge.sources.tables import read_table, seeded_table
@@ -41,26 +41,29 @@ def issue_changes(updates: DataFrame) -> DataFrame:
 def apply_changes(warehouse: Warehouse, name: str, changes: DataFrame) -> int:
     """Apply one batch of changes to a stored raw table, and return how many were new.
 
-    A change removes its item's rows and adds one if the item is closed. The table
-    ``<name>_versions`` remembers what was applied, also for removed items, so that an older update
-    cannot undo a newer one and a replay rewrites nothing. It is written last: after a failure in
-    between, the replayed batch is applied again and gives the same rows.
+    A change removes its item's rows and adds one if the item is closed; the files of all other rows
+    stay as they are. The table ``<name>_versions`` remembers what was applied since the raw table
+    was last reloaded, also for removed items, so that an older update cannot undo a newer one and a
+    replay writes nothing. It is written last: after a failure in between, the replayed batch is
+    applied again and gives the same rows.
     """
     key = ["repo", RAW_KEYS[name]]
     table, applied = warehouse.table(name), warehouse.table(f"{name}_versions")
-    version = F.struct(*VERSION_ORDER)
-    if applied.exists():
-        newest = applied.read().groupBy(*key).agg(F.max(version).alias("_applied"))
-        is_newer = F.isnull("_applied") | (version > F.col("_applied"))
-        changes = changes.join(newest, key, "left").where(is_newer).drop("_applied")
-    with temporary_table(changes) as fresh:
-        count = fresh.count()
-        if count:
-            stored = table.read()
-            untouched = sized_join(stored, fresh.select(*key), key, "left_anti", count)
-            closed = fresh.where(F.col("state") == "closed").select(*stored.columns)
-            table.replace(closed.unionByName(untouched))
-            applied.append(fresh.select(*key, *VERSION_ORDER))
+    snapshot = f"snapshot-{table.manifest().snapshot}"
+    remembers = applied.has_batch(snapshot)
+    with ExitStack() as tables:
+        fresh = tables.enter_context(temporary_table(changes))
+        if remembers:
+            newer = _newer(fresh, applied.read_matching(fresh.select(*key)), key)
+            fresh = tables.enter_context(temporary_table(newer))
+        if count := fresh.count():
+            closed = fresh.where(F.col("state") == "closed").select(*table.read().columns)
+            table.replace_keys(fresh.select(*key), closed)
+            versions = fresh.select(*key, *VERSION_ORDER)
+            if remembers:
+                applied.upsert(versions, key)
+            else:
+                applied.replace(versions, snapshot)
     return count
 
 
@@ -92,6 +95,12 @@ def upsert_issues(spark: SparkSession, data_dir: str, out_dir: str | None = None
     return table.read()
 
 
+def _newer(changes: DataFrame, applied: DataFrame, key: list[str]) -> DataFrame:
+    version = F.struct(*VERSION_ORDER)
+    compared = changes.join(applied.select(*key, version.alias("_applied")), key, "left")
+    return compared.where(F.isnull("_applied") | (version > F.col("_applied"))).drop("_applied")
+
+
 def _as_raw(current: DataFrame) -> DataFrame:
     return current.withColumns(
         {"title": clipped("title", TITLE_WIDTH), "extracted_at": utc_text("received_at")}

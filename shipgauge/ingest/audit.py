@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.json import parse_array
 from shipgauge.functions.numbers import sum_or_zero
+from shipgauge.ingest.fetch import read_fetch
 from shipgauge.ingest.pages import (
     FEED_KEY,
     HTTP_RATE_LIMITED,
@@ -14,7 +15,6 @@ from shipgauge.ingest.pages import (
     with_first_empty_page,
 )
 from shipgauge.ingest.records import PULLS
-from shipgauge.ingest.snapshot import read_pages
 from shipgauge.operators.totals import added_up, stacked
 from shipgauge.runtime import checkpoint
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS, PULL_REQUEST_KEY
@@ -82,5 +82,5 @@ def page_fetch_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """Preview which pull requests loading the landed pages would add, drop or change."""
-    fetched = PULLS.rows(read_pages(spark, data_dir, [PULLS]))
+    fetched = read_fetch(spark, data_dir, PULLS).rows()
     return compare_pull_requests(read_table(spark, data_dir, "raw_pull_requests"), fetched)

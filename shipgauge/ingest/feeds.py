@@ -14,7 +14,6 @@ from shipgauge.sources.tables import read_table
 
 FEED_LIMIT = MAX_PAGES * PAGE_SIZE
 DAYS_BACK = 90
-DEFAULT_AS_OF = datetime(2025, 3, 1, 6, tzinfo=UTC)
 
 
 def newest_commits(raw_commits: DataFrame, since: datetime, limit: int) -> DataFrame:
@@ -38,12 +37,12 @@ def commit_feed(
     spark: SparkSession,
     data_dir: str,
     *,
-    as_of: datetime = DEFAULT_AS_OF,
+    as_of: datetime | None = None,
     days_back: int = DAYS_BACK,
     limit: int = FEED_LIMIT,
 ) -> DataFrame:
-    """Select each repository's newest commits, looking ``days_back`` days back from ``as_of``."""
-    since = as_of - timedelta(days=days_back)
+    """Select each repository's newest commits from ``days_back`` days before now or ``as_of``."""
+    since = (as_of or datetime.now(UTC)) - timedelta(days=days_back)
     return newest_commits(read_table(spark, data_dir, "raw_commits"), since, limit)
 
 

@@ -1,50 +1,55 @@
 """Infer each feed's columns from its landed records, to notice when the API changes."""
 
 from collections.abc import Iterable, Sequence
+from itertools import islice
 from urllib.parse import quote
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.json import parse_objects
+from shipgauge.functions.json import STRING_MARK, parse_objects, with_marked_strings
 from shipgauge.functions.numbers import sum_or_zero
 from shipgauge.ingest.pages import is_ok, page_records
-from shipgauge.operators.ranking import top_per_group
 from shipgauge.runtime import checkpoint, concurrently
 from shipgauge.sources.tables import read_table
 from shipgauge.sources.warehouse import Warehouse
 
-MAX_COLUMNS = 500
-
 # The column type that stores each inferred type; other values are stored as their JSON text.
 COLUMN_TYPES = {
     "string": "string",
     "boolean": "boolean",
-    "integer": "bigint",
     "float": "double",
     "object": "map<string, string>",
     "array": "array<string>",
 }
-WIDE_INTEGER_TYPE = "decimal(38)"
-
-_UNTYPED = "map<string, variant>"
-# How Spark types an integer beyond 64 bits. Shorter decimals were written with a fraction.
-_WIDE_INTEGER = r"DECIMAL\((19|[23]\d),0\)"
+# The narrowest column type for an integer; beyond 38 digits it is kept as its text.
+INTEGER_TYPES = ("bigint", "decimal(38)", "string")
+FEEDS_AT_ONCE = 8
 
 
 def describe_fields(pages: DataFrame) -> DataFrame:
-    """Per feed and key in the pages' records: its type, and how often it is set, null or absent."""
-    records = page_records(pages, parse_objects("body", _UNTYPED), "feed")
+    """Per feed and key in the pages' records: its type, and how often it is set, null or absent.
+
+    A value's kind follows from how it is written, so 1.0 is a float however many digits it has.
+    """
+    marked = parse_objects(with_marked_strings("body"), "map<string, string>")
+    records = page_records(pages, marked, "feed")
     entries = records.select("feed", F.posexplode_outer(_last_entries("record")))
-    spark_type = F.substring_index(F.schema_of_variant("col.value"), "<", 1).alias("spark_type")
-    starts_a_record = F.coalesce("pos", F.lit(0)) == 0
+    value, kind = F.col("col.value"), F.col("kind")
+    field_name = F.substr("col.key", F.lit(len(STRING_MARK) + 1)).alias("field_name")
+    width = F.coalesce(
+        *(F.when(value.try_cast(name).isNotNull(), at) for at, name in enumerate(INTEGER_TYPES))
+    )
     counts = checkpoint(
-        entries.groupBy("feed", F.col("col.key").alias("field_name"), spark_type).agg(
-            F.count("*").alias("count"), F.count_if(starts_a_record).alias("records")
+        entries.withColumn("kind", _json_kind(value))
+        .groupBy("feed", field_name, "kind")
+        .agg(
+            F.count("*").alias("count"),
+            F.count_if(F.coalesce("pos", F.lit(0)) == 0).alias("records"),
+            F.max(F.when(kind == "integer", width)).alias("integer_width"),
         )
     )
 
-    kind, is_wide = F.col("kind"), F.col("spark_type").rlike(_WIDE_INTEGER)
     inferred_type = (
         F.when(F.count(kind) == 0, "null")
         .when(F.min(kind) == F.max(kind), F.min(kind))
@@ -53,11 +58,10 @@ def describe_fields(pages: DataFrame) -> DataFrame:
     )
     fields = (
         counts.dropna(subset="field_name")
-        .withColumn("kind", _json_kind(F.col("spark_type")))
         .groupBy("feed", "field_name")
         .agg(
             inferred_type.alias("inferred_type"),
-            F.bool_or(is_wide).alias("beyond_64_bits"),
+            F.max("integer_width").alias("integer_width"),
             sum_or_zero(F.when(kind.isNotNull(), F.col("count"))).alias("with_value"),
             sum_or_zero(F.when(kind.isNull(), F.col("count"))).alias("with_null"),
         )
@@ -67,48 +71,34 @@ def describe_fields(pages: DataFrame) -> DataFrame:
     return sized.select(*fields.columns, without_key.alias("without_key"))
 
 
-def typed_records(pages: DataFrame, fields: Sequence[Row], max_columns: int) -> DataFrame:
-    """The pages' records with a column for each of the first fields, then ``other_fields``."""
-    types = dict(sorted((field.field_name, _column_type(field)) for field in fields[:max_columns]))
+def typed_records(pages: DataFrame, fields: Sequence[Row]) -> DataFrame:
+    """The pages' records with a typed column for each of the described fields."""
+    types = dict(sorted((field.field_name, _column_type(field)) for field in fields))
     schema = ", ".join(f"`{key.replace('`', '``')}`: {kind}" for key, kind in types.items())
-    readings = [parse_objects("body", f"struct<{schema}>").alias("typed")]
-    keys, columns = list(types), [F.col("record.typed.*")]
-    if len(fields) > max_columns:
-        readings.append(parse_objects("body", _UNTYPED).alias("untyped"))
-        columns.append(F.to_json(F.map_filter("record.untyped", lambda key, _: ~key.isin(*types))))
-        keys.append("other_fields")
-
-    names = _column_names(keys)
-    records = page_records(pages, F.arrays_zip(*readings)).select(*columns).toDF(*names)
+    names = _column_names(types)
+    records = page_records(pages, parse_objects("body", f"struct<{schema}>"))
+    records = records.select("record.*").toDF(*names)
     as_text = [name for name, kind in zip(names, types.values()) if kind == "variant"]
     return records.withColumns({name: _json_text(records[names.index(name)]) for name in as_text})
 
 
 def infer_record_schema(
-    spark: SparkSession,
-    data_dir: str,
-    out_dir: str | None = None,
-    *,
-    max_columns: int = MAX_COLUMNS,
+    spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """Describe every feed's fields, and store its records as the typed table ``records_<feed>``.
-
-    Of more than ``max_columns`` keys, the rarest are stored together as JSON text.
-    """
+    """Describe every feed's fields, and store its records as the typed table ``records_<feed>``."""
     warehouse = Warehouse(spark, out_dir)
     pages = read_table(spark, data_dir, "api_pages").where(is_ok())
     description = warehouse.store("record_fields", describe_fields(pages))
-    by_use = [F.desc("with_value"), "field_name"]
-    commonest = top_per_group(description, ["feed"], by_use, max_columns + 1).collect()
-    commonest.sort(key=lambda field: field.place)
 
     def store(feed: str) -> None:
-        fields = [field for field in commonest if field.feed == feed]
-        rows = typed_records(pages.where(F.col("feed") == feed), fields, max_columns)
+        own = F.col("feed") == feed
+        rows = typed_records(pages.where(own), description.where(own).collect())
         warehouse.table(f"records_{quote(feed, safe='')}").replace(rows)
 
-    concurrently(spark, store, {field.feed for field in commonest})
-    return description.drop("beyond_64_bits")
+    feeds = (feed for (feed,) in description.select("feed").distinct().toLocalIterator())
+    while some := list(islice(feeds, FEEDS_AT_ONCE)):
+        concurrently(spark, store, some)
+    return description.drop("integer_width")
 
 
 def _last_entries(record: str) -> Column:
@@ -122,17 +112,20 @@ def _last_entries(record: str) -> Column:
     return F.when(repeats_a_key, F.filter(entries, is_last)).otherwise(entries)
 
 
-def _json_kind(spark_type: Column) -> Column:
+def _json_kind(marked: Column) -> Column:
     return (
-        F.when(spark_type.isin("STRING", "BOOLEAN", "OBJECT", "ARRAY"), F.lower(spark_type))
-        .when((spark_type == "BIGINT") | spark_type.rlike(_WIDE_INTEGER), "integer")
-        .when(spark_type != "VOID", "float")
+        F.when(marked.startswith(STRING_MARK), "string")
+        .when(marked.startswith("{"), "object")
+        .when(marked.startswith("["), "array")
+        .when(marked.isin("true", "false"), "boolean")
+        .when(marked.rlike(r"\A-?\d+\z"), "integer")
+        .when(marked.isNotNull(), "float")
     )
 
 
 def _column_type(field: Row) -> str:
-    if field.inferred_type == "integer" and field.beyond_64_bits:
-        return WIDE_INTEGER_TYPE
+    if field.inferred_type == "integer":
+        return INTEGER_TYPES[field.integer_width]
     return COLUMN_TYPES.get(field.inferred_type, "variant")
 
 

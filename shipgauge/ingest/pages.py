@@ -8,9 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.functions.columns import ColumnOrName
-from shipgauge.functions.json import is_empty_array
 from shipgauge.operators.joins import salted_join
-from shipgauge.runtime import checkpoint
 
 FEED_KEY = ["repo", "feed"]
 PAGE_KEY = ["repo", "feed", "page_no"]
@@ -44,25 +42,21 @@ def before_the_stop() -> Column:
     return F.coalesce(F.col("page_no") < F.col("first_empty_page"), F.lit(True))
 
 
-def answered_pages(
-    responses: DataFrame, tracked: DataFrame, max_pages: int | None = None
-) -> DataFrame:
-    """The responses that a fetch of the tracked repositories reads, unreadable ones included.
-
-    The choice is made on narrow rows. The bodies move only once, by their unique id, so even the
-    longest feed is parsed by many tasks.
-    """
+def good_responses(responses: DataFrame, max_pages: int | None = None) -> DataFrame:
+    """The responses with status 200; with a limit, only those for the pages from 1 to that."""
     good = responses.where(is_ok())
-    if max_pages is not None:
-        good = good.where(F.col("page_no").between(1, max_pages))
-    answers = good.groupBy(*PAGE_KEY).agg(
-        F.max("response_id").alias("response_id"),
-        F.max_by(is_empty_array("body"), "response_id").alias("is_empty"),
-    )
-    pages = with_first_empty_page(checkpoint(answers), tracked)
-    wanted = pages.where(before_the_stop()).select("response_id")
-    # A partition's ids are tiny next to its bodies, so hashing them beats sorting the bodies.
-    return good.join(wanted.hint("shuffle_hash"), "response_id", "left_semi")
+    return good if max_pages is None else good.where(F.col("page_no").between(1, max_pages))
+
+
+def answers(good: DataFrame) -> DataFrame:
+    """Each page's answer, from narrow rows about the good responses."""
+    others = [name for name in good.columns if name not in PAGE_KEY]
+    return good.groupBy(*PAGE_KEY).agg(*[F.max_by(n, "response_id").alias(n) for n in others])
+
+
+def counted_pages(pages: DataFrame, tracked: DataFrame) -> DataFrame:
+    """The ``answers`` that a fetch of the tracked repositories reads, unreadable ones included."""
+    return with_first_empty_page(pages, tracked).where(before_the_stop())
 
 
 def page_records(pages: DataFrame, records: ColumnOrName, *kept: ColumnOrName) -> DataFrame:

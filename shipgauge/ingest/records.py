@@ -3,17 +3,18 @@
 Times stay as the text that the API sent, so that a malformed one can still be inspected.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from shipgauge.functions.json import count_or_zero, parse_objects
+from shipgauge.functions.json import count_or_zero, is_empty_array, parse_objects
 from shipgauge.functions.text import clipped, join_labels
 from shipgauge.functions.times import elapsed_hours, utc_text
-from shipgauge.ingest.pages import PAGE_KEY, is_ok, page_records
-from shipgauge.sources.schemas import PULL_REQUEST_COUNTS
+from shipgauge.ingest.pages import PAGE_KEY, is_ok
+from shipgauge.sources.schemas import PULL_REQUEST_COUNTS, TABLE_SCHEMAS
 
 # The widths of the raw tables' text columns, in code points.
 MESSAGE_WIDTH = 500
@@ -32,52 +33,38 @@ ISSUE_RECORD = """
     comments variant, pull_request variant"""
 
 
-def flatten_commits(records: DataFrame, *kept: str) -> DataFrame:
-    """Raw commit rows, dated by their author date, plus any ``kept`` columns."""
-    return records.select(
-        "repo",
-        "sha",
-        F.col("author.login").alias("author_login"),
-        F.col("commit.author.name").alias("author_name"),
-        clipped("commit.message", MESSAGE_WIDTH).alias("message"),
-        F.col("commit.author.date").alias("committed_at"),
-        "extracted_at",
-        *kept,
-    )
-
-
-def flatten_pull_requests(records: DataFrame) -> DataFrame:
-    """Raw pull request rows, with the hours from opening to merge."""
-    return records.select(
-        "repo",
-        F.col("number").alias("pr_number"),
-        clipped("title", TITLE_WIDTH).alias("title"),
-        "state",
-        F.col("user.login").alias("author_login"),
-        "created_at",
-        "merged_at",
-        "closed_at",
-        elapsed_hours("created_at", "merged_at").alias("cycle_time_hours"),
-        *[count_or_zero(name).alias(name) for name in PULL_REQUEST_COUNTS],
-        "extracted_at",
-    )
-
-
-def flatten_issues(records: DataFrame) -> DataFrame:
-    """Raw issue rows. A record with a ``pull_request`` key, even a null one, is not an issue."""
-    return records.where(F.isnull("pull_request")).select(
-        "repo",
-        F.col("number").alias("issue_number"),
-        clipped("title", TITLE_WIDTH).alias("title"),
-        "state",
-        F.col("user.login").alias("author_login"),
-        join_labels("labels").alias("labels"),
-        "created_at",
-        "closed_at",
-        elapsed_hours("created_at", "closed_at").alias("resolution_hours"),
-        count_or_zero("comments").alias("comments"),
-        "extracted_at",
-    )
+def commit_columns() -> dict[str, Column]:
+    """A raw commit from its ``record``, dated by its author date."""
+    return {
+        "sha": F.col("record.sha"),
+        "author_login": F.col("record.author.login"),
+        "author_name": F.col("record.commit.author.name"),
+        "message": clipped("record.commit.message", MESSAGE_WIDTH),
+        "committed_at": F.col("record.commit.author.date"),
+    }
+
+
+def pull_request_columns() -> dict[str, Column]:
+    """A raw pull request from its ``record``, with the hours from opening to merge."""
+    return {
+        "pr_number": F.col("record.number"),
+        **_item_columns(),
+        "merged_at": F.col("record.merged_at"),
+        "cycle_time_hours": elapsed_hours("record.created_at", "record.merged_at"),
+        **{name: count_or_zero(f"record.{name}") for name in PULL_REQUEST_COUNTS},
+    }
+
+
+def issue_columns() -> dict[str, Column]:
+    """A raw issue from its ``record``. One with a ``pull_request`` key, even null, is no issue."""
+    return {
+        "is_row": F.isnotnull("position") & F.isnull("record.pull_request"),
+        "issue_number": F.col("record.number"),
+        **_item_columns(),
+        "labels": join_labels("record.labels"),
+        "resolution_hours": elapsed_hours("record.created_at", "record.closed_at"),
+        "comments": count_or_zero("record.comments"),
+    }
 
 
 class Feed(NamedTuple):
@@ -86,42 +73,47 @@ class Feed(NamedTuple):
     name: str
     schema: str
     table: str
-    flatten: Callable[[DataFrame], DataFrame]
+    columns: Callable[[], dict[str, Column]]
+
+    def flattened(self, responses: DataFrame) -> DataFrame:
+        """A row for each record in this feed's responses, and one for each response without any.
+
+        A response that failed, or whose body is no JSON array, is kept whole in ``rejected``.
+        """
+        records = F.when(is_ok(), parse_objects("body", f"struct<{self.schema}>"))
+        pages = responses.where(F.col("feed") == self.name).withColumn("records", records)
+        pages = pages.select(
+            *PAGE_KEY,
+            "response_id",
+            "records",
+            utc_text("fetched_at").alias("extracted_at"),
+            is_empty_array("body").alias("is_empty"),
+            F.when(F.isnull("records"), F.struct(*responses.columns)).alias("rejected"),
+        )
+        rows = pages.select("*", F.posexplode_outer("records").alias("position", "record"))
+        columns = {"is_row": F.isnotnull("position"), **self.columns()}
+        return rows.withColumns(columns).drop("records", "record")
 
-    def records(self, pages: DataFrame) -> DataFrame:
-        """This feed's records in ``parse_pages``, with their fields as columns."""
-        dated = pages.withColumn("extracted_at", utc_text("fetched_at"))
-        own = dated.where(F.col("feed") == self.name)
-        records = page_records(own, self.name, "repo", "page_no", "extracted_at")
-        return records.select("*", "record.*")
+    def rows(self, flat: DataFrame, *kept: str) -> DataFrame:
+        """The raw rows among ``flattened`` ones, plus any ``kept`` columns."""
+        names = StructType.fromDDL(TABLE_SCHEMAS[self.table]).names
+        return flat.where("is_row").select(*names, *kept)
 
-    def rows(self, pages: DataFrame) -> DataFrame:
-        """This feed's raw rows in ``parse_pages``."""
-        return self.flatten(self.records(pages))
+    @staticmethod
+    def rejected(flat: DataFrame) -> DataFrame:
+        """The responses that ``flattened`` could not use, for someone to look at."""
+        return flat.where(F.isnotnull("rejected")).select("rejected.*")
 
 
-COMMITS = Feed("commits", COMMIT_RECORD, "raw_commits", flatten_commits)
-PULLS = Feed("pulls", PULL_REQUEST_RECORD, "raw_pull_requests", flatten_pull_requests)
-ISSUES = Feed("issues", ISSUE_RECORD, "raw_issues", flatten_issues)
+COMMITS = Feed("commits", COMMIT_RECORD, "raw_commits", commit_columns)
+PULLS = Feed("pulls", PULL_REQUEST_RECORD, "raw_pull_requests", pull_request_columns)
+ISSUES = Feed("issues", ISSUE_RECORD, "raw_issues", issue_columns)
 FEEDS = (COMMITS, PULLS, ISSUES)
 
 
-def parse_pages(responses: DataFrame, feeds: Sequence[Feed] = FEEDS) -> DataFrame:
-    """Parse each good response's records into a column named after its feed.
-
-    Any other response, and one whose body is no JSON array, is kept whole in ``rejected`` instead.
-    """
-    records = {
-        feed.name: F.when(
-            is_ok() & (F.col("feed") == feed.name), parse_objects("body", f"struct<{feed.schema}>")
-        )
-        for feed in feeds
+def _item_columns() -> dict[str, Column]:
+    return {
+        "title": clipped("record.title", TITLE_WIDTH),
+        "author_login": F.col("record.user.login"),
+        **{name: F.col(f"record.{name}") for name in ("state", "created_at", "closed_at")},
     }
-    is_rejected = F.coalesce(*map(F.array_size, records)).isNull()
-    rejected = F.when(is_rejected, F.struct(*responses.columns)).alias("rejected")
-    return responses.withColumns(records).select(*PAGE_KEY, "fetched_at", *records, rejected)
-
-
-def rejected_responses(pages: DataFrame) -> DataFrame:
-    """The responses that ``parse_pages`` could not use, for someone to look at."""
-    return pages.where(F.isnotnull("rejected")).select("rejected.*")

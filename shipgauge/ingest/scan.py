@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shipgauge.functions.json import object_texts, parse_json
-from shipgauge.ingest.pages import FEED_KEY, MAX_PAGES, PAGE_KEY, answered_pages, page_records
+from shipgauge.functions.json import is_empty_array, object_texts, parse_json
+from shipgauge.ingest.pages import (
+    FEED_KEY,
+    MAX_PAGES,
+    PAGE_KEY,
+    answers,
+    counted_pages,
+    good_responses,
+)
 from shipgauge.ingest.records import COMMITS
+from shipgauge.operators.joins import sized_join
+from shipgauge.runtime import scratch_table
 from shipgauge.sources.landing import land_responses, read_landed
 from shipgauge.sources.tables import read_table
 from shipgauge.sources.warehouse import Warehouse
@@ -14,16 +23,26 @@ from shipgauge.sources.warehouse import Warehouse
 def ordered_records(responses: DataFrame, tracked: DataFrame, max_pages: int) -> DataFrame:
     """The JSON records of each feed's first pages, with their ``place`` in the feed and their key.
 
-    The page limit bounds a feed's records, so numbering them with a plain window is safe.
+    The bodies are parsed once. Places come from the sizes of the pages, whose number per feed the
+    limit bounds, so the records themselves are never sorted.
     """
-    place = F.row_number().over(Window.partitionBy(*FEED_KEY).orderBy("page_no", "position"))
+    pages = good_responses(responses, max_pages).withColumn("is_empty", is_empty_array("body"))
+    page = [*PAGE_KEY, "response_id", "is_empty"]
+    elements = F.posexplode_outer(object_texts("body")).alias("position", "record")
+    records = scratch_table(pages.select(*page, elements))
+
+    sizes = records.groupBy(*page).agg(F.count("position").alias("size"))
+    so_far = F.sum("size").over(Window.partitionBy(*FEED_KEY).orderBy("page_no"))
+    first_place = (so_far - F.col("size") + 1).alias("first_place")
+    starts = counted_pages(answers(sizes), tracked).select("response_id", first_place)
+    placed = sized_join(records, scratch_table(starts), ["response_id"], "inner")
+
     record_key = F.when(
         F.col("feed") == COMMITS.name, parse_json("record", "sha string")["sha"]
     ).otherwise(parse_json("record", "number string")["number"])
-    pages = answered_pages(responses, tracked, max_pages)
-    return page_records(pages, object_texts("body"), *PAGE_KEY).select(
+    return placed.where(F.isnotnull("position")).select(
         *FEED_KEY,
-        place.cast("long").alias("place"),
+        (F.col("first_place") + F.col("position")).alias("place"),
         "page_no",
         record_key.alias("record_key"),
         "record",

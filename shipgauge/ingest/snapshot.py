@@ -6,35 +6,17 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.ingest.pages import answered_pages
-from shipgauge.ingest.records import (
-    COMMITS,
-    FEEDS,
-    ISSUES,
-    PULLS,
-    Feed,
-    parse_pages,
-    rejected_responses,
-)
+from shipgauge.ingest.fetch import read_fetch_briefly
+from shipgauge.ingest.records import COMMITS, FEEDS, ISSUES, PULLS, Feed
 from shipgauge.operators.totals import stacked
-from shipgauge.runtime import cached, concurrently
+from shipgauge.runtime import concurrently
 from shipgauge.sources.stored import StoredTable
-from shipgauge.sources.tables import keyed_items, read_table
+from shipgauge.sources.tables import keyed_items
 from shipgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def read_pages(
-    spark: SparkSession, data_dir: str, feeds: Sequence[Feed], max_pages: int | None = None
-) -> DataFrame:
-    """The parsed pages of some feeds in a data folder, for its tracked repositories."""
-    responses = read_table(spark, data_dir, "api_pages")
-    wanted = responses.where(F.col("feed").isin([feed.name for feed in feeds]))
-    tracked = read_table(spark, data_dir, "tracked_repos")
-    return parse_pages(answered_pages(wanted, tracked, max_pages), feeds)
-
-
 def replace_raw_table(table: StoredTable, rows: DataFrame, batch: str | None = None) -> bool:
     """Replace a raw table by a load, and tell whether that happened.
 
@@ -56,16 +38,16 @@ def load_feeds(
     batch: str | None = None,
 ) -> dict[str, DataFrame]:
     """Replace each feed's raw table and ``unreadable_<feed>``; return the raw tables by name."""
-    with cached(read_pages(warehouse.spark, data_dir, feeds, max_pages)) as pages:
 
-        def load(feed: Feed) -> tuple[str, DataFrame]:
-            table = warehouse.table(feed.table)
-            replace_raw_table(table, feed.rows(pages), batch)
-            unreadable = rejected_responses(pages).where(F.col("feed") == feed.name)
-            warehouse.table(f"unreadable_{feed.name}").replace(unreadable, batch)
-            return feed.table, table.read()
+    def load(feed: Feed) -> tuple[str, DataFrame]:
+        table = warehouse.table(feed.table)
+        if not table.has_batch(batch):
+            with read_fetch_briefly(warehouse.spark, data_dir, feed, max_pages) as fetch:
+                warehouse.table(f"unreadable_{feed.name}").replace(fetch.unreadable(), batch)
+                replace_raw_table(table, fetch.rows(), batch)
+        return feed.table, table.read()
 
-        return dict(concurrently(warehouse.spark, load, feeds))
+    return dict(concurrently(warehouse.spark, load, feeds))
 
 
 def ingest_commits(

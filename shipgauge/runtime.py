@@ -1,4 +1,4 @@
-"""Scratch space, lineage cuts, caching and concurrent actions."""
+"""Scratch space, lineage cuts and concurrent actions."""
 
 import tempfile
 import uuid
@@ -76,19 +76,6 @@ def temporary_table(rows: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-@contextmanager
-def cached(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache rows that several writes share, and release them afterwards."""
-    # Without this, cached rows keep every shuffle partition and each becomes a file of its own.
-    adaptive = {"spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true"}
-    with default_settings(rows.sparkSession, adaptive):
-        rows.persist()
-    try:
-        yield rows
-    finally:
-        rows.unpersist()
-
-
 @contextmanager
 def default_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Apply, for the length of a block, those settings that the session has no value for."""

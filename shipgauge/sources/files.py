@@ -1,5 +1,7 @@
 """Listings and small marker files on whichever file system a path names."""
 
+import uuid
+
 from pyspark.sql import SparkSession
 
 
@@ -31,12 +33,15 @@ class Location:
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
     def create(self, text: str = "") -> None:
-        """Write a new small file; fails if the file exists."""
-        stream = self._file_system.create(self._hadoop_path, False)
+        """Write a new small file, which appears whole or not at all; fails if the file exists."""
+        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft") if text else self
+        stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
+        if text and (self.exists() or not draft._move_to(self)):
+            raise FileExistsError(self.path)
 
     def read(self) -> str:
         """The content of a small file."""
@@ -49,3 +54,6 @@ class Location:
     def remove(self) -> None:
         """Delete a folder with its content. Only for scratch folders that this process made."""
         self._file_system.delete(self._hadoop_path, True)
+
+    def _move_to(self, target: "Location") -> bool:
+        return self._file_system.rename(self._hadoop_path, target._hadoop_path)

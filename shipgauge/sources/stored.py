@@ -1,60 +1,105 @@
 """Parquet tables that readers never see half written.
 
 Spark's overwrite mode deletes a table before it writes the new one. Here every write goes to a new
-``table_version=N`` folder and becomes visible when an empty file appears in ``_published``. That
-file also names the batch that was written, which is how a replayed batch is recognized. No version
-is ever deleted, and a table has one writer at a time.
+``table_version=N`` folder and becomes visible when the next manifest appears in ``_published``. The
+newest manifest says all that a reader needs: the schema, the live folders, and which older rows
+each of them supersedes. Nothing is ever deleted, and a table has one writer at a time.
 """
 
 import json
 from collections.abc import Sequence
+from itertools import count
 from typing import NamedTuple
-from urllib.parse import quote, unquote
+from urllib.parse import quote
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from shipgauge.operators.joins import sized_join
-from shipgauge.operators.latest import latest_rows
 from shipgauge.sources.files import Location
 
 _VERSION = "table_version"
-_MARKERS = "_published"
-_SCHEMA = "_schema.json"
-_REPLACE, _ADD = "replace", "add"
+_SUPERSEDED = "_superseded"
 
 
 class Version(NamedTuple):
-    """One published write: whether it replaces or adds to the earlier ones, and its batch."""
+    """A live folder.
+
+    It supersedes the older rows that agree in ``keys`` with its own rows, or with those of a list
+    if it has one. Of a folder with ``partitions``, only these are live. ``tier`` counts how often
+    its rows were folded together with those of other appends.
+    """
 
     number: int
-    mode: str
-    batch: str
+    keys: Sequence[str] = ()
+    has_list: bool = False
+    partitions: Sequence[str] | None = None
+    tier: int | None = None
+
+
+class Manifest(NamedTuple):
+    """A state of the table, the last named batch, and the folder of the last full replacement."""
+
+    number: int = 0
+    versions: Sequence[Version] = ()
+    schema: dict | None = None
+    batch: str | None = None
+    snapshot: int = 0
 
 
 class StoredTable:
-    """A table that is replaced or appended to in one step, at most once per named batch."""
+    """A table that changes in single steps, at most once per named batch.
+
+    The methods that write tell whether they did. Once there are ``compact_after`` folders of small
+    changes, they are folded into one.
+    """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
         self.spark = spark
         self.location = Location(spark, path)
+        self.compact_after = compact_after
+        self._known = Manifest()
+
+    def manifest(self) -> Manifest:
+        """The newest manifest. They are numbered without gaps, so it is found without a listing."""
+        number, step = self._known.number, 1
+        while step:
+            if self._manifest_file(number + step).exists():
+                number, step = number + step, step * 2
+            else:
+                step //= 2
+        if number > self._known.number:
+            self._known = self._load(number)
+        return self._known
 
     def exists(self) -> bool:
         """Whether any write has been published."""
-        return bool(self._published())
+        return self.manifest().number > 0
 
     def has_batch(self, batch: str | None) -> bool:
         """Whether the named batch has been written already."""
-        return bool(batch) and any(version.batch == batch for version in self._published())
+        attempts = map(int, self._attempts(batch).names()) if batch else ()
+        newest = self.manifest().number
+        return any(self._load(number).batch == batch for number in attempts if number <= newest)
 
     def read(self) -> DataFrame:
         """The table as of now; later writes do not change the returned DataFrame."""
-        return self._scan(self._current()).drop(_VERSION)
+        manifest = self.manifest()
+        if not manifest.versions:
+            raise FileNotFoundError(f"no table has been stored at {self.location.path}")
+        return self._merged(manifest.versions, StructType.fromJson(manifest.schema))
 
     def read_or_empty(self, schema: StructType | str) -> DataFrame:
         """The table, or no rows with the given columns if nothing has been written yet."""
         return self.read() if self.exists() else self.spark.createDataFrame([], schema)
 
+    def read_matching(self, keys: DataFrame) -> DataFrame:
+        """The rows that agree with a row of ``keys``, which should be a written table."""
+        rows = self.read()
+        matching = sized_join(rows, keys.distinct(), keys.columns, "left_semi", keys.count())
+        return matching.select(*rows.columns)
+
     def replace(
         self,
         rows: DataFrame,
@@ -63,118 +108,129 @@ class StoredTable:
         partition_by: Sequence[str] = (),
         unless_empty: bool = False,
     ) -> bool:
-        """Make the rows the whole table, and tell whether that happened.
-
-        With ``unless_empty``, a load without rows leaves the table as it is.
-        """
-        return self._write(rows, _REPLACE, batch, partition_by, unless_empty)
+        """Make the rows the whole table; with ``unless_empty``, only if there are any."""
+        if self.has_batch(batch):
+            return False
+        number = self._write(rows, partition_by)
+        if unless_empty and self._merged([Version(number)], rows.schema).isEmpty():
+            return False
+        self._publish([Version(number)], rows, batch=batch, snapshot=number)
+        return True
 
     def append(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Add the rows to the table, and tell whether that happened."""
-        return self._write(rows, _ADD, batch)
+        """Add the rows to the table."""
+        if self.has_batch(batch):
+            return False
+        return self._add(Version(self._write(rows), tier=0), rows, batch)
 
-    def obsolete_folders(self) -> list[str]:
-        """Folders from before the last replacement, which a retention job may remove."""
-        oldest = min((version.number for version in self._current()), default=0)
-        return [self._folder(number) for number in sorted(self._numbers()) if number < oldest]
+    def upsert(self, rows: DataFrame, keys: Sequence[str], batch: str | None = None) -> bool:
+        """Put the rows in place of all stored ones with the same keys; only they are written."""
+        if self.has_batch(batch):
+            return False
+        return self._add(Version(self._write(rows), list(keys)), rows, batch)
 
-    def _write(
-        self,
-        rows: DataFrame,
-        mode: str,
-        batch: str | None,
-        partition_by: Sequence[str] = (),
-        unless_empty: bool = False,
-    ) -> bool:
+    def replace_keys(self, keys: DataFrame, rows: DataFrame, batch: str | None = None) -> bool:
+        """Like ``upsert``, for all the given ``keys``: those that get no new row are removed."""
         if self.has_batch(batch):
             return False
-        number = max(self._numbers(), default=0) + 1
-        folder = self._folder(number)
-        rows.write.partitionBy(*partition_by).parquet(folder)
-        if unless_empty and self.spark.read.schema(rows.schema).parquet(folder).isEmpty():
+        number = self._write(rows)
+        keys.write.parquet(self._folder(number, _SUPERSEDED))
+        return self._add(Version(number, keys.columns, has_list=True), rows, batch)
+
+    def replace_partitions(self, rows: DataFrame, column: str, batch: str | None = None) -> bool:
+        """Replace the partitions that the rows fall in, in a table that is only written so."""
+        if self.has_batch(batch):
             return False
-        Location(self.spark, f"{folder}/{_SCHEMA}").create(rows.schema.json())
-        (self.location / f"{_MARKERS}/{number}-{mode}-{quote(batch or '', safe='')}").create()
+        number = self._write(rows.hint("rebalance", column), [column])
+        names = Location(self.spark, self._folder(number)).names()
+        written = {name for name in names if name.startswith(f"{column}=")}
+        versions = [
+            version._replace(partitions=sorted(remaining))
+            for version in self._known.versions
+            if (remaining := set(version.partitions) - written)
+        ]
+        self._publish([*versions, Version(number, partitions=sorted(written))], rows, batch=batch)
         return True
 
-    def _folder(self, number: int) -> str:
-        return f"{self.location.path}/{_VERSION}={number}"
-
-    def _numbers(self) -> list[int]:
-        """The numbers of all version folders, including those of writes that broke off."""
+    def obsolete_folders(self) -> list[str]:
+        """Folders that are no longer live, which a retention job may remove."""
+        live = {version.number for version in self.manifest().versions}
         entries = (name.partition("=") for name in self.location.names())
-        return [int(number) for prefix, _, number in entries if prefix == _VERSION]
-
-    def _published(self) -> list[Version]:
-        markers = (name.split("-", 2) for name in (self.location / _MARKERS).names())
-        return sorted(Version(int(number), mode, unquote(batch)) for number, mode, batch in markers)
-
-    def _current(self) -> list[Version]:
-        """The last replacement and everything added since."""
-        versions = self._published()
-        start = max((v.number for v in versions if v.mode == _REPLACE), default=0)
-        return [version for version in versions if version.number >= start]
-
-    def _scan(self, versions: Sequence[Version], paths: Sequence[str] = ()) -> DataFrame:
-        if not versions:
-            raise FileNotFoundError(f"no table has been stored at {self.location.path}")
-        schema = Location(self.spark, f"{self._folder(versions[-1].number)}/{_SCHEMA}").read()
-        reader = self.spark.read.schema(StructType.fromJson(json.loads(schema)))
-        paths = paths or [self._folder(version.number) for version in versions]
-        return reader.option("basePath", self.location.path).parquet(*paths)
-
-
-class KeyedTable(StoredTable):
-    """A table with one row per key, where an update costs only the rows that it changes.
-
-    Changed rows are added as a new version and readers take each key's newest row. Every
-    ``compact_after`` versions are folded into one.
-    """
-
-    def __init__(
-        self, spark: SparkSession, path: str, keys: Sequence[str], compact_after: int = 32
-    ):
-        super().__init__(spark, path)
-        self.keys = list(keys)
-        self.compact_after = compact_after
+        numbers = {int(number) for prefix, _, number in entries if prefix == _VERSION}
+        return [self._folder(n) for n in sorted(numbers - live) if n < max(live, default=0)]
+
+    def _add(self, version: Version, rows: DataFrame, batch: str | None) -> bool:
+        self._publish([*self._known.versions, version], rows, batch=batch or self._known.batch)
+        while due := self._due_for_folding():
+            tiers = {version.tier for version in due}
+            tier = None if None in tiers else max(tiers) + 1
+            folded = Version(self._write(self._merged(due, rows.schema)), tier=tier)
+            self._publish([*self._known.versions[: -len(due)], folded], rows)
+        return True
 
-    def upsert(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Insert or overwrite rows of distinct keys, and tell whether that happened."""
-        written = self.append(rows, batch)
-        if len(self._current()) >= self.compact_after:
-            self.replace(self.read())
-        return written
-
-    def read(self, matching: DataFrame | None = None) -> DataFrame:
-        """The newest row of every key, or of only the keys that occur in ``matching``."""
-        versions = self._current()
-        rows = self._scan(versions)
-        if matching is not None:
-            wanted = matching.select(*self.keys).distinct()
-            rows = sized_join(rows, wanted, self.keys, "left_semi", matching.count())
-        if len(versions) > 1:
-            rows = latest_rows(rows, self.keys, [_VERSION])
+    def _due_for_folding(self) -> Sequence[Version]:
+        """Updates are folded into the whole table, but appends only with others of their tier."""
+        versions = self._known.versions
+        if sum(bool(version.keys) for version in versions) >= self.compact_after:
+            return versions
+        tier = versions[-1].tier
+        last = [version for version in versions[-self.compact_after :] if version.tier == tier]
+        return last if tier is not None and len(last) == self.compact_after else ()
+
+    def _merged(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
+        """The rows of some folders that no later one of them supersedes."""
+        rows = self._scan(versions, schema)
+        updates: dict[tuple, list[Version]] = {}
+        for version in versions[1:]:
+            if version.keys:
+                updates.setdefault((version.has_list, *version.keys), []).append(version)
+        for (has_list, *keys), alike in updates.items():
+            # As structs, null keys are equal. Both sides are plain scans, so Spark broadcasts the
+            # keys if their files are small, and otherwise splits a hot one.
+            key = F.struct(*keys)
+            newer = self._scan(alike, schema, _SUPERSEDED if has_list else "")
+            newer = newer.select(key.alias("_key"), F.col(_VERSION).alias("_newer"))
+            superseded = (key == F.col("_key")) & (F.col(_VERSION) < F.col("_newer"))
+            rows = rows.join(newer, superseded, "left_anti")
         return rows.drop(_VERSION)
 
-
-class PartitionedTable(StoredTable):
-    """A table partitioned by one column, whose partitions are replaced individually."""
-
-    def __init__(self, spark: SparkSession, path: str, column: str):
-        super().__init__(spark, path)
-        self.column = column
-
-    def replace_partitions(self, rows: DataFrame, batch: str | None = None) -> bool:
-        """Replace the partitions that the rows fall in; the files of the others stay in use."""
-        return self._write(rows.hint("rebalance", self.column), _ADD, batch, [self.column])
-
-    def read(self) -> DataFrame:
-        """Every partition as the last write that touched it left it."""
-        versions = self._current()
-        newest = {
-            name: f"{folder}/{name}"
-            for folder in (self._folder(version.number) for version in versions)
-            for name in Location(self.spark, folder).names()
-            if name.startswith(f"{self.column}=")
-        }
-        return self._scan(versions, list(newest.values())).drop(_VERSION)
+    def _scan(self, versions: Sequence[Version], schema: StructType, area: str = "") -> DataFrame:
+        paths = [
+            f"{self._folder(version.number, area)}/{partition}"
+            for version in versions
+            for partition in version.partitions or [""]
+        ]
+        reader = self.spark.read.schema(schema).option("basePath", (self.location / area).path)
+        return reader.parquet(*paths)
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
+        """Write to the next unused folder, passing over those of writes that broke off."""
+        after = max((version.number for version in self._known.versions), default=0)
+        unused = (n for n in count(after + 1) if not Location(self.spark, self._folder(n)).exists())
+        number = next(unused)
+        rows.write.partitionBy(*partition_by).parquet(self._folder(number))
+        return number
+
+    def _publish(self, versions: Sequence[Version], rows: DataFrame, **changes) -> None:
+        number, schema = self._known.number + 1, rows.schema.jsonValue()
+        manifest = self._known._replace(number=number, versions=versions, schema=schema, **changes)
+        if manifest.batch not in (None, self._known.batch):
+            attempt = self._attempts(manifest.batch) / str(number)
+            if not attempt.exists():
+                attempt.create()
+        self._manifest_file(number).create(json.dumps(manifest._asdict()))
+        self._known = manifest
+
+    def _load(self, number: int) -> Manifest:
+        manifest = Manifest(**json.loads(self._manifest_file(number).read()))
+        return manifest._replace(versions=[Version(*fields) for fields in manifest.versions])
+
+    def _manifest_file(self, number: int) -> Location:
+        return self.location / f"_published/{number}.json"
+
+    def _attempts(self, batch: str) -> Location:
+        """A folder that names the manifests which were about to publish the batch."""
+        return self.location / f"_batches/batch={quote(batch, safe='')}"
+
+    def _folder(self, number: int, area: str = "") -> str:
+        return "/".join(filter(None, [self.location.path, area, f"{_VERSION}={number}"]))

@@ -1,11 +1,9 @@
 """The folder in which a job stores its tables."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.runtime import new_run_id, scratch_folder
-from shipgauge.sources.stored import KeyedTable, PartitionedTable, StoredTable
+from shipgauge.sources.stored import StoredTable
 
 
 class Warehouse:
@@ -24,17 +22,9 @@ class Warehouse:
         return self.path(f"{name}/{new_run_id()}")
 
     def table(self, name: str) -> StoredTable:
-        """A table that is replaced or appended to."""
+        """The table of that name, however it is written, and whether or not it exists yet."""
         return StoredTable(self.spark, self.path(name))
 
-    def keyed_table(self, name: str, keys: Sequence[str]) -> KeyedTable:
-        """A table that is updated row by row."""
-        return KeyedTable(self.spark, self.path(name), keys)
-
-    def partitioned_table(self, name: str, column: str) -> PartitionedTable:
-        """A table that is updated partition by partition."""
-        return PartitionedTable(self.spark, self.path(name), column)
-
     def store(self, name: str, rows: DataFrame, batch: str | None = None) -> DataFrame:
         """Replace a table and return it as read back from storage."""
         table = self.table(name)

@@ -41,7 +41,7 @@ def stream_unique_commits(
     warehouse = Warehouse(spark, out_dir)
     table = warehouse.table("unique_commits")
     commits = unique_commits(stage_commits(read_stream(spark, data_dir, "raw_commits")))
-    run_stream(commits, warehouse, "unique_commits", table.append)
+    run_stream(commits, warehouse, "unique_commits", table.append, appends_to=[table])
     return table.read_or_empty(commits.schema)
 
 

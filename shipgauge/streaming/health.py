@@ -15,7 +15,7 @@ from shipgauge.models.versions import VERSION_ORDER, true_issues
 from shipgauge.operators.latest import latest_rows
 from shipgauge.operators.totals import added_up, stacked
 from shipgauge.runtime import temporary_table
-from shipgauge.sources.stored import KeyedTable
+from shipgauge.sources.stored import StoredTable
 from shipgauge.sources.tables import read_stream
 from shipgauge.sources.warehouse import Warehouse
 from shipgauge.streaming.runner import run_stream
@@ -76,24 +76,23 @@ def health_totals(amounts: DataFrame) -> DataFrame:
     )
 
 
-def apply_items(rows: DataFrame, batch: str, items: KeyedTable, mart: KeyedTable) -> bool:
+def apply_items(rows: DataFrame, batch: str, items: StoredTable, mart: StoredTable) -> bool:
     """Update the mart, then the items: a replay finds the mart done or the old items intact."""
     with temporary_table(rows) as changed:
         amounts = contributions(changed)
         if items.exists():
-            taken_back = contributions(items.read(matching=changed), sign=-1)
-            so_far = mart.read(matching=changed).select(*amounts.columns)
+            taken_back = contributions(items.read_matching(changed.select(*ITEM_KEY)), sign=-1)
+            so_far = mart.read_matching(changed.select("repo")).select(*amounts.columns)
             amounts = stacked(so_far, taken_back, amounts)
-        mart.upsert(health_totals(amounts), batch)
-        items.upsert(changed, batch)
+        mart.upsert(health_totals(amounts), ["repo"], batch)
+        items.upsert(changed, ITEM_KEY, batch)
     return True
 
 
 def stream_repo_health(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Keep each repository's open and closed counts and mean times current, as items change."""
     warehouse = Warehouse(spark, out_dir)
-    items = warehouse.keyed_table("live_items", ITEM_KEY)
-    mart = warehouse.keyed_table("live_repo_health", ["repo"])
+    items, mart = warehouse.table("live_items"), warehouse.table("live_repo_health")
     changes = current_items(
         read_stream(spark, data_dir, "pull_updates"), read_stream(spark, data_dir, "issue_updates")
     )

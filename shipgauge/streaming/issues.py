@@ -1,14 +1,19 @@
 """Watch the resolution deadline on the stream of issue updates."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.functions.times import MICROS_PER_HOUR, parse_time
 from shipgauge.models.marts import RESOLUTION_TARGET_HOURS
+from shipgauge.operators.totals import stacked
+from shipgauge.runtime import temporary_table
 from shipgauge.sources.schemas import ISSUE_KEY
+from shipgauge.sources.stored import StoredTable
 from shipgauge.sources.tables import read_stream
 from shipgauge.sources.warehouse import Warehouse
-from shipgauge.streaming.runner import keep_current
+from shipgauge.streaming.runner import run_stream
 
 
 def running_deadlines(updates: DataFrame) -> DataFrame:
@@ -25,13 +30,8 @@ def running_deadlines(updates: DataFrame) -> DataFrame:
     )
 
 
-def overdue(deadlines: DataFrame) -> DataFrame:
-    """The stored deadlines that were missed, as of the latest arrival of any row.
-
-    The list is a filter, not a copy. An issue enters it once the clock passes its deadline, with no
-    further update or timer, and leaves it when a late row shows that it was closed in time.
-    """
-    clock = deadlines.agg(F.max("last_received_at")).scalar()
+def overdue(deadlines: DataFrame, clock: Column) -> DataFrame:
+    """The deadlines that were missed, as of the given time."""
     missed = F.coalesce("first_closed_at", clock) > F.col("due_at")
     finding = F.when(F.isnull("first_closed_at"), "still_open").otherwise("closed_late")
     return deadlines.where(F.isnotnull("issue_number") & missed).select(
@@ -39,9 +39,30 @@ def overdue(deadlines: DataFrame) -> DataFrame:
     )
 
 
+def update_list(rows: DataFrame, batch: str, listed: StoredTable, waiting: StoredTable) -> bool:
+    """Judge again the issues that a batch changed, and those that the clock alone can overtake.
+
+    The latter are few: open and not yet due. They are kept in ``waiting``, along with a row for the
+    clock. That table is written last, so a replay finds the list done or its inputs intact.
+    """
+    with temporary_table(rows) as changed:
+        unchanged = waiting.read_or_empty(changed.schema).join(changed, ISSUE_KEY, "left_anti")
+        watched = changed.unionByName(unchanged)
+        latest = watched.agg(F.max("last_received_at").alias("last_received_at"))
+        clock = latest.scalar()
+        listed.replace_keys(changed.select(*ISSUE_KEY), overdue(watched, clock), batch)
+        is_open = F.isnotnull("issue_number") & F.isnull("first_closed_at")
+        waiting.replace(stacked(watched.where(is_open & (F.col("due_at") >= clock)), latest), batch)
+    return True
+
+
 def stream_overdue_issues(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
-    """List the issues that missed the 48-hour target, including those that went silent."""
+    """Keep the list ``overdue_issues`` of those that missed the 48-hour target, silent ones too."""
+    warehouse = Warehouse(spark, out_dir)
+    listed, waiting = warehouse.table("overdue_issues"), warehouse.table("issues_not_yet_due")
     deadlines = running_deadlines(read_stream(spark, data_dir, "issue_updates"))
-    return overdue(keep_current(deadlines, Warehouse(spark, out_dir), "issue_deadlines", ISSUE_KEY))
+    write = partial(update_list, listed=listed, waiting=waiting)
+    run_stream(deadlines, warehouse, "overdue_issues", write)
+    return listed.read_or_empty(overdue(deadlines, F.col("last_received_at")).schema)

@@ -1,52 +1,65 @@
 """Ingest API responses as they land."""
 
+from collections.abc import Mapping
+from contextlib import ExitStack
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.ingest.pages import FEED_KEY
-from shipgauge.ingest.records import FEEDS, parse_pages, rejected_responses
+from shipgauge.ingest.records import FEEDS, Feed
 from shipgauge.operators.joins import sized_join
 from shipgauge.operators.totals import added_up, stacked
-from shipgauge.runtime import cached, concurrently
+from shipgauge.runtime import concurrently, temporary_table
 from shipgauge.sources.schemas import RAW_KEYS, TABLE_SCHEMAS
+from shipgauge.sources.stored import StoredTable
 from shipgauge.sources.tables import read_stream, read_table
 from shipgauge.sources.warehouse import Warehouse
 from shipgauge.streaming.runner import run_stream
 
+TABLES = (*(feed.table for feed in FEEDS), "rejected_responses", "response_counts")
+
 _COUNTS_SCHEMA = "repo string, feed string, responses bigint, rejected_responses bigint"
 
 
 def append_responses(
-    responses: DataFrame, batch: str, tracked: DataFrame, warehouse: Warehouse
+    responses: DataFrame, batch: str, tracked: DataFrame, tables: Mapping[str, StoredTable]
 ) -> bool:
     """Append one batch of responses to the raw tables, or to ``rejected_responses``.
 
     A stream cannot know whether a page will be answered again, so each good response stands alone.
     """
-    wanted = sized_join(responses, tracked.select("repo"), ["repo"], "left_semi")
-    with cached(parse_pages(wanted)) as pages:
-        additions = {feed.table: feed.rows(pages) for feed in FEEDS}
-        additions["rejected_responses"] = rejected_responses(pages)
-        additions["response_counts"] = pages.groupBy(*FEED_KEY).agg(
-            F.count("*").alias("responses"),
-            F.count("rejected").alias("rejected_responses"),
+    spark, repos = tracked.sparkSession, tracked.select("repo")
+    with ExitStack() as scratch:
+        flats = concurrently(
+            spark, scratch.enter_context, (temporary_table(f.flattened(responses)) for f in FEEDS)
+        )
+        unknown = responses.where(~F.col("feed").isin([feed.name for feed in FEEDS]))
+        rejected = stacked(unknown, *map(Feed.rejected, flats))
+        ones = stacked(
+            responses.select(*FEED_KEY, F.lit(1).alias("responses")),
+            rejected.select(*FEED_KEY, F.lit(1).alias("rejected_responses")),
         )
+        additions = [*map(Feed.rows, FEEDS, flats), rejected, added_up(ones, FEED_KEY)]
+        repo_count = repos.count()
 
-        def append(name: str) -> None:
-            warehouse.table(name).append(additions[name], batch)
+        def append(name: str, rows: DataFrame) -> None:
+            wanted = sized_join(rows, repos, ["repo"], "left_semi", repo_count)
+            tables[name].append(wanted.select(*rows.columns), batch)
 
-        concurrently(warehouse.spark, append, additions)
+        concurrently(spark, lambda pair: append(*pair), zip(TABLES, additions, strict=True))
     return True
 
 
 def stream_page_ingest(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Flatten arriving responses into the three raw tables, and count per repository and feed."""
     warehouse = Warehouse(spark, out_dir)
+    tables = {name: warehouse.table(name) for name in TABLES}
     tracked = read_table(spark, data_dir, "tracked_repos")
-    write = partial(append_responses, tracked=tracked, warehouse=warehouse)
-    run_stream(read_stream(spark, data_dir, "api_pages"), warehouse, "page_ingest", write)
+    write = partial(append_responses, tracked=tracked, tables=tables)
+    pages = read_stream(spark, data_dir, "api_pages")
+    run_stream(pages, warehouse, "page_ingest", write, appends_to=tables.values())
 
     written = (
         warehouse.table(feed.table)

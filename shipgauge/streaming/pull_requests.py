@@ -90,5 +90,5 @@ def stream_merge_scoring(
         return True
 
     updates = scorable_updates(read_stream(spark, data_dir, "pull_updates"))
-    run_stream(updates, warehouse, "update_scores", score)
+    run_stream(updates, warehouse, "update_scores", score, appends_to=[table])
     return table.read_or_empty(schema)

@@ -7,13 +7,14 @@ exactly once. No watermark is set, because copies and corrections arrive months
 therefore grows with the number of keys, and is kept in RocksDB rather than on the heap.
 """
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Collection, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
 from shipgauge.runtime import default_settings
+from shipgauge.sources.stored import StoredTable
 from shipgauge.sources.warehouse import Warehouse
 
 INTERVAL_SETTING = "spark.shipgauge.stream.interval"
@@ -24,18 +25,37 @@ STATE_SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     "spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows": "false",
 }
+_STREAM_BATCH = "stream-"
 
 # Takes a batch's rows and name, and tells whether it read the rows; it skips a replayed batch.
 BatchWriter = Callable[[DataFrame, str], bool]
 
 
-def run_stream(rows: DataFrame, warehouse: Warehouse, name: str, write: BatchWriter) -> None:
-    """Pass each micro-batch's new or changed rows to ``write``, with a name for the batch."""
+def run_stream(
+    rows: DataFrame,
+    warehouse: Warehouse,
+    name: str,
+    write: BatchWriter,
+    appends_to: Collection[StoredTable] = (),
+) -> None:
+    """Pass each micro-batch's new or changed rows to ``write``, with a name for the batch.
+
+    A stream that lost its checkpoint reads all input again. That is harmless where rows are
+    upserted, but the stream refuses to add them a second time to the tables that it ``appends_to``.
+    """
 
     def write_batch(batch_rows: DataFrame, batch_id: int) -> None:
         # A new checkpoint counts batches from 0 again; its own id keeps them from looking replayed.
         query_id = warehouse.spark.sparkContext.getLocalProperty("sql.streaming.queryId")
-        if not write(batch_rows, f"{query_id}-{batch_id}"):
+        writer = f"{_STREAM_BATCH}{query_id}-"
+        for table in appends_to:
+            last = table.manifest().batch or ""
+            if last.startswith(_STREAM_BATCH) and not last.startswith(writer):
+                raise RuntimeError(
+                    f"{table.location.path} was written from another checkpoint; "
+                    "restore that checkpoint or choose a new output folder"
+                )
+        if not write(batch_rows, f"{writer}{batch_id}"):
             # State is saved only for a batch that runs in full.
             batch_rows.write.format("noop").mode("append").save()
 
@@ -60,8 +80,8 @@ def keep_current(
     rows: DataFrame, warehouse: Warehouse, name: str, keys: Sequence[str]
 ) -> DataFrame:
     """Upsert a streaming aggregate into the named table after each batch, and return the table."""
-    table = warehouse.keyed_table(name, keys)
-    run_stream(rows, warehouse, name, table.upsert)
+    table = warehouse.table(name)
+    run_stream(rows, warehouse, name, lambda changed, batch: table.upsert(changed, keys, batch))
     return table.read_or_empty(rows.schema)
 
 

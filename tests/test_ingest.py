@@ -2,13 +2,16 @@
 
 import json
 from collections import defaultdict
+from datetime import UTC, datetime, timedelta
 from decimal import Decimal
 
 import pyarrow.parquet as pq
 import pytest
 
+from shipgauge.ingest.audit import page_fetch_audit
 from shipgauge.ingest.feeds import commit_feed, issue_feed, pull_request_feed
 from shipgauge.ingest.inference import infer_record_schema
+from shipgauge.ingest.reload import reload_complete_repos
 from shipgauge.ingest.scan import paged_scan
 from shipgauge.ingest.snapshot import (
     ingest_commits,
@@ -134,11 +137,63 @@ def test_inferred_types_become_the_columns_of_a_stored_table(spark, data, wareho
     ]
 
 
-def test_keys_beyond_the_column_limit_are_described_and_kept(spark, data, warehouse):
-    folder = data(api_pages=[response(1, "pulls", 1, [{"z": 1, "a": "x", "b": None}, {"z": 2}])])
-    assert infer_record_schema(spark, folder, warehouse.root, max_columns=1).count() == 3
-    stored = warehouse.table("records_pulls").read()
-    assert rows_of(stored) == [(1, '{"a":"x","b":null}'), (2, "{}")]
+def test_every_key_of_a_wide_feed_gets_a_typed_column(spark, data, warehouse):
+    record = {f"key{number:03}": number if number % 2 else "text" for number in range(600)}
+    folder = data(api_pages=[response(1, "pulls", 1, [record])])
+    assert infer_record_schema(spark, folder, warehouse.root).count() == 600
+    assert warehouse.table("records_pulls").read().first().asDict() == record
+
+
+def test_a_number_is_typed_by_how_it_is_written(spark, data, warehouse):
+    long = "1" * 40
+    body = f'[{{"a":{long},"b":{10**19}.0,"c":1e2,"d":"12","e":-0,"f":"{{}}","":1e999}}]'
+    folder = data(api_pages=[response(1, "pulls", 1, body)])
+    kinds = infer_record_schema(spark, folder, warehouse.root).select("field_name", "inferred_type")
+    expected = ["float", "integer", "float", "float", "string", "integer", "string"]
+    assert [kind for _, kind in rows_of(kinds)] == expected
+    assert warehouse.table("records_pulls").read().first().a == long
+
+
+def test_forged_endings_and_strings_that_look_like_objects_give_no_rows(spark, data, warehouse):
+    # Corrupt bodies made up for the test.
+    bodies = ['[{"sha":"a"}],"x":1', '[{"sha":"b"}],"complete":true} junk', '["{oops", "{}"]']
+    pages = [response(number, "commits", number, body) for number, body in enumerate(bodies, 1)]
+    folder = data(api_pages=pages, tracked_repos=tracked())
+    assert ingest_commits(spark, folder, warehouse.root).isEmpty()
+    assert paged_scan(spark, folder).isEmpty()
+    assert rows_of(warehouse.table("unreadable_commits").read().select("page_no")) == [(1,), (2,)]
+    assert page_fetch_audit(spark, folder).first().unreadable_pages == 2
+
+
+def test_only_repositories_without_gaps_are_reloaded(spark, data, warehouse):
+    record = [{"sha": "new"}]
+    pages = [
+        response(1, "commits", 1, record),
+        response(2, "commits", 2, []),
+        response(3, "commits", 9, None, http_status=500),
+        response(4, "commits", 1, record, repo="b/y"),
+        response(5, "commits", 2, "[", repo="b/y"),
+        response(6, "commits", 4, record, repo="b/y"),
+        response(7, "commits", 1, [], repo="c/z"),
+    ]
+    old = [commit("old", repo=repo) for repo in ("a/x", "a/x", "b/y", "c/z", "untracked")]
+    folder = data(api_pages=pages, raw_commits=old, tracked_repos=tracked("a/x", "b/y", "c/z"))
+    for rows_before in (2, 1):
+        report = reload_complete_repos(spark, folder, warehouse.root)
+        assert sorted(rows_of(report.where("feed = 'commits'").drop("feed"))) == [
+            ("a/x", "replaced", 0, None, rows_before, 1),
+            ("b/y", "incomplete", 2, 2, 1, 1),
+            ("c/z", "empty", 0, None, 1, 1),
+        ]
+        stored = rows_of(warehouse.table("raw_commits").read().select("repo", "sha"))
+        assert stored == [("a/x", "new"), ("b/y", "old"), ("c/z", "old"), ("untracked", "old")]
+    assert warehouse.table("feeds_to_fetch_again").read().count() == 7
+
+
+def test_the_commit_feed_looks_back_from_now(spark, data):
+    days = {str(ago): datetime.now(UTC) - timedelta(days=ago) for ago in (89, 91)}
+    commits = [commit(sha, committed_at=day.isoformat()) for sha, day in days.items()]
+    assert rows_of(commit_feed(spark, data(raw_commits=commits)).select("sha")) == [("89",)]
 
 
 def test_the_commit_feed_keeps_the_newest_commits_of_its_period(spark, data):

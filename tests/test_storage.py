@@ -17,7 +17,7 @@ from shipgauge.runtime import (
 )
 from shipgauge.sources.files import Location
 from shipgauge.sources.landing import land_responses, read_landed
-from shipgauge.sources.stored import KeyedTable
+from shipgauge.sources.stored import StoredTable
 from shipgauge.sources.tables import read_table
 from tests.comparison import assert_same_rows, rows_of
 
@@ -58,15 +58,48 @@ def test_reading_a_table_that_was_never_stored_fails(warehouse):
         warehouse.table("missing").read()
 
 
-def test_a_keyed_table_survives_compaction_and_replays(spark, out_dir):
-    table = KeyedTable(spark, out_dir, ["key"], compact_after=3)
+def test_upserts_survive_compaction_and_replays_and_any_reader_sees_them(spark, out_dir):
+    table = StoredTable(spark, out_dir, compact_after=3)
     batches = {"1": [(None, 1), (1, 1)], "2": [(2, 2)], "3": [(None, 0)], "4": [(2, None)]}
     for batch in [*batches, "1"]:
-        table.upsert(small_frame(spark, batches[batch], "key int, value int"), batch)
-    assert dict(table.read().collect()) == {None: 0, 1: 1, 2: None}
+        table.upsert(small_frame(spark, batches[batch], "key int, value int"), ["key"], batch)
+    assert rows_of(StoredTable(spark, out_dir).read()) == [(1, 1), (2, None), (None, 0)]
     assert len(table.obsolete_folders()) == 3
 
 
+def test_replaced_keys_lose_their_older_rows_only(spark, warehouse):
+    table = warehouse.table("numbers")
+    table.replace(spark.range(4))
+    table.replace_keys(spark.range(1, 3), spark.range(2, 3))
+    assert rows_of(warehouse.table("numbers").read()) == [(0,), (2,), (3,)]
+    table.append(spark.range(1, 2))
+    assert rows_of(warehouse.table("numbers").read()) == [(0,), (1,), (2,), (3,)]
+
+
+def test_a_batch_costs_the_same_file_calls_however_many_came_before(spark, out_dir, monkeypatch):
+    table, calls, costs = StoredTable(spark, out_dir, compact_after=3), [], []
+
+    def counted(method):
+        def call(location: Location):
+            result = method(location)
+            calls.append(1 + len(result) if isinstance(result, list) else 1)
+            return result
+
+        return call
+
+    for name in ("exists", "names", "read"):
+        monkeypatch.setattr(Location, name, counted(getattr(Location, name)))
+    for number in range(14):
+        calls.clear()
+        table.append(spark.range(number, number + 1, 1, 1), f"batch-{number}")
+        costs.append(sum(calls))
+    assert costs[13] == costs[1]
+    assert len(table.manifest().versions) == 4
+    reopened = StoredTable(spark, out_dir)
+    assert rows_of(reopened.read()) == list(zip(range(14)))
+    assert reopened.has_batch("batch-0") and not reopened.has_batch("batch-14")
+
+
 def test_a_stored_table_can_feed_the_next_job(spark, tiny_dir, warehouse):
     issues = read_table(spark, tiny_dir, "raw_issues").where("comments > 1")
     warehouse.store("raw_issues", issues)

@@ -10,7 +10,7 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from shipgauge.sources.stored import StoredTable
+from shipgauge.sources.files import Location
 from shipgauge.sources.tables import BATCH_BYTES_SETTING
 from shipgauge.streaming.commits import stream_unique_commits, stream_weekly_activity
 from shipgauge.streaming.health import stream_repo_health
@@ -25,7 +25,7 @@ from shipgauge.streaming.pull_requests import (
 from shipgauge.streaming.runner import INTERVAL_SETTING, STATE_SETTINGS
 from tests.awkward import awkward_tables
 from tests.comparison import assert_same_rows, defined, rows_of
-from tests.rows import at, commit, update
+from tests.rows import at, commit, response, tracked, update
 
 
 @pytest.fixture
@@ -34,20 +34,19 @@ def bumpy_run(spark, data, out_dir, settings, monkeypatch):
     settings("spark.sql.shuffle.partitions", 2)
     tables = awkward_tables(seed=2)
     fixed = {name: tables.pop(name) for name in ("tracked_repos", "raw_pull_requests")}
-    append = StoredTable.append
+    create = Location.create
 
     def run(job, dies_after: str):
-        def append_and_die(table: StoredTable, *arguments) -> bool:
-            written = append(table, *arguments)
-            if Path(table.location.path).name == dies_after:
+        def publish_and_die(location: Location, text: str = "") -> None:
+            create(location, text)
+            if f"/{dies_after}/_published/" in location.path:
                 raise OSError("failure made up for the test")
-            return written
 
         job(spark, data(**fixed, **{name: rows[::2] for name, rows in tables.items()}), out_dir)
         folder = data(**{name: rows[1::2] for name, rows in tables.items()})
         failure = pytest.raises(StreamingQueryException, match="made up")
         with monkeypatch.context() as patch, failure:
-            patch.setattr(StoredTable, "append", append_and_die)
+            patch.setattr(Location, "create", publish_and_die)
             job(spark, folder, out_dir)
         return job(spark, folder, out_dir), folder
 
@@ -63,13 +62,17 @@ def bumpy_run(spark, data, out_dir, settings, monkeypatch):
         (stream_repo_health, "live_repo_health", "stream_repo_health"),
         (stream_repo_health, "live_items", "stream_repo_health"),
         (stream_deploy_frequency, "deploy_frequency", "stream_deploy_frequency"),
-        (stream_overdue_issues, "issue_deadlines", "stream_overdue_issues"),
+        (stream_overdue_issues, "overdue_issues", "stream_overdue_issues"),
+        (stream_overdue_issues, "issues_not_yet_due", "stream_overdue_issues"),
         (stream_quality_monitor, "update_quality", "stream_quality_monitor"),
     ],
 )
-def test_a_resumed_stream_matches_its_definition(bumpy_run, job, dies_after, definition):
+def test_a_resumed_stream_matches_its_definition(bumpy_run, warehouse, job, dies_after, definition):
     result, folder = bumpy_run(job, dies_after)
     assert_same_rows(result, defined(folder, definition))
+    by_name = warehouse.table(dies_after).read()
+    if set(result.columns) <= set(by_name.columns):
+        assert_same_rows(by_name.select(*result.columns), result)
 
 
 def test_each_commit_is_passed_on_once_as_one_of_its_rows(bumpy_run):
@@ -101,7 +104,7 @@ def test_state_survives_a_failed_batch_and_batches_are_bounded(
     emitted = stream_unique_commits(spark, folder, warehouse.root)
     assert rows_of(emitted.select("sha")) == [("a",), ("b",)]
     query_id = json.loads(Path(warehouse.path("checkpoints/unique_commits/metadata")).read_text())
-    assert warehouse.table("unique_commits").has_batch(f"{query_id['id']}-2")
+    assert warehouse.table("unique_commits").has_batch(f"stream-{query_id['id']}-2")
     assert {spark.conf.get(key, None) for key in STATE_SETTINGS} == {None}
 
 
@@ -138,6 +141,42 @@ def test_without_its_checkpoint_a_stream_starts_over_rather_than_skip_rows(spark
     assert rows_of(weeks) == [("a/x", 2024, 0, 2, 1)]
 
 
+@pytest.mark.parametrize("job", [stream_unique_commits, stream_page_ingest, stream_merge_scoring])
+def test_without_its_checkpoint_a_stream_refuses_to_append_again(spark, data, tmp_path, job):
+    folder = data(
+        raw_commits=[commit("a")],
+        api_pages=[response(1, "commits", 1, [{"sha": "a"}])],
+        tracked_repos=tracked(),
+        pull_updates=[update(1, 1, "2025-01-01")],
+    )
+    first, second = tmp_path / "first", tmp_path / "second"
+    job(spark, folder, first)
+    shutil.copytree(first, second, ignore=shutil.ignore_patterns("checkpoints"))
+    published = set(second.glob("*/_published/*"))
+    with pytest.raises(StreamingQueryException, match="another checkpoint"):
+        job(spark, folder, second)
+    assert set(second.glob("*/_published/*")) == published
+
+
+def test_the_overdue_list_can_be_read_while_the_stream_runs(spark, data, warehouse, settings):
+    settings(INTERVAL_SETTING, "100 milliseconds")
+    folder = data(issue_updates=[update(1, 1, "2024-01-02")])
+    with ThreadPoolExecutor() as pool:
+        job = pool.submit(stream_overdue_issues, spark, folder, warehouse.root)
+        while not (spark.streams.active or job.done()):
+            time.sleep(0.05)
+        (query,) = spark.streams.active
+        try:
+            query.processAllAvailable()
+            assert warehouse.table("overdue_issues").read().isEmpty()
+            data(issue_updates=[update(2, None, "2024-01-04")])
+            query.processAllAvailable()
+            listed = warehouse.table("overdue_issues").read()
+            assert rows_of(listed.select("issue_number", "finding")) == [(1, "still_open")]
+        finally:
+            query.stop()
+
+
 def test_a_reopened_item_is_taken_back(spark, data, out_dir):
     merged = update(1, 1, "2025-01-01", state="closed", merged_at="2024-01-01T03:00:00Z")
     health = stream_repo_health(spark, data(pull_updates=[merged]), out_dir)
