@@ -15,14 +15,16 @@ from shipgauge.ml.evaluation import METRICS, RATIOS, evaluate_scores, with_class
 from shipgauge.ml.features import (
     EXAMPLE_COLUMNS,
     FEATURES,
+    author_features,
     class_sizes,
     count_medians,
     model_inputs,
     split_examples,
+    stored_examples,
     with_author_features,
 )
 from shipgauge.ml.preprocessing import fill_missing
-from shipgauge.ml.scoring import save_model
+from shipgauge.ml.scoring import RUN_LOG, save_model
 from shipgauge.models.marts import author_statistics
 from shipgauge.models.staging import read_pull_requests
 from shipgauge.runtime import checkpoint, concurrently, new_run_id, scratch_table, small_frame
@@ -46,18 +48,20 @@ RUNS = (
     Run("low_regularization", 10.0, 500),
 )
 FOLDS = 5
+# Each fit caches its rows, so only so many run at a time.
+CONCURRENT_FITS = 3
 
 _SETTINGS_SCHEMA = """
     run_name string, c double, max_iter bigint, train_size bigint, features array<string>,
     model_table string"""
 
 
-def holdout(pull_requests: DataFrame, developers: DataFrame) -> tuple[TrainingSet, DataFrame]:
+def holdout(pull_requests: DataFrame, authors: DataFrame) -> tuple[TrainingSet, DataFrame]:
     """The training set and the held-out examples; the same input always gives the same split."""
     medians = count_medians(pull_requests)
-    rows = with_author_features(split_examples(pull_requests), developers)
+    rows = with_author_features(split_examples(pull_requests), authors)
     split = scratch_table(fill_missing(rows, FEATURES, medians))
-    training = TrainingSet(split.where("subset = 'train'"), FEATURES, medians)
+    training = TrainingSet.of(split.where("subset = 'train'"), FEATURES, medians)
     return training, split.where("subset = 'test'")
 
 
@@ -70,15 +74,21 @@ def run_experiments(
 ) -> DataFrame:
     """Fit the runs on one split, save their models, and return their rows of ``run_log``.
 
-    The log keeps earlier experiments and takes each ``experiment_id`` once. It is written last, so
-    every logged model exists.
+    The log keeps earlier experiments, numbers them, and takes each ``experiment_id`` once. It is
+    written last, so every logged model exists, together with the author features that it needs.
     """
-    run_log = warehouse.table("run_log")
+    run_log = warehouse.table(RUN_LOG)
     if not run_log.has_batch(experiment_id):
-        training, held_out = holdout(pull_requests, developers)
         folder = f"models/{quote(experiment_id, safe='')}"
+        authors = warehouse.store(f"{folder}/authors", author_features(developers))
+        training, held_out = holdout(pull_requests, authors)
+        shared = {
+            "authors_table": F.lit(f"{folder}/authors"),
+            "experiment_id": F.lit(experiment_id),
+            "experiment_no": F.lit(run_log.manifest().number + 1),
+        }
         entries = _fit_and_measure(runs, training, held_out, warehouse, folder)
-        run_log.append(entries.withColumn("experiment_id", F.lit(experiment_id)), experiment_id)
+        run_log.append(entries.withColumns(shared), experiment_id)
     return run_log.read().where(F.col("experiment_id") == experiment_id)
 
 
@@ -93,11 +103,11 @@ def cross_validate(
     rows = inputs.withColumn("fold", F.pmod("pr_number", F.lit(FOLDS)))
     sizes = dict(rows.groupBy("fold").count().collect())
 
-    def train_without(fold: int) -> dict[float, Column]:
-        training = TrainingSet(rows.where(F.col("fold") != fold), FEATURES, medians)
+    def train(training: TrainingSet) -> dict[float, Column]:
         return {run.c: training.fit(run.c, run.max_iter).probability() for run in runs}
 
-    by_fold = dict(zip(sizes, concurrently(spark, train_without, sizes)))
+    others = TrainingSet.subsets(rows, FEATURES, medians, [f"fold != {fold}" for fold in sizes])
+    by_fold = dict(zip(sizes, concurrently(spark, train, others, CONCURRENT_FITS)))
     scores = {
         run.c: chosen_by("fold", {fold: models[run.c] for fold, models in by_fold.items()})
         for run in runs
@@ -121,7 +131,7 @@ def merge_model_experiments(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Train, evaluate, log and save three merge classifiers that differ in regularization."""
-    pull_requests = read_pull_requests(spark, data_dir)
+    pull_requests = stored_examples(read_pull_requests(spark, data_dir))
     log.info("examples by label: %s", class_sizes(pull_requests))
     developers = author_statistics(pull_requests)
     logged = run_experiments(pull_requests, developers, Warehouse(spark, out_dir), new_run_id())
@@ -130,8 +140,8 @@ def merge_model_experiments(
 
 def merge_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the held-out pull requests with the baseline merge classifier."""
-    pull_requests = read_pull_requests(spark, data_dir)
-    training, held_out = holdout(pull_requests, author_statistics(pull_requests))
+    pull_requests = stored_examples(read_pull_requests(spark, data_dir))
+    training, held_out = holdout(pull_requests, author_features(author_statistics(pull_requests)))
     scored = training.fit().score(held_out)
     return scored.select(*EXAMPLE_COLUMNS, "merge_probability", "prediction")
 
@@ -140,13 +150,13 @@ def merge_model_cross_validation(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
     """Choose the regularization by five-fold cross-validation, and save a model fitted with it."""
-    pull_requests = read_pull_requests(spark, data_dir)
+    pull_requests = stored_examples(read_pull_requests(spark, data_dir))
     medians = count_medians(pull_requests)
     inputs = scratch_table(model_inputs(pull_requests, medians))
     results = checkpoint(cross_validate(inputs, medians))
     best = best_strength(results.collect())
     max_iter = max(run.max_iter for run in RUNS)
-    model = TrainingSet(inputs, FEATURES, medians).fit(best, max_iter)
+    model = TrainingSet.of(inputs, FEATURES, medians).fit(best, max_iter)
     save_model(model, pull_requests, Warehouse(spark, out_dir))
     return results.withColumn("is_best", F.col("c") == best)
 

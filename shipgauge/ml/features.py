@@ -16,7 +16,7 @@ from shipgauge.models.staging import read_pull_requests
 from shipgauge.operators.joins import salted_join
 from shipgauge.operators.percentiles import estimated_percentiles
 from shipgauge.operators.sampling import stratified_holdout
-from shipgauge.runtime import checkpoint, small_frame
+from shipgauge.runtime import checkpoint, scratch_table, small_frame
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS
 from shipgauge.sources.warehouse import Warehouse
 
@@ -43,6 +43,12 @@ def examples(pull_requests: DataFrame) -> DataFrame:
     return authored.withColumn("label", F.col("is_merged").cast("long"))
 
 
+def stored_examples(pull_requests: DataFrame) -> DataFrame:
+    """What training needs of the staged pull requests, written so that they are read only once."""
+    needed = *AUTHOR_KEY, "pr_number", "is_merged", "cycle_time_hours", *PULL_REQUEST_COUNTS
+    return scratch_table(examples(pull_requests).select(*needed))
+
+
 def class_sizes(pull_requests: DataFrame) -> dict[int, int]:
     """The number of examples with label 0 and with label 1."""
     return {0: 0, 1: 0, **dict(examples(pull_requests).groupBy("label").count().collect())}
@@ -54,9 +60,8 @@ def author_features(developers: DataFrame, *kept: str) -> DataFrame:
     return developers.select(*AUTHOR_KEY, *renamed, *kept).fillna(0)
 
 
-def with_author_features(rows: DataFrame, developers: DataFrame) -> DataFrame:
-    """Add the author features to the examples that the developer mart was built from."""
-    authors = author_features(developers)
+def with_author_features(rows: DataFrame, authors: DataFrame) -> DataFrame:
+    """Add ``author_features`` to the examples that they were worked out from."""
     joined = salted_join(rows, authors, AUTHOR_KEY, size_column="author_total_prs")
     return joined.select(*rows.columns, *AUTHOR_FEATURES)
 
@@ -66,7 +71,7 @@ def training_table(pull_requests: DataFrame) -> DataFrame:
     rows = examples(pull_requests).select(
         "repo", "pr_number", "author_login", "cycle_time_hours", *PULL_REQUEST_COUNTS, "is_merged"
     )
-    return with_author_features(rows, author_statistics(pull_requests))
+    return with_author_features(rows, author_features(author_statistics(pull_requests)))
 
 
 def count_medians(pull_requests: DataFrame) -> dict[str, float]:
@@ -76,7 +81,8 @@ def count_medians(pull_requests: DataFrame) -> dict[str, float]:
 
 def model_inputs(pull_requests: DataFrame, medians: Mapping[str, float]) -> DataFrame:
     """The examples with all ``FEATURES`` as doubles, and no nulls."""
-    rows = with_author_features(examples(pull_requests), author_statistics(pull_requests))
+    authors = author_features(author_statistics(pull_requests))
+    rows = with_author_features(examples(pull_requests), authors)
     return fill_missing(rows, FEATURES, medians).select(*EXAMPLE_COLUMNS, *FEATURES)
 
 

@@ -25,6 +25,9 @@ from shipgauge.sources.tables import read_table
 
 TRAIN_BEFORE = "2025-01-01"
 RIDGE = 2.0
+# The logistic fit runs until its loss changes by less than this share, and fails if it never does.
+TOLERANCE = 1e-4
+MAX_ITERATIONS = 1000
 HASH_BUCKETS = 2**14
 # A label counts as this many title words, and so is penalized less.
 LABEL_WEIGHT = 5
@@ -82,9 +85,13 @@ def forecast_resolutions(raw_issues: DataFrame, train_before: str) -> DataFrame:
     training = rows.where("trains")
     if size := training.count():
         penalty = RIDGE * LABEL_WEIGHT**2 / size
-        regression = LogisticRegression(regParam=penalty, standardization=False, maxIter=30)
+        fitted = LogisticRegression(
+            regParam=penalty, standardization=False, maxIter=MAX_ITERATIONS, tol=TOLERANCE
+        ).fit(training)
+        if fitted.summary.totalIterations >= MAX_ITERATIONS:
+            raise ArithmeticError(f"the fit did not converge in {MAX_ITERATIONS} iterations")
         margin = _bounded(vector_to_array("rawPrediction")[1]).alias("margin")
-        rows = regression.fit(training).transform(rows).select(*rows.columns, margin)
+        rows = fitted.transform(rows).select(*rows.columns, margin)
     else:
         rows = rows.withColumn("margin", F.lit(0.0))
 

@@ -38,7 +38,7 @@ class Search(NamedTuple):
 
 
 def minimize(features: np.ndarray, labels: np.ndarray, c: float) -> Search:
-    """Run the search to its end on rows that fit in memory."""
+    """Run the search to the optimum on rows that fit in memory; raises if it is not reached."""
     design = np.column_stack([np.ones(len(labels)), features])
     search = Search(np.zeros(design.shape[1]), np.inf, np.zeros(design.shape[1]))
     for _ in range(MAX_STEPS):
@@ -49,5 +49,5 @@ def minimize(features: np.ndarray, labels: np.ndarray, c: float) -> Search:
         hessian = (design.T * (chances * (1 - chances))) @ design
         search = search.advance(loss, design.T @ (chances - labels), hessian, c)
         if search.converged:
-            break
-    return search
+            return search
+    raise ArithmeticError(f"the fit did not converge in {MAX_STEPS} steps")

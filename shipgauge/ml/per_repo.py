@@ -5,7 +5,7 @@ gathered: each Newton step is one aggregation over their rows, for all of them a
 """
 
 from collections.abc import Iterator
-from itertools import product
+from itertools import count, product
 
 import numpy as np
 import pandas as pd
@@ -116,11 +116,13 @@ def _fit_by_aggregation(rows: DataFrame, repos: DataFrame, c: float) -> DataFram
     searches = repos.select("repo", origin, F.lit(np.inf), origin, F.lit(False)).toDF(
         "repo", *newton.Search._fields, "converged"
     )
-    for _ in range(newton.MAX_STEPS):
+    for steps in count():
         active = searches.where("NOT converged")
         remaining = active.count()
         if not remaining:
             break
+        if steps == newton.MAX_STEPS:
+            raise ArithmeticError(f"{remaining} fits did not converge in {steps} steps")
         trial = F.zip_with("coefficients", "step", lambda start, step: start + step)
         trials = active.select("repo", trial.alias("trial"))
         sums = _derivatives(sized_join(rows, trials, ["repo"], "inner", remaining))

@@ -13,17 +13,24 @@ from shipgauge.ml.features import (
     count_medians,
     model_inputs,
 )
+from shipgauge.ml.preprocessing import fill_missing
 from shipgauge.models.marts import AUTHOR_KEY, author_statistics
 from shipgauge.models.staging import read_pull_requests
 from shipgauge.models.versions import current_versions
 from shipgauge.operators.joins import salted_join
-from shipgauge.runtime import scratch_table
+from shipgauge.operators.latest import latest_rows
+from shipgauge.runtime import scratch_table, small_frame
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS
 from shipgauge.sources.tables import read_table
 from shipgauge.sources.warehouse import Warehouse
 
 MODEL_TABLE = "merge_model"
 AUTHORS_TABLE = "merge_model_authors"
+RUN_LOG = "run_log"
+
+_RUN_SCORES_SCHEMA = """
+    run_name string, repo string, pr_number bigint, train_size bigint, author_total_prs bigint,
+    merge_probability double, prediction bigint, experiment_id string"""
 
 
 class Scorer(NamedTuple):
@@ -33,15 +40,23 @@ class Scorer(NamedTuple):
     authors: DataFrame
 
     @classmethod
-    def load(cls, warehouse: Warehouse) -> "Scorer":
-        """Read what ``save_model`` stored."""
-        model = MergeModel.from_frame(warehouse.table(MODEL_TABLE).read())
-        return cls(model, warehouse.table(AUTHORS_TABLE).read())
+    def load(
+        cls, warehouse: Warehouse, model: str = MODEL_TABLE, authors: str = AUTHORS_TABLE
+    ) -> "Scorer":
+        """Read what ``save_model`` stored, or the two tables that a row of the run log names."""
+        saved = MergeModel.from_frame(warehouse.table(model).read())
+        return cls(saved, warehouse.table(authors).read())
+
+    def features(self, pull_requests: DataFrame) -> DataFrame:
+        """Rows with an author and counts as the model sees them, before scaling."""
+        return fill_missing(self._with_authors(pull_requests), FEATURES, self.model.fills)
 
     def score(self, pull_requests: DataFrame) -> DataFrame:
         """Score rows with an author and counts. An unseen author's features are all 0."""
-        joined = salted_join(pull_requests, self.authors, AUTHOR_KEY)
-        return self.model.score(joined.fillna(0, list(AUTHOR_FEATURES)))
+        return self.model.score(self._with_authors(pull_requests))
+
+    def _with_authors(self, pull_requests: DataFrame) -> DataFrame:
+        return salted_join(pull_requests, self.authors, AUTHOR_KEY).fillna(0, list(AUTHOR_FEATURES))
 
 
 def save_model(model: MergeModel, pull_requests: DataFrame, warehouse: Warehouse) -> None:
@@ -54,7 +69,7 @@ def train_and_save(pull_requests: DataFrame, warehouse: Warehouse) -> None:
     """Fit the baseline classifier on all examples, and store it."""
     medians = count_medians(pull_requests)
     inputs = scratch_table(model_inputs(pull_requests, medians).select("label", *FEATURES))
-    save_model(TrainingSet(inputs, FEATURES, medians).fit(), pull_requests, warehouse)
+    save_model(TrainingSet.of(inputs, FEATURES, medians).fit(), pull_requests, warehouse)
 
 
 def saved_scorer(data_dir: str, warehouse: Warehouse) -> Scorer:
@@ -69,6 +84,13 @@ def is_scorable() -> Column:
     return (F.col("state") == "open") & F.col("author_login").isNotNull()
 
 
+def read_open_pull_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The current version of every pull request that is open and has an author."""
+    updates = read_table(spark, data_dir, "pull_updates")
+    current = current_versions(updates, "pr_number", "state", "author_login", *PULL_REQUEST_COUNTS)
+    return current.where(is_scorable())
+
+
 def merge_model_coefficients(
     spark: SparkSession, data_dir: str, out_dir: str | None = None
 ) -> DataFrame:
@@ -89,10 +111,24 @@ def score_open_pull_requests(
 ) -> DataFrame:
     """Store the saved classifier's chance of a merge for every pull request that is still open."""
     warehouse = Warehouse(spark, out_dir)
-    updates = read_table(spark, data_dir, "pull_updates")
-    current = current_versions(updates, "pr_number", "state", "author_login", *PULL_REQUEST_COUNTS)
-    scored = saved_scorer(data_dir, warehouse).score(current.where(is_scorable()))
+    scored = saved_scorer(data_dir, warehouse).score(read_open_pull_requests(spark, data_dir))
     scores = scored.select(
         "repo", "pr_number", "author_login", "author_total_prs", "merge_probability", "prediction"
     )
     return warehouse.store("open_pull_request_scores", scores)
+
+
+def score_from_run_log(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score the open pull requests with the newest logged model of each name, without fitting.
+
+    The scores are stored as ``logged_model_scores``, with the experiment that made them.
+    """
+    warehouse = Warehouse(spark, out_dir)
+    scores, run_log = small_frame(spark, [], _RUN_SCORES_SCHEMA), warehouse.table(RUN_LOG)
+    if run_log.exists():
+        pull_requests = scratch_table(read_open_pull_requests(spark, data_dir))
+        for run in latest_rows(run_log.read(), ["run_name"], ["experiment_no"]).collect():
+            scored = Scorer.load(warehouse, run.model_table, run.authors_table).score(pull_requests)
+            tags = {name: F.lit(run[name]) for name in ("run_name", "train_size", "experiment_id")}
+            scores = scores.union(scored.withColumns(tags).select(*scores.columns))
+    return warehouse.store("logged_model_scores", scores)

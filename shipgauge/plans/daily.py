@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from shipgauge.ingest.snapshot import load_feeds
 from shipgauge.ml.experiments import run_experiments
-from shipgauge.ml.features import class_sizes
+from shipgauge.ml.features import class_sizes, stored_examples
 from shipgauge.models.build import publish_models
 from shipgauge.models.staging import Staged, read_staged
 from shipgauge.operators.totals import stacked
@@ -111,7 +111,7 @@ class DailyRun:
 
     def merge_model_experiments(self) -> int:
         """Train and log the merge classifiers; counts the runs logged."""
-        pull_requests = self._staged.stg_pull_requests
+        pull_requests = stored_examples(self._staged.stg_pull_requests)
         sizes = class_sizes(pull_requests)
         log.info("examples by label: %s", sizes)
         if min(sizes.values()) < MIN_CLASS_SIZE:

@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from shipgauge.ml import experiments, features, scoring
+from shipgauge.ml import experiments, features, forecasts, newton, scoring
 from shipgauge.ml.backtest import (
     PRIOR_FEATURES,
     calibration,
@@ -17,6 +17,7 @@ from shipgauge.ml.backtest import (
     with_history,
 )
 from shipgauge.ml.classifier import MergeModel
+from shipgauge.ml.drift import feature_drift
 from shipgauge.ml.evaluation import evaluate_scores, with_class_counts
 from shipgauge.ml.forecasts import cycle_time_forecast, issue_resolution_forecast
 from shipgauge.ml.per_repo import fit_per_repo, per_repo_merge_models
@@ -26,12 +27,13 @@ from shipgauge.models.activity import ACTIVITY_COUNTS
 from shipgauge.models.marts import author_statistics
 from shipgauge.models.staging import read_pull_requests
 from shipgauge.operators.sampling import holdout_quotas
+from shipgauge.plans.scoring import score_with_logged_models
 from shipgauge.runtime import small_frame
 from shipgauge.sources.schemas import PULL_REQUEST_COUNTS
 from shipgauge.streaming.pull_requests import stream_merge_scoring
 from tests.brute_force import optimum, roc_auc
 from tests.comparison import assert_same_rows, defined, rows_of
-from tests.rows import commit, issue, pull_request
+from tests.rows import commit, issue, pull_request, response, tracked, update
 
 FEATURES, COUNTS = list(features.FEATURES), list(PULL_REQUEST_COUNTS)
 CLOSE = {"abs": 2e-3}
@@ -49,7 +51,8 @@ def frame(folder: str, name: str) -> pd.DataFrame:
 
 def both_sides(spark, folder: str) -> tuple[pd.DataFrame, pd.DataFrame]:
     pull_requests = read_pull_requests(spark, folder)
-    training, held_out = experiments.holdout(pull_requests, author_statistics(pull_requests))
+    authors = features.author_features(author_statistics(pull_requests))
+    training, held_out = experiments.holdout(pull_requests, authors)
     return training.rows.toPandas(), held_out.toPandas()
 
 
@@ -319,3 +322,62 @@ def test_each_of_up_to_four_distinct_points_gets_its_own_segment(spark, data, co
     folder = data(raw_commits=[commit("s", author_login=login) for login in logins])
     segments = contributor_segments(spark, folder).select("segment", "total_commits")
     assert rows_of(segments.distinct()) == list(enumerate(sorted(set(commits_each))))
+
+
+def test_a_fit_that_does_not_converge_is_an_error(spark, awkward_dir, tiny_dir, monkeypatch):
+    monkeypatch.setattr(newton, "MAX_STEPS", 1)
+    monkeypatch.setattr(forecasts, "MAX_ITERATIONS", 1)
+    inputs = spark.createDataFrame(defined(awkward_dir, "imputed_features"))
+    for rows_per_task in (1, 10**6):
+        with pytest.raises(Exception, match="did not converge"):
+            fit_per_repo(inputs, rows_per_task=rows_per_task).collect()
+    with pytest.raises(ArithmeticError):
+        issue_resolution_forecast(spark, tiny_dir)
+
+
+def test_the_newest_logged_models_score_and_earlier_ones_stay_loadable(spark, data, warehouse):
+    def scores(rows) -> set[tuple]:
+        assert rows.count() == 6
+        return set(rows_of(rows.drop("run_name", "repo", "merge_probability")))
+
+    outcomes = [{"merged_at": MERGED, "additions": 1}, {"merged_at": None, "additions": 99}]
+    stranger = {"author": {"login": "bob"}}
+    folder = data(
+        raw_pull_requests=[pull_request(n, **outcomes[n % 2]) for n in range(10)],
+        pull_updates=[
+            update(1, 1, "2025-01-01", additions=1),
+            update(2, 2, "2025-01-01", additions=99, **stranger),
+        ],
+        tracked_repos=tracked(),
+    )
+    assert scoring.score_from_run_log(spark, folder, warehouse.root).isEmpty()
+    assert scores(score_with_logged_models(spark, folder, warehouse.root)) == {
+        (1, 8, 10, 1),
+        (2, 8, 0, 0),
+    }
+
+    # In the fetch, it is the large changes that merge.
+    fetched = [
+        {"number": n, "user": {"login": "ann"}, **outcomes[n % 2], "additions": 99 - n % 2 * 98}
+        for n in range(20)
+    ]
+    data(api_pages=[response(1, "pulls", 1, fetched)])
+    assert scores(score_with_logged_models(spark, folder, warehouse.root)) == {
+        (1, 16, 20, 0),
+        (2, 16, 0, 1),
+    }
+    oldest = warehouse.table("run_log").read().orderBy("experiment_no").first()
+    earlier = scoring.Scorer.load(warehouse, oldest.model_table, oldest.authors_table)
+    assert earlier.model.weights["additions"] < 0 and earlier.authors.first().author_total_prs == 10
+
+
+def test_a_gap_of_exactly_the_threshold_is_no_drift(spark, data, out_dir):
+    rows = [pull_request(n, additions=n, merged_at=MERGED if n % 2 else None) for n in range(1, 6)]
+    sizes = [2, None, 4, 5, 6]
+    updates = [update(n, n, "2025-01-01", additions=size) for n, size in enumerate(sizes)]
+    folder = data(raw_pull_requests=rows, pull_updates=updates)
+    for threshold, drifted in ((0.2, False), (0.19, True)):
+        report = feature_drift(spark, folder, out_dir, threshold=threshold).collect()
+        figures = {row.feature: row[1:] for row in report}
+        assert figures["additions"] == pytest.approx((5, 5, 3, 4, 0.5**0.5, 0.2, drifted, drifted))
+        assert figures["commits"] == (5, 5, 0, 0, 0, 0, False, drifted)

@@ -3,10 +3,10 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from shipgauge.ingest.feeds import commit_feed
-from shipgauge.ingest.records import ISSUES, parse_pages
-from shipgauge.ingest.snapshot import read_pages
+from shipgauge.ingest.records import ISSUES
 from shipgauge.jobs import all_jobs
 from shipgauge.models.build import read_marts
 from shipgauge.reports.rankings import contributor_leaderboard
@@ -37,15 +37,36 @@ def test_limits_apply_before_the_shuffle(spark, tiny_dir, plan_of):
 
 
 def test_a_page_is_parsed_once_despite_later_filters(spark, tiny_dir, plan_of):
-    issues = ISSUES.rows(parse_pages(read_table(spark, tiny_dir, "api_pages")))
+    issues = ISSUES.rows(ISSUES.flattened(read_table(spark, tiny_dir, "api_pages")))
     plan = plan_of(issues.where("issue_number > 0"))
-    assert plan.count("from_json(StructField(elements,ArrayType(StructType") == 1
+    assert plan.count("from_json(StructField(pair,MapType(StringType,ArrayType(StructType") == 1
     assert "EqualTo(feed,issues)" in plan
 
 
-def test_page_bodies_are_shuffled_once_and_never_sorted(spark, tiny_dir, plan_of):
-    plan = plan_of(read_pages(spark, tiny_dir, [ISSUES]))
-    assert re.findall(r"\) (Exchange|Sort)\nInput .*body", plan) == ["Exchange"]
+@pytest.fixture
+def all_plans_of(spark, tiny_dir, plan_of, monkeypatch):
+    """The plans of everything that a job writes, and of its result."""
+    plans, write = [], DataFrameWriter.parquet
+
+    def note_and_write(writer: DataFrameWriter, path: str) -> None:
+        execution = writer._df._jdf.queryExecution()
+        plans.append(spark._jvm.PythonSQLUtils.explainString(execution, "formatted"))
+        write(writer, path)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", note_and_write)
+    return lambda name: "".join([plan_of(all_jobs()[name](spark, tiny_dir)), *plans])
+
+
+@pytest.mark.parametrize("name", ["ingest_issues", "paged_scan", "snapshot_diff"])
+def test_pages_are_parsed_once_without_a_shuffle_or_cache(as_on_a_cluster, all_plans_of, name):
+    plans = all_plans_of(name).split("== Physical")
+    (parsing,) = (plan for plan in plans if "StructField(pair" in plan)
+    assert not re.search("Exchange|InMemoryRelation", parsing)
+
+
+def test_ingest_moves_no_body_and_training_scans_the_raw_table_once(all_plans_of):
+    assert not re.search(r"\) (Exchange|Sort)\nInput .*body", all_plans_of("ingest_commits"))
+    assert all_plans_of("merge_model_experiments").count("raw_pull_requests.parquet") == 1
 
 
 @pytest.mark.parametrize(
