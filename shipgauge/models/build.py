@@ -29,6 +29,14 @@ class Marts(NamedTuple):
         """The marts of staged pull requests and issues."""
         return cls(developer_mart(pull_requests, issues), repo_health_mart(pull_requests, issues))
 
+    @classmethod
+    def load(cls, warehouse: Warehouse) -> "Marts | None":
+        """Both marts as they are stored now; nothing unless both are."""
+        tables = [warehouse.table(name) for name in cls._fields]
+        if not all(table.exists() for table in tables):
+            return None
+        return cls(*(table.read() for table in tables))
+
     def stored(self, warehouse: Warehouse, batch: str | None = None) -> "Marts":
         """Replace both tables, also by empty ones, and return them as read back."""
 

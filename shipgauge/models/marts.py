@@ -77,14 +77,18 @@ def author_statistics(pull_requests: DataFrame) -> DataFrame:
     return author_pull_request_totals(pull_requests).select(*AUTHOR_KEY, *_author_columns())
 
 
-def developer_mart_from_totals(totals: DataFrame) -> DataFrame:
-    """The developer mart from each author's pull request and issue totals, side by side."""
-    return totals.where("total_prs > 0").select(
-        *AUTHOR_KEY,
+def developer_figures() -> list[Column]:
+    """The developer mart's figures, from pull request and issue totals that stand side by side."""
+    return [
         *_author_columns(),
         F.coalesce("total_issues_opened", F.lit(0)).alias("total_issues_opened"),
         F.coalesce(mean_of_parts("resolution_hours"), F.lit(0)).alias("avg_issue_resolution_hours"),
-    )
+    ]
+
+
+def developer_mart_from_totals(totals: DataFrame) -> DataFrame:
+    """The developer mart from each author's totals."""
+    return totals.where("total_prs > 0").select(*AUTHOR_KEY, *developer_figures())
 
 
 def developer_mart(pull_requests: DataFrame, issues: DataFrame) -> DataFrame:

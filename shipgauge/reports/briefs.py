@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from shipgauge.functions.text import fixed_point
 from shipgauge.models.build import Marts, read_marts
+from shipgauge.models.marts import merge_rate
 from shipgauge.operators.ranking import rank_all
 from shipgauge.operators.totals import stacked
 from shipgauge.reports.rankings import (
@@ -15,6 +16,7 @@ from shipgauge.reports.rankings import (
     TOP_CONTRIBUTORS,
     best_contributors,
     best_contributors_by_repo,
+    repos_by_deploys,
 )
 from shipgauge.runtime import small_frame
 from shipgauge.sources.warehouse import Warehouse
@@ -46,26 +48,24 @@ def text_line(rows: DataFrame, names: Sequence[str]) -> Column:
     return F.array_join(F.array(*cells), SEPARATOR, UNKNOWN)
 
 
-def context_lines(marts: Marts) -> DataFrame:
-    """The overall document's data lines: every repository by cycle time, then the top people."""
-    repos = rank_all(
-        marts.repo_health_metrics.select(*_REPO_COLUMNS), ["avg_pr_cycle_time_hours", "repo"]
-    )
-    people = best_contributors(marts.developer_metrics, TOP_CONTRIBUTORS)
+def context_lines(repos: DataFrame, developers: DataFrame) -> DataFrame:
+    """A document's data lines: the given repositories by their ``place``, then the top people."""
+    people = best_contributors(developers, TOP_CONTRIBUTORS)
     sections = (
         rows.withColumns({"section": F.lit(section), "line": text_line(rows, names)})
         for section, rows, names in (
-            ("repositories", repos, _REPO_COLUMNS),
+            ("repositories", repos, repos.drop("place").columns),
             ("contributors", people, _CONTRIBUTOR_COLUMNS),
         )
     )
-    return stacked(*sections).select("section", "place", "repo", "author_login", "line")
+    lines = stacked(*sections)
+    return lines.select("section", "place", "repo", "author_login", "merge_rate", "line")
 
 
-def context_document(lines: DataFrame) -> DataFrame:
+def context_document(lines: DataFrame, repo_columns: Sequence[str]) -> DataFrame:
     """``context_lines`` in reading order, under headings and column names, with the legend last."""
     openings = {
-        "repositories": [REPOS_HEADING, SEPARATOR.join(_REPO_COLUMNS)],
+        "repositories": [REPOS_HEADING, SEPARATOR.join(repo_columns)],
         "contributors": ["", CONTRIBUTORS_HEADING, SEPARATOR.join(_CONTRIBUTOR_COLUMNS)],
         "legend": ["", *LEGEND],
     }
@@ -105,9 +105,27 @@ def insight_context(spark: SparkSession, data_dir: str, out_dir: str | None = No
 
     The document is the part files of a new folder in ``insight_documents``, in name order.
     """
-    warehouse = Warehouse(spark, out_dir)
-    lines = warehouse.store("insight_context", context_lines(read_marts(spark, data_dir)))
-    context_document(lines).write.text(warehouse.new_folder("insight_documents"))
+    warehouse, marts = Warehouse(spark, out_dir), read_marts(spark, data_dir)
+    repos = marts.repo_health_metrics.select(*_REPO_COLUMNS)
+    ranked = rank_all(repos, ["avg_pr_cycle_time_hours", "repo"])
+    lines = context_lines(ranked, marts.developer_metrics).drop("merge_rate")
+    lines = warehouse.store("insight_context", lines)
+    context_document(lines, repos.columns).write.text(warehouse.new_folder("insight_documents"))
+    return lines
+
+
+def dashboard_context(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write the text behind the dashboard's summary: repositories by deploys, with merge rates.
+
+    It uses the marts stored in the data folder, or else stores them first. The document is the part
+    files of a new folder in ``dashboard_documents``, in name order.
+    """
+    warehouse, source = Warehouse(spark, out_dir), Warehouse(spark, data_dir)
+    marts = Marts.load(source) or read_marts(spark, data_dir).stored(warehouse)
+    repos = marts.repo_health_metrics.select(*_REPO_COLUMNS, merge_rate())
+    lines = context_lines(repos_by_deploys(repos), marts.developer_metrics)
+    lines = warehouse.store("dashboard_context", lines)
+    context_document(lines, repos.columns).write.text(warehouse.new_folder("dashboard_documents"))
     return lines
 
 

@@ -3,7 +3,9 @@
 import json
 import os
 from collections.abc import Callable
+from concurrent.futures import ThreadPoolExecutor
 from http import HTTPStatus
+from http.client import HTTPException
 from time import sleep
 from urllib.error import HTTPError
 from urllib.request import Request, urlopen
@@ -11,13 +13,17 @@ from urllib.request import Request, urlopen
 MAX_ANSWER_TOKENS = 400
 TIMEOUT_SECONDS = 120
 SECONDS_BEFORE_ATTEMPT = (0, 5, 30)
+REQUESTS_AT_ONCE = 8
+FATAL_STATUSES = (HTTPStatus.UNAUTHORIZED, HTTPStatus.FORBIDDEN, HTTPStatus.NOT_FOUND)
+PASSING_STATUSES = (HTTPStatus.REQUEST_TIMEOUT, HTTPStatus.TOO_MANY_REQUESTS)
 
 
 def chat_model(url: str, name: str, key_variable: str | None = None) -> Callable:
     """A model for ``executive_summaries``.
 
-    The key is read from the executors' environment, so it never enters a plan or a log. A prompt
-    for which the endpoint stays busy gets no answer; any other error fails the task.
+    The key is read from the executors' environment, so it never enters a plan or a log. A busy
+    endpoint, a timeout or a broken reply is tried again, and at worst costs that prompt its answer.
+    Only a refusal that no other prompt would escape, such as a bad key, fails the task.
     """
 
     def answer(prompt: str) -> str | None:
@@ -30,13 +36,21 @@ def chat_model(url: str, name: str, key_variable: str | None = None) -> Callable
             sleep(pause)
             try:
                 with urlopen(request, timeout=TIMEOUT_SECONDS) as reply:
-                    return json.load(reply)["choices"][0]["message"]["content"]
+                    content = json.load(reply)["choices"][0]["message"]["content"]
             except HTTPError as error:
-                if error.code < 500 and error.code != HTTPStatus.TOO_MANY_REQUESTS:
+                if error.code in FATAL_STATUSES:
                     raise RuntimeError(f"the model endpoint answered {error.code}") from error
+                if error.code < 500 and error.code not in PASSING_STATUSES:
+                    return None
+            except (OSError, HTTPException, ValueError, LookupError, TypeError):
+                continue
+            else:
+                if isinstance(content, str):
+                    return content
         return None
 
-    def load() -> Callable[[list[str]], list[str | None]]:
-        return lambda prompts: [answer(prompt) for prompt in prompts]
+    def answer_all(prompts: list[str]) -> list[str | None]:
+        with ThreadPoolExecutor(REQUESTS_AT_ONCE) as pool:
+            return list(pool.map(answer, prompts))
 
-    return load
+    return lambda: answer_all

@@ -12,6 +12,7 @@ from shipgauge.reports.briefs import (
     CONTRIBUTORS_HEADING,
     LEGEND,
     REPOS_HEADING,
+    dashboard_context,
     insight_context,
     repo_briefs,
 )
@@ -113,22 +114,49 @@ def test_a_model_is_asked_only_about_new_or_unanswered_briefs(spark, data, out_d
     ]
 
 
-def test_a_chat_endpoint_is_retried_when_busy_but_not_when_it_refuses(monkeypatch):
+def test_a_chat_endpoints_failures_cost_only_their_own_prompt(monkeypatch):
     # The address, key and replies are made up for the test, and nothing is sent anywhere.
-    statuses, requests = iter([429, 200, 503, 503, 503, 401]), []
+    good = json.dumps({"choices": [{"message": {"content": "All is well."}}]})
+    replies = {
+        "busy at first": [429, good],
+        "slow, then cut off": [TimeoutError(), good[:9], good],
+        "down": [503, ConnectionResetError(), 503],
+        "nonsense": ["{}", '{"choices": []}', "null"],
+        "too long": [400],
+        "bad key": [401],
+    }
 
     def respond(request, timeout):
-        requests.append(request)
-        if (status := next(statuses)) != 200:
-            raise HTTPError(request.full_url, status, "", None, None)
-        return io.StringIO(json.dumps({"choices": [{"message": {"content": "All is well."}}]}))
+        assert request.get_header("Authorization") == "Bearer not-a-key"
+        (message,) = json.loads(request.data)["messages"]
+        reply = replies[message["content"]].pop(0)
+        if isinstance(reply, str):
+            return io.StringIO(reply)
+        raise HTTPError("", reply, "", None, None) if isinstance(reply, int) else reply
 
     monkeypatch.setattr(chat, "urlopen", respond)
     monkeypatch.setattr(chat, "sleep", lambda seconds: None)
     monkeypatch.setenv("MODEL_KEY", "not-a-key")
     answer = chat.chat_model("https://model.invalid/chat", "small", "MODEL_KEY")()
-    assert answer(["first", "second"]) == ["All is well.", None]
-    assert requests[0].get_header("Authorization") == "Bearer not-a-key"
-    assert json.loads(requests[0].data)["messages"] == [{"role": "user", "content": "first"}]
+    assert answer(list(replies)[:-1]) == ["All is well.", "All is well.", None, None, None]
     with pytest.raises(RuntimeError, match="401"):
-        answer(["third"])
+        answer(["bad key"])
+    assert not any(replies.values())
+
+
+def test_the_dashboards_text_orders_by_deploys_and_can_use_stored_marts(spark, data, out_dir):
+    rows = [*merges("b/y", 6), pull_request(7, repo="b/y"), pull_request(1, repo="a/x")]
+    lines = dashboard_context(spark, data(raw_pull_requests=rows), out_dir)
+    assert sorted(rows_of(lines.drop("author_login", "line"))) == [
+        ("contributors", 1, "b/y", 6 / 7),
+        ("repositories", 1, "b/y", 6 / 7),
+        ("repositories", 2, "a/x", 0.0),
+    ]
+    parts = sorted(Path(out_dir).glob("dashboard_documents/*/part-*"))
+    heading, names, *repos = "".join(part.read_text() for part in parts).splitlines()[:4]
+    assert heading == REPOS_HEADING and names.endswith("total_issues | merge_rate")
+    assert repos == [
+        "b/y | 7 | 6 | 1.50 | 0.00 | 0.50 | 0 | 0.86",
+        "a/x | 1 | 0 | n/a | 0.00 | 0.00 | 0 | 0.00",
+    ]
+    assert rows_of(dashboard_context(spark, out_dir)) == rows_of(lines)
