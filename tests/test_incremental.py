@@ -1,5 +1,6 @@
 """Replays, late rows and failures leave stored tables as a full build would."""
 
+from datetime import UTC, datetime, timedelta
 from pathlib import Path
 
 import pytest
@@ -11,8 +12,13 @@ from shipgauge.incremental.marts import (
     update_developer_metrics,
     update_monthly_health,
 )
+from shipgauge.incremental.refresh import update_marts
 from shipgauge.incremental.upserts import upsert_issues, upsert_pull_requests
+from shipgauge.incremental.window import move_commit_window
+from shipgauge.ingest.snapshot import ingest_issues, ingest_pull_requests
+from shipgauge.models.build import Marts, read_marts
 from shipgauge.sources.tables import read_table
+from shipgauge.sources.warehouse import Warehouse
 from tests.awkward import LOADS
 from tests.comparison import assert_same_rows, defined, rows_of
 from tests.rows import at, commit, issue, pull_request, response, tracked, update, write_tables
@@ -29,7 +35,7 @@ def test_a_late_older_update_neither_undoes_a_newer_one_nor_revives_a_row(spark,
     folder = data(raw_issues=[issue(1), issue(1), issue(2), issue(None)], issue_updates=updates)
     first = upsert_issues(spark, folder, out_dir)
     assert rows_of(first.select("issue_number", "title")) == [(1, "fresh"), (None, "")]
-    assert upsert_issues(spark, folder, out_dir).inputFiles() == first.inputFiles()
+    assert set(upsert_issues(spark, folder, out_dir).inputFiles()) == set(first.inputFiles())
 
 
 @pytest.mark.parametrize("table", ["raw_pull_requests", "raw_pull_requests_versions"])
@@ -104,5 +110,85 @@ def test_a_load_rewrites_only_the_months_that_it_touches(spark, tmp_path, empty_
         ("2024-02", "b/y", 1, 0, 5.0, 2),
         ("unknown", "a/x", 1, 0, 7.0, 2),
     ]
+    by_name = Warehouse(spark, out_dir).table("monthly_health").read()
+    assert_same_rows(by_name.select(*after.columns), after)
     assert files(after, "2024-01") == files(before, "2024-01") != []
     assert files(after, "2024-02") != files(before, "2024-02")
+
+
+@pytest.mark.parametrize(
+    ("upsert", "reload"),
+    [(upsert_pull_requests, ingest_pull_requests), (upsert_issues, ingest_issues)],
+)
+def test_updates_are_applied_again_after_a_reload(spark, data, out_dir, upsert, reload):
+    updates = [update(1, 1, "2025-05-01"), update(2, 2, "2025-05-01", state="closed")]
+    fetched = [{"number": 1, "state": "closed"}, {"number": 3, "state": "closed"}]
+    pages = [response(1, "pulls", 1, fetched), response(2, "issues", 1, fetched)]
+    data(api_pages=pages, tracked_repos=tracked())
+    folder = data(pull_updates=updates, issue_updates=updates)
+    for job, numbers in ((upsert, [2]), (reload, [1, 3]), (upsert, [2, 3]), (upsert, [2, 3])):
+        assert sorted(row[1] for row in job(spark, folder, out_dir).collect()) == numbers
+
+
+def rows_written_since(before, after) -> int:
+    """The rows in files that a table has gained; it must not have lost any file."""
+    old, new = set(before.inputFiles()), set(after.inputFiles())
+    assert old < new
+    added = [path for path in new - old if "_superseded" not in path]
+    return after.sparkSession.read.parquet(*added).count()
+
+
+def test_one_update_writes_one_row_and_leaves_the_other_files(spark, data, out_dir):
+    rows = [pull_request(number) for number in range(50)]
+    before = upsert_pull_requests(spark, data(raw_pull_requests=rows), out_dir)
+    folder = data(pull_updates=[update(1, 7, "2025-01-01", state="closed", title="new")])
+    after = upsert_pull_requests(spark, folder, out_dir)
+    assert (rows_written_since(before, after), after.count()) == (1, 50)
+
+
+def test_a_load_of_one_author_writes_one_mart_row(spark, tmp_path, out_dir):
+    rows = [pull_request(number, author_login=f"user{number}") for number in range(50)]
+    before, after = (
+        update_developer_metrics(
+            spark, write_tables(tmp_path / load, raw_pull_requests=part), out_dir, load=load
+        )
+        for load, part in (("all", rows), ("one", rows[:1]))
+    )
+    assert (rows_written_since(before, after), after.where("total_prs = 2").count()) == (1, 1)
+
+
+def test_updated_marts_equal_a_full_build_despite_a_failure_and_a_replay(
+    spark, awkward_dir, empty_dir, warehouse, break_once
+):
+    for name in ("raw_pull_requests", "raw_issues"):
+        warehouse.store(name, read_table(spark, awkward_dir, name))
+    update_marts(spark, empty_dir, warehouse.root)
+    break_once("repo_health_metrics")
+    with pytest.raises(OSError):
+        update_marts(spark, awkward_dir, warehouse.root)
+    health = update_marts(spark, awkward_dir, warehouse.root)
+    for stored, built in zip(Marts.load(warehouse), read_marts(spark, warehouse.root)):
+        assert_same_rows(stored, built)
+    assert_same_rows(warehouse.table("raw_issues").read(), defined(awkward_dir, "upsert_issues"))
+    replayed = update_marts(spark, awkward_dir, warehouse.root)
+    assert set(replayed.inputFiles()) == set(health.inputFiles())
+
+
+def test_a_repository_whose_only_pull_request_reopens_leaves_the_marts(spark, data, warehouse):
+    rows = [pull_request(1), pull_request(1, repo="b/y")]
+    folder = data(raw_pull_requests=rows, pull_updates=[update(1, 1, "2025-01-01")])
+    update_marts(spark, folder, warehouse.root)
+    assert [rows_of(mart.select("repo")) for mart in Marts.load(warehouse)] == [[("b/y",)]] * 2
+
+
+def test_the_commit_window_moves_up_to_now_but_is_never_emptied(spark, data, out_dir):
+    def move(folder: str, **settings) -> list[tuple]:
+        return [row[1:4] for row in rows_of(move_commit_window(spark, folder, out_dir, **settings))]
+
+    later = commit("b", committed_at="2024-01-10T00:00:00Z", extracted_at="2024-01-17T00:00:00")
+    folder = data(raw_commits=[commit("a"), commit("a"), later, commit("c", committed_at=None)])
+    assert move(folder, as_of=at("2024-01-16"), days_back=15) == [(2, 0, 2)]
+    assert move(folder, as_of=at("2024-01-17"), days_back=15) == [(1, 2, 1)]
+    assert move(folder) == [(0, 0, 1)]
+    yesterday = (datetime.now(UTC) - timedelta(days=1)).isoformat()
+    assert move(data(raw_commits=[commit(None, committed_at=yesterday)])) == [(1, 1, 1)]
