@@ -9,8 +9,6 @@ from shipgauge.functions.times import MICROS_PER_DAY, epoch_week, instant, week_
 from shipgauge.models.staging import read_issues, read_pull_requests
 from shipgauge.operators.totals import stacked
 
-DEFAULT_AS_OF = datetime(2025, 3, 1, tzinfo=UTC)
-
 
 def open_per_week(pull_requests: DataFrame, issues: DataFrame, as_of: datetime) -> DataFrame:
     """Open items and the age of the oldest, per repository and Sunday at 00:00 UTC.
@@ -62,9 +60,10 @@ def open_per_week(pull_requests: DataFrame, issues: DataFrame, as_of: datetime)
 
 
 def weekly_open_backlog(
-    spark: SparkSession, data_dir: str, *, as_of: datetime = DEFAULT_AS_OF
+    spark: SparkSession, data_dir: str, *, as_of: datetime | None = None
 ) -> DataFrame:
-    """Reconstruct each repository's open pull requests and issues on every Sunday to ``as_of``."""
+    """Reconstruct each repository's open items on every Sunday up to now, or up to ``as_of``."""
+    as_of = as_of or datetime.now(UTC)
     return open_per_week(read_pull_requests(spark, data_dir), read_issues(spark, data_dir), as_of)
 
 

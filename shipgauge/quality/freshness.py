@@ -1,45 +1,54 @@
 """How far behind the raw tables are."""
 
+from datetime import UTC, datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shipgauge.functions.times import MICROS_PER_HOUR, elapsed_micros, parse_time
+from shipgauge.functions.times import MICROS_PER_HOUR, elapsed_micros, instant, parse_time
 from shipgauge.operators.totals import stacked
 from shipgauge.sources.tables import keyed_items, read_table
 
-# The time from which each raw table's rows can be fetched.
-FETCHABLE_FROM = {
+# The time that dates each raw table's items.
+DATED_BY = {
     "raw_commits": "committed_at",
     "raw_pull_requests": "closed_at",
     "raw_issues": "closed_at",
 }
+# Earlier dates come from clocks that were never set.
+EARLIEST_PLAUSIBLE = datetime(2000, 1, 1, tzinfo=UTC)
 
 
 def load_delays(name: str, raw: DataFrame, late_after_hours: int) -> DataFrame:
-    """Per repository of a raw table: its last load, and how long items waited for their first."""
+    """Per repository of a raw table: its last load, and how old items were at their first.
+
+    A date before ``EARLIEST_PLAUSIBLE`` or after its own load is counted apart and gives no age. An
+    item can be fetched from the moment that it is closed, so a high age means a missed load. A
+    commit's date is set by its author, maybe long before the push, so it has no ``late_items``.
+    """
+    dated_at, loaded_at = F.col("dated_at"), F.col("loaded_at")
+    plausible = dated_at.between(instant(EARLIEST_PLAUSIBLE), loaded_at)
+    first_plausible = F.when(plausible, F.array(loaded_at, dated_at))
+    age = F.min_by(elapsed_micros(dated_at, loaded_at), first_plausible)
+    texts = {"dated_at": DATED_BY[name], "loaded_at": "extracted_at"}
+    times = (parse_time(text).alias(time) for time, text in texts.items())
     items = (
-        keyed_items(
-            name,
-            raw,
-            parse_time(FETCHABLE_FROM[name]).alias("fetchable_at"),
-            parse_time("extracted_at").alias("loaded_at"),
-        )
+        keyed_items(name, raw, *times)
         .where(F.isnotnull("item_key"))
         .groupBy("table_name", "repo", "item_key")
-        .agg(
-            F.max("loaded_at").alias("last_loaded_at"),
-            elapsed_micros(F.min("fetchable_at"), F.min("loaded_at")).alias("delay"),
-        )
+        .agg(F.max(loaded_at).alias("last"), F.bool_and(~plausible).alias("odd"), age.alias("age"))
     )
+    late = F.count_if(F.col("age") > late_after_hours * MICROS_PER_HOUR)
     return items.groupBy("table_name", "repo").agg(
         F.count("*").alias("items"),
-        F.max("last_loaded_at").alias("last_loaded_at"),
-        F.count_if(F.col("delay") > late_after_hours * MICROS_PER_HOUR).alias("late_items"),
-        (F.max("delay") / MICROS_PER_HOUR).alias("longest_delay_hours"),
+        F.max("last").alias("last_loaded_at"),
+        F.count_if("odd").alias("implausible_dates"),
+        F.when(F.lit(DATED_BY[name] == "closed_at"), late).alias("late_items"),
+        (F.max("age") / MICROS_PER_HOUR).alias("max_age_at_load_hours"),
     )
 
 
 def load_freshness(spark: SparkSession, data_dir: str, *, late_after_hours: int = 48) -> DataFrame:
-    """Show when each repository was last loaded, and how many items the daily load first missed."""
-    tables = {name: read_table(spark, data_dir, name) for name in FETCHABLE_FROM}
+    """Show when each repository was last loaded, and how many closed items a load first missed."""
+    tables = {name: read_table(spark, data_dir, name) for name in DATED_BY}
     return stacked(*(load_delays(name, raw, late_after_hours) for name, raw in tables.items()))

@@ -6,15 +6,22 @@ WITH loads(table_name, repo, item_key, happened_at, loaded_text) AS (
     FROM typed_pull_requests
     UNION ALL
     SELECT 'raw_issues', repo, issue_number::VARCHAR, closed_at, extracted_at FROM typed_issues
-), delays AS (
+), judged AS (
     SELECT *, try_cast(loaded_text AS TIMESTAMP) AS loaded_at,
-           (epoch_us(min(loaded_at) OVER item) - epoch_us(min(happened_at) OVER item)) / 3600e6
+           happened_at BETWEEN TIMESTAMP '2000-01-01' AND loaded_at AS plausible,
+           CASE WHEN plausible THEN (epoch_us(loaded_at) - epoch_us(happened_at)) / 3600e6 END
                AS hours
     FROM loads
     WHERE item_key IS NOT NULL
-    WINDOW item AS (PARTITION BY table_name, repo, item_key)
+), ranked AS (
+    SELECT *, 1 = row_number() OVER (PARTITION BY table_name, repo, item_key
+        ORDER BY plausible DESC NULLS LAST, loaded_at, happened_at) AS is_first
+    FROM judged
 )
-SELECT table_name, repo, count(DISTINCT item_key) AS items, max(loaded_at) AS last_loaded_at,
-       count(DISTINCT item_key) FILTER (hours > 48) AS late_items, max(hours) AS longest_delay_hours
-FROM delays
+SELECT table_name, repo, count(*) FILTER (is_first) AS items, max(loaded_at) AS last_loaded_at,
+       count(*) FILTER (is_first AND NOT plausible) AS implausible_dates,
+       CASE WHEN table_name != 'raw_commits' THEN count(*) FILTER (is_first AND hours > 48) END
+           AS late_items,
+       max(hours) FILTER (is_first) AS max_age_at_load_hours
+FROM ranked
 GROUP BY table_name, repo

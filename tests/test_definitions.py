@@ -10,11 +10,18 @@ import shipgauge
 from shipgauge.jobs import all_jobs
 from tests.cluster import as_if_large
 from tests.comparison import assert_same_rows, defined
+from tests.rows import at
 
 JOBS = all_jobs()
 STATEMENTS = {path.stem for path in Path(shipgauge.__file__).parent.glob("*/sql/*.sql")}
 DEFINED_BY = {name: name for name in JOBS if name in STATEMENTS}
 DEFINED_BY["stream_weekly_activity"] = "repo_weekly_activity"
+# The moments that the definitions take for the present.
+SETTINGS = {
+    "commit_feed": {"as_of": at("2025-03-01T06:00")},
+    "time_to_close_curves": {"as_of": at("2025-04-01T06:00")},
+    "weekly_open_backlog": {"as_of": at("2025-03-01")},
+}
 
 
 @pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
@@ -26,7 +33,7 @@ def finished_jobs(request, spark) -> tuple[str, dict[str, Future]]:
     conditions = as_if_large(spark) if request.param == "awkward" else nullcontext()
 
     def run(name: str):
-        return JOBS[name](spark, folder).toArrow()
+        return JOBS[name](spark, folder, **SETTINGS.get(name, {})).toArrow()
 
     with conditions, ThreadPoolExecutor(4) as pool:
         return folder, {name: pool.submit(run, name) for name in sorted(names)}
