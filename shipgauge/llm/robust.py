@@ -23,6 +23,7 @@ from shipgauge.operators.joins import sized_join
 TOLERANCE = 0.02
 REWEIGHTING_LEVEL = 0.975
 
+_BINS_PER_FLOOR = 4
 _SHELLS_PER_LOG_UNIT = 32
 _ESTIMATES = "model long, center array<double>, whitening array<double>, log_det double"
 
@@ -49,10 +50,7 @@ def fit_mcd(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     estimate is reweighted once, and both are scaled to be consistent for normal data.
     """
     dimensions = len(floors)
-    medians = (F.percentile_approx(F.col("x")[i], 0.5) for i in range(dimensions))
-    start = points.groupBy("model").agg(F.array(*medians).alias("center"))
-    whitening = F.lit(np.diag(1 / np.array(floors)).ravel())
-    active = saved(start.withColumns({"whitening": whitening, "log_det": F.lit(float("inf"))}))
+    active = saved(_around_medians(points, np.array(floors)))
     models = active.count()
 
     def closer_half(distances: np.ndarray, counts: np.ndarray) -> np.ndarray:
@@ -74,6 +72,22 @@ def fit_mcd(points: DataFrame, floors: Sequence[float]) -> DataFrame:
     return final.select("model", "center", "whitening")
 
 
+def _around_medians(points: DataFrame, floors: np.ndarray) -> DataFrame:
+    """First estimates, centred on medians from histograms whose bins are finer than the floors."""
+    widths = floors / _BINS_PER_FLOOR
+
+    def estimate(bins: pd.DataFrame) -> pd.DataFrame:
+        counts = bins.sort_values("bin").groupby("axis")["count"]
+        upper = bins.loc[2 * counts.cumsum() >= counts.transform("sum")]
+        center = upper.groupby("axis")["bin"].min().to_numpy() * widths
+        return pd.DataFrame([(bins["model"].iloc[0], center, np.diag(1 / floors).ravel(), np.inf)])
+
+    values = points.select("model", F.posexplode("x").alias("axis", "value"))
+    bin_number = F.rint(F.col("value") / F.lit(widths)[F.col("axis")]).alias("bin")
+    bins = values.groupBy("model", "axis", bin_number).count()
+    return bins.groupBy("model").applyInPandas(estimate, _ESTIMATES)
+
+
 def _estimated(
     points: DataFrame,
     estimates: DataFrame,
