@@ -57,10 +57,11 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """Of each of the ``near_duplicate_groups``, exactly one row with the smallest id, unchanged."""
     rows = _with_first_of_group(docs, shingle_words, max_distance, max_bucket_rows)
-    firsts = saved(rows.where(F.struct(*KEY) == F.col("first")).groupBy(*KEY).count())
-    single = selected(docs, firsts.where("count = 1"), "left_semi")
-    repeated = selected(docs, firsts.where("count > 1"), "left_semi").dropDuplicates(KEY)
-    return single.unionByName(repeated).select("row.*")
+    is_first = F.bool_and(F.struct(*KEY) == F.col("first")).alias("is_first")
+    keys = rows.groupBy(*KEY).agg(is_first, F.count("*").alias("count"))
+    doubtful = saved(keys.where("count > 1 OR NOT is_first"))
+    repeated = selected(docs, doubtful.where("is_first"), "left_semi").dropDuplicates(KEY)
+    return selected(docs, doubtful, "left_anti").unionByName(repeated).select("row.*")
 
 
 def fingerprint(text: bytes, shingle_words: int) -> int:
@@ -97,16 +98,21 @@ def _with_first_of_group(
 ) -> DataFrame:
     value = per_text(lambda text: (fingerprint(text, shingle_words),), "value long")["value"]
     prints = saved(keyed(docs).select("row.doc_id", *KEY, value.alias("fingerprint")))
-    distinct = saved(prints.groupBy("fingerprint").agg(F.min(F.struct(*KEY)).alias("first")))
-    links = hamming_links(distinct, max_distance, max_bucket_rows)
-    components = connected_components(links).withColumnRenamed("node", "fingerprint")
-    members = sized_join(distinct, components, ["fingerprint"]).withColumn(
-        "component", F.coalesce("component", "fingerprint")
-    )
-    firsts = saved(members.groupBy("component").agg(F.min("first").alias("first")))
-    count = distinct.count()
-    labels = saved(sized_join(members.drop("first"), firsts, ["component"], "inner", count))
-    return sized_join(prints, labels.drop("component"), ["fingerprint"], "inner", count)
+    own = F.struct(*KEY)
+    distinct = prints.groupBy("fingerprint").agg(F.min(own).alias("first"), F.count("*").alias("n"))
+    distinct = saved(distinct)
+    components = connected_components(hamming_links(distinct, max_distance, max_bucket_rows))
+
+    # Most documents are alone in their group, and need no label.
+    roots = components.select(F.col("component").alias("node"), "component").distinct()
+    linked = saved(components.union(roots).withColumnRenamed("node", "fingerprint"))
+    members = sized_join(distinct, linked, ["fingerprint"]).where("n > 1 OR component IS NOT NULL")
+    members = saved(members.withColumn("component", F.coalesce("component", "fingerprint")))
+    count = members.count()
+    firsts = members.groupBy("component").agg(F.min("first").alias("first"))
+    labels = sized_join(members.drop("first"), firsts, ["component"], "inner", count)
+    labelled = sized_join(prints, saved(labels), ["fingerprint"], "left", count, size_column="n")
+    return labelled.withColumn("first", F.coalesce("first", own))
 
 
 def _lookups(rows: DataFrame, width: int, radius: int) -> DataFrame:
