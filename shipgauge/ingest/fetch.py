@@ -7,14 +7,13 @@ neither shuffled nor cached.
 
 from collections.abc import Iterator
 from contextlib import contextmanager
-from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shipgauge.ingest.pages import PAGE_KEY, answers, counted_pages, good_responses
 from shipgauge.ingest.records import Feed
-from shipgauge.operators.joins import sized_join
+from shipgauge.operators.joins import fits_a_broadcast, sized_join
 from shipgauge.runtime import scratch_table, temporary_table
 from shipgauge.sources.tables import read_table
 
@@ -26,6 +25,13 @@ class Fetch:
         self.feed = feed
         self.flat = flat
         self.tracked = tracked
+        responses = self.responses()
+        count = responses.count()
+        counted = counted_pages(answers(responses), tracked, count).select("response_id")
+        # Few responses are superseded, behind a stop or untracked, so theirs is the list to keep.
+        dropped = sized_join(responses, counted, ["response_id"], "left_anti", count)
+        self._dropped = scratch_table(dropped.select("response_id"))
+        self._dropped_bound = count if fits_a_broadcast(count) else self._dropped.count()
 
     def responses(self) -> DataFrame:
         """One row per good response, with the flags ``is_empty`` and ``is_readable``."""
@@ -41,18 +47,8 @@ class Fetch:
         """The responses that would count, but whose body is no JSON array."""
         return self._counted(self.feed.rejected(self.flat))
 
-    @cached_property
-    def _dropped(self) -> tuple[DataFrame, int]:
-        """The few responses that are superseded, behind a stop or untracked, and their number."""
-        responses = self.responses()
-        counted = counted_pages(answers(responses), self.tracked)
-        dropped = responses.select("response_id").join(counted, "response_id", "left_anti")
-        written = scratch_table(dropped)
-        return written, written.count()
-
     def _counted(self, rows: DataFrame) -> DataFrame:
-        dropped, count = self._dropped
-        return sized_join(rows, dropped, ["response_id"], "left_anti", count)
+        return sized_join(rows, self._dropped, ["response_id"], "left_anti", self._dropped_bound)
 
 
 def read_fetch(spark: SparkSession, data_dir: str, feed: Feed) -> Fetch:

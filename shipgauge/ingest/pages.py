@@ -4,11 +4,13 @@ A page may be tried several times; its answer is the last response with status 2
 before its first empty page. Short, missing and unreadable pages end nothing.
 """
 
+import math
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from shipgauge.functions.columns import ColumnOrName
-from shipgauge.operators.joins import salted_join
+from shipgauge.operators.joins import sized_join
 
 FEED_KEY = ["repo", "feed"]
 PAGE_KEY = ["repo", "feed", "page_no"]
@@ -25,16 +27,19 @@ def is_ok() -> Column:
     return F.col("http_status").eqNullSafe(HTTP_OK)
 
 
-def with_first_empty_page(pages: DataFrame, repos: DataFrame | None = None) -> DataFrame:
+def with_first_empty_page(
+    pages: DataFrame, repos: DataFrame | None = None, page_count: float = math.inf
+) -> DataFrame:
     """Add each feed's ``first_empty_page`` to one row per page with an ``is_empty`` flag.
 
-    Given a table of ``repos``, only their feeds are kept.
+    Given a table of ``repos``, only their feeds are kept. A bound on ``page_count`` may save a
+    shuffle.
     """
     first_empty = F.min(F.when(F.col("is_empty"), F.col("page_no"))).alias("first_empty_page")
     feeds = pages.groupBy(*FEED_KEY).agg(first_empty)
     if repos is not None:
         feeds = feeds.join(repos, "repo", "left_semi")
-    return salted_join(pages, feeds, FEED_KEY, "inner")
+    return sized_join(pages, feeds, FEED_KEY, "inner", page_count)
 
 
 def before_the_stop() -> Column:
@@ -54,9 +59,9 @@ def answers(good: DataFrame) -> DataFrame:
     return good.groupBy(*PAGE_KEY).agg(*[F.max_by(n, "response_id").alias(n) for n in others])
 
 
-def counted_pages(pages: DataFrame, tracked: DataFrame) -> DataFrame:
+def counted_pages(pages: DataFrame, tracked: DataFrame, page_count: int) -> DataFrame:
     """The ``answers`` that a fetch of the tracked repositories reads, unreadable ones included."""
-    return with_first_empty_page(pages, tracked).where(before_the_stop())
+    return with_first_empty_page(pages, tracked, page_count).where(before_the_stop())
 
 
 def page_records(pages: DataFrame, records: ColumnOrName, *kept: ColumnOrName) -> DataFrame:

@@ -34,8 +34,9 @@ def ordered_records(responses: DataFrame, tracked: DataFrame, max_pages: int) ->
     sizes = records.groupBy(*page).agg(F.count("position").alias("size"))
     so_far = F.sum("size").over(Window.partitionBy(*FEED_KEY).orderBy("page_no"))
     first_place = (so_far - F.col("size") + 1).alias("first_place")
-    starts = counted_pages(answers(sizes), tracked).select("response_id", first_place)
-    placed = sized_join(records, scratch_table(starts), ["response_id"], "inner")
+    count = records.where(F.coalesce("position", F.lit(0)) == 0).count()
+    starts = counted_pages(answers(sizes), tracked, count).select("response_id", first_place)
+    placed = sized_join(records, starts, ["response_id"], "inner", count)
 
     record_key = F.when(
         F.col("feed") == COMMITS.name, parse_json("record", "sha string")["sha"]

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from shipgauge.ingest.fetch import read_fetch_briefly
 from shipgauge.ingest.records import COMMITS, FEEDS, ISSUES, PULLS, Feed
 from shipgauge.operators.totals import stacked
-from shipgauge.runtime import concurrently
+from shipgauge.runtime import concurrently, side_by_side
 from shipgauge.sources.stored import StoredTable
 from shipgauge.sources.tables import keyed_items
 from shipgauge.sources.warehouse import Warehouse
@@ -40,11 +40,14 @@ def load_feeds(
     """Replace each feed's raw table and ``unreadable_<feed>``; return the raw tables by name."""
 
     def load(feed: Feed) -> tuple[str, DataFrame]:
-        table = warehouse.table(feed.table)
-        if not table.has_batch(batch):
+        table, aside = warehouse.table(feed.table), warehouse.table(f"unreadable_{feed.name}")
+        if not (table.has_batch(batch) and aside.has_batch(batch)):
             with read_fetch_briefly(warehouse.spark, data_dir, feed, max_pages) as fetch:
-                warehouse.table(f"unreadable_{feed.name}").replace(fetch.unreadable(), batch)
-                replace_raw_table(table, fetch.rows(), batch)
+                side_by_side(
+                    warehouse.spark,
+                    lambda: replace_raw_table(table, fetch.rows(), batch),
+                    lambda: aside.replace(fetch.unreadable(), batch),
+                )
         return feed.table, table.read()
 
     return dict(concurrently(warehouse.spark, load, feeds))

@@ -27,7 +27,14 @@ from shipgauge.ml.preprocessing import fill_missing
 from shipgauge.ml.scoring import RUN_LOG, save_model
 from shipgauge.models.marts import author_statistics
 from shipgauge.models.staging import read_pull_requests
-from shipgauge.runtime import checkpoint, concurrently, new_run_id, scratch_table, small_frame
+from shipgauge.runtime import (
+    checkpoint,
+    concurrently,
+    new_run_id,
+    scratch_table,
+    side_by_side,
+    small_frame,
+)
 from shipgauge.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,9 +65,12 @@ _SETTINGS_SCHEMA = """
 
 def holdout(pull_requests: DataFrame, authors: DataFrame) -> tuple[TrainingSet, DataFrame]:
     """The training set and the held-out examples; the same input always gives the same split."""
-    medians = count_medians(pull_requests)
-    rows = with_author_features(split_examples(pull_requests), authors)
-    split = scratch_table(fill_missing(rows, FEATURES, medians))
+    medians, rows = side_by_side(
+        authors.sparkSession,
+        lambda: count_medians(pull_requests),
+        lambda: split_examples(pull_requests),
+    )
+    split = scratch_table(fill_missing(with_author_features(rows, authors), FEATURES, medians))
     training = TrainingSet.of(split.where("subset = 'train'"), FEATURES, medians)
     return training, split.where("subset = 'test'")
 

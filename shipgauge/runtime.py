@@ -101,6 +101,11 @@ def concurrently(
         return [future.result() for future in futures]
 
 
+def side_by_side(spark: SparkSession, *actions: Callable[[], Result]) -> list[Result]:
+    """Like ``concurrently``, for a few different actions."""
+    return concurrently(spark, lambda action: action(), actions)
+
+
 def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> DataFrame:
     """A DataFrame of a few computed rows, such as model weights, that needs no Python worker."""
     fields = StructType.fromDDL(schema)

@@ -1,6 +1,7 @@
 """Listings and small marker files on whichever file system a path names."""
 
 import uuid
+from copy import copy
 
 from pyspark.sql import SparkSession
 
@@ -9,13 +10,12 @@ class Location:
     """A path on HDFS, an object store or the local disk, with the session's Hadoop settings."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._spark = spark
         self.path = str(path).rstrip("/")
-        self._hadoop_path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(self.path)
+        self._path_class = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
         self._file_system = self._hadoop_path.getFileSystem(spark._jsc.hadoopConfiguration())
 
     def __truediv__(self, name: str) -> "Location":
-        return Location(self._spark, f"{self.path}/{name}")
+        return self._nearby(f"{self.path}/{name}")
 
     def exists(self) -> bool:
         """Whether there is a file or folder here."""
@@ -34,7 +34,7 @@ class Location:
 
     def create(self, text: str = "") -> None:
         """Write a new small file, which appears whole or not at all; fails if the file exists."""
-        draft = Location(self._spark, f"{self.path}.{uuid.uuid4().hex}.draft") if text else self
+        draft = self._nearby(f"{self.path}.{uuid.uuid4().hex}.draft") if text else self
         stream = self._file_system.create(draft._hadoop_path, False)
         try:
             stream.write(text.encode())
@@ -55,5 +55,15 @@ class Location:
         """Delete a folder with its content. Only for scratch folders that this process made."""
         self._file_system.delete(self._hadoop_path, True)
 
+    @property
+    def _hadoop_path(self):
+        return self._path_class(self.path)
+
+    def _nearby(self, path: str) -> "Location":
+        """Another path on the same file system, which costs no call to the JVM."""
+        other = copy(self)
+        other.path = path.rstrip("/")
+        return other
+
     def _move_to(self, target: "Location") -> bool:
         return self._file_system.rename(self._hadoop_path, target._hadoop_path)

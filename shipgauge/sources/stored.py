@@ -134,7 +134,7 @@ class StoredTable:
         if self.has_batch(batch):
             return False
         number = self._write(rows)
-        keys.write.parquet(self._folder(number, _SUPERSEDED))
+        keys.write.parquet(self._folder(number, _SUPERSEDED).path)
         return self._add(Version(number, keys.columns, has_list=True), rows, batch)
 
     def replace_partitions(self, rows: DataFrame, column: str, batch: str | None = None) -> bool:
@@ -142,7 +142,7 @@ class StoredTable:
         if self.has_batch(batch):
             return False
         number = self._write(rows.hint("rebalance", column), [column])
-        names = Location(self.spark, self._folder(number)).names()
+        names = self._folder(number).names()
         written = {name for name in names if name.startswith(f"{column}=")}
         versions = [
             version._replace(partitions=sorted(remaining))
@@ -157,7 +157,7 @@ class StoredTable:
         live = {version.number for version in self.manifest().versions}
         entries = (name.partition("=") for name in self.location.names())
         numbers = {int(number) for prefix, _, number in entries if prefix == _VERSION}
-        return [self._folder(n) for n in sorted(numbers - live) if n < max(live, default=0)]
+        return [self._folder(n).path for n in sorted(numbers - live) if n < max(live, default=0)]
 
     def _add(self, version: Version, rows: DataFrame, batch: str | None) -> bool:
         self._publish([*self._known.versions, version], rows, batch=batch or self._known.batch)
@@ -196,7 +196,7 @@ class StoredTable:
 
     def _scan(self, versions: Sequence[Version], schema: StructType, area: str = "") -> DataFrame:
         paths = [
-            f"{self._folder(version.number, area)}/{partition}"
+            (self._folder(version.number, area) / partition).path
             for version in versions
             for partition in version.partitions or [""]
         ]
@@ -206,9 +206,8 @@ class StoredTable:
     def _write(self, rows: DataFrame, partition_by: Sequence[str] = ()) -> int:
         """Write to the next unused folder, passing over those of writes that broke off."""
         after = max((version.number for version in self._known.versions), default=0)
-        unused = (n for n in count(after + 1) if not Location(self.spark, self._folder(n)).exists())
-        number = next(unused)
-        rows.write.partitionBy(*partition_by).parquet(self._folder(number))
+        number = next(n for n in count(after + 1) if not self._folder(n).exists())
+        rows.write.partitionBy(*partition_by).parquet(self._folder(number).path)
         return number
 
     def _publish(self, versions: Sequence[Version], rows: DataFrame, **changes) -> None:
@@ -232,5 +231,5 @@ class StoredTable:
         """A folder that names the manifests which were about to publish the batch."""
         return self.location / f"_batches/batch={quote(batch, safe='')}"
 
-    def _folder(self, number: int, area: str = "") -> str:
-        return "/".join(filter(None, [self.location.path, area, f"{_VERSION}={number}"]))
+    def _folder(self, number: int, area: str = "") -> Location:
+        return self.location / area / f"{_VERSION}={number}"
