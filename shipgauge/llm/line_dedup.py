@@ -69,6 +69,12 @@ def _indices(count: Column) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1))
 
 
+def _part(items: Column, first: Column, count: Column | int) -> Column:
+    """Up to ``count`` elements from an index on. The built-in slice would copy the whole array."""
+    last = F.least(first + count, F.size(items)) - 1
+    return F.transform(F.sequence(first, last), lambda at: items[at])
+
+
 def _hashed_lines() -> Column:
     """The ``number`` and ``hash`` of every line that is not blank."""
 
@@ -85,20 +91,20 @@ def _fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame
 
     def grams(lines: Column) -> Column:
         def gram(at: Column) -> Column:
-            value = F.xxhash64(F.slice(lines, at + 1, gram_lines)["hash"])
+            value = F.xxhash64(_part(lines, at, gram_lines)["hash"])
             return F.struct(value.alias("fingerprint"), at.alias("at"))
 
         return F.transform(_indices(F.size(lines) - gram_lines + 1), gram)
 
     def minima(hashes: Column) -> Column:
         windows = _indices(F.size(hashes) - reach)
-        chosen = F.transform(windows, lambda at: F.array_min(F.slice(hashes, at + 1, reach + 1)))
+        chosen = F.transform(windows, lambda at: F.array_min(_part(hashes, at, reach + 1)))
         return F.transform(F.array_distinct(chosen["at"]), lambda at: hashes[at])
 
     def located(lines: Column) -> Column:
         def with_neighbours(gram: Column) -> Column:
             first = F.greatest(gram["at"] - reach, F.lit(0))
-            around = F.slice(lines, first + 1, gram["at"] - first + min_lines)
+            around = _part(lines, first, gram["at"] - first + min_lines)
             return F.struct(gram["fingerprint"].alias("fingerprint"), around.alias("around"))
 
         return F.transform(_let(grams(lines), minima), with_neighbours)

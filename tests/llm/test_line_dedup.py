@@ -31,6 +31,12 @@ def test_emptied_documents_go_and_lengths_follow(spark):
     ]
 
 
+def test_a_document_of_very_many_lines_takes_linear_time(spark):
+    lines = [str(number % 150_000) for number in range(200_000)]
+    row = remove_repeated_lines(frame(spark, [(1, "\n".join(lines))])).first()
+    assert row.kept_text.split("\n") == lines[:150_000]
+
+
 def test_the_query_matches_brute_force_and_runs_no_python(spark, sample_dir, monkeypatch, capsys):
     save = line_dedup.saved
     monkeypatch.setattr(line_dedup, "saved", lambda rows: rows.explain() or save(rows))
