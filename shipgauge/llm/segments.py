@@ -123,9 +123,12 @@ def segments_of(codes: np.ndarray, window: int, slack: int) -> Iterator[tuple[np
         yield starts, ends - starts, anchors - edges[:-1], grams[anchors].view(np.int64), digests
 
 
-def with_spans(docs: DataFrame, found: DataFrame) -> DataFrame:
+def with_spans(docs: DataFrame, found: DataFrame, window: int) -> DataFrame:
     """The keyed documents with ``spans``: null, or the found spans, to be read by ``covered``."""
-    return with_findings(docs, saved(found.groupBy(*KEY).agg(_packed_spans())))
+    # Matches that start within one window overlap, so a text needs one span per window at most.
+    near = found.groupBy(*KEY, F.floor(F.col("start") / window))
+    spans = near.agg(F.expr("min(start) start"), F.expr("max(start + length) - min(start) length"))
+    return with_findings(docs, saved(spans.groupBy(*KEY).agg(_packed_spans())))
 
 
 def covered(spans: list[int] | None) -> list[Span]:

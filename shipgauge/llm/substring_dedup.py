@@ -57,7 +57,7 @@ def remove_repeated_passages(
         return len(text.split()), runs, kept.decode(errors="replace")
 
     fields = f"n_words long, removed {SPANS_TYPE}, kept_text string"
-    return unwrapped(with_spans(docs, found), per_text(remove, fields, F.col("spans")))
+    return unwrapped(with_spans(docs, found, min_words), per_text(remove, fields, F.col("spans")))
 
 
 def word_suffixes(text: bytes) -> list[bytes]:

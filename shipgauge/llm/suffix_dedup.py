@@ -69,7 +69,7 @@ def remove_repeats(
         return runs, without(text, runs)
 
     result = per_text(remove, f"removed {SPANS_TYPE}, kept_bytes binary", F.col("spans"))
-    return unwrapped(with_spans(docs, found), result)
+    return unwrapped(with_spans(docs, found, min_bytes), result)
 
 
 def repeat_groups(

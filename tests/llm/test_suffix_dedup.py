@@ -66,6 +66,11 @@ def test_removal_matches_brute_force(spark, as_on_a_cluster, size, bucket, lette
     assert rows == brute_force.without_repeats(docs, size)
 
 
+def test_a_long_periodic_text_is_one_removed_run(spark):
+    row = remove_repeats(frame(spark, [(1, "<" + "a" * 500_000 + ">")])).first()
+    assert (row.removed, bytes(row.kept_bytes)) == ([(1, 500_001)], b"<>")
+
+
 def test_a_group_lists_occurrences_that_are_not_neighbours(spark):
     docs = [(1, "A0123456789B"), (2, "CC0123456789D"), (3, "0123456789E0123456789"), (4, "012345")]
     groups = rows_of(repeat_groups(frame(spark, docs), 10))
