@@ -1,6 +1,6 @@
 """Operators that turn a large corpus of texts into training data for language models.
 
-The operators take a DataFrame with ``doc_id`` and ``text`` and agree on these cases:
+The operators take a DataFrame with an integer ``doc_id`` and a ``text``, and agree on these cases:
 
 * A null text is an empty text, and a table without rows gives a table without rows.
 * Other columns pass through. One that has the name of a result column is replaced by it.

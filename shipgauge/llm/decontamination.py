@@ -83,9 +83,11 @@ class WindowMatcher:
             items[window].add(item_id)
         self._codes = _word_codes({word for window in items for word in window.split()})
         self._automaton = ahocorasick.Automaton()
+        shared: dict[tuple, tuple] = {}
         for window, item_ids in items.items():
             words = window.split()
-            self._automaton.add_word(self._spelled(words), (len(words), tuple(item_ids - {None})))
+            value = len(words), frozenset(item_ids - {None})
+            self._automaton.add_word(self._spelled(words), shared.setdefault(value, value))
         self._automaton.make_automaton()
 
     def scan(self, words: list[bytes]) -> tuple[list[Span], list[str]]:

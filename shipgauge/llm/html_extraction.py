@@ -156,12 +156,14 @@ class _OpenElements:
         if tag == "a" or (tag in _CLOSED_BY_SIBLING and self.innermost.block == tag):
             self.close(tag)
         outer = self.innermost
+        # Whatever encloses the main element, such as a form around the page, is mere layout.
+        furniture = tag != "main" and (outer.furniture or _is_furniture(tag, attributes, outer))
         self._counts[tag] += 1
         self._stack.append(
             Context(
                 tag,
                 tag if tag in _BLOCKS else outer.block,
-                outer.furniture or _is_furniture(tag, attributes, outer),
+                furniture,
                 outer.link or tag == "a",
                 max(outer.prominence, _PROMINENCE.get(tag, 0)),
             )
@@ -176,7 +178,7 @@ class _OpenElements:
 def _is_furniture(tag: str, attributes: str, outer: Context) -> bool:
     if tag in _FURNITURE:
         return True
-    if tag in ("html", "body", "main"):
+    if tag in ("html", "body"):
         return False
     names = {tag}
     for attribute, value in _ATTRIBUTE.findall(attributes.lower()):

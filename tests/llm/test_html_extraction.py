@@ -54,6 +54,7 @@ def test_furniture_goes_even_in_the_middle_of_the_article(furniture, container):
         ("<p title='a > b' data-x=\"class=ad\">kept</i></div>", "kept"),
         ("<article><header>Hi</header>" + "<div></div>" * 9 + "<p><a>So</a></article>no", "Hi So"),
         ("<svg/><p>cut off <a href='", "cut off"),
+        ("<form>Search<main>Story<aside>Offer</aside></main></form>", "Story"),
         ("<p>text<script>never closed", "text"),
     ],
 )
