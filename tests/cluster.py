@@ -1,10 +1,10 @@
-"""Make small data take the paths that large data takes."""
+"""Make small data take the paths that large data takes, and meet the failures that it meets."""
 
 from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
 from shipgauge.operators import joins, totals
 from shipgauge.runtime import default_settings
@@ -23,3 +23,17 @@ def as_if_large(spark: SparkSession) -> Iterator[None]:
         patch.setattr(joins, "ROWS_PER_SALT", 5)
         patch.setattr(totals, "PARTITIONS_PER_LANE", 2)
         yield
+
+
+def collected_with_a_loss(result: DataFrame) -> list[Row]:
+    """Compute half of the partitions, drop all shuffled and cached data, and compute the rest."""
+    context, tasks = result.sparkSession.sparkContext, result.rdd
+    partitions = range(tasks.getNumPartitions())
+    early = context.runJob(tasks, list, list(partitions[1::2]))
+
+    environment = context._jsc.sc().env()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for cached_id in context._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(cached_id, True)
+
+    return early + context.runJob(tasks, list, list(partitions[::2]))

@@ -17,6 +17,7 @@ from shipgauge.operators.ranking import rank_all, top_per_group
 from shipgauge.operators.sampling import holdout_quotas, stratified_holdout
 from shipgauge.runtime import small_frame
 from tests.brute_force import page_rank_scores
+from tests.cluster import collected_with_a_loss
 from tests.comparison import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.usefixtures("as_on_a_cluster")
@@ -115,18 +116,8 @@ def test_estimated_percentiles_of_far_more_values_than_a_sketch_holds(spark):
     ids=["salted_join", "top_per_group", "rank_all", "stratified_holdout"],
 )
 def test_results_hold_when_an_executors_data_is_lost_halfway(spark, skewed, operator):
-    context, result = spark.sparkContext, operator(skewed.repartition("step"))
-    tasks = result.rdd
-    partitions = range(tasks.getNumPartitions())
-    early = context.runJob(tasks, list, list(partitions[::2]))
-
-    environment = context._jsc.sc().env()
-    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
-    for cached_id in context._jsc.getPersistentRDDs():
-        environment.blockManager().master().removeRdd(cached_id, True)
-
-    late = context.runJob(tasks, list, list(partitions[1::2]))
-    assert Counter(early + late) == Counter(operator(skewed).collect())
+    rows = collected_with_a_loss(operator(skewed.repartition("step")))
+    assert Counter(rows) == Counter(operator(skewed).collect())
 
 
 @pytest.mark.parametrize(
