@@ -3,12 +3,13 @@
 Markup is stripped so that every block element ends a line. Text lengths are summed over a sliding
 window of lines: the sum surges where an article begins and dives to nothing where it ends. What the
 markup itself declares to be page furniture is stripped together with its text, because an advert or
-a comment next to the article is as dense as the article is.
+a comment next to the article is as dense as the article is. Names can mislead, though: a form or a
+``sidebar-right`` that holds the page's headline and most of its text is a wrapper, and is kept.
 """
 
 import re
 from collections import Counter
-from collections.abc import Iterator
+from collections.abc import Container, Iterator
 from functools import partial
 from html import unescape
 from itertools import accumulate, groupby
@@ -27,14 +28,18 @@ _BLOCKS = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _CLOSED_BY_SIBLING = frozenset("dd dt li td th tr".split())
-# Elements that never hold the article, and the words in classes, ids and roles that say the same.
-_FURNITURE = frozenset("aside button dialog footer form menu nav select svg template".split())
+# Elements that never hold the article, and the words in classes, ids and roles that suggest it.
+_FURNITURE = frozenset("aside button dialog footer menu nav select svg template".split())
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies footer masthead menu modal nav navbar
-    navigation newsletter notice popup promo related replies share sidebar social sponsor sponsored
+    """ad ads advert adverts advertisement alert breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies footer menu modal nav navbar navigation
+    newsletter notice popup promo related replies share sidebar social sponsor sponsored
     subscribe""".split()
 )
+# The words for a site's header, whose headline is the name of the site.
+_SITE_HEADER_NAMES = frozenset(["banner", "masthead"])
+# How sure the markup is that an element is furniture.
+_CONTENT, _SUSPECT, _CERTAIN = range(3)
 # How strongly an element declares its content to be the article.
 _PROMINENCE = {"main": 1, "article": 2}
 
@@ -47,6 +52,7 @@ _MARKUP = re.compile(
     re.DOTALL | re.IGNORECASE | re.VERBOSE | re.ASCII,
 )
 _ATTRIBUTE = re.compile(r"""([^\s=]++)(?:\s*+=\s*+("[^"]*"|'[^']*'|\S*))?""")
+_INVISIBLE = re.compile(r"display\s*:\s*none")
 _NAME = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*|([a-z0-9]+)")
 
 
@@ -55,7 +61,7 @@ class Context(NamedTuple):
 
     tag: str = ""
     block: str = ""
-    furniture: bool = False
+    furniture: int = _CONTENT
     link: bool = False
     prominence: int = 0
 
@@ -84,8 +90,13 @@ def extract_main_text(
 
 def main_text(html: str, window_lines: int, surge_chars: int) -> str:
     """The lines between the surges and dives of one page, joined by spaces."""
-    lines = list(_lines(html))
-    top = max((line.prominence for line in lines if line.text), default=0)
+    elements = _OpenElements()
+    lines = list(_lines(html, elements))
+    if wrappers := elements.wrappers(surge_chars):
+        lines = list(_lines(html, _OpenElements(wrappers)))
+    # A teaser that is only a link does not outrank the text of the page.
+    ranked = [line for line in lines if _is_prose(line)] or [line for line in lines if line.text]
+    top = max((line.prominence for line in ranked), default=0)
     weights = [_weight(line, top) for line in lines]
     kept = _dense_lines(weights, window_lines, surge_chars)
     return " ".join(lines[at].text for at in kept if weights[at] and lines[at].text)
@@ -98,7 +109,11 @@ def _weight(line: Line, top: int) -> int:
     if top:
         # Empty lines count a little, so that figures and tables cause no dive within an article.
         return len(line.text) + 1
-    return len(line.text) if 3 * line.link_chars < 2 * len(line.text) else 0
+    return len(line.text) if _is_prose(line) else 0
+
+
+def _is_prose(line: Line) -> bool:
+    return 3 * line.link_chars < 2 * len(line.text)
 
 
 def _dense_lines(weights: list[int], window_lines: int, surge_chars: int) -> Iterator[int]:
@@ -111,12 +126,12 @@ def _dense_lines(weights: list[int], window_lines: int, surge_chars: int) -> Ite
             yield from between_dives
 
 
-def _lines(html: str) -> Iterator[Line]:
-    elements = _OpenElements()
+def _lines(html: str, elements: "_OpenElements") -> Iterator[Line]:
     parts: list[str] = []
     link_chars = 0
     for text, closing, tag, attributes in _tokens(html):
         context = elements.innermost
+        elements.count(text)
         if text and not context.furniture:
             parts.append(unescape(text))
             link_chars += len(parts[-1].strip()) if context.link else 0
@@ -139,25 +154,50 @@ def _tokens(html: str) -> Iterator[tuple[str, bool, str, str]]:
     yield html[at:], True, "body", ""
 
 
+class _Suspect(NamedTuple):
+    """An open element that may be a wrapper, and the page's counts when it began."""
+
+    number: int
+    depth: int
+    chars: int
+    headlines: int
+
+
 class _OpenElements:
-    """The elements around the current position of a page."""
+    """The elements around the current position of a page, which are numbered as they open."""
 
-    def __init__(self):
+    def __init__(self, wrappers: Container[int] = ()):
+        self._wrappers = wrappers
         self._stack = [Context()]
         self._counts = Counter()
+        self._opened = 0
+        # Characters outside links, and headlines, by how surely they lie in furniture.
+        self._chars, self._headlines = Counter(), Counter()
+        self._suspects: list[_Suspect] = []
+        self._chars_with_headline: dict[int, int] = {}
 
     @property
     def innermost(self) -> Context:
         return self._stack[-1]
 
+    def count(self, text: str) -> None:
+        if text and not self.innermost.link:
+            self._chars[self.innermost.furniture] += len(text.strip())
+
     def open(self, tag: str, attributes: str) -> None:
         if tag in _BLOCKS and self.innermost.block == "p":
             self.close("p")
         if tag == "a" or (tag in _CLOSED_BY_SIBLING and self.innermost.block == tag):
             self.close(tag)
         outer = self.innermost
+        self._opened += 1
+        own = _CONTENT if self._opened in self._wrappers else _furniture(tag, attributes, outer)
+        if own == _SUSPECT:
+            so_far = self._chars[_SUSPECT], self._headlines[_SUSPECT]
+            self._suspects.append(_Suspect(self._opened, len(self._stack), *so_far))
         # Whatever encloses the main element, such as a form around the page, is mere layout.
-        furniture = tag != "main" and (outer.furniture or _is_furniture(tag, attributes, outer))
+        furniture = _CONTENT if tag == "main" else max(outer.furniture, own)
+        self._headlines[furniture] += tag == "h1"
         self._counts[tag] += 1
         self._stack.append(
             Context(
@@ -173,18 +213,35 @@ class _OpenElements:
         remaining = max(self._counts[tag] - 1, 0)
         while self._counts[tag] > remaining:
             self._counts[self._stack.pop().tag] -= 1
+        self._measure_suspects(len(self._stack))
+
+    def wrappers(self, least_chars: int) -> set[int]:
+        """If the finished page kept no headline: the suspects that hold one and most text."""
+        if self._headlines[_CONTENT]:
+            return set()
+        self._measure_suspects(0)
+        least = max(least_chars, self._chars[_CONTENT])
+        return {number for number, chars in self._chars_with_headline.items() if chars >= least}
+
+    def _measure_suspects(self, from_depth: int) -> None:
+        while self._suspects and self._suspects[-1].depth >= from_depth:
+            suspect = self._suspects.pop()
+            if self._headlines[_SUSPECT] > suspect.headlines:
+                self._chars_with_headline[suspect.number] = self._chars[_SUSPECT] - suspect.chars
 
 
-def _is_furniture(tag: str, attributes: str, outer: Context) -> bool:
+def _furniture(tag: str, attributes: str, outer: Context) -> int:
     if tag in _FURNITURE:
-        return True
+        return _CERTAIN
     if tag in ("html", "body"):
-        return False
+        return _CONTENT
     names = {tag}
     for attribute, value in _ATTRIBUTE.findall(attributes.lower()):
-        if attribute == "hidden":
-            return True
+        if attribute == "hidden" or (attribute == "style" and _INVISIBLE.search(value)):
+            return _CERTAIN
         if attribute in ("class", "id", "role"):
             names.update(_NAME.findall(value))
     # The header of an article holds its headline; any other header belongs to the site.
-    return not names.isdisjoint(_FURNITURE_NAMES) or ("header" in names and not outer.prominence)
+    if names & _SITE_HEADER_NAMES or ("header" in names and not outer.prominence):
+        return _CERTAIN
+    return _SUSPECT if tag == "form" or names & _FURNITURE_NAMES else _CONTENT

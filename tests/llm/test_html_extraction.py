@@ -33,6 +33,7 @@ def test_density_alone_finds_an_article_that_no_tag_declares():
         f"<form><label>{STORY}</label><input></form>",
         f"<p class=ad>{STORY}",
         f"<div hidden>{STORY}</div>",
+        f"<div style='color: red; display: none'>{STORY}</div>",
         f"<script>let a = '</p>{STORY}';</script><style>p {{}}</style><!-- <p>{STORY} -->",
     ],
 )
@@ -43,6 +44,34 @@ def test_furniture_goes_even_in_the_middle_of_the_article(furniture, container):
     assert extracted(f"{html}<footer>{STORY}") == f"{STORY} {STORY}"
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<div class='layout sidebar-right'><article>{}</article></div>",
+        "<form id=page><div id=content-sidebar-wrap>{}</div></form>",
+        "<article class='post comments-open'>{}</article>",
+        "<form><div>{}",
+    ],
+)
+def test_a_wrapper_named_like_furniture_keeps_its_article_but_not_its_furniture(page):
+    furniture = f"<div class=sidebar>{STORY}</div><div id=comments>{STORY * 9}</div>"
+    assert extracted(page.format(f"<h1>Flood</h1><p>{STORY}</p>{furniture}")) == f"Flood {STORY}"
+
+
+@pytest.mark.parametrize(
+    ("html", "text"),
+    [
+        (f"<div class=masthead><h1>Site</h1>{STORY}</div>", ""),
+        ("<form><h1>Sign in</h1>Name</form>", ""),
+        (f"<h1>Flood</h1><div class=related><h1>Other</h1>{STORY}</div>", "Flood"),
+        (f"<div class=popup><h1>Offer</h1>{STORY}</div><p>{STORY * 2}", STORY * 2),
+        (f"<p>{STORY}</p><article><a>Next story</a></article>", STORY),
+    ],
+)
+def test_a_headline_or_an_article_tag_alone_makes_no_article(html, text):
+    assert extracted(html) == text
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
