@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from shipgauge.operators.joins import sized_join
 from shipgauge.runtime import default_settings, scratch_table
 
-# What identifies and orders documents: the id, and a hash that tells apart texts with one id.
+# What identifies and orders documents: the id, and a 64-bit hash to tell apart texts with one id.
 KEY = ["doc", "variant"]
 MISSING_ID = 2**63 - 1
 
@@ -35,7 +35,7 @@ def wrapped(rows: DataFrame, column: str = "text") -> DataFrame:
 def keyed(docs: DataFrame) -> DataFrame:
     """The ``wrapped`` documents with their ``KEY``."""
     doc = F.coalesce(F.col("row.doc_id").cast("long"), F.lit(MISSING_ID))
-    return wrapped(docs).withColumns({"doc": doc, "variant": F.hash("text")})
+    return wrapped(docs).withColumns({"doc": doc, "variant": F.xxhash64("text")})
 
 
 def with_findings(docs: DataFrame, findings: DataFrame) -> DataFrame:

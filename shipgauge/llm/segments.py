@@ -36,10 +36,10 @@ _TEXT = [*KEY, "origin"]
 _CONTENT = ["anchor", "digest"]
 _KIND = [*_CONTENT, *KEY, "start", "copies"]
 _SEGMENTS = """
-    doc long, variant int, origin int, copies long,
+    doc long, variant long, origin int, copies long,
     start int, size int, lead int, anchor long, digest long"""
 _FOUND = """
-    anchor long, digest long, doc long, variant int, start int, copies long,
+    anchor long, digest long, doc long, variant long, start int, copies long,
     offset int, length int, label long, spares_first boolean"""
 
 
@@ -187,7 +187,7 @@ def _merged_per_text(found: DataFrame) -> DataFrame:
             yield from ((*group, start, end - start, 0) for start, end in covered(spans.tolist()))
 
     fields = """
-        doc long, variant int, origin int, spares_first boolean,
+        doc long, variant long, origin int, spares_first boolean,
         start int, length int, label long"""
     return map_rows(found.groupBy(*_TEXT, "spares_first").agg(_packed_spans()), merge, fields)
 
@@ -231,7 +231,7 @@ def _fetch(search: SegmentSearch, texts: DataFrame, kinds: DataFrame) -> DataFra
     wanted = kinds.groupBy(*_TEXT).agg(F.flatten(F.collect_list(record)).alias("wanted"))
     rows = texts.join(wanted.hint("shuffle_hash"), _TEXT).select(*_TEXT, "text", "wanted")
     fields = """
-        anchor long, digest long, doc long, variant int, start int,
+        anchor long, digest long, doc long, variant long, start int,
         text binary, lead int, copies long"""
     return map_rows(rows, lambda rows: fetch(_once_per_text(rows)), fields)
 

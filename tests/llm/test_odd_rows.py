@@ -17,8 +17,9 @@ from shipgauge.llm.suffix_dedup import remove_repeats
 from shipgauge.llm.token_counts import count_tokens
 from shipgauge.llm.toxicity import score_toxicity, train_toxicity
 from shipgauge.runtime import small_frame
+from tests.cluster import collected_with_a_loss
 from tests.comparison import rows_of
-from tests.llm.corpora import prose
+from tests.llm.corpora import frame, prose
 
 # Names that the operators use for their own columns, and some that are hard to refer to.
 CLASHING = """row doc variant result spans removed earlier count fingerprint start first model x
@@ -103,6 +104,21 @@ def test_operator_on_no_rows(docs, name):
     assert CASES[name][0](docs.where("doc_id < 0")).collect() == []
 
 
+@pytest.mark.parametrize("name", CASES)
+def test_operator_survives_the_loss_of_an_executors_data(docs, name):
+    result = CASES[name][0](docs.where("NOT doc_id <=> 5"))
+    assert sorted(map(repr, collected_with_a_loss(result))) == sorted(map(repr, result.collect()))
+
+
+def test_texts_without_ids_stay_apart_although_short_hashes_agree(spark):
+    ends = "fa14d4fe2f19414de3ebd9f63d5c0169", "54ddb89cd8deabf51d0553083d3b248e"
+    copied, unique = (f"one\ntwo\n{end}" for end in ends)
+    rows = frame(spark, [(1, copied), (None, copied), (None, unique)])
+    assert rows.select(F.hash("text")).distinct().count() == 1
+    for result in remove_repeated_lines(rows), remove_repeated_passages(rows, min_words=3):
+        assert sorted(row.kept_text for row in result.collect()) == ["", unique, copied]
+
+
 @pytest.mark.parametrize("name", KEPT_BY_STAGE)
 def test_stage_on_odd_rows(spark, docs, tiny_dir, name):
     result = dict(corpus_pipeline.STAGES)[name](spark, docs, tiny_dir)
