@@ -32,6 +32,12 @@ class Location:
         entries = self._file_system.listStatus(self._hadoop_path)
         return [entries[index].getPath().getName() for index in range(len(entries))]
 
+    def size(self) -> int:
+        """The bytes of all files in a folder; zero if it does not exist."""
+        if not self.exists():
+            return 0
+        return self._file_system.getContentSummary(self._hadoop_path).getLength()
+
     def create(self, text: str = "") -> None:
         """Write a new small file, which appears whole or not at all; fails if the file exists."""
         draft = self._nearby(f"{self.path}.{uuid.uuid4().hex}.draft") if text else self

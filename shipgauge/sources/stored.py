@@ -8,6 +8,7 @@ each of them supersedes. Nothing is ever deleted, and a table has one writer at
 
 import json
 from collections.abc import Sequence
+from functools import reduce
 from itertools import count
 from typing import NamedTuple
 from urllib.parse import quote
@@ -52,7 +53,7 @@ class StoredTable:
     """A table that changes in single steps, at most once per named batch.
 
     The methods that write tell whether they did. Once there are ``compact_after`` folders of small
-    changes, they are folded into one.
+    changes, they are folded into one. Older rows are rewritten only when the changes outweigh them.
     """
 
     def __init__(self, spark: SparkSession, path: str, compact_after: int = 32):
@@ -162,33 +163,58 @@ class StoredTable:
     def _add(self, version: Version, rows: DataFrame, batch: str | None) -> bool:
         self._publish([*self._known.versions, version], rows, batch=batch or self._known.batch)
         while due := self._due_for_folding():
-            tiers = {version.tier for version in due}
-            tier = None if None in tiers else max(tiers) + 1
-            folded = Version(self._write(self._merged(due, rows.schema)), tier=tier)
+            folded = self._fold(due, rows.schema)
             self._publish([*self._known.versions[: -len(due)], folded], rows)
         return True
 
     def _due_for_folding(self) -> Sequence[Version]:
-        """Updates are folded into the whole table, but appends only with others of their tier."""
+        """Updates are folded with what they outweigh, and appends with others of their tier."""
         versions = self._known.versions
         if sum(bool(version.keys) for version in versions) >= self.compact_after:
-            return versions
+            due = self._outweighed(versions)
+            same_keys = len({tuple(version.keys) for version in due if version.keys}) == 1
+            return due if same_keys else versions
         tier = versions[-1].tier
         last = [version for version in versions[-self.compact_after :] if version.tier == tier]
         return last if tier is not None and len(last) == self.compact_after else ()
 
+    def _outweighed(self, versions: Sequence[Version]) -> Sequence[Version]:
+        """The folders from the first on that is no larger than all later ones together."""
+        sizes = [
+            sum(self._folder(version.number, area).size() for area in ("", _SUPERSEDED))
+            for version in versions
+        ]
+        starts = (at for at, size in enumerate(sizes[:-1]) if size <= sum(sizes[at + 1 :]))
+        return versions[next(starts, -2) :]
+
+    def _fold(self, due: Sequence[Version], schema: StructType) -> Version:
+        """Write the last folders as one, which supersedes all that they did."""
+        number = self._write(self._merged(due, schema))
+        if len(due) < len(self._known.versions) and (updates := self._updated_keys(due, schema)):
+            keys = reduce(DataFrame.union, updates).drop(_VERSION).distinct()
+            keys.write.parquet(self._folder(number, _SUPERSEDED).path)
+            return Version(number, keys.columns, has_list=True)
+        tiers = {version.tier for version in due}
+        return Version(number, tier=None if None in tiers else max(tiers) + 1)
+
+    def _updated_keys(self, versions: Sequence[Version], schema: StructType) -> list[DataFrame]:
+        """The keys that some folders supersede, with the folders' numbers; one scan per kind."""
+        kinds: dict[tuple, list[Version]] = {}
+        for version in versions:
+            if version.keys:
+                kinds.setdefault((version.has_list, *version.keys), []).append(version)
+        return [
+            self._scan(alike, schema, _SUPERSEDED if has_list else "").select(*keys, _VERSION)
+            for (has_list, *keys), alike in kinds.items()
+        ]
+
     def _merged(self, versions: Sequence[Version], schema: StructType) -> DataFrame:
         """The rows of some folders that no later one of them supersedes."""
         rows = self._scan(versions, schema)
-        updates: dict[tuple, list[Version]] = {}
-        for version in versions[1:]:
-            if version.keys:
-                updates.setdefault((version.has_list, *version.keys), []).append(version)
-        for (has_list, *keys), alike in updates.items():
+        for newer in self._updated_keys(versions[1:], schema):
             # As structs, null keys are equal. Both sides are plain scans, so Spark broadcasts the
             # keys if their files are small, and otherwise splits a hot one.
-            key = F.struct(*keys)
-            newer = self._scan(alike, schema, _SUPERSEDED if has_list else "")
+            key = F.struct(*newer.columns[:-1])
             newer = newer.select(key.alias("_key"), F.col(_VERSION).alias("_newer"))
             superseded = (key == F.col("_key")) & (F.col(_VERSION) < F.col("_newer"))
             rows = rows.join(newer, superseded, "left_anti")

@@ -1,5 +1,6 @@
 """Stored tables and scratch space."""
 
+from collections import Counter
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -137,3 +138,32 @@ def test_a_cluster_never_gets_a_machine_local_folder():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(SimpleNamespace(sparkContext=context, conf={}))
+
+
+def test_small_changes_are_folded_without_rewriting_a_large_table(spark, out_dir):
+    def rows(*pairs):
+        return small_frame(spark, pairs, "key long, value string")
+
+    def many(count: int):
+        return spark.range(count, numPartitions=1).selectExpr("id key", "md5(string(id)) value")
+
+    table = StoredTable(spark, out_dir, compact_after=3)
+    table.replace(many(5000).union(rows((None, "old"))))
+    expected = dict(table.read().collect())
+    table.upsert(rows((1, "a"), (None, "new")), ["key"])
+    table.append(rows((-1, "added"), (-2, "added")))
+    table.replace_keys(rows((2, ""), (3, ""), (-2, "")).select("key"), rows())
+    table.upsert(rows((1, "b")), ["key"])
+    table.upsert(rows((3, "back")), ["key"])
+    table.replace_keys(rows((1, ""), (4, "")).select("key"), rows((4, "c")), batch="last")
+
+    expected.update({None: "new", -1: "added", 3: "back", 4: "c"})
+    del expected[1], expected[2]
+    reopened = StoredTable(spark, out_dir)
+    first, *changes = reopened.manifest().versions
+    assert first.number == 1 and len(changes) < table.compact_after and reopened.has_batch("last")
+    assert Counter(map(tuple, reopened.read().collect())) == Counter(expected.items())
+
+    table.upsert(many(6000), ["key"])
+    table.upsert(rows((1, "d")), ["key"])
+    assert first not in table.manifest().versions and table.read().count() == 6002
