@@ -5,6 +5,9 @@ selects its smallest k-gram hash as a fingerprint, so two copies of a window alw
 positions whose fingerprint recurs are looked at further: each is extended to the left and right,
 and compared with the first position that extends in the same way. No two positions are ever paired,
 so a line that a third of the corpus has costs no more than its number of occurrences.
+
+A line can be a whole paragraph, so runs and documents that are shorter than a window matter too.
+These are not winnowed: every one that could be deleted is fingerprinted and counted.
 """
 
 from collections.abc import Callable
@@ -15,29 +18,50 @@ from pyspark.sql import functions as F
 from shipgauge.llm.documents import KEY, keyed, saved, unwrapped, with_findings
 from shipgauge.operators.joins import salted_join
 
+# Less text than this can recur by chance. One or two lines of over 50 words always have as much.
+MIN_CHARS = 100
+# A line that occurs this often is boilerplate, however short it is.
+MIN_COPIES = 5
+
 _BLANKS = " \t\x0b\x0c\r"
 
 
-def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def remove_repeated_lines(
+    docs: DataFrame,
+    min_lines: int = 3,
+    gram_lines: int = 2,
+    min_chars: int = MIN_CHARS,
+    min_copies: int = MIN_COPIES,
+) -> DataFrame:
     """Add ``n_lines``, ``n_removed_lines`` and ``kept_text`` to each document.
 
-    A line goes if it lies in a run of ``min_lines`` lines that also starts earlier: in a document
-    with a smaller id, or higher up in the same one. Runs are judged on the input and may overlap.
+    A run of lines goes if it also starts earlier, in a document with a smaller id or higher up in
+    the same one, and has at least ``min_lines`` lines or ``min_chars`` characters. So do all later
+    copies of a line that occurs ``min_copies`` times or more, and of a whole document, however
+    short they are. With ``min_copies=2`` no line is left twice.
+
+    Runs are judged on the input and may overlap.
     Lines are compared by 64-bit hashes, without white space at their ends. Blank lines neither
     count nor interrupt a run, and go only from inside one. A null or empty text has no lines, and
     ``kept_text`` is null for a null text. ``gram_lines`` changes only the cost: shorter grams give
     fewer fingerprints, but more of them recur by chance.
     """
-    rows = with_findings(docs, _repeated_lines(docs, min_lines, gram_lines))
+    rows = with_findings(docs, _repeated_lines(docs, min_lines, gram_lines, min_chars, min_copies))
     return unwrapped(rows, _let(F.split("text", "\n"), _without_removed))
 
 
-def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2) -> DataFrame:
+def drop_repeated_lines(
+    docs: DataFrame,
+    min_lines: int = 3,
+    gram_lines: int = 2,
+    min_chars: int = MIN_CHARS,
+    min_copies: int = MIN_COPIES,
+) -> DataFrame:
     """The documents with ``text`` shortened as by ``remove_repeated_lines``, less the emptied ones.
 
     A column ``n_chars`` is brought up to date.
     """
-    rows = with_findings(docs, _repeated_lines(docs, min_lines, gram_lines))
+    rows = with_findings(docs, _repeated_lines(docs, min_lines, gram_lines, min_chars, min_copies))
     rows = rows.select("row", F.inline(F.array(_let(F.split("text", "\n"), _without_removed))))
     changed = F.col("n_removed_lines") > 0
     row = F.col("row").withField("text", F.col("kept_text"))
@@ -48,14 +72,21 @@ def drop_repeated_lines(docs: DataFrame, min_lines: int = 3, gram_lines: int = 2
     return rows.where(~emptied).select(row.alias("row")).select("row.*")
 
 
-def _repeated_lines(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame:
+def _repeated_lines(
+    docs: DataFrame, min_lines: int, gram_lines: int, min_chars: int, min_copies: int
+) -> DataFrame:
     """The numbers of the lines to be ``removed``, for documents that have any."""
     if not 1 <= gram_lines <= min_lines:
         raise ValueError("gram_lines must lie between 1 and min_lines")
-    prints = saved(_fingerprints(keyed(docs), min_lines, gram_lines))
+    hashed = saved(keyed(docs).select(*KEY, _hashed_lines().alias("lines")).dropDuplicates(KEY))
+    prints = saved(_fingerprints(hashed, min_lines, gram_lines))
     recurring = saved(prints.groupBy("fingerprint").count().where("count > 1"))
     positions = salted_join(prints, recurring, ["fingerprint"], "left_semi", size_column="count")
-    later = _later(saved(_extended(positions, min_lines)))
+    later = _later(
+        saved(_extended(positions, min_lines))
+        .union(_short_runs(hashed, min_lines, min_chars, min_copies))
+        .union(_short_documents(hashed, min_lines))
+    )
     numbers = later.select(*KEY, F.explode(F.sequence("first_line", "last_line")).alias("line"))
     return saved(numbers.groupBy(*KEY).agg(F.collect_set("line").alias("removed")))
 
@@ -76,10 +107,11 @@ def _part(items: Column, first: Column, count: Column | int) -> Column:
 
 
 def _hashed_lines() -> Column:
-    """The ``number`` and ``hash`` of every line that is not blank."""
+    """The ``number``, ``hash`` and length in ``chars`` of every line that is not blank."""
 
     def hashed(line: Column, number: Column) -> Column:
-        return F.when(line != "", F.struct(number.alias("number"), F.xxhash64(line).alias("hash")))
+        content = F.xxhash64(line).alias("hash"), F.length(line).alias("chars")
+        return F.when(line != "", F.struct(number.alias("number"), *content))
 
     trimmed = F.transform(F.split("text", "\n"), lambda line: F.btrim(line, F.lit(_BLANKS)))
     return F.filter(F.transform(trimmed, hashed), lambda line: line.isNotNull())
@@ -109,28 +141,56 @@ def _fingerprints(docs: DataFrame, min_lines: int, gram_lines: int) -> DataFrame
 
         return F.transform(_let(grams(lines), minima), with_neighbours)
 
-    return docs.select(*KEY, F.inline(_let(_hashed_lines(), located)))
+    return docs.select(*KEY, F.inline(located(F.col("lines"))))
 
 
 def _extended(positions: DataFrame, min_lines: int) -> DataFrame:
     """Every way to grow a fingerprint, leftwards and rightwards, into a ``run`` of full length."""
     starts = _indices(F.size("around") - min_lines + 1)
     runs = F.transform(starts, lambda at: F.slice("around", at + 1, min_lines))
-    return positions.select(*KEY, "fingerprint", F.explode(runs).alias("lines")).select(
+    grown = positions.select(*KEY, "fingerprint", F.explode(runs).alias("lines"))
+    return _as_runs(grown, F.col("fingerprint"), F.lit(2))
+
+
+def _short_runs(docs: DataFrame, min_lines: int, min_chars: int, min_copies: int) -> DataFrame:
+    """Every single line, and every other ``run`` that has too few lines but enough text."""
+    lines = F.col("lines")
+
+    def starting(at: Column) -> Column:
+        longest = F.least(F.lit(max(min_lines - 1, 1)), F.size(lines) - at)
+        return F.transform(F.sequence(F.lit(1), longest), lambda count: _part(lines, at, count))
+
+    parts = F.flatten(F.transform(_indices(F.size(lines)), starting))
+    runs = docs.select(*KEY, F.explode(parts).alias("lines"))
+    chars = F.aggregate(lines, F.lit(0), lambda total, line: total + line["chars"])
+    needed = F.when(chars >= min_chars, 2).when(F.size(lines) == 1, min_copies)
+    return _as_runs(runs.where(needed.isNotNull()), F.xxhash64("lines.chars"), needed)
+
+
+def _short_documents(docs: DataFrame, min_lines: int) -> DataFrame:
+    """Each document of too few lines, as a ``run`` that only whole documents can match."""
+    short = docs.where(F.size("lines").between(1, min_lines - 1))
+    return _as_runs(short, F.xxhash64(F.lit("whole"), "lines.chars"), F.lit(2))
+
+
+def _as_runs(rows: DataFrame, fingerprint: Column, needed: Column) -> DataFrame:
+    """Each row's ``lines`` as a ``run``, with the occurrences ``needed`` for later ones to go."""
+    return rows.select(
         *KEY,
-        "fingerprint",
+        fingerprint.alias("fingerprint"),
         F.xxhash64("lines.hash").alias("run"),
+        needed.alias("needed"),
         F.array_min("lines.number").alias("first_line"),
         F.array_max("lines.number").alias("last_line"),
     )
 
 
 def _later(runs: DataFrame) -> DataFrame:
-    """All occurrences of each run but the first; overlapping ones add up to the whole match."""
-    same = ["fingerprint", "run"]
+    """All but the first occurrence of runs that have enough; overlapping ones add up to a match."""
+    same = ["fingerprint", "run", "needed"]
     place = F.struct(*KEY, "first_line")
     firsts = runs.groupBy(*same).agg(F.min(place).alias("first"), F.count("*").alias("count"))
-    repeated = saved(firsts.where("count > 1"))
+    repeated = saved(firsts.where("count >= needed"))
     matched = salted_join(runs, repeated, same, "inner", size_column="count")
     return matched.where(place > F.col("first"))
 

@@ -57,7 +57,7 @@ def simhash_near_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each document without the runs of three or more lines that appeared earlier."""
+    """Each document without later copies of runs of lines, paragraphs, boilerplate or itself."""
     rows = remove_repeated_lines(_documents(spark, data_dir))
     return rows.select("doc_id", "n_lines", "n_removed_lines", F.col("kept_text").alias("text"))
 

@@ -59,14 +59,25 @@ def without_later_passages(docs, size: int) -> list[tuple]:
     return rows
 
 
-def without_later_lines(docs, size: int) -> list[tuple]:
+def filled_lines(text: str | None) -> tuple[str, ...]:
+    return tuple(filter(None, (line.strip(" \t\x0b\x0c\r") for line in (text or "").split("\n"))))
+
+
+def without_later_lines(docs, size: int, chars: int = 100, copies: int = 5) -> list[tuple]:
     """Id, the numbers of lines and of removed lines, and the kept text."""
-    seen, rows = set(), []
+    counts = Counter((line,) for _, text in docs for line in filled_lines(text))
+    seen, wholes, rows = set(), set(), []
     for doc_id, text in sorted(docs):
         lines = text.split("\n") if text else []
         filled = [at for at, line in enumerate(lines) if WORD.search(line)]
-        runs = windows(tuple(lines[at].strip(" \t\x0b\x0c\r") for at in filled), size)
-        later = (run for run, old in zip(windows(filled, size), seen_before(runs, seen)) if old)
+        whole = filled_lines(text)
+        later = [filled] if 0 < len(whole) < size and whole in wholes else []
+        wholes.add(whole)
+        for length in range(1, size + 1):
+            runs = windows(whole, length)
+            for places, run, old in zip(windows(filled, length), runs, seen_before(runs, seen)):
+                if old and (length == size or len("".join(run)) >= chars or counts[run] >= copies):
+                    later.append(places)
         gone = {at for run in later for at in range(run[0], run[-1] + 1)}
         kept = "\n".join(line for at, line in enumerate(lines) if at not in gone)
         rows.append((doc_id, len(lines), len(gone), text and kept))

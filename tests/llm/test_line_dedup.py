@@ -18,6 +18,40 @@ def test_removal_matches_brute_force(spark, as_on_a_cluster, size, gram):
     docs = numbered([*map("\n".join, patchwork(random.Random(size), lines, 30, 24)), *ODD_TEXTS])
     result = remove_repeated_lines(frame(spark, docs), size, gram).drop("text")
     assert sorted(rows_of(result)) == brute_force.without_later_lines(docs, size)
+    # Where no line counts as frequent, winnowing alone has to find the runs.
+    result = remove_repeated_lines(frame(spark, docs), size, gram, min_copies=10**6).drop("text")
+    assert sorted(rows_of(result)) == brute_force.without_later_lines(docs, size, copies=10**6)
+
+
+@pytest.mark.parametrize(("size", "chars", "copies"), [(3, 4, 12), (5, 6, 99), (3, 99, 2)])
+def test_short_runs_match_brute_force(spark, as_on_a_cluster, size, chars, copies):
+    lines = [*(str(number**2) for number in range(150)), *["", "\t", " é\r"] * 9]
+    docs = numbered([*map("\n".join, patchwork(random.Random(chars), lines, 90, 8)), *ODD_TEXTS])
+    result = remove_repeated_lines(frame(spark, docs), size, 2, chars, copies).drop("text")
+    assert sorted(rows_of(result)) == brute_force.without_later_lines(docs, size, chars, copies)
+
+
+def kept_texts(spark, docs) -> list[str]:
+    rows = remove_repeated_lines(frame(spark, list(docs))).select("doc_id", "kept_text")
+    return [text for _, text in sorted(rows_of(rows))]
+
+
+def test_copied_paragraphs_and_short_documents_go(spark):
+    long, pair = " ".join("a" * 51), " ".join("b" * 25) + "\n\n" + " ".join("c" * 26)
+    firsts = [long, f"one\n{pair}", "Hi", "Hi\nthere"]
+    copies = [long, f"two\n{long}\nthree", f"{pair}\nfour", "Hi", "Hi\nthere"]
+    kept = kept_texts(spark, enumerate(firsts + copies))
+    assert kept == [*firsts, "", "two\nthree", "four", "", ""]
+
+
+def test_a_frequent_line_stays_only_once(spark, as_on_a_cluster):
+    kept = kept_texts(spark, ((at, f"a{at}\nShare\nb{at}") for at in range(300)))
+    assert kept == ["a0\nShare\nb0", *(f"a{at}\nb{at}" for at in range(1, 300))]
+
+
+def test_a_repeated_row_makes_no_line_frequent(spark):
+    docs = [(1, "Yes\na")] * 9 + [(2, "Yes\nb")]
+    assert kept_texts(spark, docs) == [text for _, text in docs]
 
 
 def test_emptied_documents_go_and_lengths_follow(spark):

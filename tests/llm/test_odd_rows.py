@@ -19,6 +19,7 @@ from shipgauge.llm.toxicity import score_toxicity, train_toxicity
 from shipgauge.runtime import small_frame
 from tests.cluster import collected_with_a_loss
 from tests.comparison import rows_of
+from tests.llm import brute_force
 from tests.llm.corpora import frame, prose
 
 # Names that the operators use for their own columns, and some that are hard to refer to.
@@ -63,7 +64,7 @@ def pages(docs):
 CASES = {
     "suffixes": (remove_repeats, "size(removed) > 0", [1, 1, 2, None]),
     "passages": (remove_repeated_passages, "size(removed) > 0", [None]),
-    "lines": (remove_repeated_lines, "n_removed_lines > 0", [None]),
+    "lines": (remove_repeated_lines, "n_removed_lines > 0", [2, 5, None]),
     "simhash": (near_duplicate_groups, "NOT component_id <=> doc_id", [4, None, None]),
     "benchmark": (contamination, "contaminated", [2, None]),
     "quality": (assess_quality, "NOT kept", [3, 4, None]),
@@ -125,4 +126,11 @@ def test_stage_on_odd_rows(spark, docs, tiny_dir, name):
     assert result.dtypes == docs.dtypes
     table = result.toArrow()
     assert rows_of(table.select(["doc_id"])) == list(zip(KEPT_BY_STAGE[name]))
-    assert set(rows_of(table)) <= set(rows_of(docs))
+    expected = rows_of(docs)
+    if name == "line_dedup":
+        # The long text makes lines of one syllable frequent, so their later copies go.
+        texts = [ONE, TWO, THREE, LONG]
+        shortened = brute_force.without_later_lines(list(enumerate([*texts, TWO])), 3)
+        kept = {text: row[-1] for text, row in zip(texts, shortened)}
+        expected = [(key, kept.get(text, text), *others) for key, text, *others in expected]
+    assert set(rows_of(table)) <= set(expected)
