@@ -22,7 +22,7 @@ def quality_rules(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def line_dedup(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete runs of lines that appeared earlier, and documents that consist of nothing else."""
+    """Delete later copies of runs of lines, paragraphs and boilerplate; drop emptied documents."""
     return drop_repeated_lines(docs)
 
 

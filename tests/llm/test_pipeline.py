@@ -1,10 +1,12 @@
 """Each stage acts on all that the one before it kept."""
 
+import random
+
 import corpus_pipeline
 from shipgauge.llm.documents import read_corpus_table, saved
 from tests.comparison import rows_of
 from tests.llm import brute_force
-from tests.llm.corpora import stored_rows
+from tests.llm.corpora import frame, prose, stored_rows
 
 
 def test_every_stage_does_to_its_input_what_brute_force_does(spark, sample_dir, monkeypatch):
@@ -37,6 +39,24 @@ def test_every_stage_does_to_its_input_what_brute_force_does(spark, sample_dir,
     assert rows_of(pieces.where("start = 0").select("doc_id")) == [(key,) for key, _ in clean]
 
 
+def test_a_shared_paragraph_is_packed_only_once(spark, tiny_dir):
+    rng = random.Random(0)
+    shared = prose(rng, 60).replace("\n", " ")
+    around = [(prose(rng, 90), prose(rng, 90)) for _ in range(4)]
+    planted = [f"{before}\n{shared}\n{after}" for before, after in around]
+    expected = list(enumerate([planted[0], *map("\n".join, around[1:])]))
+    docs = frame(spark, list(enumerate(planted))).selectExpr("*", "'en' lang", "'web' source")
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        docs = saved(stage(spark, docs, tiny_dir))
+    assert rows_of(docs.select("doc_id", "text")) == expected
+
+    def packed_tokens(rows):
+        pieces = corpus_pipeline.packing(spark, rows, tiny_dir)
+        return rows_of(pieces.groupBy("doc_id").sum("length"))
+
+    assert packed_tokens(docs) == packed_tokens(frame(spark, expected))
+
+
 def test_no_documents_give_no_pieces(spark, tiny_dir, tmp_path):
     for name in ("documents", "benchmark"):
         rows = read_corpus_table(spark, tiny_dir, name).limit(0)
