@@ -12,7 +12,7 @@ from collections import Counter
 from collections.abc import Container, Iterator
 from functools import partial
 from html import unescape
-from itertools import accumulate, groupby
+from itertools import accumulate, chain, groupby
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -42,6 +42,8 @@ _SITE_HEADER_NAMES = frozenset(["banner", "masthead"])
 _CONTENT, _SUSPECT, _CERTAIN = range(3)
 # How strongly an element declares its content to be the article.
 _PROMINENCE = {"main": 1, "article": 2}
+# How many times the text of such an element counts against that of a less prominent block.
+_BONUS = 2
 
 _MARKUP = re.compile(
     r"""<!--.*?(?:-->|\Z)
@@ -94,16 +96,40 @@ def main_text(html: str, window_lines: int, surge_chars: int) -> str:
     lines = list(_lines(html, elements))
     if wrappers := elements.wrappers(surge_chars):
         lines = list(_lines(html, _OpenElements(wrappers)))
-    # A teaser that is only a link does not outrank the text of the page.
-    ranked = [line for line in lines if _is_prose(line)] or [line for line in lines if line.text]
-    top = max((line.prominence for line in ranked), default=0)
+    top = _leading_prominence(lines, window_lines)
     weights = [_weight(line, top) for line in lines]
-    kept = _dense_lines(weights, window_lines, surge_chars)
+    kept = chain.from_iterable(_dense_blocks(weights, window_lines, surge_chars))
     return " ".join(lines[at].text for at in kept if weights[at] and lines[at].text)
 
 
+def _leading_prominence(lines: list[Line], window_lines: int) -> int:
+    """The prominence of the block with the most prose, where a higher one is only a bonus.
+
+    An element that is outweighed may still hold a part of the story, so its lines go on counting.
+    """
+    # A teaser that is only a link does not outrank the text of the page.
+    ranked = [line for line in lines if _is_prose(line)] or [line for line in lines if line.text]
+    top, *lower = sorted({line.prominence for line in ranked} or {0}, reverse=True)
+    most_prose = partial(_most_prose, lines, window_lines)
+    for prominence in lower:
+        if most_prose(prominence) > _BONUS * most_prose(top):
+            top = prominence
+    return top
+
+
+def _most_prose(lines: list[Line], window_lines: int, prominence: int) -> int:
+    """The most prose of one prominence in a single element or, outside them, between two dives."""
+    chars = [_weight(line, 0) if line.prominence == prominence else 0 for line in lines]
+    if prominence:
+        elements = groupby(range(len(lines)), key=lambda at: lines[at].prominence >= prominence)
+        blocks = (block for _, block in elements)
+    else:
+        blocks = _dense_blocks(chars, window_lines, 1)
+    return max(sum(chars[at] for at in block) for block in blocks)
+
+
 def _weight(line: Line, top: int) -> int:
-    """A line's length, or nothing if it is mostly links or lies outside a declared article."""
+    """A line's length, or nothing if it is mostly links or lies outside a leading article."""
     if line.prominence < top:
         return 0
     if top:
@@ -116,14 +142,14 @@ def _is_prose(line: Line) -> bool:
     return 3 * line.link_chars < 2 * len(line.text)
 
 
-def _dense_lines(weights: list[int], window_lines: int, surge_chars: int) -> Iterator[int]:
+def _dense_blocks(weights: list[int], window_lines: int, surge_chars: int) -> Iterator[list[int]]:
     totals = list(accumulate(weights + [0] * (window_lines - 1), initial=0))
     sums = [after - before for before, after in zip(totals, totals[window_lines:])]
     surge = max(min(surge_chars, max(sums)), 1)
     for _, run in groupby(range(len(sums)), key=lambda at: sums[at] > 0):
         between_dives = list(run)
         if any(sums[at] >= surge for at in between_dives):
-            yield from between_dives
+            yield between_dives
 
 
 def _lines(html: str, elements: "_OpenElements") -> Iterator[Line]:

@@ -72,6 +72,20 @@ def test_a_headline_or_an_article_tag_alone_makes_no_article(html, text):
     assert extracted(html) == text
 
 
+@pytest.mark.parametrize(
+    ("tag", "teaser"), [("main", "article"), ("div", "article"), ("p", "main")]
+)
+def test_a_much_denser_block_wins_over_declared_teasers(tag, teaser):
+    story = f"<{tag}>{f'{STORY}<br>' * 3}</{tag}>"
+    teasers = f"<{teaser}><p>The fair opens on Monday.</p></{teaser}>{MENU}" * 9
+    assert extracted(f"{teasers}{story}{MENU}{teasers}") == " ".join([STORY] * 3)
+
+
+def test_an_outweighed_article_next_to_the_story_is_not_lost():
+    html = f"<article><h1>Flood</h1>{STORY}</article><div>{f'<p>{STORY}' * 4}</div>"
+    assert extracted(html) == " ".join(["Flood", *[STORY] * 5])
+
+
 @pytest.mark.parametrize(
     ("html", "text"),
     [
