@@ -9,8 +9,11 @@ from shipgauge.ingest.feeds import commit_feed
 from shipgauge.ingest.records import ISSUES
 from shipgauge.jobs import all_jobs
 from shipgauge.models.build import read_marts
+from shipgauge.operators import joins
 from shipgauge.reports.rankings import contributor_leaderboard
+from shipgauge.runtime import small_frame
 from shipgauge.sources.tables import read_table
+from tests.comparison import rows_of
 
 
 @pytest.fixture
@@ -43,6 +46,49 @@ def test_a_page_is_parsed_once_despite_later_filters(spark, tiny_dir, plan_of):
     assert "EqualTo(feed,issues)" in plan
 
 
+@pytest.fixture
+def updated_table(spark, warehouse):
+    """A stored table after two updates of two keys each, written with or without a key list."""
+
+    def rows(value: str, *keys):
+        return small_frame(spark, [(value, key) for key in keys], "value string, key long")
+
+    def build(listed: bool):
+        table = warehouse.table("values")
+        table.replace(rows("first", None, 1, 2, 3))
+        for update in (rows("second", None, 1), rows("third", 1, 2)):
+            if listed:
+                table.replace_keys(update.select("key"), update)
+            else:
+                table.upsert(update, ["key"])
+        return table
+
+    return build
+
+
+@pytest.mark.parametrize("listed", [False, True])
+@pytest.mark.parametrize(("limit", "is_broadcast"), [(4, True), (3, False)])
+def test_updated_keys_are_broadcast_only_while_they_are_few_however_small_their_files(
+    updated_table, plan_of, monkeypatch, listed, limit, is_broadcast
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", limit)
+    rows = updated_table(listed).read()
+    assert rows_of(rows) == [("first", 3), ("third", 1), ("third", 2), ("second", None)]
+    assert ("BroadcastExchange" in plan_of(rows)) == is_broadcast
+
+
+def test_only_matching_rows_are_shuffled_against_many_updated_keys(
+    spark, updated_table, plan_of, monkeypatch
+):
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 3)
+    rows = updated_table(listed=True).read_matching(small_frame(spark, [(1,), (3,)], "key long"))
+    assert re.findall(r"(\w+Join) (Left\w+)", plan_of(rows)) == [
+        ("SortMergeJoin", "LeftAnti"),
+        ("BroadcastHashJoin", "LeftSemi"),
+    ]
+    assert rows_of(rows) == [("first", 3), ("third", 1)]
+
+
 @pytest.fixture
 def all_plans_of(spark, tiny_dir, plan_of, monkeypatch):
     """The plans of everything that a job writes, and of its result."""
